@@ -1,0 +1 @@
+SELECT id, attributes, num_refs FROM kg_control
