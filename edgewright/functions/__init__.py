@@ -1 +1,5 @@
-"""Column expressions. All are made of Spark built-ins, so no row ever leaves the JVM."""
+"""Column expressions. All are made of Spark built-ins, so no row ever leaves the JVM.
+
+Those that are applied to many columns at once are written as SQL text. Every call of the Column
+API is a trip from Python to the JVM, and for wide tables those trips add up to seconds.
+"""

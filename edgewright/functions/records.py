@@ -7,19 +7,20 @@ Plain dialect: nothing is quoted or escaped, and null is written as `None`.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from edgewright.functions.text import as_column
+from edgewright.functions.text import identifier
 
 SEPARATOR = "|"
 QUOTE = '"'
 PLAIN_NULL = "None"
 
+_NEEDS_QUOTES = r'[|"\r\n]'
+_UNSAFE_WHEN_PLAIN = r'\A"|[|\r\n]'
+
 # Possessive quantifiers keep matching linear, and off the call stack, for fields of any length.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^|\r\n]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:\|(?:{_FIELD}))*+\z"
@@ -30,68 +31,76 @@ def text_schema(fields: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in fields])
 
 
-def field_text(field: StructField) -> Column:
-    """A column as text; a list is written as `[10, None, 20]`. Null stays null."""
-    if not isinstance(field.dataType, ArrayType):
-        return F.col(field.name).cast("string")
-    elements = F.array_join(F.col(field.name).cast("array<string>"), ", ", PLAIN_NULL)
-    return F.concat(F.lit("["), elements, F.lit("]"))
-
-
-def enclose(text: Column) -> Column:
-    """Text as one quoted field."""
-    return F.concat(F.lit(QUOTE), F.replace(text, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE))
+def field_texts(schema: StructType) -> list[str]:
+    """SQL for each column as text; a list is written as `[10, None, 20]`. Null stays null."""
+    texts = []
+    for field in schema:
+        name = identifier(field.name)
+        if isinstance(field.dataType, ArrayType):
+            elements = f"array_join(CAST({name} AS ARRAY<STRING>), ', ', '{PLAIN_NULL}')"
+            texts.append(f"concat('[', {elements}, ']')")
+        else:
+            texts.append(f"CAST({name} AS STRING)")
+    return texts
 
 
 def quoted_record(schema: StructType) -> Column:
     """A row in the quoted dialect, with quotes around just the fields that need them."""
-    fields = []
-    for field in schema:
-        text = field_text(field)
-        if isinstance(field.dataType, StringType):
-            text = F.when(text.rlike(r'[|"\r\n]'), enclose(text)).otherwise(text)
-        fields.append(text)
-    return F.array_join(F.array(*fields), SEPARATOR, "")
+    fields = [
+        f"IF({text} RLIKE r'{_NEEDS_QUOTES}', {_enclosed(text)}, {text})"
+        if isinstance(field.dataType, StringType)
+        else text
+        for field, text in zip(schema, field_texts(schema))
+    ]
+    return _joined(fields, null="")
 
 
 def plain_record(schema: StructType) -> Column:
     """A row in the plain dialect."""
-    return F.array_join(F.array(*map(field_text, schema)), SEPARATOR, PLAIN_NULL)
+    return _joined(field_texts(schema), null=PLAIN_NULL)
 
 
 def unsafe_when_plain(schema: StructType) -> Column:
     """Whether a reader may split the row's plain record wrongly or take a quote as an opening."""
     risks = [
-        F.col(field.name).rlike(r'\A"|[|\r\n]')
+        f"{identifier(field.name)} RLIKE r'{_UNSAFE_WHEN_PLAIN}'"
         for field in schema
         if isinstance(field.dataType, StringType)
     ]
-    return F.coalesce(reduce(or_, risks, F.lit(False)), F.lit(False))
+    return F.expr(f"({' OR '.join(risks) or 'false'}) IS TRUE")
+
+
+def as_one_field(column: str) -> Column:
+    """Any text as a single quoted field."""
+    return F.expr(_enclosed(identifier(column)))
 
 
-def is_well_quoted(record: Column | str) -> Column:
+def is_well_quoted(column: str) -> Column:
     """Whether every quoted field is closed at its end and no line break lies outside quotes."""
-    return as_column(record).rlike(_RECORD)
+    return F.col(column).rlike(_RECORD)
 
 
-def split_plain(record: Column | str) -> Column:
+def split_plain(column: str) -> Column:
     """The fields of a record in the plain dialect."""
-    return F.split(record, r"\|")
+    return F.split(column, r"\|")
 
 
-def split_quoted(record: Column | str) -> Column:
+def split_quoted(column: str) -> Column:
     """The fields of a record in the quoted dialect, without quotes; null if its quoting is broken.
 
     Most records hold no quote and take the cheap plain split.
     """
-    record = as_column(record)
-    tokens = F.regexp_extract_all(F.concat(record, F.lit(SEPARATOR)), F.lit(rf"\G({_FIELD})\|"))
-    return F.when(~record.rlike(r'["\r\n]'), split_plain(record)).when(
-        is_well_quoted(record), F.transform(tokens, _unquote)
-    )
+    terminated = f"concat({identifier(column)}, '{SEPARATOR}')"
+    tokens = rf"regexp_extract_all({terminated}, r'\G({_FIELD})\|')"
+    inner = f"replace(substr(token, 2, length(token) - 2), '{QUOTE * 2}', '{QUOTE}')"
+    fields = f"transform({tokens}, token -> IF(startswith(token, '{QUOTE}'), {inner}, token))"
+    is_plain = ~F.col(column).rlike(r'["\r\n]')
+    return F.when(is_plain, split_plain(column)).when(is_well_quoted(column), F.expr(fields))
+
+
+def _enclosed(text: str) -> str:
+    return f"concat('{QUOTE}', replace({text}, '{QUOTE}', '{QUOTE * 2}'), '{QUOTE}')"
 
 
-def _unquote(token: Column) -> Column:
-    inner = token.substr(F.lit(2), F.length(token) - 2)
-    unescaped = F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))
-    return F.when(token.startswith(QUOTE), unescaped).otherwise(token)
+def _joined(fields: Sequence[str], null: str) -> Column:
+    return F.expr(f"array_join(array({', '.join(fields)}), '{SEPARATOR}', '{null}')")

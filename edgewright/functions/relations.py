@@ -29,17 +29,17 @@ def split_endpoint_pair(text: Column | str) -> tuple[Column, Column]:
 
 def is_directed() -> Column:
     """Whether the relation has both a start and an end."""
-    return array_endpoint("inkey").isNotNull() & array_endpoint("outkey").isNotNull()
+    return F.expr("get(inkey, 0) IS NOT NULL AND get(outkey, 0) IS NOT NULL")
 
 
 def is_undirected() -> Column:
     """Whether the relation has neither a start nor an end, so `inoutkey` names its nodes."""
-    return array_endpoint("inkey").isNull() & array_endpoint("outkey").isNull()
+    return F.expr("get(inkey, 0) IS NULL AND get(outkey, 0) IS NULL")
 
 
 def is_attribute() -> Column:
     """Whether the relation states a fact of the ontology, such as is-a. Never null."""
-    return F.col("attributes").eqNullSafe(F.col("id"))
+    return F.equal_null("attributes", "id")
 
 
 def endpoints() -> tuple[Column, Column]:

@@ -1,5 +1,7 @@
 """Cleaning of text cells: white space, spellings of "missing", integers, labels and names."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,9 +40,9 @@ PLACEHOLDER = "_"
 _INTEGER_TEXT = rf"\A[{WHITESPACE}]*+([+-]?[0-9]++)(?:\.0*+)?[{WHITESPACE}]*+\z"
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
+def identifier(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def strip(text: Column | str) -> Column:
@@ -48,19 +50,24 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(column: str) -> Column:
     """Strip a cell; it becomes null if it was empty or then spells a missing value.
 
     White space alone gives the empty string, so apply this once only.
     """
-    stripped = strip(text)
-    return F.when((as_column(text) != "") & ~stripped.isin(*MISSING_SPELLINGS), stripped)
+    stated = _stripped_unless(column, MISSING_SPELLINGS)
+    return F.expr(f"CASE WHEN {identifier(column)} != '' THEN {stated} END")
 
 
-def stated_value(text: Column | str) -> Column:
+def stated_value(column: str) -> Column:
     """Strip a cell; it becomes null if nothing is left or it spells a missing value."""
-    stripped = strip(text)
-    return F.when(~stripped.isin("", *MISSING_SPELLINGS), stripped)
+    return F.expr(_stripped_unless(column, ("", *MISSING_SPELLINGS)))
+
+
+def _stripped_unless(column: str, spellings: Sequence[str]) -> str:
+    stripped = f"btrim({identifier(column)}, '{WHITESPACE}')"
+    listed = ", ".join(f"'{spelling}'" for spelling in spellings)
+    return f"CASE WHEN {stripped} NOT IN ({listed}) THEN {stripped} END"
 
 
 def fold(text: Column | str) -> Column:
@@ -92,15 +99,13 @@ def coerce_integer(text: Column | str, data_type: str = "bigint") -> Column:
     return digits.try_cast(data_type)
 
 
-def join_sorted(values: Column | str, separator: str = ", ") -> Column:
-    """Join an array of texts in code-point order; an empty array gives null."""
-    return F.when(F.size(values) > 0, F.array_join(F.sort_array(values), separator))
-
-
-def distinct_string_agg(text: Column | str, separator: str = ", ") -> Column:
-    """Aggregate: join a group's distinct non-null values in code-point order.
+def distinct_string_agg(column: str) -> Column:
+    """Aggregate: a group's distinct non-null values in code-point order, joined by `, `.
 
-    Sets are combined before the shuffle, and any number of them share one aggregation, whereas
-    each `listagg(DISTINCT ...)` would make Spark copy every input row once more.
+    The result keeps the column's name, and is null if there are no values. Sets are combined
+    before the shuffle, and any number of them share one aggregation, whereas each
+    `listagg(DISTINCT ...)` would make Spark copy every input row once more.
     """
-    return join_sorted(F.collect_set(text), separator)
+    name = identifier(column)
+    joined = f"array_join(sort_array(collect_set({name})), ', ')"
+    return F.expr(f"CASE WHEN size(collect_set({name})) > 0 THEN {joined} END AS {name}")

@@ -16,7 +16,7 @@ from edgewright.graph.links import both_ways, ends_of
 from edgewright.graph.network import Network
 from edgewright.operators.tables import union_aligned
 from edgewright.runtime.ordering import top_rows
-from edgewright.runtime.scratch import materialize, materialize_counted
+from edgewright.runtime.scratch import materialize
 
 DEFAULT_SOURCES = 192
 
@@ -27,7 +27,8 @@ _KEY = ["id", "batch"]
 def betweenness(links: DataFrame, n_sources: int = DEFAULT_SOURCES, seed: int = 0) -> DataFrame:
     """For each linked `id`, the share of shortest paths between other nodes that pass through it."""
     links = materialize(links)
-    nodes, n_nodes = materialize_counted(ends_of(links).distinct())
+    nodes = materialize(ends_of(links).distinct())
+    n_nodes = nodes.count()
     sources = top_rows(nodes, [F.xxhash64(F.lit(seed), "id")], n_sources)
     with Network(both_ways(links)) as network:
         credits = _pass_credit_back(network, _count_paths(network, sources))
@@ -50,13 +51,13 @@ def _count_paths(network: Network, sources: DataFrame) -> list[DataFrame]:
     ruled_out = [(F.col(lane) * float("-inf")).alias(lane) for lane in _LANES]
     fresh = [F.when(F.sum(lane) > 0, F.sum(lane)).alias(lane) for lane in _LANES]
     levels = []
-    level, n_rows = materialize_counted(first)
-    while n_rows:
+    level = materialize(first)
+    while not level.isEmpty():
         levels.append(level)
         arrivals = network.send(level).select(*_KEY, *_LANES)
         visited = union_aligned(levels[-2:]).select(*_KEY, *ruled_out)
         reached = arrivals.union(visited).groupBy(*_KEY).agg(*fresh)
-        level, n_rows = materialize_counted(reached.dropna(how="all", subset=_LANES))
+        level = materialize(reached.dropna(how="all", subset=_LANES))
     return levels
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from edgewright.graph.groups import flatten_levels, name_groups
 from edgewright.graph.links import both_ways, is_loop, with_loops
 from edgewright.graph.network import Network, from_self
-from edgewright.runtime.scratch import LoopState, materialize, materialize_measured
+from edgewright.runtime.scratch import LoopState, materialize, measure
 from edgewright.runtime.skew import join_both_ends, join_lookup
 
 MOVES_PER_LEVEL = 4
@@ -42,8 +42,9 @@ def _describe(arcs: DataFrame) -> tuple[DataFrame, int, float]:
     degrees = arcs.groupBy(F.col("src").alias("id")).agg(
         F.sum("weight").alias("degree"), F.sum(F.when(is_loop(), F.col("weight"))).alias("inside")
     )
-    nodes, sums = materialize_measured(
-        degrees,
+    nodes = materialize(degrees)
+    sums = measure(
+        nodes,
         total=F.zeroifnull(F.sum("degree")),
         inside=F.zeroifnull(F.sum("inside")),
         squares=F.sum(F.pow("degree", 2)),
@@ -80,5 +81,5 @@ def _move_nodes(arcs: DataFrame, nodes: DataFrame, total_weight: int, seed: int)
             best = options.groupBy("id").agg(
                 F.max("degree").alias("degree"), F.max_by("label", F.struct(gain, lot)).alias("label")
             )
-            members, _ = state.save(best)
+            members = state.save(best)
     return members.select("id", "label")

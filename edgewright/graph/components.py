@@ -10,7 +10,7 @@ from edgewright.graph.links import as_links, ends_of
 from edgewright.graph.network import STEPS_PER_SAVE, Network, spread_minimum
 from edgewright.operators.tables import union_aligned
 from edgewright.runtime.jobs import run_together
-from edgewright.runtime.scratch import materialize, materialize_counted
+from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_both_ends
 
 
@@ -22,11 +22,11 @@ def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     constant factor, so the number of levels grows only with the logarithm of its size.
     """
     levels = []
-    links, n_links = materialize_counted(links)
-    while n_links or not levels:
+    links = materialize(links)
+    while not levels or not links.isEmpty():
         levels.append(_nearby_leaders(links, seed=len(levels)))
         between = join_both_ends(links, levels[-1]).select("src_label", "dst_label")
-        links, n_links = materialize_counted(as_links(between.toDF("src", "dst")))
+        links = materialize(as_links(between.toDF("src", "dst")))
     lone = nodes.select("id").dropna().distinct().join(levels[0], "id", "anti")
     labels = flatten_levels(levels).unionByName(lone.withColumn("label", F.col("id")))
     return name_groups(labels, "component")
@@ -50,8 +50,8 @@ def strong_components(arcs: DataFrame) -> DataFrame:
     """
     arcs, settled = materialize(arcs), []
     for seed in count():
-        ranks, n_ranked = materialize_counted(_rank_passable_nodes(arcs, seed))
-        if not n_ranked:
+        ranks = materialize(_rank_passable_nodes(arcs, seed))
+        if ranks.isEmpty():
             break
         arcs = materialize(join_both_ends(arcs, ranks.select("id"), "semi").select("src", "dst"))
         best = _best_both_ways(arcs, ranks)

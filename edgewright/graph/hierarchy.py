@@ -26,19 +26,19 @@ def ancestors(arcs: DataFrame) -> DataFrame:
     A node on a cycle is its own ancestor. Each pass doubles the depth that is known: a shortest
     path of up to 2d steps is one of exactly d steps followed by one of up to d.
     """
-    state, deepest = LoopState(), F.zeroifnull(F.max("depth"))
-    direct = arcs.toDF("id", "ancestor_id").withColumn("depth", F.lit(1))
-    closure, measures = state.save(direct, deepest=deepest)
+    state = LoopState()
+    closure = state.save(arcs.toDF("id", "ancestor_id").withColumn("depth", F.lit(1)))
     known_depth = 1
-    while measures["deepest"] == known_depth:
+    while True:
         frontier = closure.where(F.col("depth") == known_depth).drop("depth").toDF("id", "via")
+        if frontier.isEmpty():
+            return closure
         further = join_lookup(frontier, closure.withColumnRenamed("id", "via"), "via").select(
             "id", "ancestor_id", (F.col("depth") + known_depth).alias("depth")
         )
         paths = closure.unionByName(further).groupBy("id", "ancestor_id")
-        closure, measures = state.save(paths.agg(F.min("depth").alias("depth")), deepest=deepest)
+        closure = state.save(paths.agg(F.min("depth").alias("depth")))
         known_depth *= 2
-    return closure
 
 
 def totals_under_parents(relations: DataFrame, evidence: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def until_stable(nodes: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Da
     while True:
         for _ in range(STEPS_PER_SAVE):
             nodes = step(nodes)
-        nodes, measures = state.save(nodes, n_changed=F.count_if("changed"))
-        if not measures["n_changed"]:
+        nodes = state.save(nodes)
+        if nodes.where("changed").isEmpty():
             return nodes.drop("changed")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from edgewright.graph.links import as_arcs, both_ways, degrees_of, two_ended_relations, with_loops
 from edgewright.graph.network import STEPS_PER_SAVE, Network, from_self, own
-from edgewright.runtime.scratch import LoopState, materialize, materialize_measured
+from edgewright.runtime.scratch import LoopState, materialize, measure
 
 
 def walk_arcs(relations: DataFrame) -> DataFrame:
@@ -24,22 +24,16 @@ def pagerank(arcs: DataFrame, iterations: int = 20, damping: float = 0.85) -> Da
     arcs = materialize(arcs)
     ends = arcs.select(F.posexplode(F.array("dst", "src")).alias("is_start", "id"))
     is_sink = F.col("degree") == 0
-    nodes, sizes = materialize_measured(
-        ends.groupBy("id").agg(F.sum("is_start").alias("degree")),
-        n_nodes=F.count("*"),
-        n_sinks=F.count_if(is_sink),
-    )
+    nodes = materialize(ends.groupBy("id").agg(F.sum("is_start").alias("degree")))
+    sizes = measure(nodes, n_nodes=F.count("*"), n_sinks=F.count_if(is_sink))
     n_nodes = max(sizes["n_nodes"], 1)
     scores, stranded = nodes.withColumn("score", F.lit(1 / n_nodes)), sizes["n_sinks"] / n_nodes
     state = LoopState()
     with Network(with_loops(arcs, nodes)) as network:
         for _ in range(iterations):
             score = (1 - damping + damping * stranded) / n_nodes + damping * F.col("score")
-            scores, measures = state.save(
-                _walk_one_step(network, scores).withColumn("score", score),
-                stranded=F.sum(F.when(is_sink, F.col("score"))),
-            )
-            stranded = measures["stranded"] or 0.0
+            scores = state.save(_walk_one_step(network, scores).withColumn("score", score))
+            stranded = scores.where(is_sink).agg(F.sum("score")).first()[0] or 0.0
     return scores.select("id", "score")
 
 
@@ -64,7 +58,7 @@ def closeness_to(
         for done in range(1, iterations + 1):
             scores = _walk_one_step(network, scores).withColumn("score", score)
             if done % STEPS_PER_SAVE == 0 or done == iterations:
-                scores, _ = state.save(scores)
+                scores = state.save(scores)
     return scores.select("id", "score")
 
 

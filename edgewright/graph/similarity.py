@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.runtime.scratch import materialize, materialize_measured
+from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_both_ends, join_lookup
 
 # The most items that one row holds as a list. Larger sets are compared item by item instead.
@@ -30,13 +30,10 @@ def similar_sets(
     """
     members = materialize(members)
     counts = members.groupBy("id").agg(F.count("*").alias("size"))
-    sizes, measures = materialize_measured(
-        counts.where(F.col("size") >= max(min_size, min_shared)),
-        largest=F.zeroifnull(F.max("size")),
-    )
+    sizes = materialize(counts.where(F.col("size") >= max(min_size, min_shared)))
     listed = sizes.where(F.col("size") <= max_listed)
     overlaps = _listed_overlaps(members, listed, threshold, min_shared)
-    if measures["largest"] > max_listed:
+    if not sizes.where(F.col("size") > max_listed).isEmpty():
         large = sizes.where(F.col("size") >= int(max_listed * threshold))
         unlisted = F.greatest("src_size", "dst_size") > max_listed
         overlaps = overlaps.unionByName(_itemwise_overlaps(members, large).where(unlisted))

@@ -16,7 +16,7 @@ from edgewright.functions.text import stated_value
 from edgewright.graph.links import directed_relations
 from edgewright.learning.features import is_held_out, stated_labels
 from edgewright.operators.evidence import effect_counts
-from edgewright.runtime.scratch import materialize, materialize_measured
+from edgewright.runtime.scratch import materialize, measure
 from edgewright.runtime.skew import join_both_ends, join_lookup
 from edgewright.sources.tables import Source
 
@@ -39,13 +39,10 @@ def predict_effects(source: Source) -> DataFrame:
     The effects of `held_out` relations play no part in any prediction.
     """
     target = F.col("target")
-    relations, seen = materialize_measured(
-        _relations_with_targets(source),
-        n_positive=F.count_if(target == 1),
-        n_negative=F.count_if(target == 0),
-    )
+    relations = materialize(_relations_with_targets(source))
+    seen = measure(relations, positive=F.count_if(target == 1), negative=F.count_if(target == 0))
     if min(seen.values()) == 0:
-        share = (seen["n_positive"] + 1) / (sum(seen.values()) + 2)
+        share = (seen["positive"] + 1) / (sum(seen.values()) + 2)
         predicted = relations.withColumn("p_positive", F.lit(share))
     else:
         examples = _leanings(materialize(_clues(relations, source.evidence))).join(relations, "id")

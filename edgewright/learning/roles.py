@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.learning.features import count_vectors, occurrences
-from edgewright.runtime.scratch import materialize_counted
+from edgewright.runtime.scratch import materialize
 
 PROFILE_WIDTH = 64
 
@@ -20,12 +20,12 @@ def node_roles(relations: DataFrame, n_roles: int = 8, seed: int = 0) -> DataFra
     """
     tokens = occurrences(relations).withColumn("token", F.concat_ws(" ", "side", "rel_type"))
     shares = F.transform("counts", lambda count: count / F.col("total"))
-    nodes, n_nodes = materialize_counted(
+    nodes = materialize(
         count_vectors(tokens, PROFILE_WIDTH).select(
             "id", F.col("total").alias("n_ends"), shares.alias("profile")
         )
     )
-    if not n_nodes:
+    if nodes.isEmpty():
         return nodes.select("id", "n_ends", F.lit(0).alias("role"))
     features = array_to_vector("profile")
     profiles = nodes.groupBy("profile").count().withColumn("features", features)

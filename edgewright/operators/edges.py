@@ -52,7 +52,7 @@ def edge_outline(
 
     All properties are still needed for the rare relation whose two edges may be identical.
     """
-    same_type = _filled(clean_text("controltype")).eqNullSafe(attribute_type())
+    same_type = _own_type().eqNullSafe(attribute_type())
     may_collapse = is_attribute() & same_type & (F.zeroifnull("num_refs") == 0)
     settled = _edges(relations.where(~may_collapse), evidence, properties)
     doubtful = materialize(relations.where(may_collapse))
@@ -85,46 +85,40 @@ def drop_dangling(edges: DataFrame, nodes: DataFrame) -> Screened:
     return screen(mark_dangling(edges, nodes), F.col("reason"))
 
 
-def _filled(text: Column) -> Column:
-    return F.coalesce(text, F.lit(PLACEHOLDER))
+def _own_type() -> Column:
+    return F.coalesce(clean_text("controltype"), F.lit(PLACEHOLDER))
 
 
 def _edges(relations: DataFrame, evidence: DataFrame, properties: Sequence[str]) -> DataFrame:
     src, dst = endpoints()
-    linking = relations.select(
-        "id",
-        src.alias("src"),
-        dst.alias("dst"),
-        is_directed().alias("directed"),
-        _filled(clean_text("controltype")).alias("own_type"),
-        F.when(is_attribute() & is_directed(), attribute_type()).alias("attribute_type"),
-        F.zeroifnull("num_refs").alias("num_refs"),
+    linking = relations.withColumns(
+        {
+            "src": src,
+            "dst": dst,
+            "directed": is_directed(),
+            "own_type": _own_type(),
+            "attribute_type": F.when(is_attribute(), attribute_type()),
+        }
     ).dropna(subset=["src", "dst"])
     rolled = normalize_missing(roll_up(evidence, properties), properties)
     joined = linking.join(rolled.withColumn("cited", F.lit(True)), "id", "left")
 
-    def stated(name: str) -> Column:
-        value = F.col(name)
-        return _filled(F.when(F.col("directed"), value) if name in TRIAL_PROPERTIES else value)
-
-    supported = F.struct(
-        F.col("own_type").alias("rel_type"),
-        F.col("num_refs").alias("ref_count"),
-        *[stated(name).alias(name) for name in properties],
-    )
-    attribute = F.struct(
-        F.col("attribute_type").alias("rel_type"),
-        F.lit(0).alias("ref_count"),
-        *[F.lit(PLACEHOLDER).alias(name) for name in properties],
-    )
-    both = joined.select(
-        F.col("id").alias("rel_id"),
-        "src",
-        "dst",
-        F.when(F.col("cited"), supported).alias("supported"),
-        F.when(F.col("attribute_type").isNotNull(), attribute).alias("attribute"),
+    def edge(rel_type: str, ref_count: str, values: Sequence[str]) -> str:
+        filled = [f"ifnull({value}, '{PLACEHOLDER}') AS {name}" for name, value in zip(properties, values)]
+        fields = [f"{rel_type} AS rel_type", f"ifnull({ref_count}, 0) AS ref_count", *filled]
+        return f"struct({', '.join(fields)})"
+
+    stated = [f"IF(directed, {name}, NULL)" if name in TRIAL_PROPERTIES else name for name in properties]
+    supported = edge("own_type", "num_refs", stated)
+    attribute = edge("attribute_type", "0", ["NULL"] * len(properties))
+    edges = (
+        joined.selectExpr(
+            "*",
+            f"IF(cited, {supported}, NULL) AS supported",
+            f"IF(directed AND attribute_type IS NOT NULL, {attribute}, NULL) AS attribute",
+        )
+        .selectExpr("*", "explode(array(supported, nullif(attribute, supported))) AS edge")
+        .where("edge IS NOT NULL")
+        .selectExpr("id AS rel_id", "src", "dst", "edge.*")
     )
-    distinct = F.array("supported", F.nullif("attribute", "supported"))
-    edges = both.select("rel_id", "src", "dst", F.explode(distinct).alias("edge"))
-    flat = edges.where(F.col("edge").isNotNull()).select("rel_id", "src", "dst", "edge.*")
-    return upper_case_types(flat.select(*[name for name in EDGE_COLUMNS if name in flat.columns]))
+    return upper_case_types(edges.select(*[name for name in EDGE_COLUMNS if name in edges.columns]))

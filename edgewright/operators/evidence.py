@@ -20,7 +20,7 @@ def roll_up(evidence: DataFrame, properties: Sequence[str] = PROPERTIES) -> Data
     cited = evidence.where(F.col("id").isNotNull())
     if not properties:
         return cited.select("id").distinct()
-    return cited.groupBy("id").agg(*[distinct_string_agg(name).alias(name) for name in properties])
+    return cited.groupBy("id").agg(*map(distinct_string_agg, properties))
 
 
 def join_evidence(

@@ -37,7 +37,7 @@ def organ_edges(relations: DataFrame, evidence: DataFrame) -> DataFrame:
     located = evidence.withColumn("organ", stated_value("organ")).dropna(subset="organ")
     seen = located.groupBy("id", F.lower("organ").alias("organ")).agg(
         F.count("*").alias("n_evidence"),
-        *[distinct_string_agg(name).alias(name) for name in _ORGAN_PROPERTIES],
+        *map(distinct_string_agg, _ORGAN_PROPERTIES),
     )
     return seen.join(relations.where(is_directed()), "id").select(
         "organ",

@@ -12,6 +12,7 @@ from edgewright.operators.changes import (
     latest_changes,
 )
 from edgewright.operators.edges import edge_table
+from edgewright.operators.tables import union_aligned
 from edgewright.runtime.jobs import run_together
 from edgewright.runtime.scratch import materialize, save_table
 from edgewright.runtime.skew import join_lookup
@@ -28,9 +29,7 @@ def store_relations(relations: DataFrame, path: str) -> KeyedTable:
 
 def merge_relation_changes(table: KeyedTable, changes: DataFrame) -> None:
     """Apply the last change of each id in a batch. A row records the change that gave it."""
-    latest = latest_changes(changes)
-    upserts = latest.where(~is_delete()).select(*RELATION_COLUMNS, "change_id")
-    table.merge(upserts, removed=latest.where(is_delete()))
+    table.merge(latest_changes(changes), removal=is_delete())
 
 
 def store_edges(relations: DataFrame, evidence: DataFrame, path: str) -> KeyedTable:
@@ -54,7 +53,7 @@ def refresh_edges(
     """
     touched = _touched_ids(changes, new_evidence)
     edges = _edges_after(_only(relations, touched), _only(evidence, touched), changes, new_evidence)
-    table.merge(edges, removed=touched.toDF("rel_id"))
+    table.merge(union_aligned([edges, touched.toDF("rel_id")]), removal=F.col("src").isNull())
 
 
 def export_release_difference(

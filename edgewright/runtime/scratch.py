@@ -8,8 +8,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from edgewright.runtime.files import resolve
 from edgewright.runtime.jobs import JobError, attempt
@@ -41,31 +40,14 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def save_measured(
-    rows: DataFrame, path: str, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `save_table`, and also evaluate aggregates over the rows as they are written."""
-    if not measures:
-        return save_table(rows, path), {}
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return save_table(rows.observe(observation, *named), path), observation.get
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, and return that table."""
     return save_table(rows, scratch_folder(rows.sparkSession, "table"))
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and also evaluate aggregates over the rows as they are written."""
-    return save_measured(rows, scratch_folder(rows.sparkSession, "table"), **measures)
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also count the rows as they are written."""
-    stored, measures = materialize_measured(rows, n_rows=F.count("*"))
-    return stored, measures["n_rows"]
+def measure(rows: DataFrame, **measures: Column) -> dict[str, Any]:
+    """Evaluate named aggregates over all rows."""
+    return rows.agg(*[value.alias(name) for name, value in measures.items()]).first().asDict()
 
 
 class LoopState:
@@ -74,11 +56,11 @@ class LoopState:
     def __init__(self) -> None:
         self._own_folder: str | None = None
 
-    def save(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def save(self, rows: DataFrame) -> DataFrame:
         """Store the next state, then remove the folder that the previous call made."""
         spark = rows.sparkSession
         folder = scratch_folder(spark, "state")
-        saved = save_measured(rows, folder, **measures)
+        saved = save_table(rows, folder)
         if self._own_folder is not None:
             file_system, location = resolve(spark, self._own_folder)
             file_system.delete(location, True)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from edgewright.functions import records
+from edgewright.functions.text import identifier
 from edgewright.operators.tables import with_column_once
 from edgewright.runtime.jobs import attempt
 
@@ -38,7 +39,7 @@ def write_quoted(rows: DataFrame, path: str, header: Sequence[str] | None = None
 
     If `header` is given, every part starts with those names.
     """
-    texts = rows.select(*map(records.field_text, rows.schema)).toDF(*(header or rows.columns))
+    texts = rows.selectExpr(*records.field_texts(rows.schema)).toDF(*(header or rows.columns))
     writer = texts.write.mode("overwrite").options(
         **_QUOTED_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE
     )
@@ -99,9 +100,9 @@ def parse_plain(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _name_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    named = {name: F.get("pieces", position) for position, name in enumerate(fields)}
-    malformed = ~F.array_size("pieces").eqNullSafe(len(fields))
-    return rows.withColumns({**named, "malformed": malformed}).drop("pieces")
+    named = [f"get(pieces, {position}) AS {identifier(name)}" for position, name in enumerate(fields)]
+    malformed = f"array_size(pieces) IS DISTINCT FROM {len(fields)} AS malformed"
+    return rows.selectExpr("*", *named, malformed).drop("pieces")
 
 
 def write_lines(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -132,8 +133,8 @@ def land_quoted_records(rows: DataFrame, path: str, mode: str = "overwrite") ->
     unseen. Such a record is stored as one quoted field, so that readers reject it and it alone.
     """
     record = F.col("record")
-    safe = records.is_well_quoted(record) & (record != "") & ~record.startswith(_BYTE_ORDER_MARK)
-    framed = F.when(safe, record).otherwise(records.enclose(record))
+    safe = records.is_well_quoted("record") & (record != "") & ~record.startswith(_BYTE_ORDER_MARK)
+    framed = F.when(safe, record).otherwise(records.as_one_field("record"))
     write_lines(rows.select(framed.alias("record")), path, mode)
 
 

@@ -7,9 +7,9 @@ makes a replayed stream batch harmless. One writer at a time is assumed.
 """
 
 import re
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,7 @@ from edgewright.runtime.jobs import JobError, attempt
 from edgewright.runtime.skew import join_lookup
 
 MARKER = "_COMMITTED"
+SCHEMA_FILE = "_SCHEMA"
 
 # After this many change sets the next merge writes a snapshot, which bounds the cost of reading.
 MAX_CHANGE_SETS = 16
@@ -40,29 +41,36 @@ class KeyedTable:
         """Whether the table has been created."""
         return bool(self._live_folders())
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The columns that the table was created with."""
+        return StructType.fromDDL(files.read_text(self.spark, f"{self.path}/{SCHEMA_FILE}"))
+
     def create(self, rows: DataFrame) -> None:
         """Store the first rows, unless an earlier run has created the table."""
         if not self.exists():
+            files.write_text(self.spark, f"{self.path}/{SCHEMA_FILE}", rows.schema.toDDL())
             self._commit(rows, 0, "snapshot")
 
     def create_empty(self, schema: StructType | str) -> None:
         """Create the table without rows, unless an earlier run has created it."""
-        self.create(empty_table(self.spark, schema))
+        if not self.exists():
+            self.create(empty_table(self.spark, schema))
 
     def next_version(self) -> int:
         """The number that the next write takes."""
         return _version_of(self._require(self._live_folders())[-1]) + 1
 
     def merge(
-        self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None
+        self, rows: DataFrame, removal: Column | None = None, version: int | None = None
     ) -> None:
-        """Drop the stored rows of every key in `rows` or `removed`, and add `rows`."""
+        """Drop the stored rows of every key in `rows`, and add `rows` in their place.
+
+        A row for which `removal` is true is not added, and needs no more than its key.
+        """
         version = self.next_version() if version is None else version
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if removed is not None:
-            marks = removed.select(*self.key, F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._commit(changes, version, "changes")
+        removed = F.lit(False) if removal is None else removal.eqNullSafe(True)
+        self._commit(rows.select(*self.schema.names, removed.alias(_REMOVED)), version, "changes")
         earlier = self._live_folders(before=version)
         if len(earlier) > MAX_CHANGE_SETS:
             merged = self._combine([*earlier, _folder_name(version, "changes")])
@@ -73,10 +81,10 @@ class KeyedTable:
         return self._combine(self._require(self._live_folders(before)))
 
     def _combine(self, folders: list[str]) -> DataFrame:
-        snapshot = self.spark.read.parquet(f"{self.path}/{folders[0]}")
+        snapshot = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folders[0]}")
         if len(folders) == 1:
             return snapshot
-        reader = self.spark.read.schema(snapshot.withColumn(_REMOVED, F.lit(True)).schema)
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(_REMOVED, "boolean"))
         change_sets = [
             reader.parquet(f"{self.path}/{folder}").withColumn(_VERSION, F.lit(_version_of(folder)))
             for folder in folders[1:]

@@ -31,7 +31,7 @@ def roll_up_evidence(events: DataFrame, out_dir: str, interval: str | None = Non
         .agg(
             F.count("*").alias("n_evidence"),
             F.max("found_at").alias("last_found_at"),
-            *[distinct_string_agg(name).alias(name) for name in PROPERTIES],
+            *map(distinct_string_agg, PROPERTIES),
         )
     )
     return _upsert(summaries, rollup_table(events.sparkSession, out_dir), out_dir, interval)

@@ -1,10 +1,11 @@
 """The finished node table, kept current from entity changes that may come out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgewright.operators.changes import is_delete, latest_changes
-from edgewright.operators.nodes import node_table
+from edgewright.operators.nodes import finish_nodes, node_table
 from edgewright.sources.keyed_table import KeyedTable
 from edgewright.streaming.runner import start_merging
 
@@ -26,10 +27,8 @@ def upsert_nodes(
     table.create(node_table(entities))
 
     def merge(latest: DataFrame, version: int) -> None:
-        latest.persist()
-        try:
-            table.merge(node_table(latest.where(~is_delete())), removed=latest, version=version)
-        finally:
-            latest.unpersist()
+        nodes = finish_nodes(latest.withColumnRenamed("nodetype", "label"))
+        gone = is_delete() | F.isnull("name") | F.isnull("label")
+        table.merge(nodes, removal=gone, version=version)
 
     return start_merging(latest_changes(changes), merge, out_dir, interval)
