@@ -27,13 +27,11 @@ class Network:
     """
 
     def __init__(self, arcs: DataFrame) -> None:
-        self._partitions = shuffle_partitions(arcs.sparkSession)
         self._hubs = find_hot_keys(arcs, ["src"])
         self._key = ["src", SALT] if self._hubs else ["src"]
         if self._hubs:
-            salt = one_salt(["src"], self._hubs, F.hash("dst"), self._partitions)
-            arcs = arcs.withColumn(SALT, salt)
-        partitioned = arcs.repartition(self._partitions, *self._key)
+            arcs = arcs.withColumn(SALT, one_salt(["src"], self._hubs, F.hash("dst")))
+        partitioned = arcs.repartition(shuffle_partitions(arcs.sparkSession), *self._key)
         self._arcs = partitioned.sortWithinPartitions(*self._key).persist()
 
     @classmethod
@@ -60,7 +58,7 @@ class Network:
         """
         senders = nodes.withColumnRenamed("id", "src")
         if self._hubs:
-            senders = senders.withColumn(SALT, every_salt(["src"], self._hubs, self._partitions))
+            senders = senders.withColumn(SALT, every_salt(["src"], self._hubs))
         messages = self._arcs.join(senders.hint("merge"), self._key)
         return messages.drop(SALT).withColumnRenamed("dst", "id")
 

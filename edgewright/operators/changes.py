@@ -18,7 +18,7 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 def is_delete() -> Column:
     """Whether a change removes its row. Every other operation states the whole new row."""
-    return F.col("op") == "delete"
+    return F.col("op").eqNullSafe("delete")
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -31,6 +31,12 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("id").agg(latest.alias("latest")).select("id", "latest.*")
 
 
+def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """A table with unique ids after its changes. A stored row has no time, so any change beats it."""
+    latest = latest_changes(changes.unionByName(rows, allowMissingColumns=True))
+    return latest.where(~is_delete()).select(*rows.columns)
+
+
 def entity_versions(changes: DataFrame) -> DataFrame:
     """Every state that an entity has had, numbered from 1, with the period in which it held.
 
@@ -65,14 +71,11 @@ def compare_edges(old: DataFrame, new: DataFrame) -> DataFrame:
 
     The lists are short, as a relation has at most two edges in an edge table.
     """
-    edge = F.struct(*EDGE_COLUMNS)
-    sides = old.select("rel_id", edge.alias("old")).unionByName(
-        new.select("rel_id", edge.alias("new")), allowMissingColumns=True
-    )
-    paired = sides.groupBy("rel_id").agg(
-        *[F.sort_array(F.collect_list(side)).alias(side) for side in ("old", "new")]
-    )
-    return paired.where(F.col("old") != F.col("new"))
+    edges = F.sort_array(F.collect_list(F.struct(*EDGE_COLUMNS)))
+    before = old.groupBy("rel_id").agg(edges.alias("old"))
+    after = new.groupBy("rel_id").agg(edges.alias("new"))
+    differing = before.join(after, "rel_id", "full").where(~F.equal_null("old", "new"))
+    return differing.withColumns({side: F.coalesce(side, F.array()) for side in ("old", "new")})
 
 
 def describe_differences(differences: DataFrame) -> DataFrame:

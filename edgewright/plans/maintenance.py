@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.operators.changes import (
+    apply_changes,
     compare_edges,
     describe_differences,
     is_delete,
@@ -16,7 +17,6 @@ from edgewright.operators.tables import union_aligned
 from edgewright.runtime.jobs import run_together
 from edgewright.runtime.scratch import materialize, save_table
 from edgewright.runtime.skew import join_lookup
-from edgewright.schemas import RELATION_COLUMNS
 from edgewright.sources.keyed_table import KeyedTable
 
 
@@ -95,8 +95,5 @@ def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def _edges_after(
     relations: DataFrame, evidence: DataFrame, changes: DataFrame, new_evidence: DataFrame
 ) -> DataFrame:
-    latest = latest_changes(changes)
-    changed = latest.where(~is_delete()).select(*RELATION_COLUMNS)
-    unchanged = relations.join(latest, "id", "anti").select(*RELATION_COLUMNS)
     all_evidence = evidence.unionByName(new_evidence.select(*evidence.columns))
-    return edge_table(unchanged.unionByName(changed), all_evidence)
+    return edge_table(apply_changes(relations, changes), all_evidence)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from edgewright.functions.relations import participants
 from edgewright.functions.text import sanitize_name
-from edgewright.operators.tables import strip_strings
+from edgewright.operators.tables import strip_strings, union_aligned
+from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_lookup
 
 
@@ -17,12 +18,12 @@ def mention_counts(relations: DataFrame) -> DataFrame:
 
 def look_up(ids: DataFrame, entities: DataFrame, relations: DataFrame) -> DataFrame:
     """The stored rows of each wanted `id`, or one row not `found`, and the relations it is in."""
-    wanted = ids.select("id").distinct()
-    found = join_lookup(entities, wanted, "id", "semi").withColumn("found", F.lit(True))
+    wanted = ids.select("id").distinct().join(mention_counts(relations), "id", "left")
+    wanted = materialize(wanted.fillna(0, ["n_relations"]))
+    found = join_lookup(entities, wanted, "id").withColumn("found", F.lit(True))
     absent = wanted.join(entities.select("id").distinct(), "id", "anti")
-    rows = found.unionByName(absent.withColumn("found", F.lit(False)), allowMissingColumns=True)
-    counted = join_lookup(rows, mention_counts(relations), "id", "left").fillna(0, ["n_relations"])
-    return counted.select("id", "found", "name", "nodetype", "n_relations")
+    rows = union_aligned([found, absent.withColumn("found", F.lit(False))])
+    return rows.select("id", "found", "name", "nodetype", "n_relations")
 
 
 def semicolon_names(nodes: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ not so when the lookup side is an aggregate. These joins find the hot keys thems
 them. Finding them only steers where rows are joined: the result is that of a plain join.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,18 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.01
 
+# Salts follow a key's size, so the copies of lookup rows stay a small share of the rows joined.
+ROWS_PER_SALT = 2_000
+MAX_SALTS_PER_PARTITION = 16
+
 # Rows that Spark estimates below this size are not worth a search for hot keys.
 NEGLIGIBLE_BYTES = 2 << 20
 
 SALT = "_salt"
 
+# The hash of each hot key, and the number of salts over which its rows are spread.
+HotKeys = Mapping[int, int]
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
@@ -38,25 +46,34 @@ def will_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The hashes of the hot values of `key`, at most MAX_HOT_KEYS, estimated from a probe."""
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The hot values of `key`, at most MAX_HOT_KEYS, estimated from a probe of the rows."""
     if estimated_bytes(rows) < NEGLIGIBLE_BYTES:
-        return []
+        return {}
     probe = rows.select(*key).sample(PROBE_FRACTION, seed=0)
-    counts = probe.groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION).orderBy(F.desc("count"))
-    return [row.key_hash for row in hottest.take(MAX_HOT_KEYS)]
+    sizes = probe.groupBy(F.xxhash64(*key)).agg((F.count("*") / PROBE_FRACTION).alias("n_rows"))
+    hottest = sizes.where(F.col("n_rows") >= HOT_KEY_ROWS).orderBy(F.desc("n_rows"))
+    most = MAX_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return {
+        key_hash: min(math.ceil(n_rows / ROWS_PER_SALT), most)
+        for key_hash, n_rows in hottest.take(MAX_HOT_KEYS)
+    }
+
+
+def one_salt(key: Sequence[str], hot: HotKeys, spread_by: Column) -> Column:
+    """For the large side of a join: `spread_by` picks one of the key's salts."""
+    return F.pmod(spread_by, _n_salts(key, hot))
 
 
-def one_salt(key: Sequence[str], hot: Sequence[int], spread_by: Column, salts: int) -> Column:
-    """For the large side of a join: `spread_by` picks the salt of a row with a hot key."""
-    return F.when(F.xxhash64(*key).isin(*hot), F.pmod(spread_by, F.lit(salts))).otherwise(0)
+def every_salt(key: Sequence[str], hot: HotKeys) -> Column:
+    """For the lookup side of a join: the row is repeated once for each of the key's salts."""
+    return F.explode(F.sequence(F.lit(0), _n_salts(key, hot) - 1))
 
 
-def every_salt(key: Sequence[str], hot: Sequence[int], salts: int) -> Column:
-    """For the lookup side of a join: a row with a hot key is repeated once per salt."""
-    last = F.when(F.xxhash64(*key).isin(*hot), salts - 1).otherwise(0)
-    return F.explode(F.sequence(F.lit(0), last))
+def _n_salts(key: Sequence[str], hot: HotKeys) -> Column:
+    key_hash = F.xxhash64(*key)
+    salts = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})")
+    return F.when(key_hash.isin(*hot), salts[key_hash]).otherwise(1)
 
 
 def join_lookup(
@@ -64,7 +81,7 @@ def join_lookup(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows that may be skewed to a lookup table that has few rows per key.
 
@@ -76,19 +93,18 @@ def join_lookup(
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as {how!r} would")
     key = [on] if isinstance(on, str) else list(on)
     if hot is None:
-        hot = [] if will_broadcast(lookup) else find_hot_keys(rows, key)
+        hot = {} if will_broadcast(lookup) else find_hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(SALT, one_salt(key, hot, F.spark_partition_id(), salts))
-    repeated = lookup.withColumn(SALT, every_salt(key, hot, salts))
+    salted = rows.withColumn(SALT, one_salt(key, hot, F.spark_partition_id()))
+    repeated = lookup.withColumn(SALT, every_salt(key, hot))
     return salted.join(repeated, [*key, SALT], how).drop(SALT)
 
 
 def join_both_ends(edges: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
     """Look up `src` and `dst` in a table keyed by `id`; its column `x` gives `src_x`, `dst_x`."""
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
-    hot = [] if will_broadcast(nodes) else find_hot_keys(ends, ["id"])
+    hot = {} if will_broadcast(nodes) else find_hot_keys(ends, ["id"])
     for end in ("src", "dst"):
         names = [end if name == "id" else f"{end}_{name}" for name in nodes.columns]
         edges = join_lookup(edges, nodes.toDF(*names), end, how, hot)

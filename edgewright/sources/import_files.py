@@ -86,11 +86,11 @@ class ImportFile:
 
     def parse_header(self, line: str) -> T.StructType:
         """The schema that a header line states. Each required role must occur exactly once."""
-        schema = T.StructType([_header_field(entry) for entry in line.strip().split(SEPARATOR)])
+        entries = line.strip().split(SEPARATOR)
         for role in self.required_roles:
-            if schema.fields.count(_ROLE_FIELDS[role]) != 1:
+            if sum(entry.endswith(f":{role}") for entry in entries) != 1:
                 raise JobError(f"The {self.name} header needs exactly one :{role} column")
-        return schema
+        return T.StructType([_header_field(entry) for entry in entries])
 
 
 def _header_field(entry: str) -> T.StructField:

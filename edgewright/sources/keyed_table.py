@@ -7,13 +7,13 @@ makes a replayed stream batch harmless. One writer at a time is assumed.
 """
 
 import re
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgewright.operators.tables import empty_table
+from edgewright.operators.tables import empty_table, union_aligned
 from edgewright.runtime import files
 from edgewright.runtime.jobs import JobError, attempt
 from edgewright.runtime.skew import join_lookup
@@ -89,12 +89,14 @@ class KeyedTable:
             reader.parquet(f"{self.path}/{folder}").withColumn(_VERSION, F.lit(_version_of(folder)))
             for folder in folders[1:]
         ]
-        changes = reduce(DataFrame.unionByName, change_sets)
+        changes = union_aligned(change_sets)
         untouched = join_lookup(snapshot, changes.select(*self.key), self.key, "anti")
+        standing = [change_sets[-1]]
         if len(change_sets) > 1:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        current = changes.where(~F.col(_REMOVED)).select(*snapshot.columns)
+            newest = F.max(_VERSION).over(Window.partitionBy(*self.key))
+            ranked = changes.withColumn("_newest", newest).where(f"{_VERSION} = _newest")
+            standing.append(ranked.where(F.col("_newest") < _version_of(folders[-1])))
+        current = union_aligned(standing).where(~F.col(_REMOVED)).select(*snapshot.columns)
         return current.unionByName(untouched)
 
     def _live_folders(self, before: int | None = None) -> list[str]:
