@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from edgewright.functions.text import identifier
+from edgewright.functions.sql_text import identifier
 
 SEPARATOR = "|"
 QUOTE = '"'

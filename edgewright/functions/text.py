@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from edgewright.functions.sql_text import identifier
+
 # The 29 characters that Python's str.isspace accepts. Spark's own trim removes only U+0020.
 WHITESPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -40,11 +42,6 @@ PLACEHOLDER = "_"
 _INTEGER_TEXT = rf"\A[{WHITESPACE}]*+([+-]?[0-9]++)(?:\.0*+)?[{WHITESPACE}]*+\z"
 
 
-def identifier(name: str) -> str:
-    """A column name as SQL text."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
     return F.btrim(text, F.lit(WHITESPACE))

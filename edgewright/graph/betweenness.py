@@ -12,15 +12,16 @@ column, or lane, per source. A lane is null where the node is not at the current
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewright.functions.sql_text import for_each
 from edgewright.graph.links import both_ways, ends_of
 from edgewright.graph.network import Network
 from edgewright.operators.tables import union_aligned
 from edgewright.runtime.ordering import top_rows
 from edgewright.runtime.scratch import materialize
 
-DEFAULT_SOURCES = 192
+DEFAULT_SOURCES = 160
 
-_LANES = [f"lane_{number}" for number in range(24)]
+_LANES = [f"lane_{number}" for number in range(32)]
 _KEY = ["id", "batch"]
 
 
@@ -40,23 +41,22 @@ def betweenness(links: DataFrame, n_sources: int = DEFAULT_SOURCES, seed: int =
 
 def _count_paths(network: Network, sources: DataFrame) -> list[DataFrame]:
     """For each distance from 0, the number of shortest paths that end at each node."""
-    slot = F.col("place") - 1
-    first = sources.select(
+    first = sources.selectExpr(
         "id",
-        F.floor(slot / len(_LANES)).alias("batch"),
-        *[F.when(slot % len(_LANES) == number, 1.0).alias(lane) for number, lane in enumerate(_LANES)],
+        f"(place - 1) DIV {len(_LANES)} AS batch",
+        *[f"IF(place % {len(_LANES)} = {n}, 1D, NULL) AS {lane}" for n, lane in enumerate(_LANES)],
     )
     # A neighbour of the newest level is in that level, in the one before, or new. The first two
     # kinds add minus infinity to their lanes, so one aggregation both counts and rules out.
-    ruled_out = [(F.col(lane) * float("-inf")).alias(lane) for lane in _LANES]
-    fresh = [F.when(F.sum(lane) > 0, F.sum(lane)).alias(lane) for lane in _LANES]
+    ruled_out = for_each(_LANES, "{0} * double('-inf')")
+    fresh = for_each(_LANES, "IF(sum({0}) > 0, sum({0}), NULL)")
     levels = []
     level = materialize(first)
     while not level.isEmpty():
         levels.append(level)
-        arrivals = network.send(level).select(*_KEY, *_LANES)
+        arrivals = network.send(level).drop("src")
         visited = union_aligned(levels[-2:]).select(*_KEY, *ruled_out)
-        reached = arrivals.union(visited).groupBy(*_KEY).agg(*fresh)
+        reached = arrivals.unionByName(visited).groupBy(*_KEY).agg(*fresh)
         level = materialize(reached.dropna(how="all", subset=_LANES))
     return levels
 
@@ -66,13 +66,10 @@ def _pass_credit_back(network: Network, levels: list[DataFrame]) -> list[DataFra
 
     A path of length n gives the node at distance d the weight 2 * d / n.
     """
-    onward = [F.sum(lane).alias(f"onward_{lane}") for lane in _LANES]
-    through = [F.zeroifnull(F.col(lane) * F.col(f"onward_{lane}")) for lane in _LANES]
-    credit = (2 * F.col("distance") * sum(through)).alias("credit")
-    per_path = [
-        (1 / (F.col("distance") * F.col(lane)) + F.zeroifnull(f"onward_{lane}")).alias(lane)
-        for lane in _LANES
-    ]
+    onward = [F.expr(f"sum({lane}) AS onward_{lane}") for lane in _LANES]
+    through = " + ".join(f"ifnull({lane} * onward_{lane}, 0)" for lane in _LANES)
+    credit = F.expr(f"2 * distance * ({through}) AS credit")
+    per_path = for_each(_LANES, "1 / (distance * {0}) + ifnull(onward_{0}, 0)")
     credits = []
     behind = None
     for distance, level in reversed(list(enumerate(levels))[1:]):

@@ -1,13 +1,16 @@
 """How tightly each node is woven into the graph: its triangles and its core number."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.graph.links import degrees_of
-from edgewright.graph.network import Network, from_self, until_stable
+from edgewright.graph.links import both_ways, degrees_of, with_loops
+from edgewright.graph.network import Network, from_self, own, until_stable
+from edgewright.operators.tables import union_aligned
 from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_both_ends, join_lookup
 
+CORES_PER_BAND = 12
+
 
 def triangle_counts(links: DataFrame) -> DataFrame:
     """The `degree`, `n_triangles` and `clustering` coefficient of every linked `id`.
@@ -38,29 +41,53 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     )
 
 
-def core_numbers(links: DataFrame) -> DataFrame:
+def core_numbers(links: DataFrame, band_width: int = CORES_PER_BAND) -> DataFrame:
     """The `degree` and `core` number of every linked `id`.
 
-    Every node starts from its degree and keeps lowering its estimate to the largest k for which k
-    neighbours have at least k (Montresor, De Pellegrini and Miorandi, 2013). All cores settle at
-    the same time. Neighbours are counted per estimate first, so a hub's window stays short.
+    Core numbers are settled a band at a time. Only the nodes that reach the top of a band, and the
+    links among them, go on to the next.
     """
     links = materialize(links)
-    degrees = degrees_of(links)
-    at_least = F.sum("n_neighbours").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    estimate = F.max(F.least("core", "n_at_least"))
-    changed = estimate < F.max(F.when(F.col("is_own"), F.col("core")))
-    with Network.of_links(links) as network:
+    degrees = remaining = materialize(degrees_of(links))
+    bands = [degrees.withColumn("core", F.lit(0))]
+    while (floor := remaining.agg(F.min("degree")).first()[0]) is not None:
+        ceiling = floor + band_width
+        bands.append(_cores_up_to(links, remaining, floor, ceiling))
+        at_ceiling = bands[-1].where(F.col("core") == ceiling).select("id")
+        links = materialize(join_both_ends(links, at_ceiling, "semi"))
+        remaining = degrees_of(links)
+    return (
+        union_aligned(bands)
+        .groupBy("id")
+        .agg(F.max("degree").alias("degree"), F.max("core").cast("int").alias("core"))
+    )
+
+
+def _cores_up_to(links: DataFrame, degrees: DataFrame, floor: int, ceiling: int) -> DataFrame:
+    """Each node's `core` number, or `ceiling` if that is less. No degree is below `floor`.
+
+    Every node keeps lowering its estimate to the largest k for which k neighbours have at least k
+    (Montresor, De Pellegrini and Miorandi, 2013). It holds one count of such neighbours per k, so
+    only a node whose estimate has just fallen needs to send anything along its links.
+    """
+    counters = {f"at_least_{k}": k for k in range(floor + 1, ceiling + 1)}
+    recounted = [
+        F.expr(f"sum(IF(src = id, {name}, -int(core < {k} AND {k} <= previous))) AS {name}")
+        for name, k in counters.items()
+    ]
+    estimate = " + ".join([str(floor), *[f"int({name} >= {k})" for name, k in counters.items()]])
+    is_news, previous = from_self() | F.col("changed"), own("core").alias("previous")
+    start = degrees.selectExpr(
+        "id",
+        f"{ceiling} AS previous",
+        f"least(degree, {ceiling}) AS core",
+        f"degree < {ceiling} AS changed",
+        *[f"degree AS {name}" for name in counters],
+    )
+    with Network(with_loops(both_ways(links), degrees)) as network:
 
         def step(nodes: DataFrame) -> DataFrame:
-            return (
-                network.send(nodes)
-                .groupBy("id", "core")
-                .agg(F.count_if(~from_self()).alias("n_neighbours"), F.max(from_self()).alias("is_own"))
-                .withColumn("n_at_least", at_least)
-                .groupBy("id")
-                .agg(estimate.alias("core"), changed.alias("changed"))
-            )
+            counts = network.send(nodes).where(is_news).groupBy("id").agg(previous, *recounted)
+            return counts.selectExpr("*", f"{estimate} AS core", f"{estimate} < previous AS changed")
 
-        cores = until_stable(degrees.withColumnRenamed("degree", "core"), step)
-    return degrees.join(cores, "id").withColumn("core", F.col("core").cast("int"))
+        return until_stable(start, step).select("id", "core")

@@ -20,18 +20,17 @@ def two_ended_relations(relations: DataFrame) -> DataFrame:
     """The relations with two ends, `directed` or not. Undirected ones get the smaller as `src`."""
     first, second = endpoints()
     ends = relations.withColumns({"src": first, "dst": second, "directed": is_directed()})
-    keep_order = F.col("directed") | (F.col("src") <= F.col("dst"))
     return ends.dropna(subset=["src", "dst"]).withColumns(
         {
-            "src": F.when(keep_order, F.col("src")).otherwise(F.col("dst")),
-            "dst": F.when(keep_order, F.col("dst")).otherwise(F.col("src")),
+            "src": F.expr("IF(directed, src, least(src, dst))"),
+            "dst": F.expr("IF(directed, dst, greatest(src, dst))"),
         }
     )
 
 
 def is_loop() -> Column:
     """Whether a row leads from a node to itself."""
-    return F.col("src") == F.col("dst")
+    return F.expr("src = dst")
 
 
 def as_arcs(pairs: DataFrame) -> DataFrame:

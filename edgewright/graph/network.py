@@ -17,7 +17,7 @@ from edgewright.graph.links import both_ways, ends_of, with_loops
 from edgewright.runtime.scratch import LoopState
 from edgewright.runtime.skew import SALT, every_salt, find_hot_keys, one_salt, shuffle_partitions
 
-STEPS_PER_SAVE = 4
+STEPS_PER_SAVE = 5
 
 
 class Network:
@@ -65,7 +65,7 @@ class Network:
 
 def from_self() -> Column:
     """Whether a message came through the receiver's own loop."""
-    return F.col("src") == F.col("id")
+    return F.expr("src = id")
 
 
 def own(column: str) -> Column:
@@ -90,13 +90,13 @@ def spread_minimum(arcs: DataFrame, start: DataFrame, offer: Column) -> DataFram
     `offer` turns a message's `value` into what its arc offers the receiver, and must never lower
     it. Only nodes whose value has just improved make offers. Nodes never reached get no row.
     """
-    value = F.when(from_self(), F.col("value")).otherwise(offer)
-    changed = ~F.min(value).eqNullSafe(own("value"))
+    least = F.min(F.when(from_self(), F.col("value")).otherwise(offer))
+    outcome = [least.alias("value"), (~least.eqNullSafe(own("value"))).alias("changed")]
+    is_news = from_self() | F.col("changed")
     holders = arcs.select(F.col("dst").alias("id")).union(start.select("id"))
     with Network(with_loops(arcs, holders)) as network:
 
         def step(nodes: DataFrame) -> DataFrame:
-            offers = network.send(nodes).where(from_self() | F.col("changed"))
-            return offers.groupBy("id").agg(F.min(value).alias("value"), changed.alias("changed"))
+            return network.send(nodes).where(is_news).groupBy("id").agg(*outcome)
 
         return until_stable(start.withColumn("changed", F.lit(True)), step)

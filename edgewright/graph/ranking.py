@@ -1,11 +1,14 @@
 """Importance of nodes by random walks: overall, or as seen from one node."""
 
-from pyspark.sql import DataFrame
+import random
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.graph.links import as_arcs, both_ways, degrees_of, two_ended_relations, with_loops
-from edgewright.graph.network import STEPS_PER_SAVE, Network, from_self, own
+from edgewright.graph.links import as_arcs, both_ways, degrees_of, two_ended_relations
+from edgewright.graph.network import STEPS_PER_SAVE, Network
 from edgewright.runtime.scratch import LoopState, materialize, measure
+from edgewright.runtime.skew import join_lookup
 
 
 def walk_arcs(relations: DataFrame) -> DataFrame:
@@ -18,23 +21,23 @@ def walk_arcs(relations: DataFrame) -> DataFrame:
 def pagerank(arcs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank `score` of every `id` on an arc. Scores sum to 1.
 
-    The score of nodes without outgoing arcs is shared among all. It is summed while an iteration
-    is stored, so it needs no pass of its own.
+    The score of sinks, the nodes without outgoing arcs, is shared among all nodes. That is done
+    inside the graph, by an extra node that hears whatever any sink hears and has an arc to every
+    node, so that no iteration has to stop for a grand total.
     """
     arcs = materialize(arcs)
     ends = arcs.select(F.posexplode(F.array("dst", "src")).alias("is_start", "id"))
-    is_sink = F.col("degree") == 0
     nodes = materialize(ends.groupBy("id").agg(F.sum("is_start").alias("degree")))
-    sizes = measure(nodes, n_nodes=F.count("*"), n_sinks=F.count_if(is_sink))
-    n_nodes = max(sizes["n_nodes"], 1)
-    scores, stranded = nodes.withColumn("score", F.lit(1 / n_nodes)), sizes["n_sinks"] / n_nodes
-    state = LoopState()
-    with Network(with_loops(arcs, nodes)) as network:
-        for _ in range(iterations):
-            score = (1 - damping + damping * stranded) / n_nodes + damping * F.col("score")
-            scores = state.save(_walk_one_step(network, scores).withColumn("score", score))
-            stranded = scores.where(is_sink).agg(F.sum("score")).first()[0] or 0.0
-    return scores.select("id", "score")
+    is_sink = F.col("degree") == 0
+    sizes = measure(nodes, nodes=F.count("*"), sinks=F.count_if(is_sink))
+    share, pool = 1 / max(sizes["nodes"], 1), F.lit(_unused_id(nodes)).cast("bigint")
+
+    weighted = _share_evenly(arcs, nodes).union(nodes.select(pool, "id", F.lit(share)))
+    into_sinks = join_lookup(weighted, nodes.where(is_sink).toDF("dst", "degree"), "dst", "semi")
+    into_pool = into_sinks.groupBy("src").agg(pool, F.sum("weight"))
+    home = F.when(F.col("id") == pool, sizes["sinks"] * share).otherwise(share)
+    scores = _walk(materialize(weighted.union(into_pool)), home, 1 - damping, iterations)
+    return scores.where(F.col("id") != pool)
 
 
 def best_connected(links: DataFrame, candidates: DataFrame) -> int | None:
@@ -51,19 +54,32 @@ def closeness_to(
 
     Pass links that come from a stored table.
     """
-    at_origin = (F.col("id") == origin).cast("double")
-    scores, state = degrees_of(links).withColumn("score", at_origin), LoopState()
-    score = (1 - restart) * F.col("score") + restart * at_origin
-    with Network(with_loops(both_ways(links), scores)) as network:
+    weighted = materialize(_share_evenly(both_ways(links), degrees_of(links)))
+    return _walk(weighted, (F.col("id") == origin).cast("double"), restart, iterations)
+
+
+def _share_evenly(arcs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Give each arc 1 / the `degree` of its start as its `weight`."""
+    weights = degrees.select("id", F.try_divide(F.lit(1), "degree")).toDF("src", "weight")
+    return join_lookup(arcs, weights, "src").select("src", "dst", "weight")
+
+
+def _walk(arcs: DataFrame, home: Column, restart: float, iterations: int) -> DataFrame:
+    """Start from the scores `home`; in each step, restart there or follow the weighted arcs."""
+    scores = arcs.select(F.col("src").alias("id")).distinct().withColumn("score", home)
+    arrived = F.sum(F.col("score") * F.col("weight"))
+    score, state = (restart * home + (1 - restart) * arrived).alias("score"), LoopState()
+    with Network(arcs) as network:
         for done in range(1, iterations + 1):
-            scores = _walk_one_step(network, scores).withColumn("score", score)
+            scores = network.send(scores).groupBy("id").agg(score)
             if done % STEPS_PER_SAVE == 0 or done == iterations:
                 scores = state.save(scores)
-    return scores.select("id", "score")
+    return scores
 
 
-def _walk_one_step(network: Network, scores: DataFrame) -> DataFrame:
-    """Every node shares its `score` evenly among the `degree` arcs that leave it."""
-    share = F.when(from_self(), 0.0).otherwise(F.col("score") / F.col("degree"))
-    messages = network.send(scores).groupBy("id")
-    return messages.agg(own("degree").alias("degree"), F.sum(share).alias("score"))
+def _unused_id(nodes: DataFrame) -> int:
+    draw = random.Random(0)
+    while True:
+        candidate = draw.getrandbits(63)
+        if nodes.where(F.col("id") == candidate).count() == 0:
+            return candidate

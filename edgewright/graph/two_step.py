@@ -16,7 +16,7 @@ from edgewright.runtime.skew import join_lookup
 
 # A middle node on more paths than this is a hub. Each hub takes one bit of a profile; beyond
 # MAX_HUBS, the smaller ones are walked through like ordinary nodes, with the same result.
-HUB_PATHS = 2_000_000
+HUB_PATHS = 500_000
 MAX_HUBS = 32
 
 

@@ -89,12 +89,12 @@ def _clean_supported(
         bad_endpoint=_unparsed("src") | _unparsed("dst"),
         bad_count=_unparsed("ref_count") & (F.col("ref_count") != ""),
     )
-    edges = accepted.select(*[name for name in EDGE_COLUMNS if name in layout])
+    edges = accepted.drop(*[name for name in layout if name not in EDGE_COLUMNS])
     return Screened(normalize_missing(edges), rejected)
 
 
 def _unparsed(field: str) -> Column:
-    return F.col(f"parsed.{field}").isNull()
+    return F.isnull(f"parsed.{field}")
 
 
 def _parse_and_screen(
@@ -112,6 +112,6 @@ def _parse_and_screen(
     accepted, rejected = screen(with_column_once(scan, "parsed", values), reason)
     record = F.coalesce("record", quoted_record(text_schema(layout)))
     return Screened(
-        accepted.select(*[f"parsed.{name}" if name in parsed else name for name in layout]),
+        accepted.selectExpr(*[f"parsed.{name}" if name in parsed else name for name in layout]),
         rejected.withColumn("record", record).drop("malformed", "parsed", *layout),
     )

@@ -50,14 +50,16 @@ def edge_outline(
 ) -> DataFrame:
     """The rows of `edge_table` with only the given properties, without rolling up the others.
 
-    All properties are still needed for the rare relation whose two edges may be identical.
+    All properties are still needed for the rare relation whose two edges may be identical. The
+    narrow result is stored, so it is cheap to read more than once.
     """
     same_type = _own_type().eqNullSafe(attribute_type())
     may_collapse = is_attribute() & same_type & (F.zeroifnull("num_refs") == 0)
     settled = _edges(relations.where(~may_collapse), evidence, properties)
     doubtful = materialize(relations.where(may_collapse))
     their_evidence = join_lookup(evidence, doubtful.select("id"), "id", "semi")
-    return settled.unionByName(edge_table(doubtful, their_evidence).select(*settled.columns))
+    checked = edge_table(doubtful, their_evidence).select(*settled.columns)
+    return materialize(settled.unionByName(checked))
 
 
 def first_edges(relations: DataFrame, evidence: DataFrame, n: int) -> DataFrame:

@@ -24,20 +24,16 @@ def value_counts(
 
 def table_profile(rows: DataFrame) -> DataFrame:
     """One row per column with its type and its numbers of rows, filled cells and nulls."""
-    counts = rows.agg(
-        F.count("*").alias("n_rows"), F.array(*map(F.count, rows.columns)).alias("filled")
+    names, types = zip(*rows.dtypes)
+    counts = rows.agg(F.count("*").alias("n_rows"), F.array(*map(F.count, names)).alias("filled"))
+    columns = counts.select("n_rows", F.posexplode("filled").alias("position", "n_filled"))
+    return columns.select(
+        F.get(F.lit(list(names)), "position").alias("column_name"),
+        F.get(F.lit(list(types)), "position").alias("data_type"),
+        "n_rows",
+        "n_filled",
+        (F.col("n_rows") - F.col("n_filled")).alias("n_null"),
     )
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            "n_rows",
-            F.col("filled")[position].alias("n_filled"),
-        )
-        for position, (name, data_type) in enumerate(rows.dtypes)
-    ]
-    profile = counts.select(F.inline(F.array(*columns)))
-    return profile.withColumn("n_null", F.col("n_rows") - F.col("n_filled"))
 
 
 def null_counts(rows: DataFrame) -> DataFrame:

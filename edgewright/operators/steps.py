@@ -14,6 +14,7 @@ from edgewright.operators.nodes import node_table
 from edgewright.operators.queries import cleaned_edge_families
 from edgewright.operators.tables import cast_columns, normalize_missing, strip_strings, union_aligned
 from edgewright.runtime.ordering import top_rows
+from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_lookup
 from edgewright.schemas import EDGE_COLUMNS, NODE_COLUMNS, RAW_LAYOUTS
 from edgewright.sources.delimited import parse_quoted
@@ -131,7 +132,7 @@ def zero_count_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def loadable_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished edges whose two ends are exported nodes."""
     tables = TableFolder(spark, data_dir)
-    finished = edges.edge_table(tables.relations, tables.evidence)
+    finished = materialize(edges.edge_table(tables.relations, tables.evidence))
     return edges.drop_dangling(finished, node_extract(tables.entities)).accepted
 
 

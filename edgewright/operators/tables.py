@@ -21,8 +21,7 @@ class Screened(NamedTuple):
 def screen(rows: DataFrame, reason: Column) -> Screened:
     """Reject the rows for which `reason` is not null."""
     judged = rows.withColumn("reason", reason)
-    passed = F.col("reason").isNull()
-    return Screened(judged.where(passed).drop("reason"), judged.where(~passed))
+    return Screened(judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL"))
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

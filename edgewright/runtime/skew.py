@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # A key is hot from about this many rows. Only the hottest keys are salted, which leaves every
 # other key with less than 1 / MAX_HOT_KEYS of the rows.
@@ -76,6 +77,16 @@ def _n_salts(key: Sequence[str], hot: HotKeys) -> Column:
     return F.when(key_hash.isin(*hot), salts[key_hash]).otherwise(1)
 
 
+def _spread(rows: DataFrame) -> Column:
+    """A number that tells rows of one key apart, and that a retried task computes alike.
+
+    A random number or a row counter would not do: rows come out of a shuffle in any order. The
+    partition id separates even exact copies, and text is left out so that it can still be pruned.
+    """
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    return F.hash(F.spark_partition_id(), *numbers)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -86,8 +97,8 @@ def join_lookup(
     """Join rows that may be skewed to a lookup table that has few rows per key.
 
     `how` is inner, left, semi or anti. A lookup within Spark's broadcast limit needs no shuffle.
-    Beyond it, rows with a hot key stay as widely spread as their input partitions are. Pass `hot`
-    to reuse an earlier `find_hot_keys`.
+    Beyond it, `rows` is probed for hot keys first, so store it if it is costly to compute, or pass
+    `hot` from an earlier `find_hot_keys`.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as {how!r} would")
@@ -96,7 +107,7 @@ def join_lookup(
         hot = {} if will_broadcast(lookup) else find_hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
-    salted = rows.withColumn(SALT, one_salt(key, hot, F.spark_partition_id()))
+    salted = rows.withColumn(SALT, one_salt(key, hot, _spread(rows)))
     repeated = lookup.withColumn(SALT, every_salt(key, hot))
     return salted.join(repeated, [*key, SALT], how).drop(SALT)
 

@@ -15,7 +15,6 @@ UNDIRECTED_PROPERTIES = ("effect", "mechanism", *CONTEXT_PROPERTIES)
 PROPERTIES = (*UNDIRECTED_PROPERTIES, *TRIAL_PROPERTIES)
 
 KEY_LISTS = ("inkey", "outkey", "inoutkey")
-RELATION_COLUMNS = ("id", *KEY_LISTS, "controltype", "relationship", "attributes", "num_refs")
 ENTITY_COLUMNS = ("id", "name", "nodetype")
 
 EDGE_COLUMNS = (

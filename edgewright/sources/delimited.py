@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from edgewright.functions import records
-from edgewright.functions.text import identifier
+from edgewright.functions.sql_text import identifier
 from edgewright.operators.tables import with_column_once
 from edgewright.runtime.jobs import attempt
 

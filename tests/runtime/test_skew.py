@@ -15,16 +15,31 @@ def test_salted_join_equals_plain_join(spark, as_at_scale, how):
     assert bag(salted) == bag(rows.join(lookup, "key", how))
 
 
-def test_a_key_with_a_third_of_the_rows_is_found_and_split(spark, configure):
+@pytest.fixture
+def skewed(spark, configure):
+    """600,000 different rows in eight partitions, a third of them with the id 0."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(600_000, numPartitions=8).select(key.alias("id"))
-    joined = join_lookup(rows, spark.range(600_000).distinct(), "id")
+    return spark.range(600_000, numPartitions=8).select(key, "id").toDF("id", "other")
+
+
+def hot_rows_per_task(rows):
+    joined = join_lookup(rows, rows.sparkSession.range(600_000).distinct(), "id")
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("id") == 0))
-    hot_rows = [count for _, count in per_task.collect()]
-    assert sum(hot_rows) == 200_000
-    assert max(hot_rows) < 200_000 / 2
+    counts = [count for _, count in per_task.collect()]
+    assert sum(counts) == 200_000
+    return counts
+
+
+def test_a_key_with_a_third_of_the_rows_is_found_and_split(skewed):
+    assert max(hot_rows_per_task(skewed)) < 200_000 / 2
+
+
+def test_exact_copies_are_split_by_their_input_partition(skewed):
+    counts = hot_rows_per_task(skewed.drop("other"))
+    assert len(counts) == 4
+    assert all(count > 0 and count % 25_000 == 0 for count in counts)
 
 
 def test_even_keys_are_not_salted(spark):
