@@ -13,6 +13,7 @@ from edgewright.runtime.jobs import JobError
 from edgewright.runtime.scratch import save_table
 from edgewright.session import build_session
 from edgewright.sources.database import DEFAULT_PORTIONS, Database, fetch_source
+from edgewright.sources.delimited import ExtractFormat
 from edgewright.sources.stages import StageStore, stage_report
 from edgewright.sources.tables import Source, TableFolder
 
@@ -43,7 +44,7 @@ def _prepare(arguments: argparse.Namespace) -> None:
         "raw_dir": arguments.raw,
         "out_dir": arguments.out,
         "inline_header": arguments.inline_header,
-        "line_end": "\r\n" if arguments.crlf else "\n",
+        "raw_format": ExtractFormat("\r\n" if arguments.crlf else "\n", arguments.one_line_records),
     }
     if arguments.stages:
         stages = StageStore(build_session(), arguments.stages)
@@ -117,6 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--raw", required=True, help="folder of the raw extracts")
     prepare.add_argument("--stages", help="folder in which to save stages, or to resume from")
     prepare.add_argument("--crlf", action="store_true", help="the extracts' lines end in CR LF")
+    prepare.add_argument(
+        "--one-line-records", action="store_true", help="no field holds a line break: split files"
+    )
     load.add_argument("--files", required=True, help="folder of the import files")
     for command in (prepare, load):
         command.add_argument(

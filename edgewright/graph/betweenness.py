@@ -9,42 +9,60 @@ All searches advance together. A row stands for one node and one `batch` of sour
 column, or lane, per source. A lane is null where the node is not at the current distance.
 """
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.functions.sql_text import for_each
-from edgewright.graph.links import both_ways, ends_of
+from edgewright.graph.links import both_ways, degrees_of
 from edgewright.graph.network import Network
 from edgewright.operators.tables import union_aligned
-from edgewright.runtime.ordering import top_rows
+from edgewright.runtime.ordering import number_rows
 from edgewright.runtime.scratch import materialize
 
-DEFAULT_SOURCES = 160
+DEFAULT_SOURCES = 128
 
 _LANES = [f"lane_{number}" for number in range(32)]
 _KEY = ["id", "batch"]
 
 
 def betweenness(links: DataFrame, n_sources: int = DEFAULT_SOURCES, seed: int = 0) -> DataFrame:
-    """For each linked `id`, the share of shortest paths between other nodes that pass through it."""
+    """For each linked `id`, the share of shortest paths between other nodes that cross it."""
     links = materialize(links)
-    nodes = materialize(ends_of(links).distinct())
-    n_nodes = nodes.count()
-    sources = top_rows(nodes, [F.xxhash64(F.lit(seed), "id")], n_sources)
+    nodes = materialize(degrees_of(links))
+    n_nodes = max(nodes.count(), 1)
+    n_sources = min(n_sources, n_nodes)
     with Network(both_ways(links)) as network:
+        sources = _draw_sources(network, nodes, n_sources, n_nodes, seed)
         credits = _pass_credit_back(network, _count_paths(network, sources))
     n_ordered_pairs = max((n_nodes - 1) * (n_nodes - 2), 1)
-    scale = max(n_nodes / n_sources, 1) / n_ordered_pairs
+    scale = n_nodes / n_sources / n_ordered_pairs
     totals = union_aligned([nodes.withColumn("credit", F.lit(0.0)), *credits]).groupBy("id")
     return totals.agg((scale * F.sum("credit")).alias("betweenness"))
 
 
+def _draw_sources(
+    network: Network, nodes: DataFrame, n_sources: int, n_nodes: int, seed: int
+) -> DataFrame:
+    """Draw nodes with equal chances, and give each a `slot` from 0.
+
+    Nodes are lined up by how well connected their neighbours are and drawn at even intervals. So
+    islands, outskirts and the surroundings of hubs all get their due share, which lowers the error.
+    """
+    surroundings = network.send(nodes).groupBy("id").agg(F.sum("degree").alias("n_two_step"))
+    lined_up = number_rows(surroundings, ["n_two_step", F.xxhash64(F.lit(seed), "id")], "n", start=0)
+    progress = f"(n * {n_sources} + {random.Random(seed).randrange(n_nodes)})"
+    drawn = lined_up.where(f"{progress} % {n_nodes} < {n_sources}")
+    return drawn.selectExpr("id", f"{progress} DIV {n_nodes} % {n_sources} AS slot")
+
+
 def _count_paths(network: Network, sources: DataFrame) -> list[DataFrame]:
     """For each distance from 0, the number of shortest paths that end at each node."""
     first = sources.selectExpr(
         "id",
-        f"(place - 1) DIV {len(_LANES)} AS batch",
-        *[f"IF(place % {len(_LANES)} = {n}, 1D, NULL) AS {lane}" for n, lane in enumerate(_LANES)],
+        f"slot DIV {len(_LANES)} AS batch",
+        *[f"IF(slot % {len(_LANES)} = {n}, 1D, NULL) AS {lane}" for n, lane in enumerate(_LANES)],
     )
     # A neighbour of the newest level is in that level, in the one before, or new. The first two
     # kinds add minus infinity to their lanes, so one aggregation both counts and rules out.

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from edgewright.graph.links import both_ways, ends_of, with_loops
 from edgewright.runtime.scratch import LoopState
-from edgewright.runtime.skew import SALT, every_salt, find_hot_keys, one_salt, shuffle_partitions
+from edgewright.runtime.sizing import partitions_for, shuffle_partitions
+from edgewright.runtime.skew import SALT, every_salt, find_hot_keys, one_salt
 
 STEPS_PER_SAVE = 5
 
@@ -27,11 +28,13 @@ class Network:
     """
 
     def __init__(self, arcs: DataFrame) -> None:
+        cores = arcs.sparkSession.sparkContext.defaultParallelism
+        self._partitions = partitions_for(arcs, at_least=cores)
         self._hubs = find_hot_keys(arcs, ["src"])
         self._key = ["src", SALT] if self._hubs else ["src"]
         if self._hubs:
             arcs = arcs.withColumn(SALT, one_salt(["src"], self._hubs, F.hash("dst")))
-        partitioned = arcs.repartition(shuffle_partitions(arcs.sparkSession), *self._key)
+        partitioned = arcs.repartition(self._partitions, *self._key)
         self._arcs = partitioned.sortWithinPartitions(*self._key).persist()
 
     @classmethod
@@ -59,6 +62,8 @@ class Network:
         senders = nodes.withColumnRenamed("id", "src")
         if self._hubs:
             senders = senders.withColumn(SALT, every_salt(["src"], self._hubs))
+        if self._partitions != shuffle_partitions(nodes.sparkSession):
+            senders = senders.repartition(self._partitions, *self._key)
         messages = self._arcs.join(senders.hint("merge"), self._key)
         return messages.drop(SALT).withColumnRenamed("dst", "id")
 

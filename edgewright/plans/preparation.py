@@ -15,7 +15,7 @@ from edgewright.runtime.files import fingerprint
 from edgewright.runtime.jobs import attempt, run_together
 from edgewright.runtime.scratch import save_table
 from edgewright.schemas import EDGE_FAMILIES, RAW_LAYOUTS
-from edgewright.sources.delimited import LINE_END, scan_quoted
+from edgewright.sources.delimited import ExtractFormat
 from edgewright.sources.import_files import EDGE_FILE, NODE_FILE
 from edgewright.sources.stages import Stage, StageStore
 
@@ -40,10 +40,10 @@ def prepare(
     raw_dir: str,
     out_dir: str,
     inline_header: bool = False,
-    line_end: str = LINE_END,
+    raw_format: ExtractFormat = ExtractFormat(),
 ) -> None:
     """Clean, merge and export the four extracts in one go, storing nothing in between."""
-    cleaned = {name: _clean_extract(spark, raw_dir, name, line_end) for name in RAW_LAYOUTS}
+    cleaned = {name: _clean_extract(spark, raw_dir, name, raw_format) for name in RAW_LAYOUTS}
     edges = merge_edges(cleaned[family].accepted for family in EDGE_FAMILIES)
     run_together(
         spark,
@@ -58,7 +58,7 @@ def prepare_in_stages(
     raw_dir: str,
     out_dir: str,
     inline_header: bool = False,
-    line_end: str = LINE_END,
+    raw_format: ExtractFormat = ExtractFormat(),
 ) -> list[Stage]:
     """Like `prepare`, in five saved stages, so that a rerun goes on where a stopped run left off.
 
@@ -66,10 +66,11 @@ def prepare_in_stages(
     """
     spark = stages.spark
     with attempt(f"list the extracts in {raw_dir}"):
-        inputs = {name: fingerprint(spark, f"{raw_dir}/{name}") for name in RAW_LAYOUTS}
+        files = {name: fingerprint(spark, f"{raw_dir}/{name}") for name in RAW_LAYOUTS}
+    inputs = {name: f"{state} read as {raw_format}" for name, state in files.items()}
 
     def clean(dataset: str) -> DataFrame:
-        accepted, rejected = _clean_extract(spark, raw_dir, dataset, line_end)
+        accepted, rejected = _clean_extract(spark, raw_dir, dataset, raw_format)
         quarantine(rejected, out_dir, dataset)
         return accepted
 
@@ -88,6 +89,8 @@ def prepare_in_stages(
     return [*families, edges, nodes]
 
 
-def _clean_extract(spark: SparkSession, raw_dir: str, dataset: str, line_end: str) -> Screened:
-    scan = scan_quoted(spark.read, f"{raw_dir}/{dataset}", RAW_LAYOUTS[dataset], line_end)
+def _clean_extract(
+    spark: SparkSession, raw_dir: str, dataset: str, raw_format: ExtractFormat
+) -> Screened:
+    scan = raw_format.scan(spark, f"{raw_dir}/{dataset}", RAW_LAYOUTS[dataset])
     return CLEANERS[dataset](scan)

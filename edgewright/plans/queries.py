@@ -18,7 +18,6 @@ from edgewright.plans import building, exports, extraction, loading, maintenance
 from edgewright.plans.preparation import prepare, quarantine, save_screened
 from edgewright.runtime.jobs import run_together
 from edgewright.runtime.scratch import save_table, scratch_folder
-from edgewright.runtime.skew import shuffle_partitions
 from edgewright.schemas import NODE_COLUMNS, RAW_LAYOUTS
 from edgewright.sources import delimited
 from edgewright.sources.import_files import EDGE_FILE, NODE_FILE
@@ -57,7 +56,8 @@ def multiline_extract_round_trip(spark: SparkSession, data_dir: str) -> DataFram
     """Write the node extract as several quoted files and read it back without loss."""
     nodes = node_extract(TableFolder(spark, data_dir).entities)
     path = scratch_folder(spark, "node")
-    delimited.write_quoted(nodes.repartition(max(2, shuffle_partitions(spark))), path)
+    per_file = min(nodes.count() // 4 + 1, delimited.RECORDS_PER_FILE)
+    delimited.write_quoted(nodes, path, records_per_file=per_file)
     return delimited.read_quoted(spark, path, nodes.schema)
 
 

@@ -8,10 +8,12 @@ them. Finding them only steers where rows are joined: the result is that of a pl
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from edgewright.runtime.sizing import estimated_bytes, shuffle_partitions, will_broadcast
+
 # A key is hot from about this many rows. Only the hottest keys are salted, which leaves every
 # other key with less than 1 / MAX_HOT_KEYS of the rows.
 HOT_KEY_ROWS = 50_000
@@ -31,22 +33,6 @@ SALT = "_salt"
 HotKeys = Mapping[int, int]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many ways the session splits a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size on which Spark's planner bases its choice of join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def will_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's size limit for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """The hot values of `key`, at most MAX_HOT_KEYS, estimated from a probe of the rows."""
     if estimated_bytes(rows) < NEGLIGIBLE_BYTES:

@@ -5,6 +5,7 @@ its text as `record`. `edgewright.operators.cleaning` takes it from there.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +35,19 @@ _QUOTED_DIALECT = {
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def write_quoted(rows: DataFrame, path: str, header: Sequence[str] | None = None) -> None:
+def write_quoted(
+    rows: DataFrame,
+    path: str,
+    header: Sequence[str] | None = None,
+    records_per_file: int = RECORDS_PER_FILE,
+) -> None:
     """Write rows as a folder of quoted parts in place of any earlier one.
 
     If `header` is given, every part starts with those names.
     """
     texts = rows.selectExpr(*records.field_texts(rows.schema)).toDF(*(header or rows.columns))
     writer = texts.write.mode("overwrite").options(
-        **_QUOTED_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE
+        **_QUOTED_DIALECT, maxRecordsPerFile=records_per_file
     )
     with attempt(f"write {path}"):
         writer.csv(path, header=header is not None, emptyValue="", lineSep=LINE_END)
@@ -112,10 +118,28 @@ def write_lines(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
         writer.text(path, lineSep=LINE_END)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str = LINE_END) -> DataFrame:
     """Read each line as a `record`. Large files are split among tasks."""
     with attempt(f"read {path}"):
-        return spark.read.schema("record string").text(path, lineSep=LINE_END)
+        return spark.read.schema("record string").text(path, lineSep=line_end)
+
+
+@dataclass(frozen=True)
+class ExtractFormat:
+    """How quoted extract files were written. The defaults fit those of `write_quoted`.
+
+    With `one_line_records`, a file of any size is split among tasks and an unclosed quote spoils
+    only its own line, but the lines of a record that does hold a line break are rejected.
+    """
+
+    line_end: str = LINE_END
+    one_line_records: bool = False
+
+    def scan(self, spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+        """Scan a file, or a folder of files, by position."""
+        if self.one_line_records:
+            return parse_quoted(read_lines(spark, path, self.line_end), fields)
+        return scan_quoted(spark.read, path, fields, self.line_end)
 
 
 def plain_records(rows: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ def ingest_raw_edges(
     }
     return [
         start(
+            spark,
             rows.writeStream.format("parquet").option("path", f"{out_dir}/{name}"),
             f"{out_dir}/checkpoint/{name}",
             interval,

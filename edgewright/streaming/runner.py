@@ -1,22 +1,48 @@
 """Starting streams, and replaying stored tables through them as arriving files."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from edgewright.runtime.jobs import attempt, run_together
+from edgewright.runtime.sizing import partitions_for
 
 DELIVERIES = 3
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Run every `interval`, such as "1 minute"; without one, take what has arrived and stop."""
+
+@contextmanager
+def _starting_with(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting while streams start. They keep it, and the session gets its own back."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Run every `interval`, such as "1 minute"; without one, take what has arrived and stop.
+
+    State grows with the number of keys, so it is kept in RocksDB rather than on the heap, unless
+    the session names a state store of its own.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with _starting_with(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_merging(
@@ -31,7 +57,7 @@ def start_merging(
     """
     writer = updates.writeStream.outputMode("update")
     numbered = writer.foreachBatch(lambda batch, batch_id: merge(batch, batch_id + 1))
-    return start(numbered, f"{out_dir}/checkpoint", interval)
+    return start(updates.sparkSession, numbered, f"{out_dir}/checkpoint", interval)
 
 
 def _append_parquet(rows: DataFrame, folder: str) -> None:
@@ -69,10 +95,12 @@ def replay(
     The job is started anew from its checkpoint after each delivery, as a scheduler would do.
     """
     spark = feeds[0].rows.sparkSession
+    state_partitions = partitions_for(*[feed.rows for feed in feeds], at_least=2)
     for parts in zip(*[feed.split(deliveries) for feed in feeds]):
         appends = [partial(feed.append, part, feed.inbox) for feed, part in zip(feeds, parts)]
         run_together(spark, *appends)
-        queries = start_job()
+        with _starting_with(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+            queries = start_job()
         try:
             with attempt("process a delivery"):
                 for query in queries:

@@ -52,10 +52,11 @@ def test_the_best_connected_candidate(spark, candidates, best):
     assert ranking.best_connected(pairs_of(spark, LINKS), nodes) == best
 
 
-def test_core_numbers_equal_peeling(spark, as_at_scale):
+@pytest.mark.parametrize("band_width", [2, 12])
+def test_core_numbers_equal_peeling(spark, as_at_scale, band_width):
     around, cores = neighbours(LINKS), brute_force.core_numbers(LINKS)
     expected = [(node, len(around[node]), core) for node, core in cores.items()]
-    assert bag(cohesion.core_numbers(pairs_of(spark, LINKS))) == bag(expected)
+    assert bag(cohesion.core_numbers(pairs_of(spark, LINKS), band_width)) == bag(expected)
 
 
 def test_triangles_at_a_hub_are_counted_in_full(spark, as_at_scale):

@@ -88,6 +88,15 @@ def test_files_with_windows_line_ends_are_read(spark, tmp_path):
     assert [row.record for row in scan.where("malformed").collect()] == ["3|short"]
 
 
+def test_a_file_of_one_line_records_is_split_among_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "nodes.txt").write_text('1|"unclosed|Drug\n' + '2|"a|b"|Drug\n' * 300)
+    raw_format = delimited.ExtractFormat(one_line_records=True)
+    scan = raw_format.scan(spark, str(tmp_path / "nodes.txt"), FIELDS)
+    assert scan.select(F.spark_partition_id()).distinct().count() > 1
+    assert bag(scan.select("name", "malformed")) == bag([(None, True), *[("a|b", False)] * 300])
+
+
 def test_lists_and_nulls_in_both_dialects(spark, tmp_path):
     rows = table(spark, "keys array<bigint>, name string", [([1, None], '"x'), ([], None), (None, "")])
     delimited.write_quoted(rows.coalesce(1), str(tmp_path / "out"))
@@ -103,9 +112,9 @@ def test_a_stray_quote_swallows_nothing_in_the_plain_dialect(spark, tmp_path):
     assert bag(scan.select(*FIELDS)) == bag(expected)
 
 
-def test_one_large_partition_is_written_as_several_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(delimited, "RECORDS_PER_FILE", 10)
-    delimited.write_quoted(spark.range(35, numPartitions=1), str(tmp_path / "out"))
+def test_one_large_partition_is_written_as_several_files(spark, tmp_path):
+    rows = spark.range(35, numPartitions=1)
+    delimited.write_quoted(rows, str(tmp_path / "out"), records_per_file=10)
     assert len(list((tmp_path / "out").glob("part-*"))) == 4
 
 
