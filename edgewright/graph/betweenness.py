@@ -51,7 +51,8 @@ def _draw_sources(
     islands, outskirts and the surroundings of hubs all get their due share, which lowers the error.
     """
     surroundings = network.send(nodes).groupBy("id").agg(F.sum("degree").alias("n_two_step"))
-    lined_up = number_rows(surroundings, ["n_two_step", F.xxhash64(F.lit(seed), "id")], "n", start=0)
+    order = ["n_two_step", F.xxhash64(F.lit(seed), "id")]
+    lined_up = number_rows(surroundings, order, "n", start=0)
     progress = f"(n * {n_sources} + {random.Random(seed).randrange(n_nodes)})"
     drawn = lined_up.where(f"{progress} % {n_nodes} < {n_sources}")
     return drawn.selectExpr("id", f"{progress} DIV {n_nodes} % {n_sources} AS slot")

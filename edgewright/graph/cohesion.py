@@ -88,6 +88,7 @@ def _cores_up_to(links: DataFrame, degrees: DataFrame, floor: int, ceiling: int)
 
         def step(nodes: DataFrame) -> DataFrame:
             counts = network.send(nodes).where(is_news).groupBy("id").agg(previous, *recounted)
-            return counts.selectExpr("*", f"{estimate} AS core", f"{estimate} < previous AS changed")
+            lowered = counts.withColumn("core", F.expr(estimate))
+            return lowered.withColumn("changed", F.expr("core < previous"))
 
         return until_stable(start, step).select("id", "core")

@@ -56,30 +56,25 @@ def _describe(arcs: DataFrame) -> tuple[DataFrame, int, float]:
 
 def _move_nodes(arcs: DataFrame, nodes: DataFrame, total_weight: int, seed: int) -> DataFrame:
     """Start every node in a community of its own and let them move; returns `id`, `label`."""
+    ties = [
+        F.zeroifnull(F.sum("weight")).alias("weight"),
+        F.max("volume").alias("volume"),
+        F.max("receiver_degree").alias("degree"),
+        F.max(from_self()).alias("is_own"),
+    ]
     others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others_volume / total_weight)
-    lot = F.xxhash64(F.lit(seed), "label")
+    best_label = F.max_by("label", F.struct(gain, F.xxhash64(F.lit(seed), "label")))
+    choice = [F.max("degree").alias("degree"), best_label.alias("label")]
     routes = join_lookup(
         with_loops(arcs.where(~is_loop()), nodes), nodes.toDF("dst", "receiver_degree"), "dst"
     )
     members, state = nodes.withColumn("label", F.col("id")), LoopState()
-    with Network(routes) as network:
+    with Network(materialize(routes)) as network:
         for move in range(MOVES_PER_LEVEL):
             volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-            may_move = F.pmod(F.xxhash64(F.lit(seed), F.lit(move), "id"), 100) < MOVING_PERCENT
-            options = (
-                network.send(join_lookup(members, volumes, "label"))
-                .where(from_self() | may_move)
-                .groupBy("id", "label")
-                .agg(
-                    F.zeroifnull(F.sum("weight")).alias("weight"),
-                    F.max("volume").alias("volume"),
-                    F.max("receiver_degree").alias("degree"),
-                    F.max(from_self()).alias("is_own"),
-                )
-            )
-            best = options.groupBy("id").agg(
-                F.max("degree").alias("degree"), F.max_by("label", F.struct(gain, lot)).alias("label")
-            )
-            members = state.save(best)
+            may_move = F.expr(f"pmod(xxhash64({seed}, {move}, id), 100) < {MOVING_PERCENT}")
+            heard = network.send(join_lookup(members, volumes, "label"))
+            options = heard.where(from_self() | may_move).groupBy("id", "label").agg(*ties)
+            members = state.save(options.groupBy("id").agg(*choice))
     return members.select("id", "label")

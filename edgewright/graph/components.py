@@ -77,7 +77,8 @@ def _rank_passable_nodes(arcs: DataFrame, seed: int) -> DataFrame:
 
 def _best_both_ways(arcs: DataFrame, ranks: DataFrame) -> DataFrame:
     def best(along: DataFrame, name: str) -> DataFrame:
-        return spread_minimum(along, ranks, F.col("value")).select("id", F.col("value.id").alias(name))
+        least = spread_minimum(along, ranks, offer=F.col("value"))
+        return least.select("id", F.col("value.id").alias(name))
 
     upstream, downstream = run_together(
         arcs.sparkSession,

@@ -18,14 +18,17 @@ FIRST_LATE_PHASE = 3
 
 
 def trial_summary(relations: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Per directed node pair: its distinct trials, the furthest phase, and the late-phase trials."""
+    """Per directed node pair: its distinct trials, the furthest phase, and its late trials."""
     phase = F.greatest(*[F.when(F.col("phase").contains(str(number)), number) for number in PHASES])
-    mentions = evidence.select("id", F.upper(stated_value("nct_id")).alias("trial"), phase.alias("phase"))
     furthest = F.max("phase").alias("phase")
-    per_relation = mentions.where(F.col("trial") != PLACEHOLDER).groupBy("id", "trial").agg(furthest)
-    per_pair = per_relation.join(directed_relations(relations), "id").groupBy("src", "dst", "trial")
     return (
-        per_pair.agg(furthest)
+        evidence.withColumns({"trial": F.upper(stated_value("nct_id")), "phase": phase})
+        .where(F.col("trial") != PLACEHOLDER)
+        .groupBy("id", "trial")
+        .agg(furthest)
+        .join(directed_relations(relations), "id")
+        .groupBy("src", "dst", "trial")
+        .agg(furthest)
         .groupBy("src", "dst")
         .agg(
             F.count("*").alias("n_trials"),
@@ -47,11 +50,11 @@ def drugs_sharing_targets(
 def repurposing_candidates(arcs: DataFrame, entities: DataFrame, k: int = 10) -> DataFrame:
     """For each drug, the `k` unrelated diseases that it reaches through the most proteins."""
     flags = label_flags(entities, "drug", "protein", "disease")
+    typed = materialize(join_both_ends(arcs, flags))
 
     def leads(start: str, end: str) -> DataFrame:
         return typed.where(F.col(f"src_{start}") & F.col(f"dst_{end}")).select("src", "dst")
 
-    typed = materialize(join_both_ends(arcs, flags))
     related = leads("drug", "disease").union(leads("disease", "drug").select("dst", "src"))
     itself = flags.where(F.col("drug") & F.col("disease")).select("id", "id")
     best = top_two_step(

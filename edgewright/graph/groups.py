@@ -24,5 +24,7 @@ def flatten_levels(levels: Sequence[DataFrame]) -> DataFrame:
 def name_groups(labels: DataFrame, name: str) -> DataFrame:
     """Give each `id` its group's smallest id as `<name>`, and the group's size as `<name>_size`."""
     labels = materialize(labels)
-    groups = labels.groupBy("label").agg(F.min("id").alias(name), F.count("*").alias(f"{name}_size"))
+    groups = labels.groupBy("label").agg(
+        F.min("id").alias(name), F.count("*").alias(f"{name}_size")
+    )
     return join_lookup(labels, groups, "label").drop("label")

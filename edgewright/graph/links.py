@@ -55,9 +55,9 @@ def links_of(relations: DataFrame) -> DataFrame:
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each row twice, once with its ends swapped, in one pass over the input."""
-    swapped = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     others = [name for name in pairs.columns if name not in ("src", "dst")]
-    return pairs.select(F.inline(F.array(F.struct("src", "dst"), swapped)), *others)
+    there_and_back = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
+    return pairs.selectExpr(there_and_back, *others)
 
 
 def ends_of(pairs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from edgewright.runtime.skew import join_lookup
 def walk_arcs(relations: DataFrame) -> DataFrame:
     """The arcs that a walk may take: along a directed relation, or either way along another."""
     ends = two_ended_relations(relations).select("src", "dst", "directed")
-    back = F.when(~F.col("directed"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    back = F.expr("IF(directed, NULL, struct(dst AS src, src AS dst))")
     return as_arcs(ends.select(F.inline(F.array(F.struct("src", "dst"), back))))
 
 

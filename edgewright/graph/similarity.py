@@ -62,11 +62,16 @@ def _listed_overlaps(
     lists = materialize(weighed.groupBy("id").agg(rarest_first.alias("items")))
 
     def prefixes(side: str, share: Fraction) -> DataFrame:
+        """So many of each set's first items that any `share` of the set includes one of them."""
         size = F.size("items")
         length = size - _share_of(size, share, min_shared).cast("int") + 1
-        items = lists.select("id", size.alias("size"), F.posexplode(F.slice("items", 1, length)))
-        rest = F.col("size") - F.col("pos")
-        return items.select("col", "id", "size", rest).toDF("item", side, f"{side}_size", f"{side}_rest")
+        first_items = lists.select(
+            F.col("id").alias(side),
+            size.alias(f"{side}_size"),
+            F.posexplode(F.slice("items", 1, length)).alias("position", "item"),
+        )
+        rest = F.col(f"{side}_size") - F.col("position")
+        return first_items.withColumn(f"{side}_rest", rest).drop("position")
 
     # Two similar sets share at least this part of their summed sizes.
     overlap_share = threshold / (1 + threshold)

@@ -47,7 +47,8 @@ def _classify(nodes: DataFrame) -> DataFrame:
     names = F.lit(classes).cast("array<string>")
     if len(classes) < 2:
         only = F.get(names, 0)
-        return nodes.withColumns({"predicted_label": only, "confidence": F.when(only.isNotNull(), 1.0)})
+        certain = F.when(only.isNotNull(), 1.0)
+        return nodes.withColumns({"predicted_label": only, "confidence": certain})
     examples = training.withColumn("class", F.array_position(names, F.col("label")) - 1)
     learner = LogisticRegression(labelCol="class", family="multinomial", regParam=0.01, maxIter=20)
     model = learner.fit(examples.where(F.col("class") >= 0))

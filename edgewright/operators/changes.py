@@ -32,7 +32,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """A table with unique ids after its changes. A stored row has no time, so any change beats it."""
+    """A table with unique ids after its changes. Having no time, a stored row loses to any."""
     latest = latest_changes(changes.unionByName(rows, allowMissingColumns=True))
     return latest.where(~is_delete()).select(*rows.columns)
 

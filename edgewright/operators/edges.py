@@ -4,7 +4,7 @@ Both routes give the same rows. On both, identical rows collapse before types ar
 edges that differ only in the case of their type stay as two equal rows.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,34 +93,35 @@ def _own_type() -> Column:
 
 def _edges(relations: DataFrame, evidence: DataFrame, properties: Sequence[str]) -> DataFrame:
     src, dst = endpoints()
-    linking = relations.withColumns(
-        {
-            "src": src,
-            "dst": dst,
-            "directed": is_directed(),
-            "own_type": _own_type(),
-            "attribute_type": F.when(is_attribute(), attribute_type()),
-        }
-    ).dropna(subset=["src", "dst"])
+    roles = {
+        "src": src,
+        "dst": dst,
+        "directed": is_directed(),
+        "own_type": _own_type(),
+        "attribute_type": F.when(is_attribute() & is_directed(), attribute_type()),
+    }
     rolled = normalize_missing(roll_up(evidence, properties), properties)
-    joined = linking.join(rolled.withColumn("cited", F.lit(True)), "id", "left")
-
-    def edge(rel_type: str, ref_count: str, values: Sequence[str]) -> str:
-        filled = [f"ifnull({value}, '{PLACEHOLDER}') AS {name}" for name, value in zip(properties, values)]
-        fields = [f"{rel_type} AS rel_type", f"ifnull({ref_count}, 0) AS ref_count", *filled]
-        return f"struct({', '.join(fields)})"
-
-    stated = [f"IF(directed, {name}, NULL)" if name in TRIAL_PROPERTIES else name for name in properties]
-    supported = edge("own_type", "num_refs", stated)
-    attribute = edge("attribute_type", "0", ["NULL"] * len(properties))
+    stated = {
+        name: f"IF(directed, {name}, NULL)" if name in TRIAL_PROPERTIES else name
+        for name in properties
+    }
+    supported = _filled_edge("own_type", "num_refs", stated)
+    attribute = _filled_edge("attribute_type", "0", dict.fromkeys(properties, "NULL"))
     edges = (
-        joined.selectExpr(
-            "*",
-            f"IF(cited, {supported}, NULL) AS supported",
-            f"IF(directed AND attribute_type IS NOT NULL, {attribute}, NULL) AS attribute",
-        )
-        .selectExpr("*", "explode(array(supported, nullif(attribute, supported))) AS edge")
+        relations.withColumns(roles)
+        .dropna(subset=["src", "dst"])
+        .join(rolled.withColumn("cited", F.lit(True)), "id", "left")
+        .withColumn("supported", F.expr(f"IF(cited, {supported}, NULL)"))
+        .withColumn("attribute", F.expr(f"IF(attribute_type IS NOT NULL, {attribute}, NULL)"))
+        .withColumn("edge", F.explode(F.array("supported", F.nullif("attribute", "supported"))))
         .where("edge IS NOT NULL")
         .selectExpr("id AS rel_id", "src", "dst", "edge.*")
     )
     return upper_case_types(edges.select(*[name for name in EDGE_COLUMNS if name in edges.columns]))
+
+
+def _filled_edge(rel_type: str, ref_count: str, properties: Mapping[str, str]) -> str:
+    """SQL for a struct with these values, and with defaults in place of nulls."""
+    filled = [f"ifnull({value}, '{PLACEHOLDER}') AS {name}" for name, value in properties.items()]
+    fields = [f"{rel_type} AS rel_type", f"ifnull({ref_count}, 0) AS ref_count", *filled]
+    return f"struct({', '.join(fields)})"

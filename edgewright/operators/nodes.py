@@ -40,7 +40,8 @@ def label_flags(entities: DataFrame, *labels: str) -> DataFrame:
     """One row per id with any of these labels, with a boolean column for each of them."""
     label = upper_label("nodetype")
     matching = entities.where(F.col("id").isNotNull() & label.isin(*map(str.upper, labels)))
-    return matching.groupBy("id").agg(*[F.max(label == name.upper()).alias(name) for name in labels])
+    flags = [F.max(label == name.upper()).alias(name) for name in labels]
+    return matching.groupBy("id").agg(*flags)
 
 
 def is_carrier() -> Column:

@@ -42,6 +42,6 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 
 def longest_values(rows: DataFrame, column: str, k: int, ties: Order) -> DataFrame:
-    """The `k` rows with the longest text in a column, whose length is added as `<column>_length`."""
+    """The `k` rows with the longest text in a column, with its length as `<column>_length`."""
     length = f"{column}_length"
     return top_rows(rows.withColumn(length, F.length(column)), [F.desc(length), *ties], k)

@@ -12,7 +12,12 @@ from edgewright.operators.evidence import evidence_counts, roll_up
 from edgewright.operators.extracts import attribute_extract, node_extract
 from edgewright.operators.nodes import node_table
 from edgewright.operators.queries import cleaned_edge_families
-from edgewright.operators.tables import cast_columns, normalize_missing, strip_strings, union_aligned
+from edgewright.operators.tables import (
+    cast_columns,
+    normalize_missing,
+    strip_strings,
+    union_aligned,
+)
 from edgewright.runtime.ordering import top_rows
 from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_lookup
@@ -57,7 +62,8 @@ def attribute_types_for_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def evidence_with_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each piece of evidence beside the type and stored count of the relation that it supports."""
     tables = TableFolder(spark, data_dir)
-    return join_lookup(tables.evidence, tables.relations.select("id", "controltype", "num_refs"), "id")
+    described = tables.relations.select("id", "controltype", "num_refs")
+    return join_lookup(tables.evidence, described, "id")
 
 
 def cited_relations(spark: SparkSession, data_dir: str) -> DataFrame:

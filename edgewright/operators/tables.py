@@ -21,7 +21,8 @@ class Screened(NamedTuple):
 def screen(rows: DataFrame, reason: Column) -> Screened:
     """Reject the rows for which `reason` is not null."""
     judged = rows.withColumn("reason", reason)
-    return Screened(judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL"))
+    accepted = judged.where("reason IS NULL").drop("reason")
+    return Screened(accepted, judged.where("reason IS NOT NULL"))
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -14,8 +14,8 @@ from edgewright.schemas import EDGE_COLUMNS
 def type_counts_by_stage(families: Mapping[str, DataFrame]) -> DataFrame:
     """Edges per type in each cleaned family and in the `merged` table, commonest first."""
     stages = {**families, "merged": merge_edges(families.values())}
-    types = union_labelled({name: rows.select("rel_type") for name, rows in stages.items()}, "stage")
-    counts = value_counts(types, "rel_type", "n_edges", within="stage")
+    types = {name: rows.select("rel_type") for name, rows in stages.items()}
+    counts = value_counts(union_labelled(types, "stage"), "rel_type", "n_edges", within="stage")
     return counts.withColumn("place", F.col("place").cast("int"))
 
 

@@ -37,7 +37,7 @@ def semicolon_names(nodes: DataFrame) -> DataFrame:
 
 
 def id_conflicts(nodes: DataFrame) -> DataFrame:
-    """The ids that finished nodes share, and whether they differ in `label`, `name` or not at all."""
+    """The ids that finished nodes share, and whether they differ in `label`, `name` or nothing."""
     ids = nodes.groupBy("id").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("name").alias("n_names"),

@@ -83,7 +83,8 @@ def participant_pairs(relations: DataFrame) -> DataFrame:
     first_src, first_dst = endpoints()
 
     def members(keys: str) -> Column:
-        return F.explode(F.array_distinct(F.when(directed, F.col(keys)).otherwise(F.col("inoutkey"))))
+        listed = F.when(directed, F.col(keys)).otherwise(F.col("inoutkey"))
+        return F.explode(F.array_distinct(listed))
 
     def is_pair(src: Column, dst: Column) -> Column:
         return F.col("src").eqNullSafe(src) & F.col("dst").eqNullSafe(dst)

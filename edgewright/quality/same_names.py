@@ -19,8 +19,9 @@ def same_name_groups(entities: DataFrame) -> DataFrame:
     Ids that share a folded name and a label are one entity, transitively, as an id may have
     several rows. Each is linked to the smallest id of the name only, never to all the others.
     """
-    naming = F.struct(F.lower(stated_value("name")).alias("name"), upper_label("label").alias("label"))
-    named = node_extract(entities).where(stated_value("name").isNotNull())
+    name = F.lower(stated_value("name"))
+    naming = F.struct(name.alias("name"), upper_label("label").alias("label"))
+    named = node_extract(entities).where(name.isNotNull())
     carriers = named.select(F.col("id").alias("dst"), naming.alias("naming"))
     shared = (
         carriers.groupBy("naming")

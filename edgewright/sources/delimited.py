@@ -106,7 +106,7 @@ def parse_plain(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _name_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    named = [f"get(pieces, {position}) AS {identifier(name)}" for position, name in enumerate(fields)]
+    named = [f"get(pieces, {index}) AS {identifier(name)}" for index, name in enumerate(fields)]
     malformed = f"array_size(pieces) IS DISTINCT FROM {len(fields)} AS malformed"
     return rows.selectExpr("*", *named, malformed).drop("pieces")
 

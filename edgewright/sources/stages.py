@@ -69,8 +69,8 @@ class StageStore:
 
 def stage_report(stages: Iterable[Stage]) -> DataFrame:
     """One row per `stage`, with the `n_rows` of its stored result and whether it was `reused`."""
+    n_rows = F.count("*").alias("n_rows")
     counts = {
-        stage.name: stage.rows.agg(F.count("*").alias("n_rows"), F.lit(stage.reused).alias("reused"))
-        for stage in stages
+        stage.name: stage.rows.agg(n_rows, F.lit(stage.reused).alias("reused")) for stage in stages
     }
     return union_labelled(counts, "stage")

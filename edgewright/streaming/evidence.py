@@ -19,7 +19,9 @@ def rollup_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/rollup", "rel_id")
 
 
-def roll_up_evidence(events: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
+def roll_up_evidence(
+    events: DataFrame, out_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each relation's event count, latest finding and twelve joined properties current.
 
     The state holds each property as a set, so a value with a comma in it stays one value.

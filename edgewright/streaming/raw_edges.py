@@ -27,9 +27,10 @@ def ingest_raw_edges(
     filled = fill_defaults(union_aligned(rows.accepted for rows in cleaned.values()))
     digest = F.unhex(F.sha2(F.to_json(F.struct(*EDGE_COLUMNS)), 256))
     distinct = filled.withColumn("digest", digest).dropDuplicates(["digest"])
+    rejected = {name: rows.rejected for name, rows in cleaned.items()}
     tables = {
         "edges": upper_case_types(distinct.select(*EDGE_COLUMNS)),
-        "quarantine": union_labelled({name: rows.rejected for name, rows in cleaned.items()}, "dataset"),
+        "quarantine": union_labelled(rejected, "dataset"),
     }
     return [
         start(

@@ -73,7 +73,12 @@ class AwkwardRows:
     def event(self, event_id: int) -> dict:
         found_at = self.maybe([at(0), at(0.999), at(1), at(23.5)])
         logged_at = self.random.choice([at(0.5), at(24), at(24.001), at(90)])
-        return {"event_id": event_id, "found_at": found_at, "logged_at": logged_at, **self.evidence()}
+        return {
+            "event_id": event_id,
+            "found_at": found_at,
+            "logged_at": logged_at,
+            **self.evidence(),
+        }
 
     def number(self) -> str:
         return self.random.choice(JUNK_NUMBERS if self.random.random() < 0.1 else NUMBERS)
@@ -103,7 +108,9 @@ class AwkwardRows:
     def tables(self) -> Iterator[tuple[str, list[dict]]]:
         numbers = range(-1, -150, -1)
         changed_ids = [*RELATION_IDS[:30], 1000, 1001]
-        relations = [self.change(n, self.relation(self.random.choice(changed_ids))) for n in numbers]
+        relations = [
+            self.change(n, self.relation(self.random.choice(changed_ids))) for n in numbers
+        ]
         entities = [self.change(n, self.entity(null_share=0)) for n in numbers]
         events = [self.event(n) for n in numbers]
         yield "kg_control", [self.relation(id) for id in RELATION_IDS]

@@ -53,6 +53,11 @@ def test_distinct_values_are_joined_in_code_point_order(spark):
 
 
 def test_only_the_first_two_keys_of_a_list_are_read(spark):
-    cases = [("[30, 10, junk]", 30, 10), ("[30]", 30, None), ("[None, 2]", None, 2), ("", None, None)]
+    cases = [
+        ("[30, 10, junk]", 30, 10),
+        ("[30]", 30, None),
+        ("[None, 2]", None, 2),
+        ("", None, None),
+    ]
     lists = table(spark, "keys string", [case[:1] for case in cases])
     assert bag(lists.select("keys", *split_endpoint_pair("keys"))) == bag(cases)

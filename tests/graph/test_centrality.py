@@ -18,7 +18,12 @@ def sample_links(sample):
 
 
 def test_walks_follow_direction_only_where_there_is_one(spark):
-    rows = [relation(1, 1, 2), relation(2, 1, 2), relation(3, inoutkey=[4, 3, 9]), relation(4, 5, 5)]
+    rows = [
+        relation(1, 1, 2),
+        relation(2, 1, 2),
+        relation(3, inoutkey=[4, 3, 9]),
+        relation(4, 5, 5),
+    ]
     assert bag(ranking.walk_arcs(relations_of(spark, *rows))) == bag([(1, 2), (3, 4), (4, 3)])
 
 
@@ -31,7 +36,9 @@ def test_pagerank_equals_the_power_iteration(spark, as_at_scale):
         for src, dst in ARCS:
             received[dst] += scores[src] / len(onward[src])
         scores = {node: 0.15 / len(onward) + 0.85 * value for node, value in received.items()}
-    assert dict(ranking.pagerank(pairs_of(spark, ARCS)).collect()) == pytest.approx(scores, rel=1e-10)
+    assert dict(ranking.pagerank(pairs_of(spark, ARCS)).collect()) == pytest.approx(
+        scores, rel=1e-10
+    )
 
 
 def test_closeness_equals_the_restarting_walk(spark, as_at_scale):
@@ -46,7 +53,9 @@ def test_closeness_equals_the_restarting_walk(spark, as_at_scale):
     assert dict(found.collect()) == pytest.approx(scores, rel=1e-10)
 
 
-@pytest.mark.parametrize(("candidates", "best"), [([1, HUB], HUB), ([305, 301], 301), ([777], None)])
+@pytest.mark.parametrize(
+    ("candidates", "best"), [([1, HUB], HUB), ([305, 301], 301), ([777], None)]
+)
 def test_the_best_connected_candidate(spark, candidates, best):
     nodes = table(spark, "id bigint", [(id,) for id in candidates])
     assert ranking.best_connected(pairs_of(spark, LINKS), nodes) == best
@@ -106,4 +115,6 @@ def test_communities_do_not_depend_on_the_order_of_links(spark, as_at_scale):
     cliques = [*combinations(range(14), 2), *combinations(range(20, 26), 2), (0, 20), (30, 31)]
     expected = [*[(n, 0, 14) for n in range(14)], *[(n, 20, 6) for n in range(20, 26)]]
     for links in (cliques, cliques[::-1]):
-        assert bag(communities(pairs_of(spark, links))) == bag([*expected, (30, 30, 2), (31, 30, 2)])
+        assert bag(communities(pairs_of(spark, links))) == bag(
+            [*expected, (30, 30, 2), (31, 30, 2)]
+        )

@@ -15,7 +15,12 @@ pytestmark = pytest.mark.usefixtures("as_at_scale")
 
 @pytest.mark.parametrize(
     ("threshold", "min_shared", "max_listed"),
-    [(Fraction(1, 2), 3, 100), (Fraction(1, 2), 1, 6), (Fraction(3, 10), 1, 100), (Fraction(1), 1, 4)],
+    [
+        (Fraction(1, 2), 3, 100),
+        (Fraction(1, 2), 1, 6),
+        (Fraction(3, 10), 1, 100),
+        (Fraction(1), 1, 4),
+    ],
 )
 def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold, min_shared, max_listed):
     draw = random.Random(0)
@@ -27,7 +32,9 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold, min_shar
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if len(x & y) >= max(min_shared, threshold * len(x | y))
     ]
-    members = table(spark, "id bigint, item bigint", [(n, i) for n, s in enumerate(sets) for i in s])
+    members = table(
+        spark, "id bigint, item bigint", [(n, i) for n, s in enumerate(sets) for i in s]
+    )
     found = similar_sets(members, threshold, min_shared=min_shared, max_listed=max_listed)
     assert bag(found) == bag(expected)
 

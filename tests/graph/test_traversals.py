@@ -72,7 +72,9 @@ def test_cheapest_paths_cost_least_and_lead_back(spark):
         for (src, dst), length in lengths.items():
             if src in costs:
                 costs[dst] = min(costs.get(dst, float("inf")), costs[src] + length)
-    arcs = table(spark, "src bigint, dst bigint, length double", [(*arc, lengths[arc]) for arc in ARCS])
+    arcs = table(
+        spark, "src bigint, dst bigint, length double", [(*arc, lengths[arc]) for arc in ARCS]
+    )
     found = cheapest_paths(arcs, ids(spark, *origins)).collect()
     assert {row.id: row.cost for row in found} == pytest.approx(costs)
     for id, cost, previous in found:
@@ -81,6 +83,8 @@ def test_cheapest_paths_cost_least_and_lead_back(spark):
 
 
 def test_parallel_relations_pool_their_evidence_into_one_length(spark):
-    relations = relations_of(spark, relation(1, 5, 6), relation(2, 5, 6), relation(3, 6, 7), relation(4, 5, 5))
+    relations = relations_of(
+        spark, relation(1, 5, 6), relation(2, 5, 6), relation(3, 6, 7), relation(4, 5, 5)
+    )
     evidence = evidence_of(spark, *[{"id": id} for id in (1, 1, 1, 2, 4)])
     assert bag(evidence_weighted_arcs(relations, evidence)) == bag([(5, 6, 0.25)])

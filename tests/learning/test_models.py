@@ -92,7 +92,9 @@ def test_roles_explain_the_profiles(request, tables):
 
 
 def test_embeddings_complete_held_out_edges(spark, sample):
-    triples = sorted(bag(edge_outline(sample.relations, sample.evidence).select("src", "rel_type", "dst")))
+    triples = sorted(
+        bag(edge_outline(sample.relations, sample.evidence).select("src", "rel_type", "dst"))
+    )
     held_out = [triple for triple in triples if (triple[0] + triple[2]) % 10 == 1]
     training = table(spark, "src bigint, rel_type string, dst bigint", set(triples) - set(held_out))
     vectors = embed(training, sample.entities).collect()

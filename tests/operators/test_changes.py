@@ -7,7 +7,9 @@ from tests.support import at, bag, table
 
 
 def test_the_change_id_breaks_a_tie_and_logging_plays_no_part(spark):
-    changes = [(n, at(hour), at(9 - n), "update", 1, None, None) for n, hour in [(1, 5), (2, 5), (3, 4)]]
+    changes = [
+        (n, at(hour), at(9 - n), "update", 1, None, None) for n, hour in [(1, 5), (2, 5), (3, 4)]
+    ]
     latest = latest_changes(table(spark, ENTITY_CHANGE_SCHEMA, changes))
     assert bag(latest.select("id", "change_id")) == bag([(1, 2)])
 

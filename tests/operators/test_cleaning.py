@@ -8,7 +8,14 @@ from edgewright.schemas import RAW_LAYOUTS
 from edgewright.sources.delimited import parse_quoted
 from tests.support import bag, physical_plan, table
 
-SOUND = {"rel_id": "1", "id": "1", "src": "2", "dst": "3", "inoutkey": "[2, 3]", "rel_type": "Binding"}
+SOUND = {
+    "rel_id": "1",
+    "id": "1",
+    "src": "2",
+    "dst": "3",
+    "inoutkey": "[2, 3]",
+    "rel_type": "Binding",
+}
 
 REASONS = {
     "directed": [
@@ -24,7 +31,10 @@ REASONS = {
         ({"inoutkey": ""}, "short_key"),
         ({"inoutkey": "[2, None]"}, "bad_endpoint"),
     ],
-    "attribute": [({"rel_type": " NA "}, "no_type"), ({"src": "12.6", "rel_type": ""}, "bad_endpoint")],
+    "attribute": [
+        ({"rel_type": " NA "}, "no_type"),
+        ({"src": "12.6", "rel_type": ""}, "bad_endpoint"),
+    ],
     "node": [({"id": "4.1e+18"}, "bad_id"), ({"name": "bare\nbreak"}, "malformed")],
 }
 
@@ -47,7 +57,11 @@ def test_the_first_fault_is_the_reason(spark, dataset):
 
 
 def test_padding_and_missing_spellings_collapse_but_case_does_not(spark):
-    variants = [{}, {"rel_type": " Binding ", "organ": "nan", "ref_count": "0"}, {"rel_type": "binding"}]
+    variants = [
+        {},
+        {"rel_type": " Binding ", "organ": "nan", "ref_count": "0"},
+        {"rel_type": "binding"},
+    ]
     families = [clean(spark, "directed", *variants), clean(spark, "undirected", {})]
     merged = merge_edges(family.accepted for family in families)
     assert bag(merged.select("rel_type", "ref_count", "organ")) == bag([("BINDING", 0, "_")] * 2)

@@ -92,4 +92,8 @@ def test_dangling_edges_are_rejected_with_the_unknown_end(spark):
     edges = edge_table(relations, evidence_of(spark, *[{"id": n} for n in range(4)]))
     kept, rejected = drop_dangling(edges, entities_of(spark, (1, "a", "Drug"), (1, "b", "Drug")))
     assert bag(kept.select("rel_id")) == bag([(3,)])
-    assert dict(rejected.select("rel_id", "reason").collect()) == {0: "neither", 1: "no_end", 2: "no_start"}
+    assert dict(rejected.select("rel_id", "reason").collect()) == {
+        0: "neither",
+        1: "no_end",
+        2: "no_start",
+    }

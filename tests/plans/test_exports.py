@@ -7,7 +7,9 @@ def test_one_organ_is_read_alone_whatever_its_name(spark, tmp_path):
     organs = ["../up", "a/b=c%20", "x\ny", "__hive_default_partition__", "é" * 400]
     evidence = evidence_of(spark, *[{"id": 1, "organ": organ, "tissue": organ} for organ in organs])
     relations = relations_of(spark, relation(1, 10, 20))
-    exports.export_organ_subgraphs(relations, evidence_of(spark, {"id": 1, "organ": "old"}), str(tmp_path))
+    exports.export_organ_subgraphs(
+        relations, evidence_of(spark, {"id": 1, "organ": "old"}), str(tmp_path)
+    )
     exports.export_organ_subgraphs(relations, evidence, str(tmp_path))
     assert exports.read_organ_subgraphs(spark, str(tmp_path)).count() == len(organs)
     for organ in organs:

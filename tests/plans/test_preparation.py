@@ -50,7 +50,9 @@ def test_only_unfinished_and_stale_stages_are_redone(spark, raw_dir, tmp_path):
     out_dir = str(tmp_path / "import")
 
     def redone() -> list[str]:
-        stages = prepare_in_stages(StageStore(spark, str(tmp_path / "stages")), str(raw_dir), out_dir)
+        stages = prepare_in_stages(
+            StageStore(spark, str(tmp_path / "stages")), str(raw_dir), out_dir
+        )
         return [stage.name for stage in stages if not stage.reused]
 
     assert redone() == ["directed", "undirected", "attribute", "relations", "nodes"]

@@ -3,6 +3,7 @@ from itertools import combinations
 
 from edgewright.quality.same_names import merge_same_names
 from edgewright.quality.similar_names import one_edit_pairs
+from edgewright.schemas import KEY_LISTS
 from tests.support import bag, entities_of, relation, relations_of, table
 
 
@@ -10,7 +11,9 @@ def one_edit_apart(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
     short, long = sorted((a, b), key=len)
-    return len(long) - len(short) == 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+    return len(long) - len(short) == 1 and any(
+        long[:i] + long[i + 1 :] == short for i in range(len(long))
+    )
 
 
 def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark, as_at_scale):
@@ -19,7 +22,9 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark, as_at_scale):
     long = "".join(draw.choices("abc", k=1500))
     for position in (0, 154, 155, 156, 750, 1499):
         names |= {long[:position] + middle + long[position + 1 :] for middle in ("", "x", "xy")}
-    nodes = table(spark, "id bigint, name string, label string", [(1, name, "Drug") for name in names])
+    nodes = table(
+        spark, "id bigint, name string, label string", [(1, name, "Drug") for name in names]
+    )
     judged = sorted(name for name in names if len(name) >= 8)
     expected = [pair for pair in combinations(judged, 2) if one_edit_apart(*pair)]
     assert bag(one_edit_pairs(nodes).select("name_a", "name_b")) == bag(expected)
@@ -31,9 +36,11 @@ def test_merging_is_transitive_and_rewires_every_key(spark, tmp_path):
         *[(1, "Alpha", "Drug"), (2, " alpha", "DRUG"), (2, "beta", "Drug"), (3, "Beta", "Drug")],
         *[(4, "alpha", "Protein"), (5, "NA", "Drug"), (6, "NA", "Drug"), (7, None, None)],
     )
-    relations = relations_of(spark, relation(1, inkey=[3, None, 3], outkey=[], inoutkey=None), relation(2, 4, 2))
+    relations = relations_of(
+        spark, relation(1, inkey=[3, None, 3], outkey=[], inoutkey=None), relation(2, 4, 2)
+    )
     merged = merge_same_names(entities, relations, str(tmp_path))
     alone = [(id, id, 1, 0) for id in (4, 5, 6, 7)]
     assert bag(merged) == bag([(1, 1, 3, 0), (2, 1, 3, 1), (3, 1, 3, 1), *alone])
-    rewired = spark.read.parquet(f"{tmp_path}/relations").select("id", "inkey", "outkey", "inoutkey")
+    rewired = spark.read.parquet(f"{tmp_path}/relations").select("id", *KEY_LISTS)
     assert bag(rewired) == bag([(1, [1, None, 1], [], None), (2, [4], [1], None)])

@@ -11,7 +11,8 @@ LINES = ['1|"open|Drug', '1|shut"|Drug', '1|"whole"|Drug', '"|a|"b"', "1|plain|D
 
 
 def walk_spans(lines):
-    for file_name, own in groupby(sorted(lines, key=lambda row: (row[1], row[0])), lambda row: row[1]):
+    ordered = sorted(lines, key=lambda row: (row[1], row[0]))
+    for file_name, own in groupby(ordered, key=lambda row: row[1]):
         span = []
         for line_id, _, line in own:
             odd = line.count('"') % 2 == 1

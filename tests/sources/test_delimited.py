@@ -62,7 +62,9 @@ def test_any_text_survives_a_round_trip_and_is_quoted_minimally(spark, tmp_path)
 
 def test_tables_and_files_of_records_are_parsed_strictly(spark, tmp_path):
     draw = random.Random(2)
-    texts = ["|".join(random_text(draw, 3) for _ in range(draw.randint(1, 3))) for _ in range(20000)]
+    texts = [
+        "|".join(random_text(draw, 3) for _ in range(draw.randint(1, 3))) for _ in range(20000)
+    ]
     texts = [text for text in texts if not text.startswith("\ufeff")]
     sound = [fields for fields in map(walk_record, texts) if fields and len(fields) == 3]
     records = table(spark, "record string", [(text,) for text in texts])
@@ -98,7 +100,9 @@ def test_a_file_of_one_line_records_is_split_among_tasks(spark, tmp_path, config
 
 
 def test_lists_and_nulls_in_both_dialects(spark, tmp_path):
-    rows = table(spark, "keys array<bigint>, name string", [([1, None], '"x'), ([], None), (None, "")])
+    rows = table(
+        spark, "keys array<bigint>, name string", [([1, None], '"x'), ([], None), (None, "")]
+    )
     delimited.write_quoted(rows.coalesce(1), str(tmp_path / "out"))
     assert stored_text(tmp_path / "out") == '[1, None]|"""x"\n[]|\n|\n'
     plain = [('[1, None]|"x', True), ("[]|None", False), ("None|", False)]

@@ -30,7 +30,9 @@ def test_all_rows_of_a_key_are_replaced_removed_and_revived(stored):
 
 
 def test_a_failed_merge_leaves_the_earlier_table_readable(spark, stored):
-    failing = spark.range(8, numPartitions=4).selectExpr("id", "IF(id < 7, 'x', raise_error('stop')) AS name")
+    failing = spark.range(8, numPartitions=4).selectExpr(
+        "id", "IF(id < 7, 'x', raise_error('stop')) AS name"
+    )
     with pytest.raises(JobError):
         stored.merge(failing)
     assert bag(stored.read()) == bag(FIRST)

@@ -1,4 +1,4 @@
-"""Each test delivers batches by hand, out of order and with copies, restarting the job each time."""
+"""Batches are delivered by hand, out of order and with copies, with a restart after each."""
 
 from datetime import date
 from pathlib import Path
@@ -39,11 +39,17 @@ def out_dir(tmp_path):
 
 def event(event_id, id, found, logged=1, **properties):
     found_at = None if found is None else at(found)
-    return {"event_id": event_id, "id": id, "found_at": found_at, "logged_at": at(logged), **properties}
+    return {
+        "event_id": event_id,
+        "id": id,
+        "found_at": found_at,
+        "logged_at": at(logged),
+        **properties,
+    }
 
 
 def run_batches(inbox, out_dir, start, *batches):
-    """Run after each delivery; then run the last batch again, as after a crash before its commit."""
+    """Run after each delivery; then redo the last batch, as after a crash before its commit."""
     for batch in batches:
         inbox.deliver(*batch)
         start().awaitTermination()
@@ -58,10 +64,17 @@ def test_each_event_lands_once_on_its_route(spark, events, out_dir):
         out_dir,
         lambda: landing.land_evidence(events.stream, out_dir),
         [event(1, 7, 23.5, 47.5, organ="skin"), event(2, None, None)],
-        [event(1, 7, 23.5, 47.5, organ="skin"), event(3, 7, None), event(4, 7, 0, 24.001), event(5, 7, 24)],
+        [
+            event(1, 7, 23.5, 47.5, organ="skin"),
+            event(3, 7, None),
+            event(4, 7, 0, 24.001),
+            event(5, 7, 24),
+        ],
     )
     routes = landing.read_landed(spark, out_dir).select("event_id", "route")
-    assert bag(routes) == bag(enumerate(["accepted", "no_relation", "no_time", "late", "accepted"], 1))
+    assert bag(routes) == bag(
+        enumerate(["accepted", "no_relation", "no_time", "late", "accepted"], 1)
+    )
     accepted = spark.read.parquet(f"{out_dir}/accepted").select("event_id", "day", "organ")
     assert bag(accepted) == bag([(1, date(2025, 3, 1), "skin"), (5, date(2025, 3, 2), None)])
 
@@ -85,10 +98,16 @@ def test_a_late_event_corrects_the_alert(spark, events, out_dir):
         events,
         out_dir,
         lambda: evidence.alert_on_conflicts(events.stream, out_dir),
-        [event(1, 7, 5, effect="Positive"), event(2, 7, 6, effect="negative"), event(3, 8, 1, effect="positive")],
+        [
+            event(1, 7, 5, effect="Positive"),
+            event(2, 7, 6, effect="negative"),
+            event(3, 8, 1, effect="positive"),
+        ],
         [event(4, 7, 2, effect=" NEGATIVE"), event(5, 8, None, effect="negative")],
     )
-    assert bag(evidence.alert_table(spark, out_dir).read()) == bag([(7, "negative", at(2), 1, at(5))])
+    assert bag(evidence.alert_table(spark, out_dir).read()) == bag(
+        [(7, "negative", at(2), 1, at(5))]
+    )
 
 
 def test_late_events_correct_the_hourly_counts(spark, events, out_dir):
@@ -115,7 +134,11 @@ def test_an_older_change_neither_undoes_nor_revives(spark, entity_changes, out_d
         out_dir,
         lambda: nodes.upsert_nodes(entity_changes.stream, entities, out_dir),
         [change(1, 5, "update", 1, " new;er "), change(2, 5, "delete", 2)],
-        [change(3, 4, "update", 1, "stale"), change(4, 4, "insert", 2, "stale"), change(5, 4, "update", 3)],
+        [
+            change(3, 4, "update", 1, "stale"),
+            change(4, 4, "insert", 2, "stale"),
+            change(5, 4, "update", 3),
+        ],
     )
     expected = [(1, "new:er", "DRUG"), (4, "old", "DRUG"), (4, "old", "DRUG")]
     assert bag(nodes.stored_nodes(spark, out_dir).read()) == bag(expected)
@@ -132,13 +155,21 @@ def test_relations_wait_for_their_nodes_and_are_corrected(spark, entity_changes,
     run_batches(
         entity_changes,
         out_dir,
-        lambda: waiting.release_when_ready(relation_changes.stream, entity_changes.stream, entities, out_dir),
+        lambda: waiting.release_when_ready(
+            relation_changes.stream, entity_changes.stream, entities, out_dir
+        ),
         [arrival(2, 9), arrival(3, 10), arrival(1, 11)],
         [arrival(2, 7), arrival(3, 4), arrival(4, 1, "delete"), arrival(5, 8)],
     )
-    decided = waiting.inserted_relations(spark, out_dir).read().select("change_id", "ready_at", "status")
-    assert bag(decided) == bag(
-        [(1, at(5), "ready"), (2, at(7), "waited"), (3, at(5), "ready"), (4, None, "pending"), (5, at(8), "waited")]
+    decided = waiting.inserted_relations(spark, out_dir).read()
+    assert bag(decided.select("change_id", "ready_at", "status")) == bag(
+        [
+            (1, at(5), "ready"),
+            (2, at(7), "waited"),
+            (3, at(5), "ready"),
+            (4, None, "pending"),
+            (5, at(8), "waited"),
+        ]
     )
 
 
@@ -146,10 +177,13 @@ def test_a_copy_of_a_raw_edge_collapses_after_a_restart(spark, tmp_path, out_dir
     for family in schemas.EDGE_FAMILIES:
         (tmp_path / family).mkdir()
     # Records made up for the test; the one called junk is corrupted on purpose.
-    for name, text in {"a": "1|2|1|is-a|3\njunk\n", "b": "1|2.0|1| is_a |3\n1|2|1|IS-A|3\njunk\n"}.items():
+    files = {"a": "1|2|1|is-a|3\njunk\n", "b": "1|2.0|1| is_a |3\n1|2|1|IS-A|3\njunk\n"}
+    for name, text in files.items():
         (tmp_path / "attribute" / name).write_text(text)
         for query in raw_edges.ingest_raw_edges(spark, str(tmp_path), out_dir):
             query.awaitTermination()
     edges = raw_edges.read_ingested_edges(spark, out_dir)
     assert bag(edges.select("rel_id", "rel_type", "organ")) == bag([(1, "IS_A", "_")] * 2)
-    assert bag(spark.read.parquet(f"{out_dir}/quarantine")) == bag([("attribute", "junk", "malformed")] * 2)
+    assert bag(spark.read.parquet(f"{out_dir}/quarantine")) == bag(
+        [("attribute", "junk", "malformed")] * 2
+    )

@@ -80,7 +80,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names, f"expected {expected.column_names}"
     found, wanted = bag(actual), bag(expected)
     extra, lacking = list(found - wanted), list(wanted - found)
-    assert not (extra or lacking), f"{len(extra)} extra {extra[:2]}, {len(lacking)} lacking {lacking[:2]}"
+    report = f"{len(extra)} extra {extra[:2]}, {len(lacking)} lacking {lacking[:2]}"
+    assert not extra and not lacking, report
 
 
 def physical_plan(rows: DataFrame) -> str:

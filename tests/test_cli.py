@@ -21,7 +21,8 @@ def test_extract_prepare_and_load_give_the_loadable_edges(spark, awkward, tmp_pa
 
 
 def test_query_stores_its_result_under_its_name(spark, awkward, tmp_path):
-    assert main(["query", "source_table_profile", "--tables", awkward.path, "--out", str(tmp_path)]) == 0
+    query = ["query", "source_table_profile", "--tables", awkward.path]
+    assert main([*query, "--out", str(tmp_path)]) == 0
     assert spark.read.parquet(f"{tmp_path}/source_table_profile").count() == 24
 
 
