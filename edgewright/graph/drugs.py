@@ -20,15 +20,12 @@ FIRST_LATE_PHASE = 3
 def trial_summary(relations: DataFrame, evidence: DataFrame) -> DataFrame:
     """Per directed node pair: its distinct trials, the furthest phase, and its late trials."""
     phase = F.greatest(*[F.when(F.col("phase").contains(str(number)), number) for number in PHASES])
-    furthest = F.max("phase").alias("phase")
+    trials = evidence.select("id", F.upper(stated_value("nct_id")).alias("trial"), "phase")
+    pairs = directed_relations(relations).select("id", "src", "dst")
     return (
-        evidence.withColumns({"trial": F.upper(stated_value("nct_id")), "phase": phase})
-        .where(F.col("trial") != PLACEHOLDER)
-        .groupBy("id", "trial")
-        .agg(furthest)
-        .join(directed_relations(relations), "id")
+        join_lookup(trials.where(F.col("trial") != PLACEHOLDER), pairs, "id")
         .groupBy("src", "dst", "trial")
-        .agg(furthest)
+        .agg(F.max(phase).alias("phase"))
         .groupBy("src", "dst")
         .agg(
             F.count("*").alias("n_trials"),

@@ -41,6 +41,14 @@ def ancestors(arcs: DataFrame) -> DataFrame:
         known_depth *= 2
 
 
+def cyclic_arcs(arcs: DataFrame) -> DataFrame:
+    """The arcs whose parent leads back to the child, with the shortest such `cycle_length`."""
+    arcs = materialize(arcs)
+    ways_back = ancestors(arcs).toDF("dst", "src", "depth")
+    closing = arcs.join(ways_back, ["src", "dst"])
+    return closing.select("src", "dst", (F.col("depth") + 1).alias("cycle_length"))
+
+
 def totals_under_parents(relations: DataFrame, evidence: DataFrame) -> DataFrame:
     """For each parent `id`: its members, and the relations and evidence that touch it or them.
 
@@ -83,4 +91,5 @@ def _under_one_parent(pairs: DataFrame, under: DataFrame) -> DataFrame:
         F.when(from_src, F.col("dst")).otherwise(F.col("src")).alias("other"),
         *_TOTALS,
     )
-    return turned.join(under, "id").join(under.toDF("other", "parent"), ["other", "parent"], "semi")
+    above_one = join_lookup(materialize(turned), under, "id")
+    return join_lookup(above_one, under.toDF("other", "parent"), ["other", "parent"], "semi")

@@ -138,6 +138,12 @@ def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.ancestors(hierarchy.parent_arcs(TableFolder(spark, data_dir).relations))
 
 
+def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The child-parent steps that lie on a cycle, which a sound hierarchy would not have."""
+    steps = hierarchy.parent_arcs(TableFolder(spark, data_dir).relations)
+    return hierarchy.cyclic_arcs(steps).toDF("child_id", "parent_id", "cycle_length")
+
+
 def hierarchy_evidence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relations and evidence under each category of the hierarchy, counting nothing twice."""
     tables = TableFolder(spark, data_dir)

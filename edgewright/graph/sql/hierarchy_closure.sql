@@ -1,9 +1,5 @@
-WITH RECURSIVE steps AS (
-  SELECT DISTINCT src, dst
-  FROM $typed_relations
-  WHERE directed AND src <> dst AND attributes = id
-    AND upper(attribute_type) IN ('IS_A', 'PART_OF', 'MEMBER_OF')
-), closure(id, ancestor_id, depth) USING KEY (id, ancestor_id) AS (
+WITH RECURSIVE steps AS (FROM $parent_arcs),
+closure(id, ancestor_id, depth) USING KEY (id, ancestor_id) AS (
   SELECT src, dst, 1 FROM steps
   UNION ALL
   SELECT DISTINCT c.id, dst, c.depth + 1

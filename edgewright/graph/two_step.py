@@ -65,7 +65,8 @@ def _scores_around_hubs(
     hub_scores = hub_paths.groupBy("profile", "target").agg(F.sum("weight").alias("hub_score"))
     ranking = number_within(hub_scores, "profile", [F.desc("hub_score"), "target"], "rank")
 
-    ordinary = join_lookup(first.where(~is_hub), profiles, "source", "left").join(second, "middle")
+    profiled = join_lookup(first.where(~is_hub), profiles, "source", "left")
+    ordinary = join_lookup(profiled, second, "middle", hot=None if len(hubs) == MAX_HUBS else {})
     heads = _heads(ranking, profiles, excluded, k).withColumn("weight", F.lit(0))
     paths = ordinary.drop("middle").unionByName(heads)
     considered = _sum_paths(paths, excluded, F.max("profile").alias("profile"))

@@ -25,6 +25,16 @@ def node_table(entities: DataFrame) -> DataFrame:
     return finish_nodes(node_extract(entities))
 
 
+def one_row_per_id(nodes: DataFrame) -> DataFrame:
+    """Settle the ids that finished nodes share, since an importer takes each id only once.
+
+    The name and label that most of an id's rows have win; on a tie, the first in code-point order.
+    """
+    votes = nodes.groupBy(*NODE_COLUMNS).count()
+    winner = F.min(F.struct(-F.col("count"), "name", "label"))
+    return votes.groupBy("id").agg(winner["name"].alias("name"), winner["label"].alias("label"))
+
+
 def node_labels(nodes: DataFrame) -> DataFrame:
     """One `label` per `id`: of several, the first in code-point order."""
     return nodes.groupBy("id").agg(F.min("label").alias("label"))

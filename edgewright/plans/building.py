@@ -5,16 +5,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.operators.edges import edge_table
+from edgewright.operators.edges import drop_dangling, edge_table
 from edgewright.operators.extracts import node_extract
-from edgewright.operators.nodes import is_carrier, repair_nodes
+from edgewright.operators.nodes import is_carrier, node_table, one_row_per_id, repair_nodes
 from edgewright.operators.tables import Screened, union_aligned
 from edgewright.plans.extraction import extract
 from edgewright.plans.loading import load_report
 from edgewright.plans.preparation import prepare, quarantine, save_screened
 from edgewright.quality.relations import relation_fates, short_key_relations
 from edgewright.runtime.jobs import run_together
+from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_both_ends
+from edgewright.sources.graph_database import load_batches
 from edgewright.sources.import_files import EDGE_FILE, NODE_FILE
 from edgewright.sources.tables import Source
 
@@ -47,6 +49,14 @@ def build_with_repair(source: Source, out_dir: str) -> DataFrame:
     return _inspect(source, EDGE_FILE.read(spark, out_dir), NODE_FILE.read(spark, out_dir), nodes)
 
 
+def build_load_batches(source: Source, out_dir: str) -> DataFrame:
+    """Store the `batches` that load the graph into a running database, quarantining bad edges."""
+    nodes = materialize(one_row_per_id(node_table(source.entities)))
+    edges = materialize(edge_table(source.relations, source.evidence))
+    loadable, dangling = drop_dangling(edges, nodes)
+    return save_screened(Screened(load_batches(nodes, loadable), dangling), out_dir, "batches")
+
+
 def _inspect(
     source: Source, written_edges: DataFrame, written_nodes: DataFrame, repaired: DataFrame
 ) -> DataFrame:

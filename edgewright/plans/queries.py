@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewright.operators import cleaning, edges
 from edgewright.operators.changes import entity_versions
 from edgewright.operators.extracts import node_extract
-from edgewright.operators.nodes import node_table, repair_nodes
+from edgewright.operators.nodes import node_table, one_row_per_id, repair_nodes
 from edgewright.operators.queries import cleaned_edge_families, cleaned_records
 from edgewright.operators.tables import union_labelled
 from edgewright.plans import building, exports, extraction, loading, maintenance
@@ -161,6 +161,18 @@ def build_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(nodes, scratch_folder(spark, "nodes"))
 
 
+def unique_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the node table with one row per id, which is what an importer accepts."""
+    nodes = one_row_per_id(node_table(TableFolder(spark, data_dir).entities))
+    return save_table(nodes, scratch_folder(spark, "nodes"))
+
+
+def cypher_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the graph, without its dangling edges, into transactions for a running database."""
+    source = TableFolder(spark, data_dir).source
+    return building.build_load_batches(source, scratch_folder(spark, "cypher"))
+
+
 def repair_swallowed_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the node table with swallowed nodes recovered from their carriers."""
     repaired = repair_nodes(node_extract(TableFolder(spark, data_dir).entities))

@@ -1,4 +1,4 @@
-"""Reports on edges: their types, their zero counts and their duplicates."""
+"""Reports on edges: their types, zero counts, duplicates and missing ends."""
 
 from collections.abc import Iterable, Mapping
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.operators.edges import fill_defaults, merge_edges, upper_case_types
+from edgewright.operators.extracts import node_extract
+from edgewright.operators.nodes import repair_nodes
 from edgewright.operators.profiling import value_counts
 from edgewright.operators.tables import union_aligned, union_labelled
 from edgewright.schemas import EDGE_COLUMNS
@@ -42,3 +44,22 @@ def duplicate_counts(families: Iterable[DataFrame]) -> DataFrame:
         n_records, F.sum("copies").alias("n_merged"), F.count("*").alias("n_distinct")
     )
     return counts.where(F.col("n_records") > 1)
+
+
+def missing_nodes(edges: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each `id` that edges need and the export lacks: how many edges it costs, and its `cause`.
+
+    The cause is `swallowed` if repair recovers the node, `incomplete` if its only rows have a null
+    name or type, and `absent` otherwise.
+    """
+    ends = edges.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("id"))
+    complete = node_extract(entities)
+    traces = {
+        "exported": complete.select("id"),
+        "swallowed": repair_nodes(complete).accepted.where("recovered").select("id"),
+        "incomplete": entities.select("id"),
+    }
+    cause = F.coalesce(*[F.when(F.max(F.col("trace") == name), name) for name in traces])
+    causes = union_labelled(traces, "trace").groupBy("id").agg(cause.alias("cause"))
+    needed = ends.groupBy("id").agg(F.count("*").alias("n_edges"))
+    return needed.join(causes, "id", "left").fillna("absent").where(F.col("cause") != "exported")

@@ -111,6 +111,12 @@ def dangling_edge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_dangling(outline, node_extract(tables.entities)).rejected
 
 
+def missing_node_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes whose absence makes edges dangle: how many edges each costs, and why it lacks."""
+    tables = TableFolder(spark, data_dir)
+    return edges.missing_nodes(edge_outline(tables.relations, tables.evidence), tables.entities)
+
+
 def edge_table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first `n` rows of the finished edge table, in a repeatable order."""
     tables = TableFolder(spark, data_dir)

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgewright.functions.relations import NEGATIVE, POSITIVE, effect_sign, relation_type
+from edgewright.functions.sql_text import for_each
 from edgewright.functions.text import PLACEHOLDER, distinct_string_agg
+from edgewright.operators.tables import union_aligned
 from edgewright.schemas import PROPERTIES
 from edgewright.sources.keyed_table import KeyedTable
 from edgewright.streaming.runner import start_merging
 
 _HOURLY_SCHEMA = "hour_start timestamp, rel_type string, n_events bigint, n_relations bigint"
 _SECONDS_PER_HOUR = 60 * 60
+_SIGHTING_SALTS = 1024
 
 
 def rollup_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -79,43 +82,43 @@ def hourly_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 def count_hourly(
     events: DataFrame, relations: DataFrame, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the numbers of events and of distinct relations per UTC hour and relation type.
-
-    A stream cannot count distinct values, so each event also brings a marker without an event id.
-    Deduplication lets one marker through per hour and relation, and those are simply added up.
-    """
+    """Keep the numbers of events and of distinct relations per UTC hour and relation type."""
     table = hourly_table(events.sparkSession, out_dir)
     table.create_empty(_HOURLY_SCHEMA)
     types = relations.select("id", relation_type().alias("rel_type"))
-    seconds = F.unix_seconds("found_at")
-    sightings = events.where(F.col("found_at").isNotNull()).select(
-        F.timestamp_seconds(seconds - F.pmod(seconds, _SECONDS_PER_HOUR)).alias("hour_start"),
-        "id",
-        F.explode(F.array("event_id", F.lit(None))).alias("event_id"),
-    )
+    sums = for_each(["n_events", "n_relations"], "sum({0})")
 
     def add(batch: DataFrame, version: int) -> None:
         # Counting comes before the join, so a much cited relation meets its type once per hour.
-        per_relation = batch.groupBy("hour_start", "id").agg(
-            F.count("event_id").alias("n_events"),
-            F.count_if(F.col("event_id").isNull() & F.col("id").isNotNull()).alias("n_relations"),
-        )
+        per_relation = batch.groupBy("hour_start", "id").agg(*sums)
         typed = per_relation.join(types, "id", "left").fillna(PLACEHOLDER, ["rel_type"])
-        stored = table.read(before=version).withColumn("touched", F.lit(False))
-        totals = (
-            typed.drop("id")
-            .withColumn("touched", F.lit(True))
-            .unionByName(stored)
-            .groupBy(*table.key)
-            .agg(
-                F.sum("n_events").alias("n_events"),
-                F.sum("n_relations").alias("n_relations"),
-                F.max("touched").alias("touched"),
-            )
-        )
-        table.merge(totals.where("touched").drop("touched"), version=version)
+        counts = union_aligned([typed.withColumn("new", F.lit(True)), table.read(before=version)])
+        totals = counts.groupBy(*table.key).agg(*sums, F.max("new").alias("touched"))
+        table.merge(totals.where("touched"), version=version)
+
+    return start_merging(_first_sightings(events), add, out_dir, interval)
 
-    return start_merging(sightings.dropDuplicates(), add, out_dir, interval)
+
+def _first_sightings(events: DataFrame) -> DataFrame:
+    """A 1 in `n_events` for each new event, and in `n_relations` for each relation new to an hour.
+
+    A stream cannot count distinct values, but it can add these up. Deduplication does not combine
+    rows before its shuffle, so a relation's events are thinned out in salted groups first.
+    """
+    seconds = F.unix_seconds("found_at")
+    hour_start = F.timestamp_seconds(seconds - F.pmod(seconds, _SECONDS_PER_HOUR))
+    timed = events.dropna(subset="found_at").withColumn("hour_start", hour_start)
+    new_relations = (
+        timed.dropna(subset="id")
+        .select("hour_start", "id", F.pmod(F.hash("event_id"), _SIGHTING_SALTS).alias("salt"))
+        .dropDuplicates()
+        .dropDuplicates(["hour_start", "id"])
+        .selectExpr("hour_start", "id", "0 AS n_events", "1 AS n_relations")
+    )
+    new_events = timed.select("event_id", "hour_start", "id").dropDuplicates(["event_id"])
+    return new_relations.unionByName(
+        new_events.selectExpr("hour_start", "id", "1 AS n_events", "0 AS n_relations")
+    )
 
 
 def _upsert(
