@@ -7,7 +7,7 @@ from edgewright.functions.relations import attribute_type, is_attribute
 from edgewright.graph.links import as_arcs, directed_relations, smaller_end_first
 from edgewright.operators.evidence import evidence_counts
 from edgewright.runtime.scratch import LoopState, materialize
-from edgewright.runtime.skew import join_both_ends, join_lookup
+from edgewright.runtime.skew import join_both_ends, join_expanding, join_lookup
 
 HIERARCHY_TYPES = ("IS_A", "PART_OF", "MEMBER_OF")
 
@@ -33,7 +33,7 @@ def ancestors(arcs: DataFrame) -> DataFrame:
         frontier = closure.where(F.col("depth") == known_depth).drop("depth").toDF("id", "via")
         if frontier.isEmpty():
             return closure
-        further = join_lookup(frontier, closure.withColumnRenamed("id", "via"), "via").select(
+        further = join_expanding(frontier, closure.withColumnRenamed("id", "via"), "via").select(
             "id", "ancestor_id", (F.col("depth") + known_depth).alias("depth")
         )
         paths = closure.unionByName(further).groupBy("id", "ancestor_id")

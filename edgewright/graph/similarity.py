@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.runtime.scratch import materialize
-from edgewright.runtime.skew import join_both_ends, join_lookup
+from edgewright.runtime.skew import join_both_ends, join_expanding, join_lookup
 
 # The most items that one row holds as a list. Larger sets are compared item by item instead.
 MAX_LISTED_ITEMS = 20_000
@@ -77,7 +77,7 @@ def _listed_overlaps(
     overlap_share = threshold / (1 + threshold)
     smaller, larger = prefixes("src", 2 * overlap_share), prefixes("dst", threshold)
     needed = _share_of(F.col("src_size") + F.col("dst_size"), overlap_share, min_shared)
-    proposals = join_lookup(larger, smaller, "item").where(
+    proposals = join_expanding(larger, smaller, "item").where(
         (F.least("src_rest", "dst_rest") >= needed)
         & (F.array("src_size", "src") < F.array("dst_size", "dst"))
     )

@@ -1,89 +1,124 @@
 """The best targets two steps away from each source, exactly, without walking through hubs.
 
-A hub with m arcs in and n out lies on m * n paths, far too many to list. But sources that enter
-the same hubs get the same score from them for every target. So the hubs' scores are worked out
-once per *profile*, the set of hubs entered, and ranked. A source then needs to consider only the
-targets that it reaches through ordinary nodes, and the head of its profile's ranking: any other
-target is beaten by at least `k` of that head.
+A hub with m arcs in and n out lies on m * n paths, far too many to list. Instead, every source and
+every target gets a *profile*: a bit for each hub that it is joined to. What hubs add to the score
+of a pair follows from the two profiles alone.
+
+So sources with one profile share one ranking of the targets by hub score. A source needs to
+consider only the head of that ranking, and the targets that it reaches through ordinary nodes: any
+other target is beaten by at least `k` of the head.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.runtime.ordering import number_within, top_per_group
 from edgewright.runtime.scratch import materialize
-from edgewright.runtime.skew import join_lookup
+from edgewright.runtime.skew import join_expanding, join_lookup
 
-# A middle node on more paths than this is a hub. Each hub takes one bit of a profile; beyond
-# MAX_HUBS, the smaller ones are walked through like ordinary nodes, with the same result.
-HUB_PATHS = 500_000
+# Profiles pay off once a middle node lies on more than HUB_PATHS paths. Further hubs then cost
+# little, so they need only a share of that. Beyond MAX_HUBS, the smaller ones are walked through
+# like ordinary nodes, with the same result.
+HUB_PATHS = 2_000_000
+FURTHER_HUB_SHARE = 0.05
 MAX_HUBS = 32
 
+# The id of each hub and the weight of a path through it, in the order of the profile's bits.
+Hubs = Mapping[int, int]
+
 
 def top_two_step(
     first: DataFrame, second: DataFrame, excluded: DataFrame, k: int, hub_paths: int = HUB_PATHS
 ) -> DataFrame:
     """For each `source`, its `k` best `target`s by `score` and then by id, with their `place`.
 
-    `first` has distinct `source`, `middle` rows. `second` has distinct `middle`, `target` rows with
-    a positive integer `weight`. A score sums the weights of all paths between the two. `excluded`
-    lists `source`, `target` pairs to leave out. Each is read several times, so pass stored tables.
+    `first` has distinct `source`, `middle` rows. `second` has distinct `middle`, `target` rows and
+    the middle's positive integer `weight`. A score sums the weights of all paths between the two.
+    `excluded` lists `source`, `target` pairs to leave out. All three are read several times, so
+    pass stored tables.
     """
     hubs = _find_hubs(first, second, hub_paths)
     if hubs:
-        scores = _scores_around_hubs(first, second, excluded, k, hubs)
+        paths = _paths_around_hubs(first, second, excluded, k, hubs)
+        score = F.sum("weight") + F.max("hub_score")
     else:
-        scores = _sum_paths(first.join(second, "middle"), excluded)
-    best = top_per_group(scores, "source", [F.desc("score"), "target"], k)
+        paths, score = join_expanding(first, second, "middle"), F.sum("weight")
+    scores = paths.groupBy("source", "target").agg(score.alias("score"))
+    allowed = scores.join(excluded, ["source", "target"], "anti")
+    best = top_per_group(allowed, "source", [F.desc("score"), "target"], k)
     return best.select("source", "place", "target", "score")
 
 
-def _find_hubs(first: DataFrame, second: DataFrame, hub_paths: int) -> list[int]:
+def _find_hubs(first: DataFrame, second: DataFrame, hub_paths: int) -> Hubs:
     fan_in = first.groupBy("middle").agg(F.count("*").cast("double").alias("n_in"))
-    fan_out = second.groupBy("middle").agg(F.count("*").alias("n_out"))
-    n_paths = F.col("n_in") * F.col("n_out")
-    busiest = fan_in.join(fan_out, "middle").where(n_paths > hub_paths).orderBy(n_paths.desc())
-    return [row.middle for row in busiest.take(MAX_HUBS)]
-
-
-def _sum_paths(paths: DataFrame, excluded: DataFrame, *carried: Column) -> DataFrame:
-    scores = paths.groupBy("source", "target").agg(F.sum("weight").alias("score"), *carried)
-    return scores.join(excluded, ["source", "target"], "anti")
+    fan_out = second.groupBy("middle", "weight").agg(F.count("*").alias("n_out"))
+    middles = fan_in.join(fan_out, "middle").withColumn("n_paths", F.col("n_in") * F.col("n_out"))
+    busiest = middles.orderBy(F.desc("n_paths")).take(MAX_HUBS)
+    if not any(row.n_paths > hub_paths for row in busiest):
+        return {}
+    enough = hub_paths * FURTHER_HUB_SHARE
+    return {row.middle: row.weight for row in busiest if row.n_paths > enough}
 
 
-def _scores_around_hubs(
-    first: DataFrame, second: DataFrame, excluded: DataFrame, k: int, hubs: list[int]
+def _paths_around_hubs(
+    first: DataFrame, second: DataFrame, excluded: DataFrame, k: int, hubs: Hubs
 ) -> DataFrame:
-    is_hub = F.col("middle").isin(*hubs)
-    bits = F.map_from_arrays(F.lit(hubs), F.lit([1 << slot for slot in range(len(hubs))]))
-    entries = first.where(is_hub)
-    profile = F.bit_or(bits.cast("map<bigint,bigint>")[F.col("middle")])
-    profiles = materialize(entries.groupBy("source").agg(profile.alias("profile")))
-
-    profile_hubs = entries.join(profiles, "source").select("profile", "middle").distinct()
-    hub_paths = join_lookup(second.where(is_hub), materialize(profile_hubs), "middle")
-    hub_scores = hub_paths.groupBy("profile", "target").agg(F.sum("weight").alias("hub_score"))
-    ranking = number_within(hub_scores, "profile", [F.desc("hub_score"), "target"], "rank")
-
-    profiled = join_lookup(first.where(~is_hub), profiles, "source", "left")
-    ordinary = join_lookup(profiled, second, "middle", hot=None if len(hubs) == MAX_HUBS else {})
-    heads = _heads(ranking, profiles, excluded, k).withColumn("weight", F.lit(0))
-    paths = ordinary.drop("middle").unionByName(heads)
-    considered = _sum_paths(paths, excluded, F.max("profile").alias("profile"))
-    return considered.join(ranking, ["profile", "target"], "left").select(
-        "source", "target", (F.col("score") + F.zeroifnull("hub_score")).alias("score")
+    """The ordinary paths, and a weightless one to each target of a head, with their `hub_score`."""
+    sources, targets = _profiles(first, "source", hubs), _profiles(second, "target", hubs)
+    is_ordinary = ~F.col("middle").isin(*hubs)
+    ordinary = join_expanding(
+        join_lookup(first.where(is_ordinary), sources, "source", "left"),
+        join_lookup(second.where(is_ordinary), targets, "target", "left"),
+        "middle",
     )
+    n_excluded = excluded.groupBy("source").count()
+    needs = materialize(
+        sources.join(n_excluded, "source", "left").withColumn("n", k + F.zeroifnull("count"))
+    )
+    heads = _first_n(needs, _rank_by_hub_score(needs, targets, hubs), "source_profile")
+    columns = "source", "target", _hub_score(hubs)
+    return ordinary.select(*columns, "weight").union(heads.select(*columns, F.lit(0)))
+
+
+def _profiles(arcs: DataFrame, end: str, hubs: Hubs) -> DataFrame:
+    bit = F.expr("shiftleft(1L, int(slot) - 1)")
+    slots = arcs.withColumn("slot", F.array_position(F.lit(list(hubs)), F.col("middle")))
+    profile = F.bit_or(bit).alias(f"{end}_profile")
+    return materialize(slots.where(F.col("slot") > 0).groupBy(end).agg(profile))
 
 
-def _heads(ranking: DataFrame, profiles: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-    """For each source, enough of its profile's best targets that `k` are not excluded.
+def _hub_score(hubs: Hubs) -> Column:
+    shared = "ifnull(source_profile & target_profile, 0)"
+    terms = [f"bit_get({shared}, {bit}) * {weight}L" for bit, weight in enumerate(hubs.values())]
+    return F.expr(" + ".join(terms)).alias("hub_score")
 
-    Ranks are grouped into tiers by their number of binary digits, which makes "the first n" an
-    equality join.
+
+def _rank_by_hub_score(needs: DataFrame, targets: DataFrame, hubs: Hubs) -> DataFrame:
+    """For each source profile, the `rank` of at least as many targets as any of its sources needs.
+
+    Targets with one profile tie, so only the smallest ids of each can be among them.
     """
-    n_excluded = excluded.groupBy("source").count()
-    wanted = profiles.join(n_excluded, "source", "left").withColumn("n", k + F.zeroifnull("count"))
-    tiers = wanted.withColumn("tier", F.explode(F.sequence(F.lit(1), F.length(F.bin("n")))))
-    tiered = ranking.withColumn("tier", F.length(F.bin("rank")))
-    heads = tiers.join(tiered, ["profile", "tier"]).where(F.col("rank") <= F.col("n"))
-    return heads.select("source", "profile", "target")
+
+    def per_hub(rows: DataFrame, profile: str) -> DataFrame:
+        bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(len(hubs) - 1))))
+        return bits.where(F.bit_get(profile, "bit") == 1)
+
+    depths = needs.groupBy("source_profile").agg(F.max("n").alias("n"))
+    kinds = targets.select("target_profile").distinct()
+    met = join_expanding(per_hub(depths, "source_profile"), per_hub(kinds, "target_profile"), "bit")
+    by_id = number_within(targets, "target_profile", ["target"], "rank")
+    contenders = _first_n(materialize(met.drop("bit").distinct()), by_id, "target_profile")
+    scored = contenders.select("source_profile", "target_profile", "target", _hub_score(hubs))
+    return number_within(scored, "source_profile", [F.desc("hub_score"), "target"], "rank")
+
+
+def _first_n(needs: DataFrame, ranked: DataFrame, group: str) -> DataFrame:
+    """Each row of `needs` with the rows of its group whose `rank` is at most its `n`.
+
+    Ranks are put into tiers by their number of binary digits, which makes this an equality join.
+    """
+    tiers = needs.withColumn("tier", F.explode(F.sequence(F.lit(1), F.length(F.bin("n")))))
+    tiered = ranked.withColumn("tier", F.length(F.bin("rank")))
+    return join_expanding(tiers, tiered, [group, "tier"]).where("rank <= n").drop("tier")

@@ -73,6 +73,16 @@ def _spread(rows: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *numbers)
 
 
+def _salted(
+    rows: DataFrame, other: DataFrame, key: list[str], hot: HotKeys
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides of a join and its key, with a salt added if any key is hot."""
+    if not hot:
+        return rows, other, key
+    salted = rows.withColumn(SALT, one_salt(key, hot, _spread(rows)))
+    return salted, other.withColumn(SALT, every_salt(key, hot)), [*key, SALT]
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -91,11 +101,20 @@ def join_lookup(
     key = [on] if isinstance(on, str) else list(on)
     if hot is None:
         hot = {} if will_broadcast(lookup) else find_hot_keys(rows, key)
-    if not hot:
-        return rows.join(lookup, key, how)
-    salted = rows.withColumn(SALT, one_salt(key, hot, _spread(rows)))
-    repeated = lookup.withColumn(SALT, every_salt(key, hot))
-    return salted.join(repeated, [*key, SALT], how).drop(SALT)
+    rows, lookup, key = _salted(rows, lookup, key, hot)
+    return rows.join(lookup, key, how).drop(SALT)
+
+
+def join_expanding(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner join whose result is much larger than its inputs.
+
+    Adaptive execution sizes tasks by their input, and would leave such a join to very few. Here
+    `rows` is split among all shuffle partitions, with its hot keys salted.
+    """
+    key = [on] if isinstance(on, str) else list(on)
+    rows, other, key = _salted(rows, other, key, find_hot_keys(rows, key))
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+    return spread.join(other.hint("merge"), key).drop(SALT)
 
 
 def join_both_ends(edges: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:

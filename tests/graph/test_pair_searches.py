@@ -39,7 +39,9 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold, min_shar
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize("hub_paths", [10**6, 500, 0], ids=["no hub", "one hub", "too many hubs"])
+@pytest.mark.parametrize(
+    "hub_paths", [10**6, 2400, 500, 0], ids=["no hub", "one hub", "some hubs", "too many hubs"]
+)
 def test_top_two_step_equals_a_walk_along_all_paths(spark, hub_paths):
     around = neighbours(LINKS)
     weight = {node: 1 + node % 3 for node in around}

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from edgewright.runtime.skew import find_hot_keys, join_both_ends, join_lookup
+from edgewright.runtime.skew import find_hot_keys, join_both_ends, join_expanding, join_lookup
 from tests.support import bag, pairs_of, physical_plan, table
 
 
@@ -42,6 +42,13 @@ def test_exact_copies_are_split_by_their_input_partition(skewed):
     assert all(count > 0 and count % 25_000 == 0 for count in counts)
 
 
+def test_an_expanding_join_keeps_all_its_tasks(spark):
+    rows = spark.range(400).select((F.col("id") % 40).alias("key"), "id")
+    joined = join_expanding(rows, rows.toDF("key", "other"), "key")
+    assert joined.count() == 4000
+    assert joined.select(F.spark_partition_id()).distinct().count() == 4
+
+
 def test_even_keys_are_not_salted(spark):
     assert find_hot_keys(spark.range(600_000), ["id"]) == {}
 
