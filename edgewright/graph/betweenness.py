@@ -5,16 +5,15 @@ This is the algorithm of Brandes (2001) with the linear scaling of Geisberger, S
 The estimate is unbiased, and exact if every node is a source. Its error depends on the number of
 sources and not on the size of the graph. Every search covers the whole graph.
 
-All searches advance together. A row stands for one node and one `batch` of sources, and has one
-column, or lane, per source. A lane is null where the node is not at the current distance.
+All searches advance together. A row stands for one node and one `batch` of sources, and holds an
+array with a lane per source. A lane is null where the node is not at the current distance.
 """
 
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.functions.sql_text import for_each
 from edgewright.graph.links import both_ways, degrees_of
 from edgewright.graph.network import Network
 from edgewright.operators.tables import union_aligned
@@ -23,7 +22,7 @@ from edgewright.runtime.scratch import materialize
 
 DEFAULT_SOURCES = 128
 
-_LANES = [f"lane_{number}" for number in range(32)]
+_LANES = 32
 _KEY = ["id", "batch"]
 
 
@@ -58,43 +57,46 @@ def _draw_sources(
     return drawn.selectExpr("id", f"{progress} DIV {n_nodes} % {n_sources} AS slot")
 
 
+def _lane_sums(column: str) -> Column:
+    """Aggregate: add up arrays lane by lane. A lane that is null in all of them stays null."""
+    sums = ", ".join(f"sum(get({column}, {lane}))" for lane in range(_LANES))
+    return F.expr(f"array({sums}) AS {column}")
+
+
 def _count_paths(network: Network, sources: DataFrame) -> list[DataFrame]:
-    """For each distance from 0, the number of shortest paths that end at each node."""
-    first = sources.selectExpr(
-        "id",
-        f"slot DIV {len(_LANES)} AS batch",
-        *[f"IF(slot % {len(_LANES)} = {n}, 1D, NULL) AS {lane}" for n, lane in enumerate(_LANES)],
-    )
+    """For each distance from 0, the nodes that lie at it and their numbers of shortest `paths`."""
+    own_lane = f"transform(sequence(0, {_LANES - 1}), lane -> IF(lane = slot % {_LANES}, 1D, NULL))"
+    start = sources.selectExpr("id", f"slot DIV {_LANES} AS batch", f"{own_lane} AS paths")
     # A neighbour of the newest level is in that level, in the one before, or new. The first two
     # kinds add minus infinity to their lanes, so one aggregation both counts and rules out.
-    ruled_out = for_each(_LANES, "{0} * double('-inf')")
-    fresh = for_each(_LANES, "IF(sum({0}) > 0, sum({0}), NULL)")
-    levels = []
-    level = materialize(first)
+    ruled_out = F.expr("transform(paths, n -> n * double('-inf'))")
+    fresh = F.expr("transform(paths, n -> IF(n > 0, n, NULL))")
+    levels, level = [], materialize(start)
     while not level.isEmpty():
         levels.append(level)
-        arrivals = network.send(level).drop("src")
-        visited = union_aligned(levels[-2:]).select(*_KEY, *ruled_out)
-        reached = arrivals.unionByName(visited).groupBy(*_KEY).agg(*fresh)
-        level = materialize(reached.dropna(how="all", subset=_LANES))
+        visited = union_aligned(levels[-2:]).withColumn("paths", ruled_out)
+        arrivals = network.send(level).drop("src").unionByName(visited)
+        reached = arrivals.groupBy(*_KEY).agg(_lane_sums("paths")).where("array_max(paths) > 0")
+        level = materialize(reached.withColumn("paths", fresh))
     return levels
 
 
 def _pass_credit_back(network: Network, levels: list[DataFrame]) -> list[DataFrame]:
     """From the farthest level inwards, each node's `credit` for the paths that go on through it.
 
-    A path of length n gives the node at distance d the weight 2 * d / n.
+    A path of length n gives the node at distance d the weight 2 * d / n. `worth` is what each path
+    into a node earns further on, before the factor 2 * d.
     """
-    onward = [F.expr(f"sum({lane}) AS onward_{lane}") for lane in _LANES]
-    through = " + ".join(f"ifnull({lane} * onward_{lane}, 0)" for lane in _LANES)
-    credit = F.expr(f"2 * distance * ({through}) AS credit")
-    per_path = for_each(_LANES, "1 / (distance * {0}) + ifnull(onward_{0}, 0)")
-    credits = []
-    behind = None
-    for distance, level in reversed(list(enumerate(levels))[1:]):
-        senders = level.limit(0) if behind is None else behind.drop("credit")
-        received = network.send(senders).groupBy(*_KEY).agg(*onward)
-        joined = level.join(received, _KEY, "left").withColumn("distance", F.lit(distance))
-        behind = materialize(joined.select(*_KEY, *per_path, credit))
-        credits.append(behind.select("id", "credit"))
-    return credits
+    earned = "zip_with(paths, worth, (n, onward) -> ifnull(n * onward, 0))"
+    credit = f"2 * distance * aggregate({earned}, 0D, (total, lane) -> total + lane) AS credit"
+    worth = "zip_with(paths, worth, (n, onward) -> 1 / (distance * n) + ifnull(onward, 0)) AS worth"
+    settled: list[DataFrame] = []
+    for distance in range(len(levels) - 1, 0, -1):
+        level = levels[distance].withColumn("distance", F.lit(distance))
+        heard = F.array().cast("array<double>")
+        if settled:
+            received = network.send(settled[-1]).groupBy(*_KEY).agg(_lane_sums("worth"))
+            level, heard = level.join(received, _KEY, "left"), F.coalesce("worth", heard)
+        credited = level.withColumn("worth", heard).selectExpr(*_KEY, worth, credit)
+        settled.append(materialize(credited))
+    return [level.select("id", "credit") for level in settled]

@@ -1,0 +1 @@
+SELECT * REPLACE (id::VARCHAR AS id) FROM $build_node_table

@@ -107,11 +107,9 @@ def attribute_record_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.select("record_id", "src", "dst", *ids)
 
 
-def relation_numbers_through_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each relation's ids and count after a strict cast to text and back, which loses no bit."""
-    numbers = TableFolder(spark, data_dir).relations.select("id", "attributes", "num_refs")
-    as_text = cast_columns(numbers, dict.fromkeys(numbers.columns, "string"))
-    return cast_columns(as_text, dict(numbers.dtypes))
+def nodes_with_text_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished nodes with ids as text, for viewers that would round a 64-bit number."""
+    return cast_columns(node_table(TableFolder(spark, data_dir).entities), {"id": "string"})
 
 
 def combined_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,16 +32,19 @@ def zero_count_types(edges: DataFrame) -> DataFrame:
 def duplicate_counts(families: Iterable[DataFrame]) -> DataFrame:
     """For relations with several records: how many the merge keeps, and how many of those differ.
 
-    Each grouping repeats a step of the merge and counts what that step folds together.
+    A finished edge survives once for each case in which its type was written.
     """
-    records = fill_defaults(union_aligned(families))
-    merged = records.groupBy(*EDGE_COLUMNS).agg(F.count("*").alias("n_records"))
-    n_records = F.sum("n_records").alias("n_records")
-    distinct = (
-        upper_case_types(merged).groupBy(*EDGE_COLUMNS).agg(n_records, F.count("*").alias("copies"))
-    )
-    counts = distinct.groupBy("rel_id").agg(
-        n_records, F.sum("copies").alias("n_merged"), F.count("*").alias("n_distinct")
+    records = fill_defaults(union_aligned(families)).withColumn("stored_type", F.col("rel_type"))
+    counts = (
+        upper_case_types(records)
+        .groupBy(*EDGE_COLUMNS)
+        .agg(F.count("*").alias("n_records"), F.size(F.collect_set("stored_type")).alias("copies"))
+        .groupBy("rel_id")
+        .agg(
+            F.sum("n_records").alias("n_records"),
+            F.sum("copies").alias("n_merged"),
+            F.count("*").alias("n_distinct"),
+        )
     )
     return counts.where(F.col("n_records") > 1)
 

@@ -24,9 +24,12 @@ Order = Sequence[Column | str]
 
 
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first `k` rows, with their `place` from 1. Each task hands on at most `k` rows."""
-    first = rows.orderBy(*order).limit(k)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    """The first `k` rows, with their `place` from 1.
+
+    Each task hands on at most `k` rows, and Spark merges those into one sorted partition.
+    """
+    place = (F.monotonically_increasing_id() + 1).cast("int")
+    return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
 
 def top_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:

@@ -2,22 +2,25 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Noting the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# Settings that apply unless the cluster or the caller has made its own choice.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark 4.1 may count on a union keeping its inputs' partitioning and then run it without.
     "spark.sql.unionOutputPartitioning": "false",
-    # Noting the Python call site of every expression makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterative jobs repeat more generated classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Let the equal stages of an iteration share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
@@ -25,9 +28,9 @@ DEFAULT_SETTINGS = {
 def build_session(
     app_name: str = "edgewright", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Cluster settings beat the defaults, and `settings` beat both."""
-    conf = SparkConf().setAppName(app_name)
+    """Start or reuse a session, with `settings` taking precedence over all others."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark

@@ -57,6 +57,11 @@ def test_running_values_equal_a_window(rows):
     assert bag(running.select("position", "n", "highest", "lowest")) == bag(expected)
 
 
+def test_the_top_rows_of_many_partitions_are_placed_in_order(rows):
+    best = ordering.top_rows(rows.repartition(5), [F.desc("position")], 20).where("place > 1")
+    assert bag(best.select("place", "position")) == bag((n, 7 * (300 - n)) for n in range(2, 21))
+
+
 def test_top_per_group_limits_before_the_shuffle(rows):
     best = ordering.top_per_group(rows, "group", ["position"], 2)
     assert "2, Partial" in physical_plan(best)
