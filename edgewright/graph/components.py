@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.graph.groups import flatten_levels, name_groups
-from edgewright.graph.links import as_links, ends_of
-from edgewright.graph.network import STEPS_PER_SAVE, Network, spread_minimum
+from edgewright.graph.links import arc_degrees, as_links, ends_of
+from edgewright.graph.network import STEPS_PER_SAVE, Network
+from edgewright.graph.spreading import spread_minimum
 from edgewright.operators.tables import union_aligned
 from edgewright.runtime.jobs import run_together
 from edgewright.runtime.scratch import materialize
@@ -66,18 +67,14 @@ def strong_components(arcs: DataFrame) -> DataFrame:
 
 def _rank_passable_nodes(arcs: DataFrame, seed: int) -> DataFrame:
     """Rank the nodes with arcs both in and out: busiest first, as they lie in the largest group."""
-    ends = arcs.select(F.posexplode(F.array("src", "dst")).alias("is_end", "id"))
-    n_in = F.sum("is_end")
-    traffic = ends.groupBy("id").agg(F.least(n_in, F.count("*") - n_in).alias("traffic"))
-    rank = F.struct(
-        (-F.col("traffic")).alias("quietness"), F.xxhash64(F.lit(seed), "id").alias("lot"), "id"
-    )
-    return traffic.where(F.col("traffic") > 0).select("id", rank.alias("value"))
+    traffic = F.least("n_in", "n_out")
+    rank = F.struct((-traffic).alias("quietness"), F.xxhash64(F.lit(seed), "id").alias("lot"), "id")
+    return arc_degrees(arcs).where(traffic > 0).select("id", rank.alias("value"))
 
 
 def _best_both_ways(arcs: DataFrame, ranks: DataFrame) -> DataFrame:
     def best(along: DataFrame, name: str) -> DataFrame:
-        least = spread_minimum(along, ranks, offer=F.col("value"))
+        least = spread_minimum(along.withColumn("length", F.lit(0)), ranks, offer=F.col("value"))
         return least.select("id", F.col("value.id").alias(name))
 
     upstream, downstream = run_together(

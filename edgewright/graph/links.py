@@ -70,6 +70,13 @@ def degrees_of(links: DataFrame) -> DataFrame:
     return ends_of(links).groupBy("id").agg(F.count("*").alias("degree"))
 
 
+def arc_degrees(arcs: DataFrame) -> DataFrame:
+    """The numbers of arcs that end and start at each `id` on an arc, as `n_in` and `n_out`."""
+    ends = arcs.select(F.posexplode(F.array("dst", "src")).alias("is_start", "id"))
+    n_out = F.sum("is_start")
+    return ends.groupBy("id").agg((F.count("*") - n_out).alias("n_in"), n_out.alias("n_out"))
+
+
 def with_loops(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add a row from each distinct `id` to itself, with nulls in the other columns."""
     loops = nodes.select(F.col("id").alias("src")).distinct().withColumn("dst", F.col("src"))

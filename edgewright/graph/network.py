@@ -7,7 +7,9 @@ A node hands its own value on through a loop to itself. Each iteration then read
 just once, and several fit into one Spark job before the result is stored.
 """
 
+import math
 from collections.abc import Callable
+from itertools import count
 from types import TracebackType
 
 from pyspark.sql import Column, DataFrame
@@ -78,30 +80,22 @@ def own(column: str) -> Column:
     return F.min(F.when(from_self(), F.col(column)))
 
 
-def until_stable(nodes: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Repeat a step, which sets a `changed` column, until it changes no row."""
-    state = LoopState()
-    while True:
-        for _ in range(STEPS_PER_SAVE):
-            nodes = step(nodes)
-        nodes = state.save(nodes)
-        if nodes.where("changed").isEmpty():
-            return nodes.drop("changed")
+def is_stable(nodes: DataFrame) -> bool:
+    """Whether the last step `changed` no row."""
+    return nodes.where("changed").count() == 0
 
 
-def spread_minimum(arcs: DataFrame, start: DataFrame, offer: Column) -> DataFrame:
-    """The least `value` that reaches each `id` from the `start` values, over any number of arcs.
+def until_stable(
+    nodes: DataFrame, step: Callable[[DataFrame], DataFrame], max_steps: float = math.inf
+) -> DataFrame:
+    """Repeat a step, which sets a `changed` column, until it changes no row.
 
-    `offer` turns a message's `value` into what its arc offers the receiver, and must never lower
-    it. Only nodes whose value has just improved make offers. Nodes never reached get no row.
+    A caller that sets `max_steps` must check the result with `is_stable`.
     """
-    least = F.min(F.when(from_self(), F.col("value")).otherwise(offer))
-    outcome = [least.alias("value"), (~least.eqNullSafe(own("value"))).alias("changed")]
-    is_news = from_self() | F.col("changed")
-    holders = arcs.select(F.col("dst").alias("id")).union(start.select("id"))
-    with Network(with_loops(arcs, holders)) as network:
-
-        def step(nodes: DataFrame) -> DataFrame:
-            return network.send(nodes).where(is_news).groupBy("id").agg(*outcome)
-
-        return until_stable(start.withColumn("changed", F.lit(True)), step)
+    state = LoopState()
+    for done in count(1):
+        nodes = step(nodes)
+        if done % STEPS_PER_SAVE == 0:
+            nodes = state.save(nodes)
+            if done >= max_steps or is_stable(nodes):
+                return nodes

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.graph.links import both_ways, directed_relations, is_loop
-from edgewright.graph.network import spread_minimum
+from edgewright.graph.spreading import spread_minimum
 from edgewright.operators.evidence import evidence_counts
 from edgewright.runtime.scratch import materialize
 
@@ -14,10 +14,11 @@ def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
 
     Of several equally near origins, the one with the smallest id is given.
     """
-    at_origin = F.struct(F.lit(0).alias("hops"), F.col("id").alias("origin"))
-    one_further = F.struct((F.col("value.hops") + 1).alias("hops"), "value.origin")
-    start = origins.select("id", at_origin.alias("value"))
-    return spread_minimum(both_ways(materialize(links)), start, one_further).select("id", "value.*")
+    arcs = both_ways(materialize(links)).withColumn("length", F.lit(1.0))
+    start = origins.selectExpr("id", "struct(0D AS hops, id AS origin) AS value")
+    further = F.expr("struct(value.hops + length AS hops, value.origin)")
+    nearest = spread_minimum(arcs, start, further)
+    return nearest.selectExpr("id", "int(value.hops) AS hops", "value.origin")
 
 
 def evidence_weighted_arcs(relations: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -31,9 +32,6 @@ def cheapest_paths(arcs: DataFrame, origins: DataFrame) -> DataFrame:
 
     Lengths must be positive. Following `previous_id` leads back to an origin, where it is null.
     """
-    at_origin = F.struct(F.lit(0.0).alias("cost"), F.lit(None).cast("bigint").alias("previous_id"))
-    one_further = F.struct(
-        (F.col("value.cost") + F.col("length")).alias("cost"), F.col("src").alias("previous_id")
-    )
-    start = origins.select("id", at_origin.alias("value"))
-    return spread_minimum(materialize(arcs), start, one_further).select("id", "value.*")
+    start = origins.selectExpr("id", "struct(0D AS cost, bigint(NULL) AS previous_id) AS value")
+    further = F.expr("struct(value.cost + length AS cost, via AS previous_id)")
+    return spread_minimum(materialize(arcs), start, further).select("id", "value.*")

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.graph.links import as_arcs, both_ways, degrees_of, two_ended_relations
+from edgewright.graph.links import arc_degrees, as_arcs, both_ways, degrees_of, two_ended_relations
 from edgewright.graph.network import STEPS_PER_SAVE, Network
 from edgewright.runtime.scratch import LoopState, materialize, measure
 from edgewright.runtime.skew import join_lookup
@@ -26,8 +26,7 @@ def pagerank(arcs: DataFrame, iterations: int = 20, damping: float = 0.85) -> Da
     node, so that no iteration has to stop for a grand total.
     """
     arcs = materialize(arcs)
-    ends = arcs.select(F.posexplode(F.array("dst", "src")).alias("is_start", "id"))
-    nodes = materialize(ends.groupBy("id").agg(F.sum("is_start").alias("degree")))
+    nodes = materialize(arc_degrees(arcs).select("id", F.col("n_out").alias("degree")))
     is_sink = F.col("degree") == 0
     sizes = measure(nodes, nodes=F.count("*"), sinks=F.count_if(is_sink))
     share, pool = 1 / max(sizes["nodes"], 1), F.lit(_unused_id(nodes)).cast("bigint")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edgewright.functions.relations import NEGATIVE, POSITIVE, is_attribute, relation_type
 from edgewright.functions.text import stated_value
 from edgewright.graph.links import directed_relations
-from edgewright.learning.features import is_held_out, stated_labels
+from edgewright.learning.features import CHANCE_DIGITS, is_held_out, stated_labels
 from edgewright.operators.evidence import effect_counts
 from edgewright.runtime.scratch import materialize, measure
 from edgewright.runtime.skew import join_both_ends, join_lookup
@@ -48,8 +48,9 @@ def predict_effects(source: Source) -> DataFrame:
         examples = _leanings(materialize(_clues(relations, source.evidence))).join(relations, "id")
         examples = materialize(examples).withColumn("features", array_to_vector("leanings"))
         learner = LogisticRegression(labelCol="target", regParam=0.01, maxIter=15)
-        predicted = learner.fit(examples.dropna(subset="target")).transform(examples)
-        predicted = predicted.withColumn("p_positive", vector_to_array("probability")[1])
+        model = learner.fit(examples.dropna(subset="target"))
+        chance = F.round(vector_to_array("probability")[1], CHANCE_DIGITS)
+        predicted = model.transform(examples).withColumn("p_positive", chance)
     return predicted.select(F.col("id").alias("rel_id"), "known_effect", "held_out", "p_positive")
 
 

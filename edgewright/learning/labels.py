@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.learning.features import (
+    CHANCE_DIGITS,
     commonest,
     count_vectors,
     is_held_out,
@@ -55,6 +56,6 @@ def _classify(nodes: DataFrame) -> DataFrame:
     return model.transform(nodes).withColumns(
         {
             "predicted_label": F.get(names, F.col("prediction").cast("int")),
-            "confidence": F.array_max(vector_to_array("probability")),
+            "confidence": F.round(F.array_max(vector_to_array("probability")), CHANCE_DIGITS),
         }
     )

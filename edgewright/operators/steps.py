@@ -108,7 +108,7 @@ def attribute_record_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nodes_with_text_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finished nodes with ids as text, for viewers that would round a 64-bit number."""
+    """The finished nodes with ids as text, for viewers that hold numbers as doubles."""
     return cast_columns(node_table(TableFolder(spark, data_dir).entities), {"id": "string"})
 
 

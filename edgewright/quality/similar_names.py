@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from edgewright.functions.text import fold, upper_label
 from edgewright.runtime.scratch import materialize
-from edgewright.runtime.skew import join_both_ends, join_lookup
+from edgewright.runtime.skew import join_both_ends, join_expanding, join_lookup
 
 MIN_NAME_LENGTH = 8
 
@@ -33,7 +33,7 @@ def one_edit_pairs(nodes: DataFrame, min_length: int = MIN_NAME_LENGTH) -> DataF
     stretches = _stretches(names)
     shared = stretches.groupBy("surroundings").count().where(F.col("count") > 1)
     remainders = materialize(_remainders(join_lookup(stretches, shared, "surroundings", "semi")))
-    met = remainders.toDF("src", "remainder").join(remainders.toDF("dst", "remainder"), "remainder")
+    met = join_expanding(remainders.toDF("src", "key"), remainders.toDF("dst", "key"), "key")
     candidates = met.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
     # The keys are hashes, so the distance is checked once more on the names themselves.

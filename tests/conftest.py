@@ -15,6 +15,9 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "3g",
+        # Thousands of tiny jobs run fastest when they keep reusing a little memory.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn600m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Spark's default, which the jobs meet in sessions that are not the library's own.

@@ -82,6 +82,19 @@ def test_cheapest_paths_cost_least_and_lead_back(spark):
         assert previous is None or cost == pytest.approx(costs[previous] + lengths[previous, id])
 
 
+def test_values_cross_a_very_long_chain(spark):
+    chain = list(pairwise(range(1500)))
+    found = nearest_origin(pairs_of(spark, [*chain, (700, 2000)]), ids(spark, 0))
+    assert bag(found) == bag([(2000, 701, 0), *[(n, n, 0) for n in range(1500)]])
+
+
+def test_shortcuts_keep_the_cost_and_the_previous_node(spark):
+    ring = [(n, (n + 1) % 400, 0.25) for n in range(400)]
+    arcs = table(spark, "src bigint, dst bigint, length double", [*ring, (0, 300, 80.0)])
+    expected = [(0, 0.0, None), *[(n, n / 4, n - 1) for n in range(1, 400)]]
+    assert bag(cheapest_paths(arcs, ids(spark, 0))) == bag(expected)
+
+
 def test_parallel_relations_pool_their_evidence_into_one_length(spark):
     relations = relations_of(
         spark, relation(1, 5, 6), relation(2, 5, 6), relation(3, 6, 7), relation(4, 5, 5)
