@@ -28,7 +28,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         arguments.run(arguments)
     except JobError as error:
-        log.error("%s", error, exc_info=error.__cause__)
+        if error.__cause__:
+            log.error("Spark reported:", exc_info=error.__cause__)
+        log.error("%s", error)
         return 1
     return 0
 

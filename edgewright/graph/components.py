@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.graph.groups import flatten_levels, name_groups
-from edgewright.graph.links import arc_degrees, as_links, ends_of
+from edgewright.graph.links import arc_degrees, as_links
 from edgewright.graph.network import STEPS_PER_SAVE, Network
 from edgewright.graph.spreading import spread_minimum
 from edgewright.operators.tables import union_aligned
@@ -34,9 +34,9 @@ def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
-    labels = ends_of(links).distinct().withColumn("label", F.col("id"))
     leader = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
     with Network.of_links(links) as network:
+        labels = network.senders().withColumn("label", F.col("id"))
         for _ in range(STEPS_PER_SAVE):
             labels = network.send(labels).groupBy("id").agg(leader.alias("label"))
         return materialize(labels)

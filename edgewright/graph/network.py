@@ -26,10 +26,13 @@ STEPS_PER_SAVE = 5
 class Network:
     """Arcs held ready for sending, inside a `with` block.
 
-    Pass arcs that derive from a stored table, so that a lost executor's share is cheap to rebuild.
+    The cache is backed by a stored copy, from which a lost executor's share is rebuilt. Both go
+    when the block ends, so store every result inside it.
     """
 
     def __init__(self, arcs: DataFrame) -> None:
+        self._stored = LoopState()
+        arcs = self._stored.save(arcs)
         cores = arcs.sparkSession.sparkContext.defaultParallelism
         self._partitions = partitions_for(arcs, at_least=cores)
         self._hubs = find_hot_keys(arcs, ["src"])
@@ -54,6 +57,11 @@ class Network:
         traceback: TracebackType | None,
     ) -> None:
         self._arcs.unpersist()
+        self._stored.discard()
+
+    def senders(self) -> DataFrame:
+        """Each `id` that an arc or loop starts at."""
+        return self._arcs.select(F.col("src").alias("id")).distinct()
 
     def send(self, nodes: DataFrame) -> DataFrame:
         """One message per arc that leaves one of the nodes, which are keyed by `id`.

@@ -35,7 +35,7 @@ def pagerank(arcs: DataFrame, iterations: int = 20, damping: float = 0.85) -> Da
     into_sinks = join_lookup(weighted, nodes.where(is_sink).toDF("dst", "degree"), "dst", "semi")
     into_pool = into_sinks.groupBy("src").agg(pool, F.sum("weight"))
     home = F.when(F.col("id") == pool, sizes["sinks"] * share).otherwise(share)
-    scores = _walk(materialize(weighted.union(into_pool)), home, 1 - damping, iterations)
+    scores = _walk(weighted.union(into_pool), home, 1 - damping, iterations)
     return scores.where(F.col("id") != pool)
 
 
@@ -53,7 +53,7 @@ def closeness_to(
 
     Pass links that come from a stored table.
     """
-    weighted = materialize(_share_evenly(both_ways(links), degrees_of(links)))
+    weighted = _share_evenly(both_ways(links), degrees_of(links))
     return _walk(weighted, (F.col("id") == origin).cast("double"), restart, iterations)
 
 
@@ -65,15 +65,15 @@ def _share_evenly(arcs: DataFrame, degrees: DataFrame) -> DataFrame:
 
 def _walk(arcs: DataFrame, home: Column, restart: float, iterations: int) -> DataFrame:
     """Start from the scores `home`; in each step, restart there or follow the weighted arcs."""
-    scores = arcs.select(F.col("src").alias("id")).distinct().withColumn("score", home)
     arrived = F.sum(F.col("score") * F.col("weight"))
     score, state = (restart * home + (1 - restart) * arrived).alias("score"), LoopState()
     with Network(arcs) as network:
+        scores = network.senders().withColumn("score", home)
         for done in range(1, iterations + 1):
             scores = network.send(scores).groupBy("id").agg(score)
-            if done % STEPS_PER_SAVE == 0 or done == iterations:
+            if done % STEPS_PER_SAVE == 0 and done < iterations:
                 scores = state.save(scores)
-    return scores
+        return state.save(scores)
 
 
 def _unused_id(nodes: DataFrame) -> int:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.graph.links import ends_of
 from edgewright.graph.network import Network, own
 from edgewright.runtime.scratch import materialize
 
@@ -21,7 +20,7 @@ def neighbourhood_sizes(links: DataFrame, max_hops: int = 3) -> DataFrame:
     links = materialize(links)
     sizes = ["degree"]
     with Network.of_links(links) as network:
-        messages = network.send(ends_of(links).distinct()).groupBy("id")
+        messages = network.send(network.senders()).groupBy("id")
         nodes = messages.agg(
             F.hll_sketch_agg("src", SKETCH_BITS).alias("sketch"), (F.count("*") - 1).alias("degree")
         )

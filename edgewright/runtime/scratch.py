@@ -54,15 +54,19 @@ class LoopState:
     """Scratch space for the state of a loop, which keeps only the newest version on disk."""
 
     def __init__(self) -> None:
-        self._own_folder: str | None = None
+        self._own_folder: tuple[SparkSession, str] | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
-        """Store the next state, then remove the folder that the previous call made."""
-        spark = rows.sparkSession
-        folder = scratch_folder(spark, "state")
+        """Store the next state, then remove the previous one."""
+        folder = scratch_folder(rows.sparkSession, "state")
         saved = save_table(rows, folder)
+        self.discard()
+        self._own_folder = rows.sparkSession, folder
+        return saved
+
+    def discard(self) -> None:
+        """Remove the folder that the last `save` made, if there is one."""
         if self._own_folder is not None:
-            file_system, location = resolve(spark, self._own_folder)
+            file_system, location = resolve(*self._own_folder)
             file_system.delete(location, True)
-        self._own_folder = folder
-        return saved
+            self._own_folder = None
