@@ -59,8 +59,9 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     sizes = dict(placed.groupBy(BLOCK).count().collect())
     blocks = range(max(sizes, default=0))
     starts = accumulate((sizes.get(block, 0) for block in blocks), initial=start)
-    block_start = F.array(*map(F.lit, starts))[F.col(BLOCK)]
-    return placed.withColumn(name, block_start + F.col(_POSITION)).drop(BLOCK, _POSITION)
+    listed = ", ".join(f"{first}L" for first in starts)
+    number = F.expr(f"array({listed})[{BLOCK}] + {_POSITION}")
+    return placed.withColumn(name, number).drop(BLOCK, _POSITION)
 
 
 def number_within(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from edgewright.functions.sql_text import identifier
 from edgewright.runtime.sizing import estimated_bytes, shuffle_partitions, will_broadcast
 
 # A key is hot from about this many rows. Only the hottest keys are salted, which leaves every
@@ -58,9 +59,11 @@ def every_salt(key: Sequence[str], hot: HotKeys) -> Column:
 
 
 def _n_salts(key: Sequence[str], hot: HotKeys) -> Column:
-    key_hash = F.xxhash64(*key)
-    salts = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})")
-    return F.when(key_hash.isin(*hot), salts[key_hash]).otherwise(1)
+    # A map is searched entry by entry, so the set lookup keeps ordinary rows away from it.
+    key_hash = f"xxhash64({', '.join(map(identifier, key))})"
+    hashes = ", ".join(f"{value}L" for value in hot)
+    salts = ", ".join(f"{value}L, {count}" for value, count in hot.items())
+    return F.expr(f"IF({key_hash} IN ({hashes}), map({salts})[{key_hash}], 1)")
 
 
 def _spread(rows: DataFrame) -> Column:
