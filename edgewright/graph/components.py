@@ -9,7 +9,7 @@ from edgewright.graph.groups import flatten_levels, name_groups
 from edgewright.graph.links import arc_degrees, as_links
 from edgewright.graph.network import STEPS_PER_SAVE, Network
 from edgewright.graph.spreading import spread_minimum
-from edgewright.operators.tables import union_aligned
+from edgewright.operators.tables import empty_table, union_aligned
 from edgewright.runtime.jobs import run_together
 from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_both_ends
@@ -61,7 +61,7 @@ def strong_components(arcs: DataFrame) -> DataFrame:
         unsettled = join_both_ends(arcs, best.where(~on_pivot))
         agreeing = unsettled.where(F.col("src_best") == F.col("dst_best"))
         arcs = materialize(agreeing.select("src", "dst"))
-    labels = union_aligned([ranks.select("id", F.col("id").alias("label")), *settled])
+    labels = union_aligned([empty_table(arcs.sparkSession, "id bigint, label bigint"), *settled])
     return name_groups(labels, "component").where(F.col("component_size") > 1)
 
 

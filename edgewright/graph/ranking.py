@@ -51,7 +51,7 @@ def closeness_to(
 ) -> DataFrame:
     """The `score` of every linked `id` under a walk that keeps restarting at one node.
 
-    Pass links that come from a stored table.
+    Scores sum to 1, unless the origin has no link. Pass links that come from a stored table.
     """
     weighted = _share_evenly(both_ways(links), degrees_of(links))
     return _walk(weighted, (F.col("id") == origin).cast("double"), restart, iterations)

@@ -117,8 +117,13 @@ def _rank_by_hub_score(needs: DataFrame, targets: DataFrame, hubs: Hubs) -> Data
 def _first_n(needs: DataFrame, ranked: DataFrame, group: str) -> DataFrame:
     """Each row of `needs` with the rows of its group whose `rank` is at most its `n`.
 
-    Ranks are put into tiers by their number of binary digits, which makes this an equality join.
+    Ranks are put into tiers, which makes this an equality join.
     """
-    tiers = needs.withColumn("tier", F.explode(F.sequence(F.lit(1), F.length(F.bin("n")))))
-    tiered = ranked.withColumn("tier", F.length(F.bin("rank")))
+    tiers = needs.withColumn("tier", F.explode(F.sequence(F.lit(1), _tier("n"))))
+    tiered = ranked.withColumn("tier", _tier("rank"))
     return join_expanding(tiers, tiered, [group, "tier"]).where("rank <= n").drop("tier")
+
+
+def _tier(rank: str) -> Column:
+    """Tiers count from 1 and double in size up to 1,024 ranks, so that none gets too large."""
+    return F.expr(f"least(length(bin({rank})), 10) + {rank} DIV 1024")

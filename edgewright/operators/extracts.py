@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.functions.relations import array_endpoint, is_attribute, is_directed, is_undirected
+from edgewright.operators.tables import drop_incomplete
 from edgewright.schemas import ENTITY_COLUMNS, NODE_COLUMNS, RAW_LAYOUTS
 
 
@@ -27,7 +28,7 @@ def attribute_extract(relations: DataFrame) -> DataFrame:
 
 def node_extract(entities: DataFrame) -> DataFrame:
     """The entities that have an id, a name and a type, which becomes their `label`."""
-    return entities.select(*ENTITY_COLUMNS).dropna().toDF(*NODE_COLUMNS)
+    return drop_incomplete(entities.select(*ENTITY_COLUMNS)).toDF(*NODE_COLUMNS)
 
 
 def _lay_out(relations: DataFrame, dataset: str, type_column: str) -> DataFrame:

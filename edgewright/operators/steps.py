@@ -14,6 +14,7 @@ from edgewright.operators.nodes import node_table
 from edgewright.operators.queries import cleaned_edge_families
 from edgewright.operators.tables import (
     cast_columns,
+    drop_incomplete,
     normalize_missing,
     strip_strings,
     union_aligned,
@@ -50,7 +51,7 @@ def attribute_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted attribute relations that have no null field."""
-    return attribute_extract(TableFolder(spark, data_dir).relations).dropna()
+    return drop_incomplete(attribute_extract(TableFolder(spark, data_dir).relations))
 
 
 def attribute_types_for_import(spark: SparkSession, data_dir: str) -> DataFrame:

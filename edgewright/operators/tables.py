@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from edgewright.functions.sql_text import identifier
 from edgewright.functions.text import clean_text, strip
 
 
@@ -41,6 +42,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls)
 
 
+def drop_incomplete(rows: DataFrame) -> DataFrame:
+    """Drop the rows with any null. Unlike `dropna`, this filter is pushed down to the source."""
+    return rows.where(" AND ".join(f"{identifier(name)} IS NOT NULL" for name in rows.columns))
+
+
 def text_columns(rows: DataFrame) -> list[str]:
     """The names of the string columns."""
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]

@@ -57,18 +57,22 @@ class KeyedTable:
         if not self.exists():
             self.create(empty_table(self.spark, schema))
 
-    def next_version(self) -> int:
-        """The number that the next write takes."""
-        return _version_of(self._require(self._live_folders())[-1]) + 1
+    def version(self) -> int:
+        """The number of the newest committed write."""
+        return _version_of(self._require(self._live_folders())[-1])
 
     def merge(
         self, rows: DataFrame, removal: Column | None = None, version: int | None = None
     ) -> None:
         """Drop the stored rows of every key in `rows`, and add `rows` in their place.
 
-        A row for which `removal` is true is not added, and needs no more than its key.
+        A row for which `removal` is true is not added, and needs no more than its key. `version`
+        is the next one by default, and may repeat the newest.
         """
-        version = self.next_version() if version is None else version
+        newest = self.version()
+        version = newest + 1 if version is None else version
+        if version < newest:
+            raise JobError(f"Cannot write version {version} of {self.path}, which is at {newest}")
         removed = F.lit(False) if removal is None else removal.eqNullSafe(True)
         self._commit(rows.select(*self.schema.names, removed.alias(_REMOVED)), version, "changes")
         earlier = self._live_folders(before=version)

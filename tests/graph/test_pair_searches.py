@@ -5,10 +5,11 @@ from itertools import combinations
 
 import pytest
 
+from edgewright.graph.drugs import repurposing_candidates
 from edgewright.graph.similarity import similar_sets
 from edgewright.graph.two_step import top_two_step
 from tests.graph.brute_force import LINKS, neighbours
-from tests.support import bag, table
+from tests.support import bag, entities_of, pairs_of, table
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
@@ -57,3 +58,17 @@ def test_top_two_step_equals_a_walk_along_all_paths(spark, hub_paths):
     first = second.drop("weight").toDF("source", "middle")
     found = top_two_step(first, second, first.toDF("source", "target"), k=4, hub_paths=hub_paths)
     assert bag(found) == bag(expected)
+
+
+def test_a_drug_behind_a_hub_protein_gets_the_diseases_after_its_known_ones(spark):
+    drugs, protein, diseases = range(1, 1501), 0, range(10_000, 13_000)
+    arcs = [(drug, protein) for drug in drugs] + [(protein, disease) for disease in diseases]
+    arcs += [(1, disease) for disease in diseases[:2047]]
+    labels = {"Drug": drugs, "Protein": [protein], "Disease": diseases}
+    entities = entities_of(spark, *[(id, None, label) for label in labels for id in labels[label]])
+    expected = [
+        (drug, place, disease, 1)
+        for drug in drugs
+        for place, disease in enumerate(diseases[2047:2049] if drug == 1 else diseases[:2], 1)
+    ]
+    assert bag(repurposing_candidates(pairs_of(spark, arcs), entities, k=2)) == bag(expected)

@@ -2,7 +2,7 @@
 
 from edgewright.operators.extracts import node_extract
 from edgewright.operators.nodes import node_table, repair_nodes
-from tests.support import bag, entities_of
+from tests.support import bag, entities_of, physical_plan
 
 
 def test_only_complete_entities_become_nodes(spark):
@@ -10,6 +10,11 @@ def test_only_complete_entities_become_nodes(spark):
     assert bag(node_table(entities_of(spark, *rows))) == bag([(1, "a:b", "DRUG"), (1, "NA", "")])
 
 
+def test_the_completeness_filter_reaches_the_scan(awkward):
+    plan = physical_plan(node_table(awkward.entities))
+    assert "PushedFilters: [IsNotNull(id), IsNotNull(name), IsNotNull(nodetype)]" in plan
+
+
 def test_a_carrier_is_replaced_by_the_nodes_it_holds(spark):
     carrier = (2, "beta|Protein\r\n3|gam;ma|Disease\nx|y|z\n4|delta", "Drug")
     nodes, rejected = repair_nodes(node_extract(entities_of(spark, carrier, (1, "a\nb", "Drug"))))

@@ -46,6 +46,12 @@ def test_a_replayed_version_replaces_its_first_attempt(stored):
     assert bag(stored.read()) == bag([*FIRST, (5, "second attempt")])
 
 
+def test_a_stream_that_lost_its_checkpoint_cannot_rewrite_history(stored):
+    merge(stored, (4, "d"), version=5)
+    with pytest.raises(JobError, match="which is at 5"):
+        merge(stored, (4, "e"), version=1)
+
+
 def test_many_merges_are_compacted_without_changing_the_rows(stored, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
     for id in (1, 2, 7):
