@@ -6,12 +6,13 @@ Run one against a new file system or Spark version to see that a format keeps th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewright.operators.edges import edge_table
 from edgewright.operators.extracts import attribute_extract
 from edgewright.operators.nodes import node_table
 from edgewright.runtime.scratch import scratch_folder
 from edgewright.schemas import RAW_LAYOUTS
 from edgewright.sources import delimited
-from edgewright.sources.import_files import NODE_FILE
+from edgewright.sources.import_files import EDGE_FILE, NODE_FILE
 from edgewright.sources.stages import StageStore
 from edgewright.sources.tables import TableFolder
 
@@ -52,3 +53,10 @@ def nodes_through_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = scratch_folder(spark, "import")
     NODE_FILE.write(node_table(TableFolder(spark, data_dir).entities), out_dir, inline_header=True)
     return NODE_FILE.read(spark, out_dir, inline_header=True)
+
+
+def edges_through_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the edge table as headerless import files, and read it back by the header file."""
+    tables, out_dir = TableFolder(spark, data_dir), scratch_folder(spark, "import")
+    EDGE_FILE.write(edge_table(tables.relations, tables.evidence), out_dir)
+    return EDGE_FILE.read(spark, out_dir)
