@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgewright.functions.relations import NEGATIVE, POSITIVE
 from edgewright.functions.text import distinct_string_agg, fold
-from edgewright.runtime.sizing import will_broadcast
+from edgewright.runtime.skew import narrow_to
 from edgewright.schemas import PROPERTIES
 
 
@@ -27,14 +27,8 @@ def roll_up(evidence: DataFrame, properties: Sequence[str] = PROPERTIES) -> Data
 def join_evidence(
     relations: DataFrame, evidence: DataFrame, properties: Sequence[str] = PROPERTIES
 ) -> DataFrame:
-    """The relations that have evidence, each with its rolled-up properties.
-
-    The evidence of other relations is dropped first where that takes no shuffle.
-    """
-    wanted = relations.select("id")
-    if will_broadcast(wanted):
-        evidence = evidence.join(wanted, "id", "semi")
-    return relations.join(roll_up(evidence, properties), "id")
+    """The relations that have evidence, each with its rolled-up properties."""
+    return relations.join(roll_up(narrow_to(evidence, relations.select("id")), properties), "id")
 
 
 def evidence_counts(evidence: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ Spark's planner a true size on which to decide whether it may be broadcast.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,3 +72,13 @@ class LoopState:
             file_system, location = resolve(*self._own_folder)
             file_system.delete(location, True)
             self._own_folder = None
+
+
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed when the block ends."""
+    state = LoopState()
+    try:
+        yield state.save(rows)
+    finally:
+        state.discard()

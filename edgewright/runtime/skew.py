@@ -108,6 +108,14 @@ def join_lookup(
     return rows.join(lookup, key, how).drop(SALT)
 
 
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a shuffle, drop the rows that match none of `keys`, if these can be broadcast.
+
+    Otherwise all rows stay, so this is only for rows that a later join would drop anyway.
+    """
+    return rows.join(keys, keys.columns, "semi") if will_broadcast(keys) else rows
+
+
 def join_expanding(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join whose result is much larger than its inputs.
 

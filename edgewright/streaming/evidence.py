@@ -8,6 +8,8 @@ from edgewright.functions.relations import NEGATIVE, POSITIVE, effect_sign, rela
 from edgewright.functions.sql_text import for_each
 from edgewright.functions.text import PLACEHOLDER, distinct_string_agg
 from edgewright.operators.tables import union_aligned
+from edgewright.runtime.scratch import stored_for_now
+from edgewright.runtime.skew import narrow_to
 from edgewright.schemas import PROPERTIES
 from edgewright.sources.keyed_table import KeyedTable
 from edgewright.streaming.runner import start_merging
@@ -90,11 +92,12 @@ def count_hourly(
 
     def add(batch: DataFrame, version: int) -> None:
         # Counting comes before the join, so a much cited relation meets its type once per hour.
-        per_relation = batch.groupBy("hour_start", "id").agg(*sums)
-        typed = per_relation.join(types, "id", "left").fillna(PLACEHOLDER, ["rel_type"])
-        counts = union_aligned([typed.withColumn("new", F.lit(True)), table.read(before=version)])
-        totals = counts.groupBy(*table.key).agg(*sums, F.max("new").alias("touched"))
-        table.merge(totals.where("touched"), version=version)
+        with stored_for_now(batch.groupBy("hour_start", "id").agg(*sums)) as per_relation:
+            typed = per_relation.join(narrow_to(types, per_relation.select("id")), "id", "left")
+            added = typed.fillna(PLACEHOLDER, ["rel_type"]).withColumn("new", F.lit(True))
+            counts = union_aligned([added, table.read(before=version)])
+            totals = counts.groupBy(*table.key).agg(*sums, F.max("new").alias("touched"))
+            table.merge(totals.where("touched"), version=version)
 
     return start_merging(_first_sightings(events), add, out_dir, interval)
 

@@ -4,7 +4,7 @@ import pytest
 
 from edgewright.runtime import files
 from edgewright.runtime.jobs import JobError, run_together
-from edgewright.runtime.scratch import LoopState, materialize, scratch_root
+from edgewright.runtime.scratch import LoopState, materialize, scratch_root, stored_for_now
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
@@ -35,6 +35,13 @@ def test_a_loop_keeps_only_its_newest_state(spark):
     assert not any(files.exists(spark, path) for path in first_files)
 
 
+def test_a_table_stored_for_now_goes_with_its_block(spark):
+    with stored_for_now(spark.range(3)) as stored:
+        paths = stored.inputFiles()
+        assert stored.count() == 3
+    assert paths and not any(files.exists(spark, path) for path in paths)
+
+
 def test_a_failure_among_parallel_actions_is_raised(spark):
     def fail():
         materialize(spark.range(1).selectExpr("CAST(raise_error('broken') AS INT) AS x"))

@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from edgewright.runtime.skew import find_hot_keys, join_both_ends, join_expanding, join_lookup
+from edgewright.runtime.skew import (
+    find_hot_keys,
+    join_both_ends,
+    join_expanding,
+    join_lookup,
+    narrow_to,
+)
 from tests.support import bag, pairs_of, physical_plan, table
 
 
@@ -49,6 +55,12 @@ def test_an_expanding_join_keeps_all_its_tasks(spark):
     assert joined.select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_rows_are_narrowed_only_by_keys_that_can_be_broadcast(spark, configure):
+    assert narrow_to(spark.range(10), spark.range(3)).count() == 3
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert narrow_to(spark.range(10), spark.range(3)).count() == 10
+
+
 def test_even_keys_are_not_salted(spark):
     assert find_hot_keys(spark.range(600_000), ["id"]) == {}
 
