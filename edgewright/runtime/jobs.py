@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -31,6 +32,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If any fails, the first failure is raised once all have ended.
     """
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

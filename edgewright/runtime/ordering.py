@@ -85,11 +85,14 @@ class Running(NamedTuple):
     direction: Callable[[str], Column]
 
 
+def sum_before(value: Column) -> Running:
+    """The sum over earlier rows; 0 if there is none."""
+    return Running(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), F.asc)
+
+
 def count_before(condition: Column) -> Running:
     """How many earlier rows meet the condition."""
-    return Running(
-        condition.cast("bigint"), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), F.asc
-    )
+    return sum_before(condition.cast("bigint"))
 
 
 def max_before(value: Column) -> Running:

@@ -6,9 +6,11 @@ Spark's planner a true size on which to decide whether it may be broadcast.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import Any
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any, NamedTuple, ParamSpec
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -17,6 +19,31 @@ from edgewright.runtime.jobs import JobError, attempt
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+
+
+class _OwnFolder(NamedTuple):
+    """A folder whose name this run made up. Nothing else is ever removed."""
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def new(cls, spark: SparkSession, purpose: str) -> "_OwnFolder":
+        return cls(spark, f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+
+    def tie_to_scope(self) -> "_OwnFolder":
+        if (folders := _SCOPE.get()) is not None:
+            folders.append(self)
+        return self
+
+    def remove(self) -> None:
+        file_system, location = resolve(self.spark, self.path)
+        file_system.delete(location, True)
+
+
+_SCOPE: ContextVar[list[_OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may go without one."""
@@ -32,7 +59,38 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _OwnFolder.new(spark, purpose).tie_to_scope().path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all scratch folders that are made inside the block when it ends.
+
+    Rows that were built inside can no longer be read then, so write results to their place first.
+    """
+    folders: list[_OwnFolder] = []
+    outer = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+def keeps_only_result(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job store its result as one scratch table, and release those it made on the way."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with scratch_scope():
+            rows = job(*args, **kwargs)
+            folder = _OwnFolder.new(rows.sparkSession, "table")
+            result = save_table(rows, folder.path)
+        folder.tie_to_scope()
+        return result
+
+    return run
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -56,22 +114,21 @@ class LoopState:
     """Scratch space for the state of a loop, which keeps only the newest version on disk."""
 
     def __init__(self) -> None:
-        self._own_folder: tuple[SparkSession, str] | None = None
+        self._folder: _OwnFolder | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Store the next state, then remove the previous one."""
-        folder = scratch_folder(rows.sparkSession, "state")
-        saved = save_table(rows, folder)
+        folder = _OwnFolder.new(rows.sparkSession, "state").tie_to_scope()
+        saved = save_table(rows, folder.path)
         self.discard()
-        self._own_folder = rows.sparkSession, folder
+        self._folder = folder
         return saved
 
     def discard(self) -> None:
         """Remove the folder that the last `save` made, if there is one."""
-        if self._own_folder is not None:
-            file_system, location = resolve(*self._own_folder)
-            file_system.delete(location, True)
-            self._own_folder = None
+        if self._folder is not None:
+            self._folder.remove()
+            self._folder = None
 
 
 @contextmanager
