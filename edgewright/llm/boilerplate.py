@@ -14,7 +14,7 @@ from edgewright.runtime.skew import join_lookup
 
 # Boilerplate stands on more than this share of a site's pages, and on at least this many.
 MAX_SHARE = 0.02
-MIN_PAGES = 5
+MIN_PAGES = 3
 
 
 def _line_hash(line: Column) -> Column:

@@ -213,7 +213,7 @@ def piece_texts(mix: Mix, docs: DataFrame) -> DataFrame:
     """
     place = F.struct("slot", "offset", "epoch", "first_word", "n_words")
     places = mix.pieces.groupBy("key").agg(F.collect_list(place).alias("places"))
-    joined = docs.select(_key(), "source", "text").join(places, "key")
+    joined = docs.select(_key(), "source", "text").join(places, "key").dropDuplicates(["key"])
     split = joined.withColumn("words", F.regexp_extract_all("text", F.lit(r"\s*\S+\s*"), 0))
     words = F.slice("words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int"))
     return split.select("key.doc_id", "source", "words", F.inline("places")).select(

@@ -57,10 +57,10 @@ def write_archives(
     """Write a record per row (`page_id`, `url`, `html`) into a new folder, a file per partition.
 
     Among equal payloads of `min_revisit_bytes` or more, the page with the largest id is the
-    response and the others revisit it; rows that tie for that id are all responses. A null page is
-    an empty payload, a null URL is UNKNOWN_URL, and a null id is never revisited. Blanks and
-    control characters in URLs are percent-encoded. Other columns are ignored, and no rows give no
-    archive. `_SUCCESS` is written last.
+    response and the others revisit it. Rows that tie for that id, repeated ones too, and rows with
+    a null id are all responses. A null page is an empty payload, and no page is shortened. A null
+    URL is UNKNOWN_URL; blanks and control characters in URLs are percent-encoded. Other columns are
+    ignored, and no rows give no archive. `_SUCCESS` is written last.
     """
     spark = pages.sparkSession
     if files.list_names(spark, folder):
