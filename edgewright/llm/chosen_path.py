@@ -8,8 +8,9 @@ bucket is named by the hash of the tokens on its path. It ends in one of two way
 - A small bucket is searched by brute force on the sketches.
 - A large bucket whose sets are all much alike would never shrink. It becomes one candidate group.
 
-Runs are repeated until a pair at the threshold has met with the wanted probability. Only links that
-connect the candidates are written, fewer than a bucket has members, and never all its pairs.
+Spark splits a bucket until it fits a task, and that task takes the recursion to its end. Runs are
+repeated until a pair at the threshold has met with the wanted probability. A bucket gives one row
+per member at most, which names the leader of its candidates there, and never all its pairs.
 """
 
 import math
@@ -17,7 +18,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, combinations, count
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.graph.links import as_links
 from edgewright.llm import hashing
-from edgewright.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES, token_matrix, unite
+from edgewright.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES, token_matrix
+from edgewright.llm.stars import merge_stars, unite
 from edgewright.operators.tables import union_aligned
-from edgewright.runtime.scratch import keeps_only_result, materialize
-from edgewright.runtime.skew import join_lookup
+from edgewright.runtime.scratch import materialize, measure
+from edgewright.runtime.skew import find_hot_keys, join_lookup
 
 # Down to this depth, buckets are split without being counted, so it takes no shuffle to get there.
 FIRST_DEPTH = 3
@@ -44,13 +44,14 @@ _MEMBERS_PER_PIECE = 1 << 13
 class Search:
     """A pair with a similarity of exactly `threshold` is found with probability `recall` or more.
 
-    Pairs that are more similar are missed far less often. `bucket_limit` only moves work between
-    splitting and brute force.
+    Pairs that are more similar are missed far less often. The limits only move work about: a
+    bucket of up to `task_limit` sets goes to one task, and one of up to `bucket_limit` is small.
     """
 
     threshold: float = 0.8
     recall: float = 0.9999
     bucket_limit: int = 512
+    task_limit: int = 1 << 15
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -86,60 +87,45 @@ class Search:
         )
 
     def runs_lacking(self, depths: Sequence[int]) -> int:
-        """How many more runs reach the recall, if they go as deep as the deepest so far."""
-        run = [max(depths, default=FIRST_DEPTH)]
+        """How many more runs reach the recall, should they go a little deeper than any so far."""
+        run = [max(depths) + 2 if depths else FIRST_DEPTH]
         return next(n for n in count() if self.recall_after([*depths, *run * n]) >= self.recall)
 
 
-class _Wave(NamedTuple):
-    """What several runs found, how deep they went, and the `id`s that went beyond FIRST_DEPTH."""
-
-    links: DataFrame
-    depth: int
-    crowded: DataFrame
-
-
-@keeps_only_result
-def candidate_links(sets: DataFrame, search: Search) -> DataFrame:
-    """Links (`src`, `dst`) that connect every two sets (`id`, `sketch`) that may be similar.
+def candidate_groups(sets: DataFrame, search: Search) -> DataFrame:
+    """The `group` of each `id` that may be similar to another, for stored rows with a `sketch`.
 
     The deeper a run goes, the likelier a pair is to part. So after each wave of runs, the sets that
     lay in deep buckets get further runs, until the recall holds for them too.
     """
-    links, depths = [], []
+    waves, depths = [], []
     while n_runs := search.runs_lacking(depths):
-        wave = _run_wave(sets, range(len(depths), len(depths) + n_runs), search)
-        links.append(wave.links)
-        depths += [wave.depth] * n_runs
-        sets = sets.join(wave.crowded, "id", "semi")
-    return as_links(union_aligned(links))
+        if waves:
+            sets = materialize(sets.join(waves[-1].where(f"depth > {FIRST_DEPTH}"), "id", "semi"))
+        runs = range(len(depths), len(depths) + n_runs)
+        waves.append(materialize(_run_wave(sets.select("id", "sketch"), runs, search)))
+        depths += [measure(waves[-1], depth=F.max("depth"))["depth"] or FIRST_DEPTH] * n_runs
+    return merge_stars(union_aligned(waves).dropna()).withColumnRenamed("label", "group")
 
 
-def _run_wave(sets: DataFrame, runs: range, search: Search) -> _Wave:
+def _run_wave(sets: DataFrame, runs: range, search: Search) -> DataFrame:
+    """Rows of an `id`, its `leader` in some bucket (or null), and the `depth` that it went to."""
     roots = F.array(*[F.xxhash64(F.lit(search.seed), F.lit(run)) for run in runs])
-    paths = sets.select("id", "sketch", F.explode(roots).alias("path"))
+    paths = sets.withColumn("path", F.explode(roots))
     for _ in range(FIRST_DEPTH):
         paths = _split(paths, search)
     # Most sets are alone in their bucket by now. Only the others need their sketches any more.
-    members = materialize(_in_company(paths.drop("sketch")).join(sets.select("id", "sketch"), "id"))
-    small, dense, crowded = [], [], sets.select("id").limit(0)
+    members = _in_company(paths.drop("sketch")).join(sets, "id")
+    fits_task, fitting, dense = F.col("bucket_size") <= search.task_limit, [], []
     for depth in count(FIRST_DEPTH):
-        is_small = F.col("bucket_size") <= search.bucket_limit
-        small.append(members.where(is_small))
-        large = members.where(~is_small)
-        if large.isEmpty():
+        members = materialize(members.withColumn("depth", F.lit(depth)))
+        fitting.append(members.where(fits_task))
+        if (giant := members.where(~fits_task)).isEmpty():
             break
-        verdicts = materialize(_judge_density(large, search))
-        judged = join_lookup(large, verdicts, "path")
-        dense.append(judged.where("is_dense").selectExpr("leader AS src", "id AS dst"))
-        if verdicts.where("NOT is_dense").isEmpty():
-            break
-        mixed = judged.where("NOT is_dense")
-        if depth == FIRST_DEPTH:
-            crowded = mixed.select("id")
-        members = materialize(_in_company(_split(mixed, search)))
-    links = union_aligned([_brute_force(union_aligned(small), search), *dense])
-    return _Wave(links, depth, crowded)
+        judged = join_lookup(giant, materialize(_judge_density(giant, search)), "path")
+        dense.append(judged.where("is_dense").select("id", "leader", "depth"))
+        members = _in_company(_split(judged.where("NOT is_dense"), search))
+    return union_aligned([_finish_in_tasks(union_aligned(fitting), search), *dense])
 
 
 def _token(sketch: Column, place: Column) -> Column:
@@ -159,7 +145,8 @@ def _split(paths: DataFrame, search: Search) -> DataFrame:
 def _in_company(paths: DataFrame) -> DataFrame:
     """The rows that share their `path` with another, with their `bucket_size`."""
     sizes = paths.groupBy("path").agg(F.count("*").alias("bucket_size"))
-    return join_lookup(paths, materialize(sizes.where("bucket_size > 1")), "path")
+    shared = sizes.where("bucket_size > 1")
+    return join_lookup(paths, shared, "path", hot=find_hot_keys(paths, ["path"]))
 
 
 def _judge_density(members: DataFrame, search: Search) -> DataFrame:
@@ -179,31 +166,68 @@ def _judge_density(members: DataFrame, search: Search) -> DataFrame:
     return probed.select("path", "leader", is_dense.alias("is_dense"))
 
 
-def _brute_force(members: DataFrame, search: Search) -> DataFrame:
-    min_shared = search.min_shared
-
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finish_in_tasks(members: DataFrame, search: Search) -> DataFrame:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.list_value_length(batch["members"]).to_numpy()
             for piece in hashing.cut_by_size(batch, sizes, _MEMBERS_PER_PIECE):
-                yield _connect_alike(piece["members"], min_shared)
-
-    in_order = F.sort_array(F.collect_list(F.struct("id", "sketch")))
-    buckets = members.groupBy("path").agg(in_order.alias("members")).select("members")
-    return buckets.mapInArrow(connect, "src bigint, dst bigint")
-
-
-def _connect_alike(buckets: pa.ListArray, min_shared: int) -> pa.RecordBatch:
-    """Compare each member with the one `gap` places on, in many buckets at once."""
-    members = buckets.flatten()
-    ids, tokens = members.field("id").to_numpy(), token_matrix(members.field("sketch"))
-    sizes = pc.list_value_length(buckets).to_numpy()
-    bucket_ends = np.repeat(np.cumsum(sizes), sizes)
-    rows = leaders = np.arange(len(ids))
-    for gap in range(1, sizes.max()):
-        rows = rows[rows + gap < bucket_ends[rows]]
-        apart = rows[leaders[rows] != leaders[rows + gap]]
-        alike = apart[np.count_nonzero(tokens[apart] == tokens[apart + gap], axis=1) >= min_shared]
-        leaders = unite(leaders, alike, alike + gap)
-    follows = ids[leaders] != ids
-    return pa.record_batch([ids[leaders][follows], ids[follows]], names=["src", "dst"])
+                yield _Recursion(piece, search).run()
+
+    in_order = F.sort_array(F.collect_list(F.struct("sketch", "id", "depth")))
+    buckets = members.groupBy("path").agg(in_order.alias("members"))
+    return buckets.mapInArrow(finish, "id bigint, leader bigint, depth int")
+
+
+class _Recursion:
+    """The rest of the search below some buckets, in memory. A row is a member of one of them."""
+
+    def __init__(self, buckets: pa.RecordBatch, search: Search) -> None:
+        self._buckets, self._search = buckets, search
+        self._members = buckets["members"].flatten()
+        self._tokens = token_matrix(self._members.field("sketch"))
+        self._leaders = np.arange(len(self._members))
+        self._splits = np.zeros(len(self._members), np.int32)
+
+    def run(self) -> pa.RecordBatch:
+        """The members that have a candidate or went beyond FIRST_DEPTH."""
+        sizes = pc.list_value_length(self._buckets["members"]).to_numpy()
+        paths = self._buckets["path"].to_numpy().view(np.uint64)
+        self._visit(np.arange(sizes.sum()), sizes, paths, n_splits=0)
+        ids = self._members.field("id").to_numpy()
+        depths = self._members.field("depth").to_numpy() + self._splits
+        is_alone = np.bincount(self._leaders)[self._leaders] == 1
+        leaders = pa.array(ids[self._leaders], mask=is_alone)
+        rows = pa.record_batch([ids, leaders, depths], names=["id", "leader", "depth"])
+        return rows.filter(~is_alone | (depths > FIRST_DEPTH))
+
+    def _visit(self, rows: np.ndarray, sizes: np.ndarray, paths: np.ndarray, n_splits: int) -> None:
+        """Search consecutive buckets of the given sizes."""
+        self._splits[rows] = np.maximum(self._splits[rows], n_splits)
+        is_small, bounds = sizes <= self._search.bucket_limit, hashing.bounds_of(sizes)
+        self._brute_force(rows[np.repeat(is_small, sizes)], sizes[is_small])
+        for bucket in np.flatnonzero(~is_small):
+            self._split(rows[bounds[bucket] : bounds[bucket + 1]], paths[bucket], n_splits)
+
+    def _split(self, rows: np.ndarray, path: np.uint64, n_splits: int) -> None:
+        draw = np.random.default_rng(path)
+        if self._are_alike(*np.transpose(list(combinations(draw.choice(rows, _PROBES), 2)))).all():
+            self._leaders = unite(self._leaders, rows[:-1], rows[1:])
+            return
+        for _ in range(int(1 / self._search.threshold + draw.random())):
+            column = self._tokens[rows, draw.integers(SKETCH_TOKENS)]
+            tokens, sizes = np.unique(column, return_counts=True)
+            children = draw.integers(1 << 63, dtype=np.uint64) + tokens
+            self._visit(rows[np.argsort(column, kind="stable")], sizes, children, n_splits + 1)
+
+    def _brute_force(self, rows: np.ndarray, sizes: np.ndarray) -> None:
+        """Compare each member with the one `gap` places on, in many buckets at once."""
+        places, ends = np.arange(len(rows)), np.repeat(np.cumsum(sizes), sizes)
+        for gap in range(1, sizes.max(initial=0)):
+            places = places[places + gap < ends[places]]
+            pairs = rows[np.stack((places, places + gap))]
+            apart = pairs[:, self._leaders[pairs[0]] != self._leaders[pairs[1]]]
+            self._leaders = unite(self._leaders, *apart[:, self._are_alike(*apart)])
+
+    def _are_alike(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        shared = (self._tokens[left] == self._tokens[right]).sum(axis=1, dtype=np.uint8)
+        return shared >= self._search.min_shared

@@ -1,23 +1,22 @@
 """The Jaccard self-join on word n-grams: which documents are copies or near copies of each other.
 
 1. Documents with equal shingles collapse into one set, so exact copies cost nothing further.
-2. The chosen-path search links the sets that may be similar, on small sketches alone.
-3. The connected candidates are compared exactly, on their texts.
+2. The chosen-path search groups the sets that may be similar, on small sketches alone.
+3. The sets of each candidate group are compared exactly, on their texts.
 4. A class is a connected piece of the true links.
 
-No step lists the pairs of a group. Texts are shuffled once at most, to reach step 3.
+No step lists the pairs of a group. Texts are shuffled once, to reach step 3.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.graph.components import connected_components
-from edgewright.llm.chosen_path import Search, candidate_links
+from edgewright.llm.chosen_path import Search, candidate_groups
 from edgewright.llm.documents import document_key
 from edgewright.llm.overlaps import Comparison, verify_groups
 from edgewright.llm.shingles import sketch_texts
 from edgewright.runtime.scratch import keeps_only_result, materialize
-from edgewright.runtime.skew import join_lookup
+from edgewright.runtime.skew import HotKeys, find_hot_keys, join_lookup
 
 SHINGLE_WORDS = 5
 
@@ -53,9 +52,10 @@ def drop_near_duplicates(
         copies.where("key != leader OR count > 1").selectExpr("key", "key = leader AS leads")
     )
     keyed = docs.select(document_key(), F.struct("*").alias("row"))
-    kept = join_lookup(keyed, doubtful, "key", "anti")
+    hot = find_hot_keys(classes, ["key"])
+    kept = join_lookup(keyed, doubtful, "key", "anti", hot)
     if not doubtful.where("leads").isEmpty():
-        repeated = join_lookup(keyed, doubtful.where("leads"), "key", "semi").groupBy("key")
+        repeated = join_lookup(keyed, doubtful.where("leads"), "key", "semi", hot).groupBy("key")
         kept = kept.unionByName(repeated.agg(F.min_by("row", F.to_json("row")).alias("row")))
     return kept.select("row.*")
 
@@ -70,7 +70,8 @@ def _classify(docs: DataFrame, search: Search, comparison: Comparison) -> DataFr
         .agg(F.min("key").alias("key"), F.count("*").alias("n_docs"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    verified = materialize(verify_groups(_candidates(texts, sets, search), comparison))
+    candidates = _candidates(texts, find_hot_keys(sketched, ["key"]), sets, search)
+    verified = verify_groups(candidates, comparison)
     in_company = sets.join(verified, "id", "left").where("n_docs > 1 OR n_linked > 0")
     linked = materialize(
         in_company.select(
@@ -87,7 +88,7 @@ def _classify(docs: DataFrame, search: Search, comparison: Comparison) -> DataFr
     outcomes = join_lookup(linked.drop("key"), classes, "label")
     rows = join_lookup(
         sketched.select("key", "fingerprint", F.hash("key").alias("lot")),
-        materialize(outcomes.select("fingerprint", "leader", "class_size", "n_links")),
+        outcomes.select("fingerprint", "leader", "class_size", "n_links"),
         "fingerprint",
         "left",
     )
@@ -100,10 +101,9 @@ def _classify(docs: DataFrame, search: Search, comparison: Comparison) -> DataFr
 
 
 @keeps_only_result
-def _candidates(texts: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
+def _candidates(texts: DataFrame, hot: HotKeys, sets: DataFrame, search: Search) -> DataFrame:
     """The sets that may be similar to another, with their candidate `group` and a `text`."""
-    groups = connected_components(candidate_links(sets, search), nodes=sets.limit(0))
-    members = groups.selectExpr("id", "component AS group").join(sets, "id")
-    wanted = materialize(members.select("key", "group", "id", "n_docs", "n_shingles"))
+    wanted = candidate_groups(sets, search).join(sets.drop("fingerprint", "sketch"), "id")
     # Repeated rows share their key, and one text is enough.
-    return join_lookup(texts, wanted, "key").drop("key").dropDuplicates(["id"])
+    with_texts = join_lookup(texts, wanted, "key", hot=hot)
+    return with_texts.dropDuplicates(["key"]).drop("key")

@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.graph.components import connected_components
-from edgewright.graph.links import as_links
 from edgewright.llm import hashing
-from edgewright.llm.shingles import shingle_sets, unite
+from edgewright.llm.shingles import shingle_sets
+from edgewright.llm.stars import merge_stars, unite
 from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_lookup
 
@@ -46,14 +45,15 @@ def verify_groups(members: DataFrame, comparison: Comparison) -> DataFrame:
     a `label` that it shares with exactly the sets to which such links connect it.
     """
     tiles_needed = _tiles_for(F.lit(True), comparison).alias("n_tiles")
-    groups = materialize(members.groupBy("group").agg(tiles_needed))
-    large = materialize(groups.where("n_tiles > 1"))
+    large = materialize(members.groupBy("group").agg(tiles_needed).where("n_tiles > 1"))
     one_tile = {"tile": F.lit(0), "other_tile": F.lit(0)}
     if large.isEmpty():
-        return _compare_tiles(members.withColumns(one_tile), comparison)
-    small = join_lookup(members, large, "group", "anti").withColumns(one_tile)
-    in_large = _verify_large(join_lookup(members, large, "group"), comparison)
-    return _compare_tiles(small, comparison).unionByName(in_large)
+        found = _compare_tiles(members.withColumns(one_tile), comparison)
+    else:
+        small = join_lookup(members, large, "group", "anti").withColumns(one_tile)
+        meetings, within_cores = _lay_out(join_lookup(members, large, "group"), comparison)
+        found = _compare_tiles(small.unionByName(meetings), comparison).unionByName(within_cores)
+    return merge_stars(found, F.sum("n_linked").alias("n_linked"))
 
 
 def _tiles_for(chosen: Column, comparison: Comparison) -> Column:
@@ -63,8 +63,9 @@ def _tiles_for(chosen: Column, comparison: Comparison) -> Column:
     return F.least(F.ceil(F.greatest(by_sets, by_shingles)), F.count_if(chosen)).cast("int")
 
 
-def _verify_large(members: DataFrame, comparison: Comparison) -> DataFrame:
-    members = materialize(_mark_core(members, comparison))
+def _lay_out(members: DataFrame, comparison: Comparison) -> tuple[DataFrame, DataFrame]:
+    """For large groups: each member once per tile that it must meet, and the links inside cores."""
+    members = materialize(mark_core(members, comparison))
     in_core = F.col("in_core")
     layouts = members.groupBy("group").agg(
         _tiles_for(~in_core, comparison).alias("fringe_tiles"),
@@ -77,20 +78,16 @@ def _verify_large(members: DataFrame, comparison: Comparison) -> DataFrame:
     tile = F.when(in_core, n_fringe + F.pmod(lot, "core_tiles")).otherwise(F.pmod(lot, n_fringe))
     n_met = F.when(in_core, n_fringe).otherwise(n_fringe + F.col("core_tiles"))
     meetings = laid_out.where(n_fringe > 0).select(
-        *members.columns,
+        *members.drop("in_core").columns,
         tile.cast("int").alias("tile"),
         F.explode(F.sequence(F.lit(0), n_met - 1)).alias("other_tile"),
     )
-    within_core = laid_out.where(in_core).selectExpr(
-        "id", "core_docs - n_docs AS n_linked", "core_leader AS label"
+    return meetings, laid_out.where(in_core).selectExpr(
+        "id", "core_docs - n_docs AS n_linked", "core_leader AS leader"
     )
-    found = materialize(_compare_tiles(meetings, comparison).unionByName(within_core))
-    pieces = connected_components(as_links(found.selectExpr("label AS src", "id AS dst")), found)
-    totals = found.groupBy("id").agg(F.sum("n_linked").alias("n_linked"))
-    return totals.join(pieces.selectExpr("id", "component AS label"), "id")
 
 
-def _mark_core(members: DataFrame, comparison: Comparison) -> DataFrame:
+def mark_core(members: DataFrame, comparison: Comparison) -> DataFrame:
     """Add `in_core`: whether the set differs from its group's centre in few enough shingles.
 
     Two sets are similar if they differ in at most `(1 - t) / (1 + t)` of their summed sizes, so any
@@ -124,22 +121,23 @@ def _mark_core(members: DataFrame, comparison: Comparison) -> DataFrame:
 
 
 def _compare_tiles(meetings: DataFrame, comparison: Comparison) -> DataFrame:
-    """For each meeting of `tile` and `other_tile`, each member's `n_linked` and a `label`."""
+    """For each meeting of `tile` and `other_tile`, each member's `n_linked` and `leader`."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = [_compare(members.values, comparison) for members in batch["members"]]
             columns = [np.concatenate(column) for column in zip(*results)]
-            yield pa.record_batch(columns, names=["id", "n_linked", "label"])
+            yield pa.record_batch(columns, names=["id", "n_linked", "leader"])
 
     pair = [F.least("tile", "other_tile"), F.greatest("tile", "other_tile")]
     is_across = (F.col("tile") != F.col("other_tile")).alias("is_across")
     member = F.struct("id", "n_docs", "text", "tile", is_across)
     tiles = meetings.groupBy("group", *pair).agg(F.collect_list(member).alias("members"))
-    return tiles.select("members").mapInArrow(compare, "id bigint, n_linked bigint, label bigint")
+    return tiles.select("members").mapInArrow(compare, "id bigint, n_linked bigint, leader bigint")
 
 
 def _compare(members: pa.StructArray, comparison: Comparison) -> tuple[np.ndarray, ...]:
+    members = members.sort(by="id")
     ids, n_docs, tiles = (members.field(name).to_numpy() for name in ("id", "n_docs", "tile"))
     sets = shingle_sets(members.field("text"), comparison.shingle_words)
     is_across = members.field("is_across")[0].as_py()

@@ -66,16 +66,3 @@ def token_matrix(sketches: pa.Array) -> np.ndarray:
     """Sketches as a matrix with a row of tokens each."""
     tokens = np.frombuffer(b"".join(sketches.to_pylist()), f"<u{TOKEN_BYTES}")
     return tokens.reshape(-1, SKETCH_TOKENS)
-
-
-def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the groups of each pair of rows. `leaders` holds the first row of each row's group."""
-    leaders = leaders.copy()
-    while len(left):
-        left, right = leaders[left], leaders[right]
-        apart = left != right
-        left, right = left[apart], right[apart]
-        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(further := leaders[leaders], leaders):
-            leaders = further
-    return leaders
