@@ -115,7 +115,7 @@ def _run_wave(sets: DataFrame, runs: range, search: Search) -> DataFrame:
     for _ in range(FIRST_DEPTH):
         paths = _split(paths, search)
     # Most sets are alone in their bucket by now. Only the others need their sketches any more.
-    members = _in_company(paths.drop("sketch")).join(sets, "id")
+    members = _in_company(paths.drop("sketch")).join(sets.hint("merge"), "id")
     fits_task, fitting, dense = F.col("bucket_size") <= search.task_limit, [], []
     for depth in count(FIRST_DEPTH):
         members = materialize(members.withColumn("depth", F.lit(depth)))
@@ -145,7 +145,7 @@ def _split(paths: DataFrame, search: Search) -> DataFrame:
 def _in_company(paths: DataFrame) -> DataFrame:
     """The rows that share their `path` with another, with their `bucket_size`."""
     sizes = paths.groupBy("path").agg(F.count("*").alias("bucket_size"))
-    shared = sizes.where("bucket_size > 1")
+    shared = sizes.where("bucket_size > 1").hint("merge")
     return join_lookup(paths, shared, "path", hot=find_hot_keys(paths, ["path"]))
 
 

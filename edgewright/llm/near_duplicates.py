@@ -5,7 +5,9 @@
 3. The sets of each candidate group are compared exactly, on their texts.
 4. A class is a connected piece of the true links.
 
-No step lists the pairs of a group. Texts are shuffled once, to reach step 3.
+No step lists the pairs of a group. Texts are shuffled once, to reach step 3. The lists that they
+are joined with grow with the corpus, so those are never broadcast, and a trial on a small corpus
+runs the same plan as a full one.
 """
 
 from pyspark.sql import DataFrame
@@ -53,7 +55,7 @@ def drop_near_duplicates(
     )
     keyed = docs.select(document_key(), F.struct("*").alias("row"))
     hot = find_hot_keys(classes, ["key"])
-    kept = join_lookup(keyed, doubtful, "key", "anti", hot)
+    kept = join_lookup(keyed, doubtful.hint("merge"), "key", "anti", hot)
     if not doubtful.where("leads").isEmpty():
         repeated = join_lookup(keyed, doubtful.where("leads"), "key", "semi", hot).groupBy("key")
         kept = kept.unionByName(repeated.agg(F.min_by("row", F.to_json("row")).alias("row")))
@@ -105,5 +107,5 @@ def _candidates(texts: DataFrame, hot: HotKeys, sets: DataFrame, search: Search)
     """The sets that may be similar to another, with their candidate `group` and a `text`."""
     wanted = candidate_groups(sets, search).join(sets.drop("fingerprint", "sketch"), "id")
     # Repeated rows share their key, and one text is enough.
-    with_texts = join_lookup(texts, wanted, "key", hot=hot)
+    with_texts = join_lookup(texts, wanted.hint("merge"), "key", hot=hot)
     return with_texts.dropDuplicates(["key"]).drop("key")
