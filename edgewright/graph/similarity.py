@@ -10,10 +10,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgewright.runtime.ordering import number_within
 from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_both_ends, join_expanding, join_lookup
 
-# The most items that one row holds as a list. Larger sets are compared item by item instead.
+# The most items that one row holds as a list. Larger sets go through the same filters as rows.
 MAX_LISTED_ITEMS = 20_000
 
 
@@ -31,12 +32,21 @@ def similar_sets(
     members = materialize(members)
     counts = members.groupBy("id").agg(F.count("*").alias("size"))
     sizes = materialize(counts.where(F.col("size") >= max(min_size, min_shared)))
-    listed = sizes.where(F.col("size") <= max_listed)
-    overlaps = _listed_overlaps(members, listed, threshold, min_shared)
-    if not sizes.where(F.col("size") > max_listed).isEmpty():
-        large = sizes.where(F.col("size") >= int(max_listed * threshold))
-        unlisted = F.greatest("src_size", "dst_size") > max_listed
-        overlaps = overlaps.unionByName(_itemwise_overlaps(members, large).where(unlisted))
+    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
+    weighed = join_lookup(join_lookup(members, sizes, "id"), frequencies, "item")
+    is_listed = F.col("size") <= max_listed
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"]
+    lists = materialize(weighed.where(is_listed).groupBy("id").agg(rarest_first.alias("items")))
+    placed = lists.selectExpr("id", "size(items) AS size", "posexplode(items) AS (position, item)")
+    if has_large := not sizes.where(~is_listed).isEmpty():
+        ranked = number_within(weighed.where(~is_listed), "id", ["frequency", "item"], "rank")
+        placed = placed.union(ranked.selectExpr("id", "size", "rank - 1", "item"))
+
+    candidates = materialize(_propose(placed, threshold, min_shared))
+    overlaps = _listed_overlaps(candidates, lists)
+    if has_large:
+        unlisted = candidates.where(F.col("dst_size") > max_listed)
+        overlaps = overlaps.unionByName(_itemwise_overlaps(unlisted, members))
 
     n_shared = F.col("n_shared")
     n_either = F.col("src_size") + F.col("dst_size") - n_shared
@@ -53,25 +63,16 @@ def _share_of(size: Column, share: Fraction, at_least: int) -> Column:
     return F.greatest(F.ceil(size * share.numerator / share.denominator), F.lit(at_least))
 
 
-def _listed_overlaps(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, min_shared: int
-) -> DataFrame:
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    weighed = join_lookup(join_lookup(members, sets, "id", "semi"), frequencies, "item")
-    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"]
-    lists = materialize(weighed.groupBy("id").agg(rarest_first.alias("items")))
+def _propose(placed: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
+    """The pairs of a smaller set `src` and a larger `dst` that pass the size and prefix filters."""
 
     def prefixes(side: str, share: Fraction) -> DataFrame:
         """So many of each set's first items that any `share` of the set includes one of them."""
-        size = F.size("items")
-        length = size - _share_of(size, share, min_shared).cast("int") + 1
-        first_items = lists.select(
-            F.col("id").alias(side),
-            size.alias(f"{side}_size"),
-            F.posexplode(F.slice("items", 1, length)).alias("position", "item"),
+        rest = F.col("size") - F.col("position")
+        first_items = placed.where(rest >= _share_of(F.col("size"), share, min_shared))
+        return first_items.select("id", "size", rest, "item").toDF(
+            side, f"{side}_size", f"{side}_rest", "item"
         )
-        rest = F.col(f"{side}_size") - F.col("position")
-        return first_items.withColumn(f"{side}_rest", rest).drop("position")
 
     # Two similar sets share at least this part of their summed sizes.
     overlap_share = threshold / (1 + threshold)
@@ -81,21 +82,16 @@ def _listed_overlaps(
         (F.least("src_rest", "dst_rest") >= needed)
         & (F.array("src_size", "src") < F.array("dst_size", "dst"))
     )
-    candidates = materialize(proposals.select("src", "dst").distinct())
-    return join_both_ends(candidates, lists).select(
-        "src",
-        "dst",
-        F.size("src_items").alias("src_size"),
-        F.size("dst_items").alias("dst_size"),
-        F.size(F.array_intersect("src_items", "dst_items")).cast("bigint").alias("n_shared"),
-    )
+    return proposals.select("src", "dst", "src_size", "dst_size").distinct()
 
 
-def _itemwise_overlaps(members: DataFrame, sets: DataFrame) -> DataFrame:
-    items = join_lookup(members, sets, "id").select("item", "id", "size")
-    met = items.toDF("item", "src", "src_size").join(items.toDF("item", "dst", "dst_size"), "item")
-    return (
-        met.where(F.col("src") < F.col("dst"))
-        .groupBy("src", "dst", "src_size", "dst_size")
-        .agg(F.count("*").alias("n_shared"))
-    )
+def _listed_overlaps(candidates: DataFrame, lists: DataFrame) -> DataFrame:
+    n_shared = F.size(F.array_intersect("src_items", "dst_items")).cast("bigint")
+    return join_both_ends(candidates, lists).select(*candidates.columns, n_shared.alias("n_shared"))
+
+
+def _itemwise_overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Look each item of the smaller set up in the larger."""
+    asked = materialize(join_expanding(candidates, members.toDF("src", "item"), "src"))
+    shared = join_lookup(asked, members.toDF("dst", "item"), ["dst", "item"], "semi")
+    return shared.groupBy(*candidates.columns).agg(F.count("*").alias("n_shared"))

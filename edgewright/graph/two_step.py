@@ -1,16 +1,14 @@
 """The best targets two steps away from each source, exactly, without walking through hubs.
 
 A hub with m arcs in and n out lies on m * n paths, far too many to list. Instead, every source and
-every target gets a *profile*: a bit for each hub that it is joined to. What hubs add to the score
-of a pair follows from the two profiles alone.
+every target gets a *profile*: the set of hubs that it is joined to, however many there are. What
+hubs add to the score of a pair follows from the two profiles alone.
 
 So sources with one profile share one ranking of the targets by hub score. A source needs to
 consider only the head of that ranking, and the targets that it reaches through ordinary nodes: any
 other target is beaten by at least `k` of the head.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +17,9 @@ from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_expanding, join_lookup
 
 # Profiles pay off once a middle node lies on more than HUB_PATHS paths. Further hubs then cost
-# little, so they need only a share of that. Beyond MAX_HUBS, the smaller ones are walked through
-# like ordinary nodes, with the same result.
+# little, so they need only a share of that.
 HUB_PATHS = 2_000_000
 FURTHER_HUB_SHARE = 0.05
-MAX_HUBS = 32
-
-# The id of each hub and the weight of a path through it, in the order of the profile's bits.
-Hubs = Mapping[int, int]
 
 
 def top_two_step(
@@ -39,78 +32,72 @@ def top_two_step(
     `excluded` lists `source`, `target` pairs to leave out. All three are read several times, so
     pass stored tables.
     """
-    hubs = _find_hubs(first, second, hub_paths)
-    if hubs:
-        paths = _paths_around_hubs(first, second, excluded, k, hubs)
-        score = F.sum("weight") + F.max("hub_score")
+    hubs = materialize(_busy_middles(first, second, hub_paths * FURTHER_HUB_SHARE))
+    if hubs.where(F.col("n_paths") > hub_paths).isEmpty():
+        paths = join_expanding(first, second, "middle")
+        scores = paths.groupBy("source", "target").agg(F.sum("weight").alias("score"))
     else:
-        paths, score = join_expanding(first, second, "middle"), F.sum("weight")
-    scores = paths.groupBy("source", "target").agg(score.alias("score"))
+        scores = _scores_around_hubs(first, second, excluded, k, hubs.drop("n_paths"))
     allowed = scores.join(excluded, ["source", "target"], "anti")
     best = top_per_group(allowed, "source", [F.desc("score"), "target"], k)
     return best.select("source", "place", "target", "score")
 
 
-def _find_hubs(first: DataFrame, second: DataFrame, hub_paths: int) -> Hubs:
+def _busy_middles(first: DataFrame, second: DataFrame, min_paths: float) -> DataFrame:
     fan_in = first.groupBy("middle").agg(F.count("*").cast("double").alias("n_in"))
     fan_out = second.groupBy("middle", "weight").agg(F.count("*").alias("n_out"))
     middles = fan_in.join(fan_out, "middle").withColumn("n_paths", F.col("n_in") * F.col("n_out"))
-    busiest = middles.orderBy(F.desc("n_paths")).take(MAX_HUBS)
-    if not any(row.n_paths > hub_paths for row in busiest):
-        return {}
-    enough = hub_paths * FURTHER_HUB_SHARE
-    return {row.middle: row.weight for row in busiest if row.n_paths > enough}
+    return middles.where(F.col("n_paths") > min_paths).select("middle", "weight", "n_paths")
 
 
-def _paths_around_hubs(
-    first: DataFrame, second: DataFrame, excluded: DataFrame, k: int, hubs: Hubs
+def _scores_around_hubs(
+    first: DataFrame, second: DataFrame, excluded: DataFrame, k: int, hubs: DataFrame
 ) -> DataFrame:
-    """The ordinary paths, and a weightless one to each target of a head, with their `hub_score`."""
-    sources, targets = _profiles(first, "source", hubs), _profiles(second, "target", hubs)
-    is_ordinary = ~F.col("middle").isin(*hubs)
-    ordinary = join_expanding(
-        join_lookup(first.where(is_ordinary), sources, "source", "left"),
-        join_lookup(second.where(is_ordinary), targets, "target", "left"),
-        "middle",
+    """The `score` of each source with the ends of its ordinary paths, and with its head."""
+    sources, source_hubs = _profiles(first, "source", hubs)
+    targets, target_hubs = _profiles(second, "target", hubs)
+    profiles = ["source_profile", "target_profile"]
+    shared = join_expanding(source_hubs, target_hubs.drop("weight"), "middle")
+    met = materialize(shared.groupBy(*profiles).agg(F.sum("weight").alias("hub_score")))
+
+    def ordinary(arcs: DataFrame, ends: DataFrame, end: str) -> DataFrame:
+        off_hubs = join_lookup(arcs, hubs, "middle", "anti")
+        return materialize(join_lookup(off_hubs, ends, end, "left"))
+
+    paths = join_expanding(
+        ordinary(first, sources, "source"), ordinary(second, targets, "target"), "middle"
     )
     n_excluded = excluded.groupBy("source").count()
     needs = materialize(
         sources.join(n_excluded, "source", "left").withColumn("n", k + F.zeroifnull("count"))
     )
-    heads = _first_n(needs, _rank_by_hub_score(needs, targets, hubs), "source_profile")
-    columns = "source", "target", _hub_score(hubs)
-    return ordinary.select(*columns, "weight").union(heads.select(*columns, F.lit(0)))
-
+    heads = _first_n(needs, _rank_by_hub_score(needs, targets, met), "source_profile")
+    pair = ["source", "target", *profiles]
+    sums = paths.select(*pair, "weight").union(heads.select(*pair, F.lit(0))).groupBy(*pair)
+    pairs = materialize(sums.agg(F.sum("weight").alias("weight")))
+    scored = join_lookup(pairs, met, profiles, "left")
+    return scored.selectExpr("source", "target", "weight + ifnull(hub_score, 0) AS score")
 
-def _profiles(arcs: DataFrame, end: str, hubs: Hubs) -> DataFrame:
-    bit = F.expr("shiftleft(1L, int(slot) - 1)")
-    slots = arcs.withColumn("slot", F.array_position(F.lit(list(hubs)), F.col("middle")))
-    profile = F.bit_or(bit).alias(f"{end}_profile")
-    return materialize(slots.where(F.col("slot") > 0).groupBy(end).agg(profile))
 
+def _profiles(arcs: DataFrame, end: str, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The profile of each `end`, named by its smallest holder, and the hubs of each profile."""
+    profile = f"{end}_profile"
+    its_hubs = F.sort_array(F.collect_list(F.struct("middle", "weight"))).alias("hubs")
+    at_hubs = join_lookup(arcs.select(end, "middle"), hubs, "middle")
+    holders = materialize(at_hubs.groupBy(end).agg(its_hubs))
+    kinds = materialize(holders.groupBy("hubs").agg(F.min(end).alias(profile)))
+    return join_lookup(holders, kinds, "hubs").drop("hubs"), kinds.select(profile, F.inline("hubs"))
 
-def _hub_score(hubs: Hubs) -> Column:
-    shared = "ifnull(source_profile & target_profile, 0)"
-    terms = [f"bit_get({shared}, {bit}) * {weight}L" for bit, weight in enumerate(hubs.values())]
-    return F.expr(" + ".join(terms)).alias("hub_score")
 
-
-def _rank_by_hub_score(needs: DataFrame, targets: DataFrame, hubs: Hubs) -> DataFrame:
+def _rank_by_hub_score(needs: DataFrame, targets: DataFrame, met: DataFrame) -> DataFrame:
     """For each source profile, the `rank` of at least as many targets as any of its sources needs.
 
     Targets with one profile tie, so only the smallest ids of each can be among them.
     """
-
-    def per_hub(rows: DataFrame, profile: str) -> DataFrame:
-        bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(len(hubs) - 1))))
-        return bits.where(F.bit_get(profile, "bit") == 1)
-
-    depths = needs.groupBy("source_profile").agg(F.max("n").alias("n"))
-    kinds = targets.select("target_profile").distinct()
-    met = join_expanding(per_hub(depths, "source_profile"), per_hub(kinds, "target_profile"), "bit")
+    depths = materialize(needs.groupBy("source_profile").agg(F.max("n").alias("n")))
     by_id = number_within(targets, "target_profile", ["target"], "rank")
-    contenders = _first_n(materialize(met.drop("bit").distinct()), by_id, "target_profile")
-    scored = contenders.select("source_profile", "target_profile", "target", _hub_score(hubs))
+    contenders = _first_n(join_lookup(met, depths, "source_profile"), by_id, "target_profile")
+    scored = contenders.select("source_profile", "target_profile", "target", "hub_score")
     return number_within(scored, "source_profile", [F.desc("hub_score"), "target"], "rank")
 
 

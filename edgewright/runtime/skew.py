@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from edgewright.functions.sql_text import identifier
+from edgewright.runtime.scratch import materialize
 from edgewright.runtime.sizing import estimated_bytes, shuffle_partitions, will_broadcast
 
 # A key is hot from about this many rows. Only the hottest keys are salted, which leaves every
@@ -28,6 +29,9 @@ MAX_SALTS_PER_PARTITION = 16
 # Rows that Spark estimates below this size are not worth a search for hot keys.
 NEGLIGIBLE_BYTES = 2 << 20
 
+# In an expanding join, a key is split once it makes more rows than this.
+PAIRS_PER_CELL = 100_000
+
 SALT = "_salt"
 
 # The hash of each hot key, and the number of salts over which its rows are spread.
@@ -119,13 +123,39 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def join_expanding(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join whose result is much larger than its inputs.
 
-    Adaptive execution sizes tasks by their input, and would leave such a join to very few. Here
-    `rows` is split among all shuffle partitions, with its hot keys salted.
+    Adaptive execution sizes tasks by their input, and would leave such a join to very few. Here it
+    is split among all shuffle partitions. A key whose two sides multiply to many rows is cut into a
+    grid: each side is dealt into parts, and each part meets every part of the other side. Both
+    inputs are read twice, so pass stored tables.
     """
     key = [on] if isinstance(on, str) else list(on)
-    rows, other, key = _salted(rows, other, key, find_hot_keys(rows, key))
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *key)
-    return spread.join(other.hint("merge"), key).drop(SALT)
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    grids, cell = materialize(_grids(rows, other, key, n_partitions)), []
+    if not grids.isEmpty():
+        cell = ["_across", "_down"]
+        rows, other = _into_cells(rows, grids, *cell), _into_cells(other, grids, *cell[::-1])
+    spread = rows.repartition(n_partitions, *key, *cell)
+    return spread.join(other.hint("merge"), [*key, *cell]).drop(*cell)
+
+
+def _grids(rows: DataFrame, other: DataFrame, key: list[str], n_partitions: int) -> DataFrame:
+    """The keys to split, with the parts of `rows` as `_across` and those of `other` as `_down`."""
+    sides = rows.select(*key, F.lit(1.0).alias("_side")).union(other.select(*key, F.lit(0.0)))
+    n_left, n_right = F.sum("_side"), F.sum(1 - F.col("_side"))
+    most = F.lit(MAX_SALTS_PER_PARTITION * n_partitions)
+    n_cells = F.least(n_left * n_right / PAIRS_PER_CELL, most)
+    # Square cells copy the fewest rows.
+    across = F.least(F.ceil(F.sqrt(F.try_divide(n_cells * n_left, n_right))), F.ceil(n_cells))
+    down = F.ceil(F.try_divide(n_cells, across))
+    grids = sides.groupBy(*key).agg(across.alias("_across"), down.alias("_down"))
+    return grids.where("_across * _down > 1")
+
+
+def _into_cells(rows: DataFrame, grids: DataFrame, own: str, opposite: str) -> DataFrame:
+    sized = join_lookup(rows, grids, grids.drop(own, opposite).columns, "left")
+    part = F.pmod(_spread(rows), F.coalesce(own, F.lit(1)))
+    met = F.explode(F.sequence(F.lit(0), F.coalesce(opposite, F.lit(1)) - 1))
+    return sized.withColumn(own, part).withColumn(opposite, met)
 
 
 def join_both_ends(edges: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:

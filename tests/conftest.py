@@ -1,17 +1,17 @@
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from edgewright.runtime import skew
 from edgewright.session import build_session
 from edgewright.sources.tables import TableFolder
 from tests.awkward_tables import write_awkward_tables
-from tests.support import data_folder
+from tests.support import data_folder, shuffled_scans
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "3g",
@@ -19,6 +19,7 @@ def spark() -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn600m",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # Spark's default, which the jobs meet in sessions that are not the library's own.
         "spark.sql.unionOutputPartitioning": "true",
@@ -53,6 +54,20 @@ def as_at_scale(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
+    monkeypatch.setattr(skew, "PAIRS_PER_CELL", 20)
+
+
+@pytest.fixture
+def writes(monkeypatch: pytest.MonkeyPatch) -> list[list[str]]:
+    """For each Parquet table that is written during the test, the files that its plan shuffles."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *args, **kwargs) -> None:
+        seen.append(shuffled_scans(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
 
 
 @pytest.fixture(scope="session")

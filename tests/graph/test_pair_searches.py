@@ -41,10 +41,11 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold, min_shar
 
 
 @pytest.mark.parametrize(
-    "hub_paths", [10**6, 2400, 500, 0], ids=["no hub", "one hub", "some hubs", "too many hubs"]
+    "hub_paths", [10**6, 2400, 500, 0], ids=["no hub", "one hub", "some hubs", "over 100 hubs"]
 )
 def test_top_two_step_equals_a_walk_along_all_paths(spark, hub_paths):
-    around = neighbours(LINKS)
+    more_links = [(500 + n, 1 + n * step % 50) for n in range(40) for step in (1, 7)]
+    around = neighbours(LINKS + more_links)
     weight = {node: 1 + node % 3 for node in around}
     expected = []
     for source, middles in around.items():

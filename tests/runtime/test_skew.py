@@ -55,6 +55,15 @@ def test_an_expanding_join_keeps_all_its_tasks(spark):
     assert joined.select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_a_key_that_multiplies_is_split_by_the_rows_that_it_makes(spark, configure):
+    configure("spark.sql.shuffle.partitions", "8")
+    rows = spark.range(6000).selectExpr("IF(id < 5000, 0, id) AS key", "id")
+    joined = join_expanding(rows, rows.toDF("key", "other"), "key")
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5000 * 5000 + 1000
+    assert max(per_task) <= 2 * sum(per_task) / 8
+
+
 def test_rows_are_narrowed_only_by_keys_that_can_be_broadcast(spark, configure):
     assert narrow_to(spark.range(10), spark.range(3)).count() == 3
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -8,6 +8,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +19,8 @@ from edgewright import schemas
 
 def data_folder(scale: str) -> str:
     """The folder of sample tables at a scale such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -87,3 +91,20 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark starts to run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_scans(rows: DataFrame) -> list[str]:
+    """The files whose rows reach a shuffle before any join or aggregation."""
+
+    def search(node: JavaObject, feeds_shuffle: bool) -> list[str]:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return search(node.executedPlan(), feeds_shuffle)
+        if name.startswith("Scan parquet"):
+            return [node.relation().location().rootPaths().toString()] * feeds_shuffle
+        reduces = name.endswith(("Join", "Aggregate"))
+        feeds_shuffle = name == "Exchange" or (feeds_shuffle and not reduces)
+        children = map(node.children().apply, range(node.children().size()))
+        return [path for child in children for path in search(child, feeds_shuffle)]
+
+    return search(rows._jdf.queryExecution().executedPlan(), False)
