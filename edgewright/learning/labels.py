@@ -1,26 +1,21 @@
 """Prediction of a node's label from its relations and from the labels of its neighbours."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.learning.features import (
     CHANCE_DIGITS,
-    commonest,
     count_vectors,
     is_held_out,
+    number_values,
     occurrences,
     stated_labels,
 )
 from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_lookup
 
-FEATURE_WIDTH = 80
-
-# The model has one row of weights per label, so only this many of the commonest are learned.
-MAX_LABELS = 256
-
 
 def predict_labels(relations: DataFrame, entities: DataFrame) -> DataFrame:
     """For each end of a relation: its `label` if known, a `predicted_label` and a `confidence`.
@@ -32,30 +27,25 @@ def predict_labels(relations: DataFrame, entities: DataFrame) -> DataFrame:
     ends = join_lookup(occurrences(relations), visible, "other", "left")
     neighbour = F.when(F.col("id") != F.col("other"), F.concat("side", F.lit(">"), "other_label"))
     both = F.array(F.concat("side", F.lit(":"), "rel_type"), neighbour)
-    vectors = count_vectors(ends.select("id", F.explode(both).alias("token")), FEATURE_WIDTH)
-    nodes = materialize(vectors.join(labels, "id", "left")).select(
-        "id",
-        "label",
-        (F.col("label").isNotNull() & is_held_out("id")).alias("held_out"),
-        array_to_vector(F.transform("counts", lambda count: F.log1p(count))).alias("features"),
-    )
+    tokens = ends.select("id", F.explode(both).alias("token"))
+    vectors = count_vectors(tokens, lambda count, total: F.log1p(count))
+    held_out = F.col("label").isNotNull() & is_held_out("id")
+    nodes = materialize(vectors.join(labels, "id", "left").withColumn("held_out", held_out))
     return _classify(nodes).select("id", "label", "held_out", "predicted_label", "confidence")
 
 
 def _classify(nodes: DataFrame) -> DataFrame:
     training = nodes.where(~F.col("held_out"))
-    classes = commonest(training, "label", MAX_LABELS)
-    names = F.lit(classes).cast("array<string>")
-    if len(classes) < 2:
-        only = F.get(names, 0)
+    classes = number_values(training, "label", "class")
+    if len(first_two := classes.take(2)) < 2:
+        only = F.lit(first_two[0].label if first_two else None).cast("string")
         certain = F.when(only.isNotNull(), 1.0)
         return nodes.withColumns({"predicted_label": only, "confidence": certain})
-    examples = training.withColumn("class", F.array_position(names, F.col("label")) - 1)
-    learner = LogisticRegression(labelCol="class", family="multinomial", regParam=0.01, maxIter=20)
-    model = learner.fit(examples.where(F.col("class") >= 0))
-    return model.transform(nodes).withColumns(
-        {
-            "predicted_label": F.get(names, F.col("prediction").cast("int")),
-            "confidence": F.round(F.array_max(vector_to_array("probability")), CHANCE_DIGITS),
-        }
+    learner = LogisticRegression(labelCol="class", family="multinomial", regParam=0.01, tol=1e-4)
+    model = learner.fit(join_lookup(training, classes, "label"))
+    predicted = model.transform(nodes).select(
+        *nodes.drop("features").columns,
+        F.col("prediction").cast("bigint").alias("class"),
+        F.round(F.array_max(vector_to_array("probability")), CHANCE_DIGITS).alias("confidence"),
     )
+    return join_lookup(materialize(predicted), classes.toDF("predicted_label", "class"), "class")

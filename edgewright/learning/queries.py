@@ -10,25 +10,30 @@ from edgewright.learning.missing_links import backtest_suggestions
 from edgewright.learning.roles import node_roles
 from edgewright.learning.rules import association_rules
 from edgewright.operators.edges import edge_outline
+from edgewright.runtime.scratch import keeps_only_result
 from edgewright.sources.tables import TableFolder
 
 
+@keeps_only_result
 def predict_node_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A label for every related node, learned from the relations that nodes take part in."""
     tables = TableFolder(spark, data_dir)
     return predict_labels(tables.relations, tables.entities)
 
 
+@keeps_only_result
 def predict_missing_links(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The `k` likeliest unrecorded partners of each node, checked against hidden links."""
     return backtest_suggestions(links_of(TableFolder(spark, data_dir).relations), k)
 
 
+@keeps_only_result
 def predict_relation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each directed relation acts positively, also where evidence is silent."""
     return predict_effects(TableFolder(spark, data_dir).source)
 
 
+@keeps_only_result
 def cluster_node_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of eight roles for each node, by the mix of relations that it takes part in."""
     return node_roles(TableFolder(spark, data_dir).relations)
@@ -39,6 +44,7 @@ def context_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return association_rules(TableFolder(spark, data_dir).evidence)
 
 
+@keeps_only_result
 def graph_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every entity and edge type, for similarity search and completing relations."""
     tables = TableFolder(spark, data_dir)

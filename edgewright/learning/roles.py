@@ -1,14 +1,13 @@
 """Roles of nodes, by the mix of relations that they take part in."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.learning.features import count_vectors, occurrences
+from edgewright.runtime.ordering import top_rows
 from edgewright.runtime.scratch import materialize
-
-PROFILE_WIDTH = 64
+from edgewright.runtime.skew import join_lookup
 
 
 def node_roles(relations: DataFrame, n_roles: int = 8, seed: int = 0) -> DataFrame:
@@ -16,18 +15,18 @@ def node_roles(relations: DataFrame, n_roles: int = 8, seed: int = 0) -> DataFra
 
     A node's profile is the share of its ends per relation type and side. Roles are k-means
     clusters of the profiles. Most nodes have few relations and so share their profile with many
-    others, which is why each distinct profile is fitted once, with a weight.
+    others, which is why each distinct profile is fitted once, with a weight. If there are no more
+    profiles than roles, each is a role of its own.
     """
     tokens = occurrences(relations).withColumn("token", F.concat_ws(" ", "side", "rel_type"))
-    shares = F.transform("counts", lambda count: count / F.col("total"))
-    nodes = materialize(
-        count_vectors(tokens, PROFILE_WIDTH).select(
-            "id", F.col("total").alias("n_ends"), shares.alias("profile")
-        )
+    shares = count_vectors(tokens, lambda count, total: count / total)
+    nodes = materialize(shares.withColumnRenamed("total", "n_ends"))
+    profiles = materialize(nodes.groupBy("features").count())
+    if profiles.count() <= n_roles:
+        roles = top_rows(profiles, ["features"], n_roles).withColumn("role", F.col("place") - 1)
+        return join_lookup(nodes, roles, "features").select("id", "n_ends", "role")
+    # Each seeding step adds a new centre, so as many steps as roles never leave too few of them.
+    learner = KMeans(
+        k=n_roles, initSteps=n_roles, seed=seed, weightCol="count", predictionCol="role"
     )
-    if nodes.isEmpty():
-        return nodes.select("id", "n_ends", F.lit(0).alias("role"))
-    features = array_to_vector("profile")
-    profiles = nodes.groupBy("profile").count().withColumn("features", features)
-    model = KMeans(k=n_roles, seed=seed, weightCol="count", predictionCol="role").fit(profiles)
-    return model.transform(nodes.withColumn("features", features)).select("id", "n_ends", "role")
+    return learner.fit(profiles).transform(nodes).select("id", "n_ends", "role")

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -40,6 +42,16 @@ def test_labels_with_next_to_nothing_to_learn_from(spark, nodetype, guess):
     assert bag(found.drop("label")) == bag([(1, False, *guess), (5, True, *guess)])
 
 
+def test_the_rarest_of_many_labels_is_predicted_from_its_own_relation_type(spark):
+    members = [(label, 10 * label + n) for label in range(300) for n in range(4 if label else 2)]
+    rows = [relation(id, id, -1, controltype=f"type {label}") for label, id in members]
+    entities = entities_of(spark, *[(id, "name", f"LABEL {label}") for label, id in members])
+    held_out = predict_labels(relations_of(spark, *rows), entities).where("held_out")
+    assert bag(held_out.select("id", "predicted_label")) == bag(
+        (10 * label, f"LABEL {label}") for label in range(300)
+    )
+
+
 def test_held_out_effects_are_ranked_well(sample):
     relations = predict_effects(sample.source).toPandas()
     held_out = relations[relations.held_out]
@@ -91,6 +103,26 @@ def test_roles_explain_the_profiles(request, tables):
     assert within <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def loops_of_types(spark, types):
+    """One node for each entry of `types`, with an undirected loop of that type."""
+    rows = [relation(n, inoutkey=[n, n], controltype=str(kind)) for n, kind in enumerate(types)]
+    return relations_of(spark, *rows)
+
+
+@pytest.mark.parametrize("n_profiles", [1, 2, 7, 8, 9])
+def test_few_profiles_give_every_node_a_role(spark, n_profiles):
+    relations = loops_of_types(spark, [*range(n_profiles)] * 2)
+    roles = dict(node_roles(relations).drop("n_ends").collect())
+    assert len(roles) == 2 * n_profiles
+    assert set(roles.values()) == set(range(min(n_profiles, 8)))
+    assert all(roles[node] == roles[node + n_profiles] for node in range(n_profiles))
+
+
+def test_the_profiles_of_many_rare_types_stay_apart(spark):
+    roles = node_roles(loops_of_types(spark, range(100)), n_roles=100)
+    assert roles.select("role").distinct().count() == 100
+
+
 def test_embeddings_complete_held_out_edges(spark, sample):
     triples = sorted(
         bag(edge_outline(sample.relations, sample.evidence).select("src", "rel_type", "dst"))
@@ -104,10 +136,17 @@ def test_embeddings_complete_held_out_edges(spark, sample):
     assert {row.id for row in sample.entities.dropna(subset="id").collect()} <= nodes.keys()
     matrix = np.array(list(nodes.values()))
     assert np.allclose(np.linalg.norm(matrix, axis=1), 1, atol=1e-5)
-    beaten = [
-        ((nodes[dst] - matrix) @ (nodes[src] + types[rel_type]) > 0).mean()
-        for src, rel_type, dst in held_out
-        if src in nodes and dst in nodes and rel_type in types
-    ]
-    assert len(beaten) >= 400
-    assert np.mean(beaten) >= 0.8
+    assert len(np.unique(matrix, axis=0)) == len(matrix)
+    known = [(s, t, d) for s, t, d in held_out if s in nodes and d in nodes and t in types]
+    assert len(known) >= 400
+
+    def beaten(type_weight: float) -> float:
+        aims = [(nodes[src] + type_weight * types[kind], nodes[dst]) for src, kind, dst in known]
+        return np.mean([((end - matrix) @ aim > 0).mean() for aim, end in aims])
+
+    def nearest_type(src: int, dst: int) -> str:
+        return min(types, key=lambda kind: np.linalg.norm(nodes[src] + types[kind] - nodes[dst]))
+
+    assert beaten(1) >= max(0.85, beaten(0) + 0.05)
+    n_right = sum(nearest_type(src, dst) == kind for src, kind, dst in known)
+    assert n_right >= 1.2 * max(Counter(kind for _, kind, _ in known).values())
