@@ -3,7 +3,10 @@
 This is the algorithm of Brandes (2001) with the linear scaling of Geisberger, Sanders and Schultes
 (2008), which keeps a node from being overrated because a sampled source happens to lie beside it.
 The estimate is unbiased, and exact if every node is a source. Its error depends on the number of
-sources and not on the size of the graph. Every search covers the whole graph.
+sources and not on the size of the graph.
+
+Trees are cut off first. The paths that must pass a node because they lead into or out of a tree are
+counted exactly. The searches then cover the 2-core, whose nodes weigh as much as their trees.
 
 All searches advance together. A row stands for one node and one `batch` of sources, and holds an
 array with a lane per source. A lane is null where the node is not at the current distance.
@@ -14,11 +17,14 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgewright.graph.components import connected_components
 from edgewright.graph.links import both_ways, degrees_of
 from edgewright.graph.network import Network
+from edgewright.graph.trees import prune_trees
 from edgewright.operators.tables import union_aligned
-from edgewright.runtime.ordering import number_rows
-from edgewright.runtime.scratch import materialize
+from edgewright.runtime.jobs import run_together
+from edgewright.runtime.ordering import cut_into_blocks, sum_before, with_running
+from edgewright.runtime.scratch import materialize, measure
 
 DEFAULT_SOURCES = 128
 
@@ -29,32 +35,54 @@ _KEY = ["id", "batch"]
 def betweenness(links: DataFrame, n_sources: int = DEFAULT_SOURCES, seed: int = 0) -> DataFrame:
     """For each linked `id`, the share of shortest paths between other nodes that cross it."""
     links = materialize(links)
-    nodes = materialize(degrees_of(links))
-    n_nodes = max(nodes.count(), 1)
-    n_sources = min(n_sources, n_nodes)
+    components, (core_links, cut) = run_together(
+        links.sparkSession,
+        lambda: materialize(connected_components(links, nodes=degrees_of(links).limit(0))),
+        lambda: prune_trees(links),
+    )
+    hanging = cut.groupBy(F.col("parent").alias("id")).agg(
+        F.sum("size").alias("below"), F.sum(F.pow("size", 2)).alias("squares")
+    )
+    nodes = materialize(components.join(hanging, "id", "left").fillna(0, ["below", "squares"]))
+    into_trees = "pow(below, 2) - squares + 2D * below * (component_size - 1 - below) AS credit"
+    weights = nodes.selectExpr("id", "1 + below AS weight")
+    core_nodes = materialize(degrees_of(core_links).join(weights, "id"))
+    in_core = _core_credits(core_links, core_nodes, n_sources, seed)
+    n_nodes = nodes.count()
+    n_ordered_pairs = float(max((n_nodes - 1) * (n_nodes - 2), 1))
+    totals = union_aligned([nodes.selectExpr("id", into_trees), *in_core]).groupBy("id")
+    return totals.agg((F.sum("credit") / n_ordered_pairs).alias("betweenness"))
+
+
+def _core_credits(links: DataFrame, nodes: DataFrame, n_sources: int, seed: int) -> list[DataFrame]:
+    """Parts of each `id`'s `credit`: the estimated paths through it between other core nodes."""
+    total = measure(nodes, total=F.sum("weight"))["total"]
+    if not total:
+        return []
+    n_sources = min(n_sources, total)
     with Network(both_ways(links)) as network:
-        sources = _draw_sources(network, nodes, n_sources, n_nodes, seed)
-        credits = _pass_credit_back(network, _count_paths(network, sources))
-    n_ordered_pairs = max((n_nodes - 1) * (n_nodes - 2), 1)
-    scale = n_nodes / n_sources / n_ordered_pairs
-    totals = union_aligned([nodes.withColumn("credit", F.lit(0.0)), *credits]).groupBy("id")
-    return totals.agg((scale * F.sum("credit")).alias("betweenness"))
+        sources = _draw_sources(network, nodes, n_sources, total, seed)
+        credits = _pass_credit_back(network, nodes, _count_paths(network, sources))
+    return [part.withColumn("credit", total / n_sources * F.col("credit")) for part in credits]
 
 
 def _draw_sources(
-    network: Network, nodes: DataFrame, n_sources: int, n_nodes: int, seed: int
+    network: Network, nodes: DataFrame, n_sources: int, total: int, seed: int
 ) -> DataFrame:
-    """Draw nodes with equal chances, and give each a `slot` from 0.
+    """Draw nodes with chances by their weight, and give each draw a `slot` from 0.
 
     Nodes are lined up by how well connected their neighbours are and drawn at even intervals. So
     islands, outskirts and the surroundings of hubs all get their due share, which lowers the error.
     """
     surroundings = network.send(nodes).groupBy("id").agg(F.sum("degree").alias("n_two_step"))
-    order = ["n_two_step", F.xxhash64(F.lit(seed), "id")]
-    lined_up = number_rows(surroundings, order, "n", start=0)
-    progress = f"(n * {n_sources} + {random.Random(seed).randrange(n_nodes)})"
-    drawn = lined_up.where(f"{progress} % {n_nodes} < {n_sources}")
-    return drawn.selectExpr("id", f"{progress} DIV {n_nodes} % {n_sources} AS slot")
+    order = ["n_two_step", "lot", "id"]
+    placed = nodes.selectExpr("*", f"xxhash64({seed}, id) AS lot", "0 AS queue")
+    blocks = cut_into_blocks(placed.join(surroundings, "id"), order)
+    lined_up = with_running(blocks, "queue", order, n=sum_before(F.col("weight")))
+    offset = random.Random(seed).randrange(total)
+    first, after = (f"(({n}) * {n_sources} + {offset}) DIV {total}" for n in ("n", "n + weight"))
+    drawn = lined_up.where(f"{first} < {after}")
+    return drawn.selectExpr("id", f"explode(sequence({first}, {after} - 1)) AS slot")
 
 
 def _lane_sums(column: str) -> Column:
@@ -71,7 +99,7 @@ def _count_paths(network: Network, sources: DataFrame) -> list[DataFrame]:
     # kinds add minus infinity to their lanes, so one aggregation both counts and rules out.
     ruled_out = F.expr("transform(paths, n -> n * double('-inf'))")
     fresh = F.expr("transform(paths, n -> IF(n > 0, n, NULL))")
-    levels, level = [], materialize(start)
+    levels, level = [], materialize(start.groupBy(*_KEY).agg(_lane_sums("paths")))
     while not level.isEmpty():
         levels.append(level)
         visited = union_aligned(levels[-2:]).withColumn("paths", ruled_out)
@@ -81,7 +109,9 @@ def _count_paths(network: Network, sources: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def _pass_credit_back(network: Network, levels: list[DataFrame]) -> list[DataFrame]:
+def _pass_credit_back(
+    network: Network, nodes: DataFrame, levels: list[DataFrame]
+) -> list[DataFrame]:
     """From the farthest level inwards, each node's `credit` for the paths that go on through it.
 
     A path of length n gives the node at distance d the weight 2 * d / n. `worth` is what each path
@@ -89,10 +119,11 @@ def _pass_credit_back(network: Network, levels: list[DataFrame]) -> list[DataFra
     """
     earned = "zip_with(paths, worth, (n, onward) -> ifnull(n * onward, 0))"
     credit = f"2 * distance * aggregate({earned}, 0D, (total, lane) -> total + lane) AS credit"
-    worth = "zip_with(paths, worth, (n, onward) -> 1 / (distance * n) + ifnull(onward, 0)) AS worth"
+    each_path = "weight / (distance * n) + ifnull(onward, 0)"
+    worth = f"zip_with(paths, worth, (n, onward) -> {each_path}) AS worth"
     settled: list[DataFrame] = []
     for distance in range(len(levels) - 1, 0, -1):
-        level = levels[distance].withColumn("distance", F.lit(distance))
+        level = levels[distance].join(nodes, "id").withColumn("distance", F.lit(distance))
         heard = F.array().cast("array<double>")
         if settled:
             received = network.send(settled[-1]).groupBy(*_KEY).agg(_lane_sums("worth"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from edgewright.graph.links import both_ways, degrees_of, with_loops
 from edgewright.graph.network import Network, from_self, own, until_stable
+from edgewright.graph.trees import prune_trees
 from edgewright.operators.tables import union_aligned
 from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_both_ends, join_lookup
@@ -44,12 +45,13 @@ def triangle_counts(links: DataFrame) -> DataFrame:
 def core_numbers(links: DataFrame, band_width: int = CORES_PER_BAND) -> DataFrame:
     """The `degree` and `core` number of every linked `id`.
 
-    Core numbers are settled a band at a time. Only the nodes that reach the top of a band, and the
-    links among them, go on to the next.
+    Trees are cut off first; their nodes have core number 1. The rest is settled a band at a time.
+    Only the nodes that reach the top of a band, and the links among them, go on to the next.
     """
     links = materialize(links)
-    degrees = remaining = materialize(degrees_of(links))
-    bands = [degrees.withColumn("core", F.lit(0))]
+    bands = [degrees_of(links).withColumn("core", F.lit(1))]
+    links = prune_trees(links).links
+    remaining = materialize(degrees_of(links))
     while (floor := remaining.agg(F.min("degree")).first()[0]) is not None:
         ceiling = floor + band_width
         bands.append(_cores_up_to(links, remaining, floor, ceiling))

@@ -4,21 +4,30 @@ Nodes move to the neighbouring community that raises modularity most. Then each
 one node of a smaller graph, and the same is done there, for as long as modularity rises.
 """
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.graph.groups import flatten_levels, name_groups
 from edgewright.graph.links import both_ways, is_loop, with_loops
 from edgewright.graph.network import Network, from_self
-from edgewright.runtime.scratch import LoopState, materialize, measure
+from edgewright.runtime.scratch import materialize, measure
 from edgewright.runtime.skew import join_both_ends, join_lookup
 
-MOVES_PER_LEVEL = 4
+# Nodes move, and levels are added, for as long as that raises modularity by this much.
 MIN_GAIN = 0.02
 
+# One move may gain nothing by bad luck, so a level ends after this many such moves in a row.
+PATIENCE = 2
+
 # If all nodes moved at once, neighbours would keep swapping places. A hash picks who may move.
 MOVING_PERCENT = 70
 
+# Later digits of a sum depend on the order in which tasks happened to finish.
+_DIGITS = 9
+
 
 def communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """The `community` and `community_size` of every linked `id`; the same for the same links."""
@@ -27,7 +36,7 @@ def communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     levels = [nodes.select("id", F.col("id").alias("label"))]
     gain = min_gain if total_weight else 0.0
     while gain >= min_gain:
-        labels = _move_nodes(arcs, nodes, total_weight, seed=len(levels))
+        labels = _move_nodes(arcs, nodes, total_weight, min_gain, seed=len(levels))
         between = join_both_ends(arcs, labels).groupBy("src_label", "dst_label").sum("weight")
         arcs = materialize(between.toDF("src", "dst", "weight"))
         nodes, _, reached = _describe(arcs)
@@ -54,8 +63,14 @@ def _describe(arcs: DataFrame) -> tuple[DataFrame, int, float]:
     return nodes.drop("inside"), total, modularity
 
 
-def _move_nodes(arcs: DataFrame, nodes: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """Start every node in a community of its own and let them move; returns `id`, `label`."""
+def _move_nodes(
+    arcs: DataFrame, nodes: DataFrame, total_weight: int, min_gain: float, seed: int
+) -> DataFrame:
+    """Start every node in a community of its own and let them move; returns `id`, `label`.
+
+    Choosing a move also tells each node's `share` of the modularity before it, so the gain of
+    every move is measured at no further cost.
+    """
     ties = [
         F.zeroifnull(F.sum("weight")).alias("weight"),
         F.max("volume").alias("volume"),
@@ -65,16 +80,27 @@ def _move_nodes(arcs: DataFrame, nodes: DataFrame, total_weight: int, seed: int)
     others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others_volume / total_weight)
     best_label = F.max_by("label", F.struct(gain, F.xxhash64(F.lit(seed), "label")))
-    choice = [F.max("degree").alias("degree"), best_label.alias("label")]
+    choice = [
+        F.max("degree").alias("degree"),
+        best_label.alias("label"),
+        F.expr("max(label) FILTER (WHERE is_own) AS former_label"),
+        F.expr(f"sum(weight - degree * (volume / {total_weight})) FILTER (WHERE is_own) AS share"),
+    ]
     routes = join_lookup(
         with_loops(arcs.where(~is_loop()), nodes), nodes.toDF("dst", "receiver_degree"), "dst"
     )
-    members, state = nodes.withColumn("label", F.col("id")), LoopState()
+    members, reached, n_idle = nodes.withColumn("label", F.col("id")), -math.inf, 0
     with Network(routes) as network:
-        for move in range(MOVES_PER_LEVEL):
+        for move in count():
             volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
+            heard = network.send(join_lookup(members.select("id", "label"), volumes, "label"))
             may_move = F.expr(f"pmod(xxhash64({seed}, {move}, id), 100) < {MOVING_PERCENT}")
-            heard = network.send(join_lookup(members, volumes, "label"))
             options = heard.where(from_self() | may_move).groupBy("id", "label").agg(*ties)
-            members = state.save(options.groupBy("id").agg(*choice))
-    return members.select("id", "label")
+            members = materialize(options.groupBy("id").agg(*choice))
+            total = measure(members, total=F.sum("share"))["total"]
+            modularity = round(total / total_weight, _DIGITS)
+            n_idle = n_idle + 1 if modularity - reached < min_gain else 0
+            if modularity > reached:
+                best, reached = members.selectExpr("id", "former_label AS label"), modularity
+            if n_idle == PATIENCE:
+                return best

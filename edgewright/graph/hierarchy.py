@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.functions.relations import attribute_type, is_attribute
+from edgewright.graph.components import strong_components
 from edgewright.graph.links import as_arcs, directed_relations, smaller_end_first
 from edgewright.operators.evidence import evidence_counts
 from edgewright.runtime.scratch import LoopState, materialize
@@ -42,8 +43,14 @@ def ancestors(arcs: DataFrame) -> DataFrame:
 
 
 def cyclic_arcs(arcs: DataFrame) -> DataFrame:
-    """The arcs whose parent leads back to the child, with the shortest such `cycle_length`."""
+    """The arcs whose parent leads back to the child, with the shortest such `cycle_length`.
+
+    A cycle stays inside one strong component, so no other arc is searched.
+    """
     arcs = materialize(arcs)
+    groups = materialize(strong_components(arcs).select("id", "component"))
+    inside = join_both_ends(arcs, groups).where("src_component = dst_component")
+    arcs = materialize(inside.select("src", "dst"))
     ways_back = ancestors(arcs).toDF("dst", "src", "depth")
     closing = arcs.join(ways_back, ["src", "dst"])
     return closing.select("src", "dst", (F.col("depth") + 1).alias("cycle_length"))

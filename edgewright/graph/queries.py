@@ -9,13 +9,14 @@ from edgewright.functions.relations import is_attribute
 from edgewright.graph import cohesion, components, drugs, hierarchy, paths, ranking, summaries
 from edgewright.graph.betweenness import betweenness
 from edgewright.graph.communities import communities
+from edgewright.graph.enrichment import process_enrichment
 from edgewright.graph.links import as_arcs, both_ways, directed_relations, links_of
 from edgewright.graph.reach import neighbourhood_sizes
 from edgewright.graph.similarity import similar_sets
 from edgewright.operators.edges import edge_outline
 from edgewright.operators.nodes import ids_labelled, node_table
 from edgewright.operators.tables import empty_table
-from edgewright.runtime.scratch import materialize
+from edgewright.runtime.scratch import keeps_only_result, materialize
 from edgewright.sources.tables import TableFolder
 
 
@@ -49,6 +50,7 @@ def clinical_trial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return drugs.trial_summary(tables.relations, tables.evidence)
 
 
+@keeps_only_result
 def drug_repurposing_candidates(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each drug, the diseases that it reaches through proteins but has no relation with."""
     tables = TableFolder(spark, data_dir)
@@ -56,6 +58,7 @@ def drug_repurposing_candidates(spark: SparkSession, data_dir: str, k: int = 10)
     return drugs.repurposing_candidates(arcs, tables.entities, k)
 
 
+@keeps_only_result
 def shared_target_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of drugs that act on largely the same targets."""
     tables = TableFolder(spark, data_dir)
@@ -63,6 +66,14 @@ def shared_target_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return drugs.drugs_sharing_targets(arcs, tables.entities)
 
 
+@keeps_only_result
+def disease_process_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell processes that share more proteins with a disease than chance would give."""
+    tables = TableFolder(spark, data_dir)
+    return process_enrichment(links_of(tables.relations), tables.entities)
+
+
+@keeps_only_result
 def approx_similar_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of nodes with five or more neighbours, of which they share at least half.
 
@@ -72,38 +83,45 @@ def approx_similar_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFra
     return similar_sets(neighbours, Fraction(1, 2), min_size=5).drop("n_shared")
 
 
+@keeps_only_result
 def triangle_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles at each node and how tightly its neighbours are linked."""
     return cohesion.triangle_counts(links_of(TableFolder(spark, data_dir).relations))
 
 
+@keeps_only_result
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep in the graph's dense core each node lies."""
     return cohesion.core_numbers(links_of(TableFolder(spark, data_dir).relations))
 
 
+@keeps_only_result
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph's connected pieces, which show islands cut off from the main body."""
     tables = TableFolder(spark, data_dir)
     return components.connected_components(links_of(tables.relations), tables.entities)
 
 
+@keeps_only_result
 def feedback_loop_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of nodes that regulate each other in a loop."""
     effects = TableFolder(spark, data_dir).relations.where(~is_attribute())
     return components.strong_components(as_arcs(directed_relations(effects)))
 
 
+@keeps_only_result
 def graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Densely linked modules of nodes."""
     return communities(links_of(TableFolder(spark, data_dir).relations))
 
 
+@keeps_only_result
 def node_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of every node in the relation graph."""
     return ranking.pagerank(ranking.walk_arcs(TableFolder(spark, data_dir).relations))
 
 
+@keeps_only_result
 def disease_network_propagation(
     spark: SparkSession, data_dir: str, disease_id: int | None = None
 ) -> DataFrame:
@@ -118,6 +136,7 @@ def disease_network_propagation(
     return scores.select("id", F.lit(disease_id).cast("bigint").alias("disease_id"), "score")
 
 
+@keeps_only_result
 def nearest_disease_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's nearest disease and how many links away it is."""
     tables = TableFolder(spark, data_dir)
@@ -126,6 +145,7 @@ def nearest_disease_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.withColumnRenamed("origin", "disease_id")
 
 
+@keeps_only_result
 def best_supported_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-evidenced chain of directed relations from any drug to each node."""
     tables = TableFolder(spark, data_dir)
@@ -133,28 +153,33 @@ def best_supported_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.cheapest_paths(arcs, ids_labelled(tables.entities, "Drug"))
 
 
+@keeps_only_result
 def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ancestor of every node along is-a, part-of and member-of relations."""
     return hierarchy.ancestors(hierarchy.parent_arcs(TableFolder(spark, data_dir).relations))
 
 
+@keeps_only_result
 def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The child-parent steps that lie on a cycle, which a sound hierarchy would not have."""
     steps = hierarchy.parent_arcs(TableFolder(spark, data_dir).relations)
     return hierarchy.cyclic_arcs(steps).toDF("child_id", "parent_id", "cycle_length")
 
 
+@keeps_only_result
 def hierarchy_evidence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relations and evidence under each category of the hierarchy, counting nothing twice."""
     tables = TableFolder(spark, data_dir)
     return hierarchy.totals_under_parents(tables.relations, tables.evidence)
 
 
+@keeps_only_result
 def approx_three_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many nodes lie within two and three links of each node."""
     return neighbourhood_sizes(links_of(TableFolder(spark, data_dir).relations), max_hops=3)
 
 
+@keeps_only_result
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how large a share of all shortest paths passes through each node."""
     return betweenness(links_of(TableFolder(spark, data_dir).relations))

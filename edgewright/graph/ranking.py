@@ -33,7 +33,10 @@ def pagerank(arcs: DataFrame, iterations: int = 20, damping: float = 0.85) -> Da
 
     weighted = _share_evenly(arcs, nodes).union(nodes.select(pool, "id", F.lit(share)))
     into_sinks = join_lookup(weighted, nodes.where(is_sink).toDF("dst", "degree"), "dst", "semi")
-    into_pool = into_sinks.groupBy("src").agg(pool, F.sum("weight"))
+    # Without any sink the pool would hear nothing and drop out, so it always has a loop.
+    loop = arcs.sparkSession.range(1).select(pool, F.lit(0.0))
+    heard = into_sinks.select("src", "weight").union(loop)
+    into_pool = heard.groupBy("src").agg(pool, F.sum("weight"))
     home = F.when(F.col("id") == pool, sizes["sinks"] * share).otherwise(share)
     scores = _walk(weighted.union(into_pool), home, 1 - damping, iterations)
     return scores.where(F.col("id") != pool)
