@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from edgewright.catalog import QUERIES
 from edgewright.plans import building, extraction, loading, preparation
 from edgewright.runtime.jobs import JobError
-from edgewright.runtime.scratch import save_table
+from edgewright.runtime.scratch import save_table, scratch_scope
+from edgewright.schemas import RAW_LAYOUTS
 from edgewright.session import build_session
 from edgewright.sources.database import DEFAULT_PORTIONS, Database, fetch_source
-from edgewright.sources.delimited import ExtractFormat
 from edgewright.sources.stages import StageStore, stage_report
 from edgewright.sources.tables import Source, TableFolder
 
@@ -23,10 +23,11 @@ log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command, release its scratch tables, and return the exit status."""
     arguments = _parser().parse_args(argv)
     try:
-        arguments.run(arguments)
+        with scratch_scope():
+            arguments.run(arguments)
     except JobError as error:
         if error.__cause__:
             log.error("Spark reported:", exc_info=error.__cause__)
@@ -42,11 +43,13 @@ def _extract(arguments: argparse.Namespace) -> None:
 
 def _prepare(arguments: argparse.Namespace) -> None:
     """Turn the four raw extracts into the files of a bulk import."""
+    paths = {name: getattr(arguments, name) for name in RAW_LAYOUTS}
+    if not (arguments.raw or all(paths.values())):
+        raise JobError("Give --raw, or the path of each of the four extracts")
     options = {
-        "raw_dir": arguments.raw,
+        "raw": {name: path or f"{arguments.raw}/{name}" for name, path in paths.items()},
         "out_dir": arguments.out,
         "inline_header": arguments.inline_header,
-        "raw_format": ExtractFormat("\r\n" if arguments.crlf else "\n", arguments.one_line_records),
     }
     if arguments.stages:
         stages = StageStore(build_session(), arguments.stages)
@@ -68,7 +71,10 @@ def _load(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query, and show or store its result."""
-    result = QUERIES[arguments.name](build_session(), arguments.tables)
+    query, options = QUERIES[arguments.name], {}
+    if arguments.out and "out_dir" in inspect.signature(query).parameters:
+        options["out_dir"] = f"{arguments.out}/{arguments.name}_files"
+    result = query(build_session(), arguments.tables, **options)
     if arguments.out:
         save_table(result, f"{arguments.out}/{arguments.name}")
     else:
@@ -117,12 +123,10 @@ def _parser() -> argparse.ArgumentParser:
             "--portions", type=int, default=DEFAULT_PORTIONS, help="parallel database reads"
         )
     build.add_argument("--repair", action="store_true", help="recover swallowed nodes")
-    prepare.add_argument("--raw", required=True, help="folder of the raw extracts")
+    prepare.add_argument("--raw", help="folder that holds the raw extracts under their names")
+    for name in RAW_LAYOUTS:
+        prepare.add_argument(f"--{name}", help=f"file or folder of the {name} extract")
     prepare.add_argument("--stages", help="folder in which to save stages, or to resume from")
-    prepare.add_argument("--crlf", action="store_true", help="the extracts' lines end in CR LF")
-    prepare.add_argument(
-        "--one-line-records", action="store_true", help="no field holds a line break: split files"
-    )
     load.add_argument("--files", required=True, help="folder of the import files")
     for command in (prepare, load):
         command.add_argument(
@@ -132,5 +136,5 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--out", required=True, help="folder to write into")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--tables", required=True, help="folder of the input tables, as Parquet")
-    query.add_argument("--out", help="folder to store the whole result in, under the query's name")
+    query.add_argument("--out", help="folder for the whole result, and for the files it writes")
     return parser

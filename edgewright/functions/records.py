@@ -22,8 +22,10 @@ _NEEDS_QUOTES = r'[|"\r\n]'
 _UNSAFE_WHEN_PLAIN = r'\A"|[|\r\n]'
 
 # Possessive quantifiers keep matching linear, and off the call stack, for fields of any length.
-_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^|\r\n]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED_TEXT}"|(?!")[^|\r\n]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:\|(?:{_FIELD}))*+\z"
+_UNCLOSED_RECORD = rf'\A(?:(?:{_FIELD})\|)*+"{_QUOTED_TEXT}\z'
 
 
 def text_schema(fields: Sequence[str]) -> StructType:
@@ -70,16 +72,21 @@ def unsafe_when_plain(schema: StructType) -> Column:
     return F.expr(f"({' OR '.join(risks) or 'false'}) IS TRUE")
 
 
-def as_one_field(column: str) -> Column:
-    """Any text as a single quoted field."""
-    return F.expr(_enclosed(identifier(column)))
-
-
 def is_well_quoted(column: str) -> Column:
     """Whether every quoted field is closed at its end and no line break lies outside quotes."""
     return F.col(column).rlike(_RECORD)
 
 
+def ends_inside_quotes(column: str) -> Column:
+    """Whether the text is the sound beginning of a record, up to the middle of a quoted field."""
+    return F.col(column).rlike(_UNCLOSED_RECORD)
+
+
+def count_separators(column: str) -> Column:
+    """The separators outside quotes in a sound record, or in its sound beginning."""
+    return F.regexp_count(column, F.lit(rf"\G(?:{_FIELD})\|"))
+
+
 def split_plain(column: str) -> Column:
     """The fields of a record in the plain dialect."""
     return F.split(column, r"\|")

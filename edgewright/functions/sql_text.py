@@ -11,6 +11,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string_literal(text: str) -> str:
+    """Any text as an SQL constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def for_each(columns: Iterable[str], template: str) -> list[Column]:
     """One expression per column, under that column's name, for which `{0}` stands."""
     return [F.expr(f"{template.format(column)} AS {column}") for column in columns]

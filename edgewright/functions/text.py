@@ -87,13 +87,17 @@ def sanitize_name(text: Column | str) -> Column:
     return F.regexp_replace(text, ";;?", ":")
 
 
+def integer_digits(text: Column | str) -> Column:
+    """The sign and digits of text such as ` 12 ` or `12.0`; empty for any other text."""
+    return F.regexp_extract(text, _INTEGER_TEXT, 1)
+
+
 def coerce_integer(text: Column | str, data_type: str = "bigint") -> Column:
     """Parse text such as ` 12 ` or `12.0`. Junk, and what overflows `data_type`, becomes null.
 
     The digits never pass through a double, so ids keep all 64 bits.
     """
-    digits = F.regexp_extract(text, _INTEGER_TEXT, 1)
-    return digits.try_cast(data_type)
+    return integer_digits(text).try_cast(data_type)
 
 
 def distinct_string_agg(column: str) -> Column:

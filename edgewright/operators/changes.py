@@ -31,10 +31,10 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("id").agg(latest.alias("latest")).select("id", "latest.*")
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """A table with unique ids after its changes. Having no time, a stored row loses to any."""
-    latest = latest_changes(changes.unionByName(rows, allowMissingColumns=True))
-    return latest.where(~is_delete()).select(*rows.columns)
+def as_first_changes(rows: DataFrame) -> DataFrame:
+    """Source rows as changes. Having no time, they lose to any real change."""
+    types = {"changed_at": "timestamp", "change_id": "bigint", "op": "string"}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
 
 
 def entity_versions(changes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checking and typing of raw extracts.
 
-Each cleaner takes a scan from `edgewright.sources.delimited`, in a batch or as a stream. A record
+Each cleaner takes parsed records, from a table of records or from extract files. A record
 that cannot become an edge or a node is rejected, with the first of these reasons that applies:
 
 * `malformed`: its quoting is broken or it has the wrong number of fields
@@ -16,7 +16,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.functions.records import quoted_record, text_schema
 from edgewright.functions.relations import attribute_type, split_endpoint_pair
 from edgewright.functions.text import coerce_integer
 from edgewright.operators.nodes import finish_nodes
@@ -110,8 +109,7 @@ def _parse_and_screen(
     for name, fault in faults.items():
         reason = reason.when(fault, name)
     accepted, rejected = screen(with_column_once(scan, "parsed", values), reason)
-    record = F.coalesce("record", quoted_record(text_schema(layout)))
     return Screened(
         accepted.selectExpr(*[f"parsed.{name}" if name in parsed else name for name in layout]),
-        rejected.withColumn("record", record).drop("malformed", "parsed", *layout),
+        rejected.drop("malformed", "parsed", *layout),
     )

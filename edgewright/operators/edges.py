@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from edgewright.functions.relations import attribute_type, endpoints, is_attribute, is_directed
 from edgewright.functions.text import PLACEHOLDER, clean_text
-from edgewright.operators.evidence import roll_up
+from edgewright.operators.evidence import properties_on_evidence, roll_up
 from edgewright.operators.tables import Screened, normalize_missing, screen, union_aligned
 from edgewright.runtime.ordering import top_rows
 from edgewright.runtime.scratch import materialize
-from edgewright.runtime.skew import join_both_ends, join_lookup
+from edgewright.runtime.skew import join_both_ends, narrow_to
 from edgewright.schemas import EDGE_COLUMNS, PROPERTIES, TRIAL_PROPERTIES
 
 
@@ -40,7 +40,7 @@ def edge_table(relations: DataFrame, evidence: DataFrame) -> DataFrame:
 
     A relation gives an edge if it has evidence and two ends. If it is a typed attribute relation,
     it gives an attribute edge too. Only these two can be identical, so they are compared within
-    the row, and the whole build takes one shuffle of each input.
+    the row, and the whole build takes one shuffle of each input. A property may sit on either.
     """
     return _edges(relations, evidence, PROPERTIES)
 
@@ -57,7 +57,7 @@ def edge_outline(
     may_collapse = is_attribute() & same_type & (F.zeroifnull("num_refs") == 0)
     settled = _edges(relations.where(~may_collapse), evidence, properties)
     doubtful = materialize(relations.where(may_collapse))
-    their_evidence = join_lookup(evidence, doubtful.select("id"), "id", "semi")
+    their_evidence = narrow_to(evidence, doubtful.select("id"))
     checked = edge_table(doubtful, their_evidence).select(*settled.columns)
     return materialize(settled.unionByName(checked))
 
@@ -92,6 +92,17 @@ def _own_type() -> Column:
 
 
 def _edges(relations: DataFrame, evidence: DataFrame, properties: Sequence[str]) -> DataFrame:
+    rolled = roll_up(evidence, properties_on_evidence(relations, evidence, properties))
+    cited = _with_roles(relations).join(rolled.withColumn("cited", F.lit(True)), "id", "left")
+    return _finish_edges(cited, properties)
+
+
+def edges_of_summaries(summaries: DataFrame) -> DataFrame:
+    """Like `edge_table`, for relations that carry their joined properties and `cited`."""
+    return _finish_edges(_with_roles(summaries), PROPERTIES)
+
+
+def _with_roles(relations: DataFrame) -> DataFrame:
     src, dst = endpoints()
     roles = {
         "src": src,
@@ -100,7 +111,10 @@ def _edges(relations: DataFrame, evidence: DataFrame, properties: Sequence[str])
         "own_type": _own_type(),
         "attribute_type": F.when(is_attribute() & is_directed(), attribute_type()),
     }
-    rolled = normalize_missing(roll_up(evidence, properties), properties)
+    return relations.withColumns(roles).dropna(subset=["src", "dst"])
+
+
+def _finish_edges(relations: DataFrame, properties: Sequence[str]) -> DataFrame:
     stated = {
         name: f"IF(directed, {name}, NULL)" if name in TRIAL_PROPERTIES else name
         for name in properties
@@ -108,9 +122,7 @@ def _edges(relations: DataFrame, evidence: DataFrame, properties: Sequence[str])
     supported = _filled_edge("own_type", "num_refs", stated)
     attribute = _filled_edge("attribute_type", "0", dict.fromkeys(properties, "NULL"))
     edges = (
-        relations.withColumns(roles)
-        .dropna(subset=["src", "dst"])
-        .join(rolled.withColumn("cited", F.lit(True)), "id", "left")
+        normalize_missing(relations, properties)
         .withColumn("supported", F.expr(f"IF(cited, {supported}, NULL)"))
         .withColumn("attribute", F.expr(f"IF(attribute_type IS NOT NULL, {attribute}, NULL)"))
         .withColumn("edge", F.explode(F.array("supported", F.nullif("attribute", "supported"))))

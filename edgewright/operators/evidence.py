@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from edgewright.functions.relations import NEGATIVE, POSITIVE
 from edgewright.functions.text import distinct_string_agg, fold
+from edgewright.runtime.jobs import JobError
 from edgewright.runtime.skew import narrow_to
 from edgewright.schemas import PROPERTIES
 
@@ -24,11 +25,24 @@ def roll_up(evidence: DataFrame, properties: Sequence[str] = PROPERTIES) -> Data
     return cited.groupBy("id").agg(*map(distinct_string_agg, properties))
 
 
+def properties_on_evidence(
+    relations: DataFrame, evidence: DataFrame, properties: Sequence[str] = PROPERTIES
+) -> list[str]:
+    """The properties that the evidence holds. Each of the others must sit on the relations."""
+    for name in properties:
+        if name in relations.columns and name in evidence.columns:
+            raise JobError(f"The property {name} is on both the relations and the evidence")
+        if name not in relations.columns and name not in evidence.columns:
+            raise JobError(f"The property {name} is on neither the relations nor the evidence")
+    return [name for name in properties if name in evidence.columns]
+
+
 def join_evidence(
     relations: DataFrame, evidence: DataFrame, properties: Sequence[str] = PROPERTIES
 ) -> DataFrame:
-    """The relations that have evidence, each with its rolled-up properties."""
-    return relations.join(roll_up(narrow_to(evidence, relations.select("id")), properties), "id")
+    """The relations that have evidence, each with its own or its rolled-up properties."""
+    to_roll_up = properties_on_evidence(relations, evidence, properties)
+    return relations.join(roll_up(narrow_to(evidence, relations.select("id")), to_roll_up), "id")
 
 
 def evidence_counts(evidence: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewright.functions.relations import is_directed, is_undirected
 from edgewright.operators import extracts
 from edgewright.operators.cleaning import CLEANERS
 from edgewright.operators.evidence import join_evidence
@@ -25,13 +26,15 @@ def cleaned_edge_families(tables: TableFolder) -> dict[str, DataFrame]:
 def extract_directed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directed relations with their evidence rolled up into twelve properties."""
     tables = TableFolder(spark, data_dir)
-    return extracts.directed_extract(join_evidence(tables.relations, tables.evidence))
+    relations = tables.relations.where(is_directed())
+    return extracts.directed_extract(join_evidence(relations, tables.evidence))
 
 
 def extract_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undirected relations with their key lists and ten rolled-up properties."""
     tables = TableFolder(spark, data_dir)
-    supported = join_evidence(tables.relations, tables.evidence, UNDIRECTED_PROPERTIES)
+    relations = tables.relations.where(is_undirected())
+    supported = join_evidence(relations, tables.evidence, UNDIRECTED_PROPERTIES)
     return extracts.undirected_extract(supported)
 
 

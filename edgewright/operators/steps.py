@@ -11,10 +11,11 @@ from edgewright.operators import edges, profiling
 from edgewright.operators.evidence import evidence_counts, roll_up
 from edgewright.operators.extracts import attribute_extract, node_extract
 from edgewright.operators.nodes import node_table
-from edgewright.operators.queries import cleaned_edge_families
+from edgewright.operators.queries import cleaned_edge_families, cleaned_records
 from edgewright.operators.tables import (
     cast_columns,
     drop_incomplete,
+    filter_equals,
     normalize_missing,
     strip_strings,
     union_aligned,
@@ -22,7 +23,7 @@ from edgewright.operators.tables import (
 from edgewright.runtime.ordering import top_rows
 from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_lookup
-from edgewright.schemas import EDGE_COLUMNS, NODE_COLUMNS, RAW_LAYOUTS
+from edgewright.schemas import EDGE_COLUMNS, NODE_COLUMNS, PROPERTIES, RAW_LAYOUTS
 from edgewright.sources.delimited import parse_quoted
 from edgewright.sources.tables import TableFolder
 
@@ -108,9 +109,14 @@ def attribute_record_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.select("record_id", "src", "dst", *ids)
 
 
-def nodes_with_text_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finished nodes with ids as text, for viewers that hold numbers as doubles."""
-    return cast_columns(node_table(TableFolder(spark, data_dir).entities), {"id": "string"})
+def directed_record_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and counts of the directed records that cleaning accepts, cast strictly from text."""
+    tables = TableFolder(spark, data_dir)
+    rejected = cleaned_records(tables, "directed").rejected
+    fields = _well_formed(tables, "directed").join(rejected, "record_id", "anti")
+    types = {"rel_id": "bigint", "src": "bigint", "dst": "bigint", "ref_count": "int"}
+    digits = [text.integer_digits(name).alias(name) for name in types]
+    return cast_columns(fields.select("record_id", *digits).replace("", None), types)
 
 
 def combined_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +134,18 @@ def deduplicated_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled_edges(spark, data_dir).distinct()
 
 
-def zero_count_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finished edges whose evidence count is zero."""
+def edges_with_value(
+    spark: SparkSession,
+    data_dir: str,
+    column: str = "ref_count",
+    value: object = 0,
+    negate: bool = False,
+) -> DataFrame:
+    """The finished edges with a given value, by default a count of zero, or all the others."""
     tables = TableFolder(spark, data_dir)
-    return edges.edge_outline(tables.relations, tables.evidence).where(F.col("ref_count") == 0)
+    properties = [column] if column in PROPERTIES else []
+    outline = edges.edge_outline(tables.relations, tables.evidence, properties)
+    return filter_equals(outline, column, value, negate)
 
 
 def loadable_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,16 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls)
 
 
-def drop_incomplete(rows: DataFrame) -> DataFrame:
-    """Drop the rows with any null. Unlike `dropna`, this filter is pushed down to the source."""
-    return rows.where(" AND ".join(f"{identifier(name)} IS NOT NULL" for name in rows.columns))
+def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Drop the rows with a null in the given columns, or in any. This is pushed to the source."""
+    names = columns or rows.columns
+    return rows.where(" AND ".join(f"{identifier(name)} IS NOT NULL" for name in names))
+
+
+def filter_equals(rows: DataFrame, column: str, value: object, negate: bool = False) -> DataFrame:
+    """The rows whose column holds the value, which may be None; with `negate`, all the others."""
+    matches = F.col(identifier(column)).eqNullSafe(value)
+    return rows.where(~matches if negate else matches)
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -70,8 +77,14 @@ def normalize_missing(rows: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def cast_columns(rows: DataFrame, types: Mapping[str, DataType | str]) -> DataFrame:
-    """Cast columns by name. In Spark's default ANSI mode, a value that does not fit is an error."""
-    return rows.withColumns({name: F.col(name).cast(to) for name, to in types.items()})
+    """Cast columns by name. A value that does not fit stops the job, also outside ANSI mode."""
+
+    def strictly(name: str, to: DataType | str) -> Column:
+        value = F.col(identifier(name))
+        problem = F.concat(value.cast("string"), F.lit(f" does not fit the type of {name}"))
+        return F.when(value.isNotNull(), F.coalesce(value.try_cast(to), F.raise_error(problem)))
+
+    return rows.withColumns({name: strictly(name, to) for name, to in types.items()})
 
 
 def union_aligned(tables: Iterable[DataFrame]) -> DataFrame:

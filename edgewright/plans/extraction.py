@@ -4,16 +4,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from edgewright.functions.relations import is_undirected
 from edgewright.operators import extracts
 from edgewright.operators.evidence import join_evidence
 from edgewright.operators.tables import union_labelled
 from edgewright.runtime.jobs import run_together
-from edgewright.runtime.scratch import materialize
+from edgewright.runtime.scratch import materialize, scratch_scope
 from edgewright.schemas import UNDIRECTED_PROPERTIES
 from edgewright.sources.delimited import plain_records, write_lines, write_quoted
 from edgewright.sources.tables import Source
 
 
+@scratch_scope()
 def extract(source: Source, raw_dir: str) -> None:
     """Write the `directed`, `undirected`, `attribute` and `node` extracts, replacing earlier ones.
 
@@ -35,7 +37,8 @@ def extract_plain(source: Source, raw_dir: str) -> DataFrame:
 
     Returns each `dataset` and `record` written, and whether it is `unsafe` to read back.
     """
-    supported = join_evidence(source.relations, source.evidence, UNDIRECTED_PROPERTIES)
+    undirected = source.relations.where(is_undirected())
+    supported = join_evidence(undirected, source.evidence, UNDIRECTED_PROPERTIES)
     datasets = {
         "undirected": materialize(plain_records(extracts.undirected_extract(supported))),
         "attribute": plain_records(extracts.attribute_extract(source.relations)),

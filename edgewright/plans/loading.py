@@ -6,10 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewright.operators.edges import drop_dangling, mark_dangling
-from edgewright.operators.tables import union_labelled
+from edgewright.operators.edges import mark_dangling
+from edgewright.operators.tables import screen, union_labelled
 from edgewright.runtime.jobs import run_together
-from edgewright.runtime.scratch import materialize, save_table
+from edgewright.runtime.scratch import materialize, save_table, stored_for_now
 from edgewright.sources.import_files import EDGE_FILE, NODE_FILE
 
 
@@ -27,12 +27,13 @@ def load(
     """Read import files by their headers into typed tables, setting dangling edges aside."""
     edges = EDGE_FILE.read(spark, import_dir, inline_header)
     nodes = save_table(NODE_FILE.read(spark, import_dir, inline_header), f"{graph_dir}/nodes")
-    loaded, skipped = drop_dangling(edges, nodes)
-    stored = run_together(
-        spark,
-        partial(save_table, loaded, f"{graph_dir}/edges"),
-        partial(save_table, skipped, f"{graph_dir}/skipped_edges"),
-    )
+    with stored_for_now(mark_dangling(edges, nodes)) as marked:
+        loaded, skipped = screen(marked, F.col("reason"))
+        stored = run_together(
+            spark,
+            partial(save_table, loaded, f"{graph_dir}/edges"),
+            partial(save_table, skipped, f"{graph_dir}/skipped_edges"),
+        )
     return LoadedGraph(nodes, *stored)
 
 

@@ -1,59 +1,90 @@
-"""Keeping stored tables current from change feeds, at a cost that follows the feeds' size."""
+"""Keeping stored tables current from change feeds, at a cost that follows the feeds' size.
+
+The tables remember when each row changed, deleted ones too. So batches may come in any order, and
+more than once. They are laid out by id, so a batch shuffles its own rows and never the stored ones.
+"""
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewright.operators import summaries
 from edgewright.operators.changes import (
-    apply_changes,
+    as_first_changes,
     compare_edges,
     describe_differences,
     is_delete,
     latest_changes,
 )
-from edgewright.operators.edges import edge_table
 from edgewright.operators.tables import union_aligned
 from edgewright.runtime.jobs import run_together
-from edgewright.runtime.scratch import materialize, save_table
-from edgewright.runtime.skew import join_lookup
+from edgewright.runtime.scratch import materialize, save_table, scratch_scope, stored_for_now
+from edgewright.runtime.skew import narrow_to
+from edgewright.schemas import RELATION_COLUMNS
 from edgewright.sources.keyed_table import KeyedTable
 
 
 def store_relations(relations: DataFrame, path: str) -> KeyedTable:
-    """Open the stored relation table, creating it from `relations` on first use."""
-    table = KeyedTable(relations.sparkSession, path, "id")
-    table.create(relations.withColumn("change_id", F.lit(None).cast("bigint")))
+    """Open the table of each relation's latest change, created from `relations` on first use."""
+    table = KeyedTable(relations.sparkSession, path, "id", bucketed=True)
+    table.create(as_first_changes(relations))
     return table
 
 
+def latest_with_stored(
+    table: KeyedTable, changes: DataFrame, before: int | None = None
+) -> DataFrame:
+    """For each id that a batch names, the latest of its changes there and in the table."""
+    batch = materialize(latest_changes(changes.select(*table.schema.names)))
+    return latest_changes(batch.unionByName(table.rows_of(batch, before)))
+
+
+@scratch_scope()
 def merge_relation_changes(table: KeyedTable, changes: DataFrame) -> None:
-    """Apply the last change of each id in a batch. A row records the change that gave it."""
-    table.merge(latest_changes(changes), removal=is_delete())
+    """Apply a batch. A change that is older than the stored one has no effect."""
+    table.merge(latest_with_stored(table, changes))
 
 
-def store_edges(relations: DataFrame, evidence: DataFrame, path: str) -> KeyedTable:
-    """Open the stored edge table, building it in full on first use."""
-    table = KeyedTable(relations.sparkSession, path, "rel_id")
-    table.create(edge_table(relations, evidence))
-    return table
+def current_relations(table: KeyedTable) -> DataFrame:
+    """The stored relations that are not deleted, each with the `change_id` that gave it."""
+    return table.read().where(~is_delete()).select(*RELATION_COLUMNS, "change_id")
 
 
-def refresh_edges(
-    table: KeyedTable,
-    relations: DataFrame,
-    evidence: DataFrame,
-    changes: DataFrame,
-    new_evidence: DataFrame,
-) -> None:
-    """Rebuild the edges of just the relations that either feed names, and merge them in.
+class EdgeStore:
+    """A stored edge table, and beside it the relation summaries that it is refreshed from.
 
-    `relations` and `evidence` are the state that the stored edges were made from. Joined
-    properties cannot be taken apart again, so they are rolled up anew from old and new evidence.
+    Joined properties cannot be taken apart again, so the summaries keep them as sets.
     """
-    touched = _touched_ids(changes, new_evidence)
-    edges = _edges_after(_only(relations, touched), _only(evidence, touched), changes, new_evidence)
-    table.merge(union_aligned([edges, touched.toDF("rel_id")]), removal=F.col("src").isNull())
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.summaries = KeyedTable(spark, f"{folder}/summaries", "id", bucketed=True)
+        self.edges = KeyedTable(spark, f"{folder}/edges", "rel_id", bucketed=True)
+
+    def create(self, relations: DataFrame, evidence: DataFrame) -> None:
+        """Build both tables in full, unless an earlier run has. The source is not needed again."""
+        self.summaries.create(summaries.summarize_source(relations, evidence))
+        self.edges.create(summaries.edges_from(self.summaries.read()))
+
+    @scratch_scope()
+    def refresh(self, changes: DataFrame, new_evidence: DataFrame) -> None:
+        """Rebuild the edges of just the relations that either feed names. Safe to repeat."""
+        updated = self.updated_summaries(changes, new_evidence)
+        self.summaries.merge(updated)
+        self.replace_edges(updated, summaries.edges_from(updated))
+
+    def updated_summaries(
+        self, changes: DataFrame, new_evidence: DataFrame, before: int | None = None
+    ) -> DataFrame:
+        """The summaries of the relations that the feeds name, as the feeds leave them."""
+        news = materialize(summaries.summarize_feeds(changes, new_evidence))
+        stored = self.summaries.rows_of(news, before)
+        return materialize(summaries.update_summaries(stored, news).drop("old"))
+
+    def replace_edges(self, ids: DataFrame, edges: DataFrame, version: int | None = None) -> None:
+        """Make `edges` the only edges of the relations with these `id`s."""
+        rows = union_aligned([edges, ids.selectExpr("id AS rel_id")])
+        self.edges.merge(rows, removal=F.col("src").isNull(), version=version)
 
 
 def export_release_difference(
@@ -67,14 +98,12 @@ def export_release_difference(
 
     Relations that neither feed names cannot differ, so neither release is built for them.
     """
-    touched = _touched_ids(changes, new_evidence)
-    relations, evidence = _only(relations, touched), _only(evidence, touched)
-    differences = materialize(
-        compare_edges(
-            edge_table(relations, evidence),
-            _edges_after(relations, evidence, changes, new_evidence),
-        )
-    )
+    with stored_for_now(summaries.summarize_feeds(changes, new_evidence)) as news:
+        named = news.select("id")
+        base = summaries.summarize_source(narrow_to(relations, named), narrow_to(evidence, named))
+        with stored_for_now(summaries.update_summaries(base, news)) as updated:
+            releases = map(summaries.edges_from, (updated.select("old.*"), updated))
+            differences = materialize(compare_edges(*releases))
     old, new = differences.select(F.inline("old")), differences.select(F.inline("new"))
     run_together(
         differences.sparkSession,
@@ -82,18 +111,3 @@ def export_release_difference(
         partial(save_table, new.exceptAll(old), f"{out_dir}/edges_to_add"),
     )
     return describe_differences(differences)
-
-
-def _touched_ids(changes: DataFrame, new_evidence: DataFrame) -> DataFrame:
-    return materialize(changes.select("id").union(new_evidence.select("id")).dropna().distinct())
-
-
-def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    return join_lookup(rows, ids, "id", "semi")
-
-
-def _edges_after(
-    relations: DataFrame, evidence: DataFrame, changes: DataFrame, new_evidence: DataFrame
-) -> DataFrame:
-    all_evidence = evidence.unionByName(new_evidence.select(*evidence.columns))
-    return edge_table(apply_changes(relations, changes), all_evidence)

@@ -4,6 +4,7 @@ The output folder gets `relations`, `relations_header`, `nodes`, `nodes_header`,
 rejected records per dataset under `quarantine`. A rerun replaces them all.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,15 @@ from edgewright.operators.edges import merge_edges
 from edgewright.operators.tables import Screened
 from edgewright.runtime.files import fingerprint
 from edgewright.runtime.jobs import attempt, run_together
-from edgewright.runtime.scratch import save_table
+from edgewright.runtime.scratch import save_table, scratch_scope
 from edgewright.schemas import EDGE_FAMILIES, RAW_LAYOUTS
-from edgewright.sources.delimited import ExtractFormat
+from edgewright.sources.extract_files import Extract, named_fields, scan_extracts
 from edgewright.sources.import_files import EDGE_FILE, NODE_FILE
 from edgewright.sources.stages import Stage, StageStore
 
+# A folder that holds the four extracts under their names, or the path of each by its name.
+RawFiles = str | Mapping[str, str]
+
 
 def quarantine(rejected: DataFrame, out_dir: str, dataset: str) -> DataFrame:
     """Store a dataset's rejected rows beside a job's output, and return the stored rows."""
@@ -35,18 +39,26 @@ def save_screened(rows: Screened, out_dir: str, dataset: str) -> DataFrame:
     return accepted
 
 
-def prepare(
-    spark: SparkSession,
-    raw_dir: str,
-    out_dir: str,
-    inline_header: bool = False,
-    raw_format: ExtractFormat = ExtractFormat(),
-) -> None:
-    """Clean, merge and export the four extracts in one go, storing nothing in between."""
-    cleaned = {name: _clean_extract(spark, raw_dir, name, raw_format) for name in RAW_LAYOUTS}
+def raw_extracts(raw: RawFiles) -> dict[str, Extract]:
+    """The four extracts with their layouts."""
+    return {
+        name: Extract(f"{raw}/{name}" if isinstance(raw, str) else raw[name], layout)
+        for name, layout in RAW_LAYOUTS.items()
+    }
+
+
+def prepare(spark: SparkSession, raw: RawFiles, out_dir: str, inline_header: bool = False) -> None:
+    """Clean, merge and export the four extracts in one go. Their lines may end in LF or CR LF."""
+    with scratch_scope():
+        prepare_records(scan_extracts(spark, raw_extracts(raw)), out_dir, inline_header)
+
+
+def prepare_records(scanned: DataFrame, out_dir: str, inline_header: bool = False) -> None:
+    """Like `prepare`, for extracts that have been scanned already."""
+    cleaned = {name: clean_extract(scanned, name) for name in RAW_LAYOUTS}
     edges = merge_edges(cleaned[family].accepted for family in EDGE_FAMILIES)
     run_together(
-        spark,
+        scanned.sparkSession,
         partial(EDGE_FILE.write, edges, out_dir, inline_header),
         partial(NODE_FILE.write, cleaned["node"].accepted, out_dir, inline_header),
         *[partial(quarantine, rows.rejected, out_dir, name) for name, rows in cleaned.items()],
@@ -54,33 +66,30 @@ def prepare(
 
 
 def prepare_in_stages(
-    stages: StageStore,
-    raw_dir: str,
-    out_dir: str,
-    inline_header: bool = False,
-    raw_format: ExtractFormat = ExtractFormat(),
+    stages: StageStore, raw: RawFiles, out_dir: str, inline_header: bool = False
 ) -> list[Stage]:
     """Like `prepare`, in five saved stages, so that a rerun goes on where a stopped run left off.
 
     A stage is redone if it was not finished or if an extract behind it has been written since.
     """
-    spark = stages.spark
-    with attempt(f"list the extracts in {raw_dir}"):
-        files = {name: fingerprint(spark, f"{raw_dir}/{name}") for name in RAW_LAYOUTS}
-    inputs = {name: f"{state} read as {raw_format}" for name, state in files.items()}
+    spark, extracts = stages.spark, raw_extracts(raw)
+    with attempt(f"list the extracts {raw}"):
+        inputs = {name: fingerprint(spark, extract.path) for name, extract in extracts.items()}
 
     def clean(dataset: str) -> DataFrame:
-        accepted, rejected = _clean_extract(spark, raw_dir, dataset, raw_format)
+        scanned = scan_extracts(spark, {dataset: extracts[dataset]})
+        accepted, rejected = clean_extract(scanned, dataset)
         quarantine(rejected, out_dir, dataset)
         return accepted
 
-    families = [stages.run(name, inputs[name], partial(clean, name)) for name in EDGE_FAMILIES]
-    edges = stages.run(
-        EDGE_FILE.name,
-        " ".join(inputs[name] for name in EDGE_FAMILIES),
-        lambda: merge_edges(family.rows for family in families),
-    )
-    nodes = stages.run(NODE_FILE.name, inputs["node"], partial(clean, "node"))
+    with scratch_scope():
+        families = [stages.run(name, inputs[name], partial(clean, name)) for name in EDGE_FAMILIES]
+        edges = stages.run(
+            EDGE_FILE.name,
+            " ".join(inputs[name] for name in EDGE_FAMILIES),
+            lambda: merge_edges(family.rows for family in families),
+        )
+        nodes = stages.run(NODE_FILE.name, inputs["node"], partial(clean, "node"))
     run_together(
         spark,
         partial(EDGE_FILE.write, edges.rows, out_dir, inline_header),
@@ -89,8 +98,6 @@ def prepare_in_stages(
     return [*families, edges, nodes]
 
 
-def _clean_extract(
-    spark: SparkSession, raw_dir: str, dataset: str, raw_format: ExtractFormat
-) -> Screened:
-    scan = raw_format.scan(spark, f"{raw_dir}/{dataset}", RAW_LAYOUTS[dataset])
-    return CLEANERS[dataset](scan)
+def clean_extract(scanned: DataFrame, dataset: str) -> Screened:
+    """Clean one dataset of a scan. A rejected record keeps its file, line and original text."""
+    return CLEANERS[dataset](named_fields(scanned, dataset, RAW_LAYOUTS[dataset]))

@@ -1,7 +1,7 @@
 """The extraction, preparation and maintenance jobs, ready to run on a folder of tables.
 
-Each function takes a session and that folder. What a job writes goes to a new folder under the
-session's checkpoint folder.
+Each function takes a session and that folder. What a job writes goes to `out_dir`, or else to a new
+folder under the session's checkpoint folder.
 """
 
 from functools import partial
@@ -17,27 +17,33 @@ from edgewright.operators.tables import union_labelled
 from edgewright.plans import building, exports, extraction, loading, maintenance
 from edgewright.plans.preparation import prepare, quarantine, save_screened
 from edgewright.runtime.jobs import run_together
-from edgewright.runtime.scratch import save_table, scratch_folder
+from edgewright.runtime.scratch import save_table, scratch_folder, scratch_scope
 from edgewright.schemas import NODE_COLUMNS, RAW_LAYOUTS
 from edgewright.sources import delimited
 from edgewright.sources.import_files import EDGE_FILE, NODE_FILE
 from edgewright.sources.tables import TableFolder
 
 
-def land_raw_extracts(tables: TableFolder) -> str:
-    """Write the four tables of raw records as extract files, and return their folder."""
+def land_raw_extracts(tables: TableFolder, out_dir: str) -> str:
+    """Write the four tables of raw records as extract files, and return their folder.
+
+    Records that no file can hold are quarantined under `out_dir`, as the dataset `unwritten`.
+    """
     raw_dir = scratch_folder(tables.spark, "raw")
-    landings = [
-        partial(delimited.land_quoted_records, tables.raw_records(name), f"{raw_dir}/{name}")
-        for name in RAW_LAYOUTS
-    ]
-    run_together(tables.spark, *landings)
+
+    def land(dataset: str) -> tuple[str, DataFrame]:
+        rows, n_fields = tables.raw_records(dataset), len(RAW_LAYOUTS[dataset])
+        return dataset, delimited.land_quoted_records(rows, f"{raw_dir}/{dataset}", n_fields)
+
+    left_out = run_together(tables.spark, *[partial(land, dataset) for dataset in RAW_LAYOUTS])
+    unwritten = union_labelled(dict(left_out), "dataset").selectExpr("*", "'malformed' AS reason")
+    quarantine(unwritten, out_dir, "unwritten")
     return raw_dir
 
 
-def extract_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_raw_files(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Write the four raw extracts, and list the records that the files hold."""
-    raw_dir = scratch_folder(spark, "raw")
+    raw_dir = out_dir or scratch_folder(spark, "raw")
     extraction.extract(TableFolder(spark, data_dir).source, raw_dir)
     written = {
         name: delimited.read_quoted_records(spark, f"{raw_dir}/{name}", layout)
@@ -46,50 +52,52 @@ def extract_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(written, "dataset")
 
 
-def unquoted_extract_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def unquoted_extract_write(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Write three extracts without quoting, and flag the records that a reader may misread."""
     source = TableFolder(spark, data_dir).source
-    return extraction.extract_plain(source, scratch_folder(spark, "plain"))
+    return extraction.extract_plain(source, out_dir or scratch_folder(spark, "plain"))
 
 
-def multiline_extract_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def multiline_extract_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str = ""
+) -> DataFrame:
     """Write the node extract as several quoted files and read it back without loss."""
     nodes = node_extract(TableFolder(spark, data_dir).entities)
-    path = scratch_folder(spark, "node")
+    path = out_dir or scratch_folder(spark, "node")
     per_file = min(nodes.count() // 4 + 1, delimited.RECORDS_PER_FILE)
     delimited.write_quoted(nodes, path, records_per_file=per_file)
     return delimited.read_quoted(spark, path, nodes.schema)
 
 
-def unquoted_node_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def unquoted_node_scan(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Read unquoted node files line by line, so that a stray quote swallows nothing."""
     lines = TableFolder(spark, data_dir).node_dump_lines.withColumnRenamed("line", "record")
-    out_dir = scratch_folder(spark, "node-dump")
+    out_dir = out_dir or scratch_folder(spark, "node-dump")
     unwritten = delimited.land_plain_records(lines, f"{out_dir}/files")
     records = delimited.read_lines(spark, f"{out_dir}/files").unionByName(unwritten)
     nodes = cleaning.type_nodes(delimited.parse_plain(records, NODE_COLUMNS))
     return save_screened(nodes, out_dir, "nodes")
 
 
-def clean_directed(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_directed(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Clean the raw directed extract into a typed table, quarantining bad records."""
-    return _save_cleaned(TableFolder(spark, data_dir), "directed")
+    return _save_cleaned(TableFolder(spark, data_dir), "directed", out_dir)
 
 
-def clean_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_undirected(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Clean the raw undirected extract into a typed table, with key lists split into two ends."""
-    return _save_cleaned(TableFolder(spark, data_dir), "undirected")
+    return _save_cleaned(TableFolder(spark, data_dir), "undirected", out_dir)
 
 
-def clean_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_attributes(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Clean the raw attribute extract into a typed table, with types that are safe to import."""
-    return _save_cleaned(TableFolder(spark, data_dir), "attribute")
+    return _save_cleaned(TableFolder(spark, data_dir), "attribute", out_dir)
 
 
-def clean_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_nodes(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Clean the raw node extract into the node import file, and return that file's rows."""
     nodes, rejected = cleaned_records(TableFolder(spark, data_dir), "node")
-    out_dir = scratch_folder(spark, "import")
+    out_dir = out_dir or scratch_folder(spark, "import")
     run_together(
         spark,
         partial(NODE_FILE.write, nodes, out_dir),
@@ -98,17 +106,18 @@ def clean_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return NODE_FILE.read(spark, out_dir)
 
 
-def merge_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_edges(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Merge the three cleaned edge families into the edge import file, and return its rows."""
     families = cleaned_edge_families(TableFolder(spark, data_dir))
-    out_dir = scratch_folder(spark, "import")
+    out_dir = out_dir or scratch_folder(spark, "import")
     EDGE_FILE.write(edges.merge_edges(families.values()), out_dir)
     return EDGE_FILE.read(spark, out_dir)
 
 
-def raw_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_record_rejects(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Quarantine every raw record that cleaning rejects, and list them with their reasons."""
-    tables, out_dir = TableFolder(spark, data_dir), scratch_folder(spark, "validation")
+    tables = TableFolder(spark, data_dir)
+    out_dir = out_dir or scratch_folder(spark, "validation")
 
     def validate(dataset: str) -> tuple[str, DataFrame]:
         rejected = cleaned_records(tables, dataset).rejected.select("record_id", "reason", "record")
@@ -118,10 +127,11 @@ def raw_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(dict(stored), "dataset")
 
 
-def prepare_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_import_files(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Turn the raw extracts into import files, and list the records that the files hold."""
-    out_dir = scratch_folder(spark, "import")
-    prepare(spark, land_raw_extracts(TableFolder(spark, data_dir)), out_dir)
+    out_dir = out_dir or scratch_folder(spark, "import")
+    with scratch_scope():
+        prepare(spark, land_raw_extracts(TableFolder(spark, data_dir), out_dir), out_dir)
     written = {
         name: delimited.read_quoted_records(spark, f"{out_dir}/{name}", file.columns)
         for file in (EDGE_FILE, NODE_FILE)
@@ -130,94 +140,99 @@ def prepare_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(written, "file_name")
 
 
-def load_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_import_files(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Prepare import files, load them by their headers, and return the edges that load."""
-    import_dir = scratch_folder(spark, "import")
-    prepare(spark, land_raw_extracts(TableFolder(spark, data_dir)), import_dir)
-    return loading.load(spark, import_dir, scratch_folder(spark, "graph")).edges
+    out_dir = out_dir or scratch_folder(spark, "load")
+    import_dir = f"{out_dir}/import"
+    with scratch_scope():
+        prepare(spark, land_raw_extracts(TableFolder(spark, data_dir), import_dir), import_dir)
+    return loading.load(spark, import_dir, f"{out_dir}/graph").edges
 
 
-def build_and_load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_and_load_graph(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Extract, prepare, and report per edge type and node label what a load takes in."""
     source = TableFolder(spark, data_dir).source
-    return building.build_through_files(source, scratch_folder(spark, "build"))
+    return building.build_through_files(source, out_dir or scratch_folder(spark, "build"))
 
 
-def inspect_repair_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspect_repair_export(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Export the graph with damaged nodes repaired, and report the counts to inspect."""
     source = TableFolder(spark, data_dir).source
-    return building.build_with_repair(source, scratch_folder(spark, "import"))
+    return building.build_with_repair(source, out_dir or scratch_folder(spark, "import"))
 
 
-def build_edge_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_edge_table(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Build and store the finished edge table straight from relations and evidence."""
-    tables = TableFolder(spark, data_dir)
-    return building.build_edges(tables.relations, tables.evidence, scratch_folder(spark, "graph"))
+    relations, evidence, _ = TableFolder(spark, data_dir).source
+    return building.build_edges(relations, evidence, out_dir or scratch_folder(spark, "graph"))
 
 
-def build_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_node_table(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Build and store the finished node table straight from the entities."""
     nodes = node_table(TableFolder(spark, data_dir).entities)
-    return save_table(nodes, scratch_folder(spark, "nodes"))
+    out_dir = out_dir or scratch_folder(spark, "nodes")
+    return save_table(nodes, f"{out_dir}/nodes")
 
 
-def unique_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_node_table(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Build and store the node table with one row per id, which is what an importer accepts."""
     nodes = one_row_per_id(node_table(TableFolder(spark, data_dir).entities))
-    return save_table(nodes, scratch_folder(spark, "nodes"))
+    out_dir = out_dir or scratch_folder(spark, "nodes")
+    return save_table(nodes, f"{out_dir}/nodes")
 
 
-def cypher_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def cypher_load_batches(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Cut the graph, without its dangling edges, into transactions for a running database."""
     source = TableFolder(spark, data_dir).source
-    return building.build_load_batches(source, scratch_folder(spark, "cypher"))
+    return building.build_load_batches(source, out_dir or scratch_folder(spark, "cypher"))
 
 
-def repair_swallowed_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_swallowed_nodes(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Build and store the node table with swallowed nodes recovered from their carriers."""
     repaired = repair_nodes(node_extract(TableFolder(spark, data_dir).entities))
-    return save_screened(repaired, scratch_folder(spark, "graph"), "nodes")
+    return save_screened(repaired, out_dir or scratch_folder(spark, "graph"), "nodes")
 
 
-def dense_id_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_id_export(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Export the edges with nodes renumbered from zero without gaps."""
     source = TableFolder(spark, data_dir).source
-    return exports.export_dense_ids(source, scratch_folder(spark, "dense"))
+    return exports.export_dense_ids(source, out_dir or scratch_folder(spark, "dense"))
 
 
-def organ_subgraph_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def organ_subgraph_export(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Export one subgraph per organ, and return the edges of them all."""
-    tables, out_dir = TableFolder(spark, data_dir), scratch_folder(spark, "organs")
+    tables = TableFolder(spark, data_dir)
+    out_dir = out_dir or scratch_folder(spark, "organs")
     exports.export_organ_subgraphs(tables.relations, tables.evidence, out_dir)
     return exports.read_organ_subgraphs(spark, out_dir)
 
 
-def upsert_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_relations(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Store the relations, merge their change feed in, and return the stored table."""
     tables = TableFolder(spark, data_dir)
-    stored = maintenance.store_relations(tables.relations, scratch_folder(spark, "relations"))
+    out_dir = out_dir or scratch_folder(spark, "relations")
+    stored = maintenance.store_relations(tables.relations, out_dir)
     maintenance.merge_relation_changes(stored, tables.relation_changes)
-    return stored.read()
+    return maintenance.current_relations(stored)
 
 
-def node_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_history(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Store every version of each changed entity with the period in which it held."""
     versions = entity_versions(TableFolder(spark, data_dir).entity_changes)
-    return save_table(versions, scratch_folder(spark, "node-history"))
+    out_dir = out_dir or scratch_folder(spark, "node-history")
+    return save_table(versions, f"{out_dir}/versions")
 
 
-def refresh_edge_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_edge_table(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Store the edge table, bring it up to date from both feeds, and return it."""
     tables = TableFolder(spark, data_dir)
-    relations, evidence = tables.relations, tables.evidence
-    stored = maintenance.store_edges(relations, evidence, scratch_folder(spark, "edges"))
-    maintenance.refresh_edges(
-        stored, relations, evidence, tables.relation_changes, tables.evidence_feed
-    )
-    return stored.read()
+    store = maintenance.EdgeStore(spark, out_dir or scratch_folder(spark, "edges"))
+    store.create(tables.relations, tables.evidence)
+    store.refresh(tables.relation_changes, tables.evidence_feed)
+    return store.edges.read()
 
 
-def edge_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_release_diff(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Tell which relations' edges the two feeds add, remove or change."""
     tables = TableFolder(spark, data_dir)
     return maintenance.export_release_difference(
@@ -225,10 +240,10 @@ def edge_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.evidence,
         tables.relation_changes,
         tables.evidence_feed,
-        scratch_folder(spark, "release"),
+        out_dir or scratch_folder(spark, "release"),
     )
 
 
-def _save_cleaned(tables: TableFolder, dataset: str) -> DataFrame:
-    out_dir = scratch_folder(tables.spark, "cleaned")
+def _save_cleaned(tables: TableFolder, dataset: str, out_dir: str) -> DataFrame:
+    out_dir = out_dir or scratch_folder(tables.spark, "cleaned")
     return save_screened(cleaned_records(tables, dataset), out_dir, dataset)

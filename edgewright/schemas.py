@@ -1,5 +1,7 @@
 """Declared schemas of the input tables, the raw extracts and the finished graph."""
 
+from collections.abc import Iterable
+
 CONTEXT_PROPERTIES = (
     "biomarkertype",
     "celllinename",
@@ -15,6 +17,7 @@ UNDIRECTED_PROPERTIES = ("effect", "mechanism", *CONTEXT_PROPERTIES)
 PROPERTIES = (*UNDIRECTED_PROPERTIES, *TRIAL_PROPERTIES)
 
 KEY_LISTS = ("inkey", "outkey", "inoutkey")
+RELATION_COLUMNS = ("id", *KEY_LISTS, "controltype", "relationship", "attributes", "num_refs")
 ENTITY_COLUMNS = ("id", "name", "nodetype")
 
 EDGE_COLUMNS = (
@@ -66,3 +69,9 @@ EDGE_SCHEMA = ", ".join(f"{name} {_EDGE_NUMBERS.get(name, 'string')}" for name i
 
 RAW_RECORD_SCHEMA = "record_id bigint, record string"
 DUMP_LINE_SCHEMA = "line_id bigint, file_name string, line string"
+
+
+def with_properties(schema: str, columns: Iterable[str]) -> str:
+    """A schema followed by those properties that are among the columns, in any case."""
+    present = {column.lower() for column in columns}
+    return ", ".join([schema, *[f"{name} string" for name in PROPERTIES if name in present]])

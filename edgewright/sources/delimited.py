@@ -1,15 +1,14 @@
 """Pipe-delimited files, in the two dialects that `edgewright.functions.records` describes.
 
-The scans return every field as text, whether the record is `malformed`, and, at least if it is,
-its text as `record`. `edgewright.operators.cleaning` takes it from there.
+The parsers return every field as text, whether the record is `malformed`, and its text as `record`.
+`edgewright.operators.cleaning` takes it from there. Quoted files from elsewhere are read by
+`edgewright.sources.extract_files`.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from edgewright.functions import records
@@ -19,8 +18,8 @@ from edgewright.runtime.jobs import attempt
 
 LINE_END = "\n"
 
-# A file whose quoted fields may hold line breaks can only be read from its start, by one task.
-# Writing bounded parts keeps the readers parallel however the writer's input was partitioned.
+# CSV readers take a file whose quoted fields may hold line breaks from its start, in one task.
+# Writing bounded parts keeps them parallel however the writer's input was partitioned.
 RECORDS_PER_FILE = 500_000
 
 _QUOTED_DIALECT = {
@@ -71,29 +70,6 @@ def read_quoted_records(spark: SparkSession, path: str, fields: Sequence[str]) -
     return read_quoted(spark, path, schema).select(records.quoted_record(schema).alias("record"))
 
 
-def scan_quoted(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    fields: Sequence[str],
-    line_end: str = LINE_END,
-) -> DataFrame:
-    """Scan untrusted quoted files, in a batch or as a stream, marking records of a wrong length."""
-    reader = reader.schema(records.text_schema([*fields, "record"])).options(
-        **_QUOTED_DIALECT,
-        lineSep=line_end,
-        multiLine=True,
-        columnNameOfCorruptRecord="record",
-        # A parser that skips unused fields does not notice that a record has too many or too few.
-        columnPruning=False,
-    )
-    with attempt(f"read {path}"):
-        parsed = reader.csv(path)
-    without_line_ends = F.regexp_replace("record", r"\A[\r\n]+|\r?\n\z", "")
-    return parsed.withColumns(
-        {"record": without_line_ends, "malformed": F.col("record").isNotNull()}
-    )
-
-
 def parse_quoted(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Split the `record` column of a table by position; its other columns are kept."""
     return _name_fields(with_column_once(rows, "pieces", records.split_quoted("record")), fields)
@@ -118,28 +94,10 @@ def write_lines(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
         writer.text(path, lineSep=LINE_END)
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str = LINE_END) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read each line as a `record`. Large files are split among tasks."""
     with attempt(f"read {path}"):
-        return spark.read.schema("record string").text(path, lineSep=line_end)
-
-
-@dataclass(frozen=True)
-class ExtractFormat:
-    """How quoted extract files were written. The defaults fit those of `write_quoted`.
-
-    With `one_line_records`, a file of any size is split among tasks and an unclosed quote spoils
-    only its own line, but the lines of a record that does hold a line break are rejected.
-    """
-
-    line_end: str = LINE_END
-    one_line_records: bool = False
-
-    def scan(self, spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
-        """Scan a file, or a folder of files, by position."""
-        if self.one_line_records:
-            return parse_quoted(read_lines(spark, path, self.line_end), fields)
-        return scan_quoted(spark.read, path, fields, self.line_end)
+        return spark.read.schema("record string").text(path, lineSep=LINE_END)
 
 
 def plain_records(rows: DataFrame) -> DataFrame:
@@ -150,16 +108,19 @@ def plain_records(rows: DataFrame) -> DataFrame:
     )
 
 
-def land_quoted_records(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Turn a table of quoted records back into extract files.
+def land_quoted_records(
+    rows: DataFrame, path: str, n_fields: int, mode: str = "overwrite"
+) -> DataFrame:
+    """Turn a table of quoted records back into extract files, without altering any.
 
-    In a file, a record with broken quoting would swallow its neighbours and an empty one would go
-    unseen. Such a record is stored as one quoted field, so that readers reject it and it alone.
+    Returns the records that a file cannot keep apart from their neighbours, which are not written:
+    malformed ones with a line break or an unclosed quote.
     """
-    record = F.col("record")
-    safe = records.is_well_quoted("record") & (record != "") & ~record.startswith(_BYTE_ORDER_MARK)
-    framed = F.when(safe, record).otherwise(records.as_one_field("record"))
-    write_lines(rows.select(framed.alias("record")), path, mode)
+    is_malformed = ~F.size(records.split_quoted("record")).eqNullSafe(n_fields)
+    spills = F.col("record").rlike(r"[\r\n]") | records.ends_inside_quotes("record")
+    unfit = (spills & is_malformed) | F.col("record").startswith(_BYTE_ORDER_MARK)
+    write_lines(rows.where(~unfit), path, mode)
+    return rows.where(unfit).select("record")
 
 
 def land_plain_records(rows: DataFrame, path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from edgewright.operators.tables import empty_table, union_aligned
 from edgewright.runtime import files
 from edgewright.runtime.jobs import JobError, attempt
 from edgewright.runtime.skew import join_lookup
+from edgewright.sources.buckets import read_bucketed, write_bucketed
 
 MARKER = "_COMMITTED"
 SCHEMA_FILE = "_SCHEMA"
@@ -30,12 +31,16 @@ _VERSION = "_version"
 
 
 class KeyedTable:
-    """A stored table in which all rows of a key are replaced or removed together."""
+    """A stored table in which all rows of a key are replaced or removed together.
 
-    def __init__(self, spark: SparkSession, path: str, *key: str) -> None:
+    With `bucketed`, snapshots are laid out by key, and neither a read nor a lookup shuffles them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *key: str, bucketed: bool = False) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.bucketed = bucketed
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -84,17 +89,28 @@ class KeyedTable:
         """The current rows, or the rows as they were before a given version."""
         return self._combine(self._require(self._live_folders(before)))
 
-    def _combine(self, folders: list[str]) -> DataFrame:
-        snapshot = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folders[0]}")
+    def rows_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, for the keys that occur in a stored table."""
+        wanted = keys.select(*self.key).distinct()
+        return self._combine(self._require(self._live_folders(before)), wanted)
+
+    def _combine(self, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else rows.join(wanted, self.key, "semi")
+
+        snapshot = narrowed(self._read_snapshot(f"{self.path}/{folders[0]}"))
         if len(folders) == 1:
             return snapshot
         reader = self.spark.read.schema(StructType(list(self.schema)).add(_REMOVED, "boolean"))
         change_sets = [
-            reader.parquet(f"{self.path}/{folder}").withColumn(_VERSION, F.lit(_version_of(folder)))
+            narrowed(reader.parquet(f"{self.path}/{folder}")).withColumn(
+                _VERSION, F.lit(_version_of(folder))
+            )
             for folder in folders[1:]
         ]
         changes = union_aligned(change_sets)
-        untouched = join_lookup(snapshot, changes.select(*self.key), self.key, "anti")
+        hot = {} if self.bucketed else None
+        untouched = join_lookup(snapshot, changes.select(*self.key), self.key, "anti", hot)
         standing = [change_sets[-1]]
         if len(change_sets) > 1:
             newest = F.max(_VERSION).over(Window.partitionBy(*self.key))
@@ -103,6 +119,11 @@ class KeyedTable:
         current = union_aligned(standing).where(~F.col(_REMOVED)).select(*snapshot.columns)
         return current.unionByName(untouched)
 
+    def _read_snapshot(self, folder: str) -> DataFrame:
+        if self.bucketed:
+            return read_bucketed(self.spark, folder, self.schema, self.key)
+        return self.spark.read.schema(self.schema).parquet(folder)
+
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The newest committed snapshot and the committed change sets after it, oldest first."""
         live: list[str] = []
@@ -123,7 +144,10 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{_folder_name(version, kind)}"
         with attempt(f"write {folder}"):
-            rows.write.mode("overwrite").parquet(folder)
+            if self.bucketed and kind == "snapshot":
+                write_bucketed(rows, folder, self.key)
+            else:
+                rows.write.mode("overwrite").parquet(folder)
             files.write_text(self.spark, f"{folder}/{MARKER}", "")
 
 

@@ -12,6 +12,7 @@ from edgewright.operators.nodes import node_table
 from edgewright.runtime.scratch import scratch_folder
 from edgewright.schemas import RAW_LAYOUTS
 from edgewright.sources import delimited
+from edgewright.sources.extract_files import Extract, named_fields, scan_extracts
 from edgewright.sources.import_files import EDGE_FILE, NODE_FILE
 from edgewright.sources.stages import StageStore
 from edgewright.sources.tables import TableFolder
@@ -27,9 +28,10 @@ def relations_as_quoted_records(spark: SparkSession, data_dir: str) -> DataFrame
 def directed_file_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the directed extract from files by position: the fields of its well-formed records."""
     path, layout = scratch_folder(spark, "directed"), RAW_LAYOUTS["directed"]
-    delimited.land_quoted_records(TableFolder(spark, data_dir).raw_records("directed"), path)
-    scan = delimited.scan_quoted(spark.read, path, layout)
-    return scan.where(~F.col("malformed")).select(*layout).fillna("")
+    raw_records = TableFolder(spark, data_dir).raw_records("directed")
+    delimited.land_quoted_records(raw_records, path, len(layout))
+    scanned = scan_extracts(spark, {"directed": Extract(path, layout)})
+    return named_fields(scanned, "directed", layout).where("NOT malformed").select(*layout)
 
 
 def attributes_through_plain_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,17 @@ class TableFolder:
 
     @property
     def source(self) -> Source:
-        """Relations, evidence and entities together."""
-        return Source(self.relations, self.evidence, self.entities)
+        """Relations, evidence and entities together, with each property wherever it is stored."""
+        return Source(
+            self._with_stored_properties("kg_control", schemas.RELATION_SCHEMA),
+            self._with_stored_properties("kg_reference", "id bigint"),
+            self.entities,
+        )
+
+    def _with_stored_properties(self, table: str, schema: str) -> DataFrame:
+        with attempt(f"read the table {table} in {self.path}"):
+            stored = self.spark.read.parquet(f"{self.path}/{table}.parquet").columns
+        return self.read(table, schemas.with_properties(schema, stored))
 
     @property
     def relation_changes(self) -> DataFrame:

@@ -8,8 +8,7 @@ from edgewright.functions.relations import NEGATIVE, POSITIVE, effect_sign, rela
 from edgewright.functions.sql_text import for_each
 from edgewright.functions.text import PLACEHOLDER, distinct_string_agg
 from edgewright.operators.tables import union_aligned
-from edgewright.runtime.scratch import stored_for_now
-from edgewright.runtime.skew import narrow_to
+from edgewright.runtime.scratch import materialize
 from edgewright.schemas import PROPERTIES
 from edgewright.sources.keyed_table import KeyedTable
 from edgewright.streaming.runner import start_merging
@@ -84,20 +83,24 @@ def hourly_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 def count_hourly(
     events: DataFrame, relations: DataFrame, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the numbers of events and of distinct relations per UTC hour and relation type."""
+    """Keep the numbers of events and of distinct relations per UTC hour and relation type.
+
+    The relations' types are stored at the first start, laid out by id for each batch to look up.
+    """
     table = hourly_table(events.sparkSession, out_dir)
     table.create_empty(_HOURLY_SCHEMA)
-    types = relations.select("id", relation_type().alias("rel_type"))
+    types = KeyedTable(events.sparkSession, f"{out_dir}/relation_types", "id", bucketed=True)
+    types.create(relations.select("id", relation_type().alias("rel_type")))
     sums = for_each(["n_events", "n_relations"], "sum({0})")
 
     def add(batch: DataFrame, version: int) -> None:
         # Counting comes before the join, so a much cited relation meets its type once per hour.
-        with stored_for_now(batch.groupBy("hour_start", "id").agg(*sums)) as per_relation:
-            typed = per_relation.join(narrow_to(types, per_relation.select("id")), "id", "left")
-            added = typed.fillna(PLACEHOLDER, ["rel_type"]).withColumn("new", F.lit(True))
-            counts = union_aligned([added, table.read(before=version)])
-            totals = counts.groupBy(*table.key).agg(*sums, F.max("new").alias("touched"))
-            table.merge(totals.where("touched"), version=version)
+        per_relation = materialize(batch.groupBy("hour_start", "id").agg(*sums))
+        typed = per_relation.join(types.rows_of(per_relation), "id", "left")
+        added = typed.fillna(PLACEHOLDER, ["rel_type"]).withColumn("new", F.lit(True))
+        counts = union_aligned([added, table.read(before=version)])
+        totals = counts.groupBy(*table.key).agg(*sums, F.max("new").alias("touched"))
+        table.merge(totals.where("touched"), version=version)
 
     return start_merging(_first_sightings(events), add, out_dir, interval)
 

@@ -1,6 +1,8 @@
 """The finished node table, kept current from entity changes that may come out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,10 +27,15 @@ def upsert_nodes(
     """
     table = stored_nodes(entities.sparkSession, out_dir)
     table.create(node_table(entities))
+    return start_merging(latest_changes(changes), partial(merge_nodes, table), out_dir, interval)
+
+
+def merge_nodes(table: KeyedTable, latest: DataFrame, version: int) -> None:
+    """Make the stored nodes of each id what its latest change says."""
+    nodes = finish_nodes(latest.withColumn("label", F.col("nodetype")))
+    table.merge(nodes, removal=leaves_no_node(), version=version)
 
-    def merge(latest: DataFrame, version: int) -> None:
-        nodes = finish_nodes(latest.withColumnRenamed("nodetype", "label"))
-        gone = is_delete() | F.isnull("name") | F.isnull("label")
-        table.merge(nodes, removal=gone, version=version)
 
-    return start_merging(latest_changes(changes), merge, out_dir, interval)
+def leaves_no_node() -> Column:
+    """Whether a change deletes its entity or leaves it incomplete."""
+    return is_delete() | F.isnull("name") | F.isnull("nodetype")

@@ -1,7 +1,7 @@
 """The streaming jobs, backfilled from a folder of tables.
 
 Each function delivers its feed as files in several parts, stops and restarts the job between them,
-and returns the table that the job has kept.
+and returns the table that the job has kept in `out_dir`, or else in a new checkpoint folder.
 """
 
 from functools import partial
@@ -10,75 +10,99 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewright.runtime.scratch import scratch_folder
-from edgewright.schemas import EDGE_FAMILIES
+from edgewright.schemas import EDGE_FAMILIES, RAW_LAYOUTS
 from edgewright.sources.delimited import land_quoted_records
 from edgewright.sources.tables import TableFolder
 from edgewright.streaming import evidence, landing, nodes, raw_edges, waiting
+from edgewright.streaming.live_graph import LiveGraph
 from edgewright.streaming.runner import Feed, replay
 
 
-def stream_raw_edge_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_edge_ingest(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Ingest raw edge extracts as their files arrive, into one cleaned, deduplicated table."""
     tables = TableFolder(spark, data_dir)
-    raw_dir, out_dir = scratch_folder(spark, "inbox"), scratch_folder(spark, "edge-ingest")
-    append = partial(land_quoted_records, mode="append")
+    raw_dir = scratch_folder(spark, "inbox")
+    out_dir = out_dir or scratch_folder(spark, "edge-ingest")
+
+    def land(dataset: str, rows: DataFrame, inbox: str) -> None:
+        unwritten = land_quoted_records(rows, inbox, len(RAW_LAYOUTS[dataset]), mode="append")
+        rejected = unwritten.withColumns({"dataset": F.lit(dataset), "reason": F.lit("malformed")})
+        rejected.write.mode("append").parquet(f"{out_dir}/unwritten")
+
     feeds = [
-        Feed(tables.raw_records(name), F.col("record_id"), f"{raw_dir}/{name}", append)
+        Feed(tables.raw_records(name), F.col("record_id"), f"{raw_dir}/{name}", partial(land, name))
         for name in EDGE_FAMILIES
     ]
     replay(feeds, lambda: raw_edges.ingest_raw_edges(spark, raw_dir, out_dir))
     return raw_edges.read_ingested_edges(spark, out_dir)
 
 
-def stream_evidence_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_evidence_landing(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Land the evidence feed exactly once, and list where each event went."""
     feed = _logged(TableFolder(spark, data_dir).evidence_feed)
-    out_dir = scratch_folder(spark, "landing")
+    out_dir = out_dir or scratch_folder(spark, "landing")
     replay([feed], lambda: [landing.land_evidence(feed.stream(), out_dir)])
     landed = landing.read_landed(spark, out_dir).withColumnRenamed("id", "rel_id")
     return landed.select("event_id", "rel_id", "found_at", "logged_at", "route")
 
 
-def stream_evidence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_evidence_rollup(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Keep each relation's rolled-up properties current as evidence streams in."""
     feed = _logged(TableFolder(spark, data_dir).evidence_feed)
-    out_dir = scratch_folder(spark, "rollup")
+    out_dir = out_dir or scratch_folder(spark, "rollup")
     replay([feed], lambda: [evidence.roll_up_evidence(feed.stream(), out_dir)])
     return evidence.rollup_table(spark, out_dir).read()
 
 
-def stream_effect_conflict_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_effect_conflict_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str = ""
+) -> DataFrame:
     """Alert when streamed evidence gives one relation both a positive and a negative effect."""
     feed = _logged(TableFolder(spark, data_dir).evidence_feed)
-    out_dir = scratch_folder(spark, "alerts")
+    out_dir = out_dir or scratch_folder(spark, "alerts")
     replay([feed], lambda: [evidence.alert_on_conflicts(feed.stream(), out_dir)])
     return evidence.alert_table(spark, out_dir).read()
 
 
-def stream_hourly_evidence_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_evidence_by_type(
+    spark: SparkSession, data_dir: str, out_dir: str = ""
+) -> DataFrame:
     """Monitor how much evidence comes in per hour and relation type."""
-    tables, out_dir = TableFolder(spark, data_dir), scratch_folder(spark, "hourly")
+    tables = TableFolder(spark, data_dir)
+    out_dir = out_dir or scratch_folder(spark, "hourly")
     feed = _logged(tables.evidence_feed)
     replay([feed], lambda: [evidence.count_hourly(feed.stream(), tables.relations, out_dir)])
     return evidence.hourly_table(spark, out_dir).read()
 
 
-def stream_node_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_node_upserts(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Keep the finished node table current from changes that may come out of order."""
-    tables, out_dir = TableFolder(spark, data_dir), scratch_folder(spark, "node-upserts")
+    tables = TableFolder(spark, data_dir)
+    out_dir = out_dir or scratch_folder(spark, "node-upserts")
     feed = _logged(tables.entity_changes)
     replay([feed], lambda: [nodes.upsert_nodes(feed.stream(), tables.entities, out_dir)])
     return nodes.stored_nodes(spark, out_dir).read()
 
 
-def stream_edges_awaiting_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edges_awaiting_nodes(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Hold each inserted relation back until both its nodes have arrived."""
-    tables, out_dir = TableFolder(spark, data_dir), scratch_folder(spark, "waiting")
+    tables = TableFolder(spark, data_dir)
+    out_dir = out_dir or scratch_folder(spark, "waiting")
     relations, entities = _logged(tables.relation_changes), _logged(tables.entity_changes)
     release = partial(waiting.release_when_ready, entities=tables.entities, out_dir=out_dir)
     replay([relations, entities], lambda: [release(relations.stream(), entities.stream())])
     return waiting.inserted_relations(spark, out_dir).read().drop("logged_at")
 
 
+def stream_live_graph(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Keep nodes and edges current from all three feeds, and flag the edges that can be loaded."""
+    tables = TableFolder(spark, data_dir)
+    graph, source = LiveGraph(spark, out_dir or scratch_folder(spark, "live")), tables.source
+    stored = tables.relation_changes, tables.evidence_feed, tables.entity_changes
+    feeds = [_logged(rows) for rows in stored]
+    replay(feeds, lambda: [graph.follow(source, *[feed.stream() for feed in feeds])])
+    return graph.edges()
+
+
 def _logged(rows: DataFrame) -> Feed:
     return Feed(rows, F.unix_seconds("logged_at"), scratch_folder(rows.sparkSession, "inbox"))

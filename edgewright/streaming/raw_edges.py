@@ -1,15 +1,20 @@
 """Raw edge extracts, cleaned into one deduplicated edge table as their files arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgewright.operators.cleaning import CLEANERS
 from edgewright.operators.edges import fill_defaults, upper_case_types
 from edgewright.operators.tables import union_aligned, union_labelled
-from edgewright.schemas import EDGE_COLUMNS, EDGE_FAMILIES, EDGE_SCHEMA, RAW_LAYOUTS
-from edgewright.sources.delimited import scan_quoted
-from edgewright.streaming.runner import start
+from edgewright.plans.preparation import clean_extract, raw_extracts
+from edgewright.runtime.files import make_folder
+from edgewright.runtime.jobs import attempt, run_together
+from edgewright.runtime.scratch import save_table
+from edgewright.schemas import EDGE_COLUMNS, EDGE_FAMILIES, EDGE_SCHEMA
+from edgewright.sources.extract_files import extract_lines, gather_records
+from edgewright.streaming.runner import file_stream, start, start_merging
 
 
 def ingest_raw_edges(
@@ -17,30 +22,35 @@ def ingest_raw_edges(
 ) -> list[StreamingQuery]:
     """Follow the `directed`, `undirected` and `attribute` folders into `edges` and `quarantine`.
 
-    Returns the two streams that write them. The state holds a SHA-256 digest of each edge, which
-    has a fixed size however long the edge's properties are.
+    Returns two streams. The first parses each record once, as a batch preparation does, and routes
+    it. The second drops the copies among the cleaned edges, also those of a replayed batch. Its
+    state holds a SHA-256 digest of each edge, which has a fixed size however long the edge is.
     """
-    cleaned = {
-        name: CLEANERS[name](scan_quoted(spark.readStream, f"{raw_dir}/{name}", RAW_LAYOUTS[name]))
-        for name in EDGE_FAMILIES
-    }
-    filled = fill_defaults(union_aligned(rows.accepted for rows in cleaned.values()))
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*EDGE_COLUMNS)), 256))
-    distinct = filled.withColumn("digest", digest).dropDuplicates(["digest"])
-    rejected = {name: rows.rejected for name, rows in cleaned.items()}
-    tables = {
-        "edges": upper_case_types(distinct.select(*EDGE_COLUMNS)),
-        "quarantine": union_labelled(rejected, "dataset"),
-    }
-    return [
-        start(
-            spark,
-            rows.writeStream.format("parquet").option("path", f"{out_dir}/{name}"),
-            f"{out_dir}/checkpoint/{name}",
-            interval,
+    cleaned_dir = f"{out_dir}/cleaned"
+
+    def route(lines: DataFrame, number: int) -> None:
+        scanned = gather_records(lines)
+        cleaned = {name: clean_extract(scanned, name) for name in EDGE_FAMILIES}
+        edges = fill_defaults(union_aligned(rows.accepted for rows in cleaned.values()))
+        rejects = union_labelled({name: rows.rejected for name, rows in cleaned.items()}, "dataset")
+        run_together(
+            lines.sparkSession,
+            partial(edges.write.mode("append").parquet, cleaned_dir),
+            partial(save_table, rejects, f"{out_dir}/quarantine/batch={number}"),
         )
-        for name, rows in tables.items()
-    ]
+
+    extracts = {name: raw_extracts(raw_dir)[name] for name in EDGE_FAMILIES}
+    make_folder(spark, cleaned_dir)
+    cleaning = start_merging(extract_lines(file_stream(spark), extracts), route, out_dir, interval)
+    if interval is None:
+        with attempt(f"clean the extracts in {raw_dir}"):
+            cleaning.awaitTermination()
+    arrived = file_stream(spark).schema(EDGE_SCHEMA).parquet(cleaned_dir)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*EDGE_COLUMNS)), 256))
+    distinct = arrived.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    sink = upper_case_types(distinct).writeStream.format("parquet")
+    sink = sink.option("path", f"{out_dir}/edges")
+    return [cleaning, start(spark, sink, f"{out_dir}/edge_checkpoint", interval)]
 
 
 def read_ingested_edges(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -7,15 +7,25 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from edgewright.runtime.jobs import attempt, run_together
+from edgewright.runtime.scratch import scratch_scope
 from edgewright.runtime.sizing import partitions_for
 
 DELIVERIES = 3
 
+# A backlog is worked off in batches of about this much input from each folder.
+BYTES_PER_BATCH = 4 << 30
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files whose batches stay bounded."""
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 @contextmanager
@@ -38,10 +48,13 @@ def start(
     """Run every `interval`, such as "1 minute"; without one, take what has arrived and stop.
 
     State grows with the number of keys, so it is kept in RocksDB rather than on the heap, unless
-    the session names a state store of its own.
+    the session names a state store of its own. A batch checkpoints only the keys that it changed.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _starting_with(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
+    with (
+        _starting_with(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)),
+        _starting_with(spark, _CHANGELOG, spark.conf.get(_CHANGELOG, "true")),
+    ):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -53,10 +66,15 @@ def start_merging(
 ) -> StreamingQuery:
     """Call `merge` with the rows that each batch changed, and the batch's number counted from 1.
 
-    A batch that Spark replays after a failure has the same number as before.
+    A batch that Spark replays after a failure has the same number as before. Its scratch tables
+    are released when it ends.
     """
-    writer = updates.writeStream.outputMode("update")
-    numbered = writer.foreachBatch(lambda batch, batch_id: merge(batch, batch_id + 1))
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            merge(batch, batch_id + 1)
+
+    numbered = updates.writeStream.outputMode("update").foreachBatch(merge_batch)
     return start(updates.sparkSession, numbered, f"{out_dir}/checkpoint", interval)
 
 
@@ -74,7 +92,7 @@ class Feed(NamedTuple):
 
     def stream(self) -> DataFrame:
         """The inbox's Parquet files as a stream with the schema of the stored rows."""
-        return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(self.inbox)
+        return file_stream(self.rows.sparkSession).schema(self.rows.schema).parquet(self.inbox)
 
     def split(self, n_parts: int) -> list[DataFrame]:
         """All rows, in parts of about equal size in order of arrival."""

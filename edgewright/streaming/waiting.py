@@ -1,7 +1,8 @@
 """Newly inserted relations, held back until both their nodes have arrived.
 
 A relation may wait without limit, and a hub may be awaited by very many. So the waiting relations
-lie in a table that each batch joins, and not in the state of a single key.
+lie in a table, and not in the state of a single key. A batch decides its own inserts and those that
+wait for the nodes that it brings, and looks up only their ends among the known nodes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgewright.functions.relations import endpoints
+from edgewright.graph.links import ends_of
 from edgewright.operators.changes import is_delete
-from edgewright.runtime.skew import join_both_ends
+from edgewright.runtime.scratch import materialize
+from edgewright.runtime.skew import join_both_ends, join_lookup
 from edgewright.sources.keyed_table import KeyedTable
 from edgewright.streaming.runner import start_merging
 
@@ -27,7 +30,7 @@ def inserted_relations(spark: SparkSession, out_dir: str) -> KeyedTable:
     A relation's `status` is `pending` until both nodes are known. It is then released: as `ready`
     if they were known when it was logged, and otherwise as `waited`. `ready_at` tells since when.
     """
-    return KeyedTable(spark, f"{out_dir}/relations", "change_id")
+    return KeyedTable(spark, f"{out_dir}/relations", "change_id", bucketed=True)
 
 
 def release_when_ready(
@@ -41,16 +44,19 @@ def release_when_ready(
     spark = entities.sparkSession
     relations = inserted_relations(spark, out_dir)
     relations.create_empty(_RELATION_SCHEMA)
-    known = KeyedTable(spark, f"{out_dir}/known_nodes", "id")
+    known = KeyedTable(spark, f"{out_dir}/known_nodes", "id", bucketed=True)
     from_outset = F.lit(None).cast("timestamp").alias("since")
     known.create(entities.select("id", from_outset).dropna(subset="id").distinct())
 
     def merge(batch: DataFrame, version: int) -> None:
-        news = _earlier_arrivals(batch.dropna(subset="id"), known.read(before=version))
+        earliest = F.min("logged_at").alias("logged_at")
+        sighted = materialize(batch.dropna(subset="id").groupBy("id").agg(earliest))
+        news = materialize(_earlier_arrivals(sighted, known.rows_of(sighted, before=version)))
         known.merge(news, version=version)
         inserts = batch.dropna(subset="change_id").select(*_INSERT_COLUMNS)
-        updates = _decide(inserts, relations.read(before=version), known.read())
-        relations.merge(updates, version=version)
+        woken = _awaiting(relations.read(before=version), news)
+        cases = materialize(inserts.unionByName(woken).distinct())
+        relations.merge(_decide(cases, known.rows_of(ends_of(cases))), version=version)
 
     src, dst = endpoints()
     inserted = relation_changes.where(F.col("op") == "insert")
@@ -60,26 +66,25 @@ def release_when_ready(
     return start_merging(both, merge, out_dir, interval)
 
 
-def _earlier_arrivals(sightings: DataFrame, known: DataFrame) -> DataFrame:
+def _earlier_arrivals(sighted: DataFrame, known: DataFrame) -> DataFrame:
     """The nodes that are new, or turn out to have been logged earlier than was known."""
-    earliest = sightings.groupBy("id").agg(F.min("logged_at").alias("logged_at"))
-    compared = earliest.join(known.withColumn("known", F.lit(True)), "id", "left")
+    compared = sighted.join(known.withColumn("known", F.lit(True)), "id", "left")
     news = compared.where(F.col("known").isNull() | (F.col("logged_at") < F.col("since")))
     return news.select("id", F.col("logged_at").alias("since"))
 
 
-def _decide(inserts: DataFrame, stored: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of new relations, and of stored ones whose time of readiness has changed."""
-    unsettled = stored.where(F.col("status") != "ready")
-    open_cases = inserts.unionByName(unsettled, allowMissingColumns=True)
-    with_nodes = join_both_ends(
-        open_cases.dropDuplicates(["change_id"]), known.withColumn("known", F.lit(True)), "left"
-    )
+def _awaiting(stored: DataFrame, news: DataFrame) -> DataFrame:
+    """The stored relations whose time of readiness the news may change."""
+    by_end = stored.where("status != 'ready'").withColumn("id", F.explode(F.array("src", "dst")))
+    return join_lookup(by_end, news, "id", "semi").select(*_INSERT_COLUMNS)
+
+
+def _decide(cases: DataFrame, known: DataFrame) -> DataFrame:
+    with_nodes = join_both_ends(cases, known.withColumn("known", F.lit(True)), "left")
     ready_at = F.when(
         F.col("src_known") & F.col("dst_known"), F.greatest("logged_at", "src_since", "dst_since")
     )
     status = F.when(ready_at.isNull(), "pending").when(ready_at == F.col("logged_at"), "ready")
-    changed = with_nodes.where(F.col("status").isNull() | ~ready_at.eqNullSafe(F.col("ready_at")))
-    return changed.select(
+    return with_nodes.select(
         *_INSERT_COLUMNS, ready_at.alias("ready_at"), status.otherwise("waited").alias("status")
     )

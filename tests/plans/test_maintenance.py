@@ -1,28 +1,55 @@
+from pyspark.sql import functions as F
+
 from edgewright.operators.edges import edge_table
+from edgewright.plain_sql import plain_sql
 from edgewright.plans import maintenance
-from tests.support import bag
+from tests.support import assert_same_table, bag, run_sql
+
+
+def batch(feed, key: str, number: int):
+    """One of three parts of a feed, each of which has rows from all times."""
+    return feed.where(F.pmod(F.hash(key), 3) == number)
 
 
-def test_applying_changes_again_changes_nothing(awkward, tmp_path):
+def test_change_batches_may_come_in_any_order_and_again(awkward, tmp_path):
     stored = maintenance.store_relations(awkward.relations, str(tmp_path))
-    maintenance.merge_relation_changes(stored, awkward.relation_changes)
-    once = bag(stored.read())
-    maintenance.merge_relation_changes(stored, awkward.relation_changes)
-    assert bag(stored.read()) == once
+    for number in (2, 0, 1, 0):
+        changes = batch(awkward.relation_changes, "change_id", number)
+        maintenance.merge_relation_changes(stored, changes)
+    expected = run_sql(plain_sql("upsert_relations"), awkward.path)
+    assert_same_table(maintenance.current_relations(stored).toArrow(), expected)
+
+
+def test_refreshes_in_any_order_equal_a_full_build_and_shuffle_no_stored_table(
+    spark, awkward, configure, writes, tmp_path
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = maintenance.EdgeStore(spark, f"{tmp_path}/it's stored")
+    store.create(awkward.relations, awkward.evidence)
+    for number in (2, 0, 1):
+        changes = batch(awkward.relation_changes, "change_id", number)
+        store.refresh(changes, batch(awkward.evidence_feed, "event_id", number))
+    expected = run_sql(plain_sql("refresh_edge_table"), awkward.path)
+    assert_same_table(store.edges.read().toArrow(), expected)
+    shuffled = [path for paths in writes for path in paths]
+    assert shuffled and not any("snapshot" in path or "kg_" in path for path in shuffled)
+    assert spark.catalog.listTables() == []
 
 
 def test_the_release_difference_leads_to_the_refreshed_table(spark, awkward, as_at_scale, tmp_path):
-    inputs = awkward.relations, awkward.evidence, awkward.relation_changes, awkward.evidence_feed
-    maintenance.export_release_difference(*inputs, str(tmp_path))
+    source = awkward.relations, awkward.evidence
+    feeds = awkward.relation_changes, awkward.evidence_feed
+    maintenance.export_release_difference(*source, *feeds, str(tmp_path))
     deleted = bag(spark.read.parquet(f"{tmp_path}/edges_to_delete"))
     added = bag(spark.read.parquet(f"{tmp_path}/edges_to_add"))
     expected = bag(edge_table(awkward.relations, awkward.evidence)) - deleted + added
     assert deleted and added and not deleted & added
 
-    stored = maintenance.store_edges(awkward.relations, awkward.evidence, f"{tmp_path}/edges")
+    store = maintenance.EdgeStore(spark, str(tmp_path))
+    store.create(awkward.relations, awkward.evidence)
     for _ in range(2):
-        maintenance.refresh_edges(stored, *inputs)
-        assert bag(stored.read()) == expected
+        store.refresh(*feeds)
+        assert bag(store.edges.read()) == expected
     written = spark.read.parquet(f"{tmp_path}/edges/00000001-changes").select("rel_id")
     named = awkward.relation_changes.select("id").union(awkward.evidence_feed.select("id"))
     assert set(bag(written)) <= set(bag(named))

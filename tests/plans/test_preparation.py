@@ -37,8 +37,8 @@ def test_a_rerun_replaces_the_output_and_a_load_skips_dangling_edges(spark, raw_
     out_dir = str(tmp_path / "import")
     prepare(spark, str(raw_dir), out_dir)
     prepare(spark, str(raw_dir), out_dir)
-    assert bag(spark.read.parquet(f"{out_dir}/quarantine/*")) == bag(
-        [("x|10|Binding|||2|20|1||||||||||", "bad_id"), ("4|too short", "malformed")]
+    assert bag(spark.read.parquet(f"{out_dir}/quarantine/*").drop("file")) == bag(
+        [(2, "x|10|Binding|||2|20|1||||||||||", "bad_id"), (2, "4|too short", "malformed")]
     )
     graph = load(spark, out_dir, str(tmp_path / "graph"))
     assert bag(graph.nodes) == bag([(10, "a|b", "DRUG"), (20, "c", "PROTEIN")])
@@ -46,6 +46,19 @@ def test_a_rerun_replaces_the_output_and_a_load_skips_dangling_edges(spark, raw_
     assert bag(graph.skipped_edges.select("rel_id", "reason")) == bag([(2, "no_end")])
 
 
+def test_files_with_other_names_and_line_ends_keep_their_rejected_text(spark, tmp_path):
+    texts = {**EXTRACTS, "node": '1|"a"b|Drug\n2|"open|Drug\n10|sound|Drug\nx|"a"|b\n'}
+    for dataset, text in texts.items():
+        (tmp_path / f"{dataset}.txt").write_bytes(text.replace("\n", "\r\n").encode())
+    out_dir = str(tmp_path / "import")
+    prepare(spark, {dataset: f"{tmp_path}/{dataset}.txt" for dataset in texts}, out_dir)
+    assert bag(NODE_FILE.read(spark, out_dir)) == bag([(10, "sound", "DRUG")])
+    assert bag(EDGE_FILE.read(spark, out_dir).select("tissue", "phase")) == bag([("_", "_")] * 3)
+    assert bag(spark.read.parquet(f"{out_dir}/quarantine/node").drop("file", "reason")) == bag(
+        [(1, '1|"a"b|Drug'), (2, '2|"open|Drug'), (4, 'x|"a"|b')]
+    )
+
+
 def test_only_unfinished_and_stale_stages_are_redone(spark, raw_dir, tmp_path):
     out_dir = str(tmp_path / "import")
 

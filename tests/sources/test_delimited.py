@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from edgewright.functions.records import quoted_record
 from edgewright.runtime.jobs import JobError
 from edgewright.sources import delimited
+from edgewright.sources.extract_files import Extract, named_fields, scan_extracts
 from tests.support import bag, table
 
 FIELDS = ("id", "name", "label")
@@ -68,11 +69,12 @@ def test_tables_and_files_of_records_are_parsed_strictly(spark, tmp_path):
     texts = [text for text in texts if not text.startswith("\ufeff")]
     sound = [fields for fields in map(walk_record, texts) if fields and len(fields) == 3]
     records = table(spark, "record string", [(text,) for text in texts])
-    delimited.land_quoted_records(records, str(tmp_path / "out"))
-    from_files = delimited.scan_quoted(spark.read, str(tmp_path / "out"), FIELDS)
-    for scan in (delimited.parse_quoted(records, FIELDS), from_files):
-        assert bag(scan.where(~F.col("malformed")).select(*FIELDS).fillna("")) == bag(sound)
-        assert len(scan.where("malformed").collect()) == len(texts) - len(sound)
+    n_unwritten = delimited.land_quoted_records(records, str(tmp_path), len(FIELDS)).count()
+    scanned = scan_extracts(spark, {"node": Extract(str(tmp_path), FIELDS)})
+    from_files = named_fields(scanned, "node", FIELDS)
+    for scan, n_absent in ((delimited.parse_quoted(records, FIELDS), 0), (from_files, n_unwritten)):
+        assert bag(scan.where(~F.col("malformed")).select(*FIELDS)) == bag(sound)
+        assert scan.where("malformed").count() + n_absent == len(texts) - len(sound)
 
 
 def test_a_very_long_quoted_field_is_parsed(spark):
@@ -81,24 +83,6 @@ def test_a_very_long_quoted_field_is_parsed(spark):
     assert delimited.parse_quoted(records, FIELDS).first().name == name
 
 
-def test_files_with_windows_line_ends_are_read(spark, tmp_path):
-    (tmp_path / "nodes.txt").write_bytes(b'1|"a\r\nb"|\r\n2|"c\nd"|"e|f"\r\n3|short\r\n')
-    scan = delimited.scan_quoted(spark.read, str(tmp_path / "nodes.txt"), FIELDS, "\r\n")
-    assert bag(scan.where("NOT malformed").select(*FIELDS)) == bag(
-        [("1", "a\r\nb", None), ("2", "c\nd", "e|f")]
-    )
-    assert [row.record for row in scan.where("malformed").collect()] == ["3|short"]
-
-
-def test_a_file_of_one_line_records_is_split_among_tasks(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", "1000")
-    (tmp_path / "nodes.txt").write_text('1|"unclosed|Drug\n' + '2|"a|b"|Drug\n' * 300)
-    raw_format = delimited.ExtractFormat(one_line_records=True)
-    scan = raw_format.scan(spark, str(tmp_path / "nodes.txt"), FIELDS)
-    assert scan.select(F.spark_partition_id()).distinct().count() > 1
-    assert bag(scan.select("name", "malformed")) == bag([(None, True), *[("a|b", False)] * 300])
-
-
 def test_lists_and_nulls_in_both_dialects(spark, tmp_path):
     rows = table(
         spark, "keys array<bigint>, name string", [([1, None], '"x'), ([], None), (None, "")]

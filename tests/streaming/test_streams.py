@@ -1,13 +1,16 @@
 """Batches are delivered by hand, out of order and with copies, with a restart after each."""
 
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from edgewright import schemas
+from edgewright.sources.tables import Source
 from edgewright.streaming import evidence, landing, nodes, raw_edges, waiting
-from tests.support import at, bag, entities_of, relation, relations_of, table
+from edgewright.streaming.live_graph import LiveGraph
+from tests.support import at, bag, entities_of, evidence_of, relation, relations_of, table
 
 
 class Inbox:
@@ -48,13 +51,26 @@ def event(event_id, id, found, logged=1, **properties):
     }
 
 
+def forget_commit(out_dir, batch_id):
+    for commit in Path(out_dir, "checkpoint", "commits").glob(f"*{batch_id}*"):
+        commit.unlink()
+
+
+@pytest.fixture
+def no_snapshot_is_shuffled(configure, writes):
+    """Fail a test in which a batch shuffles all known nodes or all relation types."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    shuffled = [path for paths in writes for path in paths]
+    assert shuffled and not any(re.search(r"(nodes|types)/\d+-snapshot", path) for path in shuffled)
+
+
 def run_batches(inbox, out_dir, start, *batches):
     """Run after each delivery; then redo the last batch, as after a crash before its commit."""
     for batch in batches:
         inbox.deliver(*batch)
         start().awaitTermination()
-    for commit in Path(out_dir, "checkpoint", "commits").glob(f"*{len(batches) - 1}*"):
-        commit.unlink()
+    forget_commit(out_dir, len(batches) - 1)
     start().awaitTermination()
 
 
@@ -110,6 +126,7 @@ def test_a_late_event_corrects_the_alert(spark, events, out_dir):
     )
 
 
+@pytest.mark.usefixtures("no_snapshot_is_shuffled")
 def test_late_events_correct_the_hourly_counts(spark, events, out_dir):
     relations = relations_of(spark, relation(7), relation(8, controltype=" binding"))
     run_batches(
@@ -144,6 +161,7 @@ def test_an_older_change_neither_undoes_nor_revives(spark, entity_changes, out_d
     assert bag(nodes.stored_nodes(spark, out_dir).read()) == bag(expected)
 
 
+@pytest.mark.usefixtures("no_snapshot_is_shuffled")
 def test_relations_wait_for_their_nodes_and_are_corrected(spark, entity_changes, tmp_path, out_dir):
     def arrival(id, hour, op="insert"):
         return {"change_id": hour, "changed_at": at(0), "logged_at": at(hour), "op": op, "id": id}
@@ -176,14 +194,54 @@ def test_relations_wait_for_their_nodes_and_are_corrected(spark, entity_changes,
 def test_a_copy_of_a_raw_edge_collapses_after_a_restart(spark, tmp_path, out_dir):
     for family in schemas.EDGE_FAMILIES:
         (tmp_path / family).mkdir()
-    # Records made up for the test; the one called junk is corrupted on purpose.
-    files = {"a": "1|2|1|is-a|3\njunk\n", "b": "1|2.0|1| is_a |3\n1|2|1|IS-A|3\njunk\n"}
-    for name, text in files.items():
-        (tmp_path / "attribute" / name).write_text(text)
+    # Records made up for the test; those with quotes are corrupted on purpose.
+    files = {
+        "a": b'1|"junk\r\n1|2|1|is-a|3\r\n',
+        "b": b'1|2.0|1| is_a |3\n1|2|1|IS-A|3\n1|2|1|"a"b|3\n1|2|1|"is-a\n"|3\n',
+    }
+    for name, content in files.items():
+        (tmp_path / "attribute" / name).write_bytes(content)
         for query in raw_edges.ingest_raw_edges(spark, str(tmp_path), out_dir):
             query.awaitTermination()
     edges = raw_edges.read_ingested_edges(spark, out_dir)
     assert bag(edges.select("rel_id", "rel_type", "organ")) == bag([(1, "IS_A", "_")] * 2)
-    assert bag(spark.read.parquet(f"{out_dir}/quarantine")) == bag(
-        [("attribute", "junk", "malformed")] * 2
+    assert bag(spark.read.parquet(f"{out_dir}/quarantine").drop("file", "batch")) == bag(
+        [("attribute", 1, '1|"junk', "malformed"), ("attribute", 3, '1|2|1|"a"b|3', "malformed")]
     )
+
+
+def test_edges_follow_their_relations_evidence_and_nodes(
+    spark, events, entity_changes, tmp_path, out_dir
+):
+    def change(hour, op, **row):
+        return {"change_id": hour, "changed_at": at(hour), "logged_at": at(0), "op": op, **row}
+
+    def node(hour, op, id):
+        return change(hour, op, id=id, name="name", nodetype="Drug")
+
+    def follow():
+        return graph.follow(source, relation_changes.stream, events.stream, entity_changes.stream)
+
+    def edges():
+        return bag(graph.edges().select("rel_id", "organ", "live"))
+
+    source = Source(
+        relations_of(spark, relation(1, 10, 20), relation(2, 10, 30)),
+        evidence_of(spark, {"id": 1, "organ": "a, c"}, {"id": 2}),
+        entities_of(spark, *[(id, "name", "Drug") for id in (10, 10, 20, 30)]),
+    )
+    relation_changes = Inbox(spark, tmp_path / "relations", schemas.RELATION_CHANGE_SCHEMA)
+    graph = LiveGraph(spark, out_dir)
+    relation_changes.deliver(change(5, "delete", id=2))
+    events.deliver(event(1, 3, 1, organ="early"))
+    entity_changes.deliver(node(5, "delete", 20))
+    follow().awaitTermination()
+    assert edges() == bag([(1, "a, c", False)])
+
+    late_update = change(4, "update", **relation(2, 10, 30))
+    relation_changes.deliver(late_update, change(6, "insert", **relation(3, 10, 40)))
+    entity_changes.deliver(node(7, "insert", 20), node(3, "delete", 20))
+    follow().awaitTermination()
+    forget_commit(out_dir, 1)
+    follow().awaitTermination()
+    assert edges() == bag([(1, "a, c", True), (3, "early", False)])

@@ -2,6 +2,8 @@ import pytest
 
 from edgewright.cli import main
 from edgewright.operators.steps import loadable_edges
+from edgewright.runtime.files import list_names
+from edgewright.runtime.scratch import scratch_root
 from tests.support import bag
 
 
@@ -26,6 +28,13 @@ def test_query_stores_its_result_under_its_name(spark, awkward, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/source_table_profile").count() == 24
 
 
+def test_query_keeps_the_files_of_its_job_and_no_scratch_tables(spark, awkward, tmp_path):
+    before = list_names(spark, scratch_root(spark))
+    assert main(["query", "dense_id_export", "--tables", awkward.path, "--out", str(tmp_path)]) == 0
+    assert len(list((tmp_path / "dense_id_export_files").iterdir())) == 2
+    assert list_names(spark, scratch_root(spark)) == before
+
+
 def test_list_describes_the_queries(capsys):
     assert main(["list"]) == 0
     assert "node_pagerank: The importance of every node" in capsys.readouterr().out
