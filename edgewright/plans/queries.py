@@ -63,7 +63,7 @@ def multiline_extract_round_trip(
 ) -> DataFrame:
     """Write the node extract as several quoted files and read it back without loss."""
     nodes = node_extract(TableFolder(spark, data_dir).entities)
-    path = out_dir or scratch_folder(spark, "node")
+    path = (out_dir or scratch_folder(spark, "raw")) + "/node"
     per_file = min(nodes.count() // 4 + 1, delimited.RECORDS_PER_FILE)
     delimited.write_quoted(nodes, path, records_per_file=per_file)
     return delimited.read_quoted(spark, path, nodes.schema)

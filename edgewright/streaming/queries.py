@@ -26,8 +26,8 @@ def stream_raw_edge_ingest(spark: SparkSession, data_dir: str, out_dir: str = ""
 
     def land(dataset: str, rows: DataFrame, inbox: str) -> None:
         unwritten = land_quoted_records(rows, inbox, len(RAW_LAYOUTS[dataset]), mode="append")
-        rejected = unwritten.withColumns({"dataset": F.lit(dataset), "reason": F.lit("malformed")})
-        rejected.write.mode("append").parquet(f"{out_dir}/unwritten")
+        rejected = unwritten.withColumn("reason", F.lit("malformed"))
+        rejected.write.mode("append").parquet(f"{out_dir}/unwritten/{dataset}")
 
     feeds = [
         Feed(tables.raw_records(name), F.col("record_id"), f"{raw_dir}/{name}", partial(land, name))
