@@ -16,7 +16,7 @@ from edgewright.graph.links import as_links
 from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_lookup
 
-# One task can unite this many bridges, 16 MB of them. More take rounds of joins, to the same end.
+# One task can unite this many bridges, 16 MB of them. More are contracted by joins instead.
 BRIDGES_PER_TASK = 1 << 20
 
 

@@ -118,13 +118,13 @@ def _encode_page(page: dict, date: str) -> bytes:
     http_head = _HTTP_HEAD.format(len(payload)).encode()
     if not original:
         return encode_record(headers, http_head + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": _SAME_PAYLOAD,
         "WARC-Refers-To": record_id(original),
         "WARC-Refers-To-Target-URI": target(original),
         "WARC-Refers-To-Date": date,
     }
-    return encode_record(headers | reference, http_head)
+    return encode_record(headers | pointer, http_head)
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
