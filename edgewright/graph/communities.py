@@ -95,8 +95,9 @@ def _move_nodes(
             volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
             heard = network.send(join_lookup(members.select("id", "label"), volumes, "label"))
             may_move = F.expr(f"pmod(xxhash64({seed}, {move}, id), 100) < {MOVING_PERCENT}")
-            options = heard.where(from_self() | may_move).groupBy("id", "label").agg(*ties)
-            members = materialize(options.groupBy("id").agg(*choice))
+            chosen = heard.groupBy("id", "label").agg(*ties).groupBy("id").agg(*choice)
+            label = F.when(may_move, F.col("label")).otherwise(F.col("former_label"))
+            members = materialize(chosen.withColumn("label", label))
             total = measure(members, total=F.sum("share"))["total"]
             modularity = round(total / total_weight, _DIGITS)
             n_idle = n_idle + 1 if modularity - reached < min_gain else 0
