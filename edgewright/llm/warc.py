@@ -82,17 +82,24 @@ def write_archives(
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each page's payload, and for a revisit the `original` page. Only digests are grouped."""
+    """Each page's payload, and for a revisit the `original` page. Only digests are grouped.
+
+    Pages look their original up by a quick hash, and only those that find one confirm it by digest.
+    """
     rows = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
-    rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
+    rows = rows.withColumn("quick_hash", F.xxhash64("payload"))
+    digest = F.unhex(F.sha1("payload"))
     large = rows.where(F.length("payload") >= min_revisit_bytes).dropna(subset="page_id")
-    groups = large.groupBy("digest").agg(
-        F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n_pages")
+    groups = large.groupBy("quick_hash", digest.alias("digest")).agg(
+        F.max(F.struct("page_id", "url")).alias("page"), F.count("*").alias("n_pages")
+    )
+    shared = groups.where("n_pages > 1").groupBy("quick_hash")
+    lookup = materialize(shared.agg(F.collect_list(F.struct("digest", "page")).alias("found")))
+    originals = F.filter(
+        "found", lambda one: (one["page"]["page_id"] > F.col("page_id")) & (one["digest"] == digest)
     )
-    originals = materialize(groups.where("n_pages > 1").drop("n_pages"))
-    original = F.when(F.col("page_id") < F.col("original.page_id"), F.col("original"))
-    joined = join_lookup(rows, originals, "digest", "left")
-    return joined.select("page_id", "url", "payload", original.alias("original"))
+    joined = join_lookup(rows, lookup, "quick_hash", "left")
+    return joined.select("page_id", "url", "payload", F.get(originals["page"], 0).alias("original"))
 
 
 def _encode_page(page: dict, date: str) -> bytes:

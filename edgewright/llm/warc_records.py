@@ -49,8 +49,8 @@ def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
 def read_records(source: io.BufferedReader, with_payload: bool) -> Iterator[Record]:
     """Read a seekable archive from front to back. Damage costs only the member that it is in."""
     lost = False
-    while source.peek(1):
-        record = Record(offset=source.tell())
+    while source.read(1):
+        record = Record(offset=source.seek(-1, io.SEEK_CUR))
         try:
             _read_member(io.BufferedReader(_Member(source)), record, with_payload)
         except (zlib.error, EOFError) as error:
