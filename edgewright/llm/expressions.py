@@ -35,13 +35,15 @@ def indexes(length: Column) -> Column:
 def sorted_contains(ascending: Column, value: Column) -> Column:
     """Whether a sorted array holds the value, by binary search. A null array holds nothing."""
 
-    def advance(place: Column, bit: Column) -> Column:
-        further = place + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further) <= value, further).otherwise(place)
+    def search(wanted: Column) -> Column:
+        def advance(place: Column, bit: Column) -> Column:
+            further = place + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(ascending, further) <= wanted, further).otherwise(place)
 
-    bits = F.sequence(F.log2(F.array_size(ascending)).cast("int") + 1, F.lit(0))
-    found = F.get(ascending, F.aggregate(bits, F.lit(0), advance)) == value
-    return F.coalesce(found, F.lit(False))
+        bits = F.sequence(F.log2(F.array_size(ascending)).cast("int") + 1, F.lit(0))
+        return F.get(ascending, F.aggregate(bits, F.lit(0), advance)) == wanted
+
+    return F.coalesce(let(value, search), F.lit(False))
 
 
 def share(part: Column | str, whole: Column | str) -> Column:
