@@ -91,24 +91,33 @@ def train_quality_model(
     chosen = usable.join(docs.select("doc_id"), "doc_id", "semi").orderBy(*lot).limit(max_examples)
     rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = rated.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+    rows, grades = _collect_features(examples)
+    pa.default_memory_pool().release_unused()
+    return fit_quality_model(rows, grades, penalty)
+
+
+def _collect_features(examples: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The features and grades of the examples, in an order that does not depend on the tasks."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in hashing.text_pieces(batches):
             columns, values, bounds = text_features(piece["text"])
             lists = [hashing.as_lists(columns, bounds), hashing.as_lists(values, bounds)]
-            names = ["doc_id", "grade", "columns", "values"]
-            yield pa.record_batch([piece["doc_id"], piece["grade"], *lists], names=names)
+            names = ["lot", "grade", "columns", "values"]
+            yield pa.record_batch([piece["lot"], piece["grade"], *lists], names=names)
 
-    typed = examples.selectExpr("bigint(doc_id) AS doc_id", "double(grade) AS grade", "text")
-    schema = "doc_id bigint, grade double, columns array<int>, values array<float>"
+    typed = examples.selectExpr("xxhash64(doc_id, grade) AS lot", "double(grade) AS grade", "text")
+    schema = "lot bigint, grade double, columns array<int>, values array<float>"
     table = typed.mapInArrow(describe, schema).toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-    rows = SparseRows(
-        pc.list_flatten(table["columns"]).to_numpy(),
-        pc.list_flatten(table["values"]).to_numpy(),
-        hashing.bounds_of(pc.list_value_length(table["columns"]).to_numpy()),
-    )
-    return fit_quality_model(rows, table["grade"].to_numpy(), penalty)
+    order = np.argsort(table["lot"].to_numpy())
+
+    def joined(name: str, dtype: type) -> np.ndarray:
+        lists = [one.values.to_numpy() for one in table[name]]
+        return np.concatenate([np.zeros(0, dtype), *[lists[row] for row in order]])
+
+    bounds = hashing.bounds_of(pc.list_value_length(table["columns"]).to_numpy()[order])
+    rows = SparseRows(joined("columns", np.int32), joined("values", np.float32), bounds)
+    return rows, table["grade"].to_numpy()[order]
 
 
 def fit_quality_model(rows: SparseRows, ratings: np.ndarray, penalty: float) -> QualityModel:
@@ -141,9 +150,11 @@ def _trust(rows: SparseRows, ranks: np.ndarray, n_columns: int) -> np.ndarray:
     for rank, start, end in zip(ranks, rows.bounds, rows.bounds[1:]):
         sums[rank, rows.columns[start:end]] += rows.values[start:end]
         squares[rows.columns[start:end]] += rows.values[start:end] ** 2
-    totals, shares = sums.sum(axis=0), np.bincount(ranks)[:, None] / len(ranks)
+    totals, chi_square = sums.sum(axis=0), np.zeros(n_columns)
     scatter = np.maximum(squares - totals**2 / len(ranks), 1e-9)
-    chi_square = ((sums - shares * totals) ** 2 / (shares * (1 - shares) * scatter)).max(axis=0)
+    for of_grade, share in zip(sums, np.bincount(ranks) / len(ranks)):
+        contrast = (of_grade - share * totals) ** 2 / scatter / (share * (1 - share))
+        np.maximum(chi_square, contrast, out=chi_square)
     convincing = min(_CONVINCING, len(ranks) / 2)
     return chi_square**3 / (chi_square**3 + convincing**3)
 
