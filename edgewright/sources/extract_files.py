@@ -133,7 +133,8 @@ def _long_records(lines: DataFrame) -> DataFrame:
         records.is_well_quoted("inside").alias("closes"),
         records.count_separators("inside").alias("added"),
     )
-    summed = _along_files(readings, "line_number", total=ordering.sum_before(F.col("added")))
+    separators_so_far = ordering.sum_before(F.col("added"))
+    summed = _along_files(materialize(readings), "line_number", total=separators_so_far)
     summed = summed.withColumn("total", F.col("total") + F.col("added"))
     stop = F.when(~F.col("goes_on"), F.struct("line_number", BLOCK, "closes", "total"))
     runs = _along_files(summed, "line_number", stop=ordering.min_after(stop)).where(
