@@ -79,8 +79,10 @@ class Words(NamedTuple):
         return cls(data, starts, ends, np.searchsorted(starts, text_bounds))
 
     def stems(self, n_bytes: int) -> "Words":
-        """Each word without its ending: no more than its first `n_bytes`."""
-        return self._replace(ends=np.minimum(self.ends, self.starts + n_bytes))
+        """The first `n_bytes` of each word that has so many."""
+        chosen = np.flatnonzero(self.ends - self.starts >= n_bytes)
+        starts = self.starts[chosen]
+        return Words(self.data, starts, starts + n_bytes, np.searchsorted(chosen, self.bounds))
 
     def hashes(self) -> Runs:
         """A hash per word: the sum of its cells of eight bytes, each mixed with its place."""

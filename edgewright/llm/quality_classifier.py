@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from edgewright.llm import hashing
 from edgewright.llm.expressions import BLANKS
+from edgewright.llm.feature_scales import feature_scales
 from edgewright.llm.ordinal import SparseRows, fit_ordinal, scores_of, sigmoid
 
 FEATURE_BITS = 20
 MAX_EXAMPLES = 10_000
-PENALTY = 0.03
+PENALTY = 0.3
 
 _WORDS = hashing.alphabet(BLANKS + string.punctuation)
 _SHAPES = hashing.alphabet(
@@ -30,15 +31,10 @@ _SHAPES = hashing.alphabet(
     | dict.fromkeys(string.ascii_uppercase, "A")
     | dict.fromkeys(string.digits, "0"),
 )[:128].ljust(256, b"x")
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
 _REPEAT_WINDOW = 3
 _REPEAT_COLUMN = 0
 
-# The chi-square statistic at which a feature is half trusted. Among some hundred thousand rare
-# words, chance alone produces values of up to about this size.
-_CONVINCING = 40
-_LEAST_TRUST = 0.02
-
 
 class QualityModel(NamedTuple):
     """Shared `weights` by feature hash, the rising `grades`, and the `thresholds` between them."""
@@ -55,7 +51,7 @@ def text_features(texts: pa.Array) -> SparseRows:
     every run of three words that the text has had before.
     """
     found = hashing.Words.of(pc.utf8_lower(texts), _WORDS)
-    words, stems = found.hashes(), found.stems(_STEM_BYTES).hashes()
+    words, stems = found.hashes(), [found.stems(n_bytes).hashes() for n_bytes in _STEM_BYTES]
     shapes = hashing.Words.of(texts, _SHAPES).hashes()
     windows = hashing.hash_windows(words, _REPEAT_WINDOW)
 
@@ -66,7 +62,7 @@ def text_features(texts: pa.Array) -> SparseRows:
     repeating = in_order[1:][in_order[1:] == in_order[:-1]] >> 40
     occurrences = (
         with_owner(*words, FEATURE_BITS),
-        with_owner(stems.values << FEATURE_BITS, stems.bounds, FEATURE_BITS),
+        *[with_owner(hashes << FEATURE_BITS, bounds, FEATURE_BITS) for hashes, bounds in stems],
         with_owner(~shapes.values, shapes.bounds, FEATURE_BITS),
         repeating << FEATURE_BITS | _REPEAT_COLUMN,
     )
@@ -126,39 +122,20 @@ def fit_quality_model(rows: SparseRows, ratings: np.ndarray, penalty: float) ->
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     if len(grades) < 2:
         return QualityModel(weights, grades, np.zeros(0))
-    trust = _trust(rows, ranks, len(weights))
-    is_used = trust >= _LEAST_TRUST
+    scales = feature_scales(rows, ranks, len(weights))
+    is_used = scales > 0
     places = np.flatnonzero(is_used[rows.columns])
     columns = rows.columns[places]
     scaled = SparseRows(
         (np.cumsum(is_used) - 1)[columns],
-        rows.values[places] * trust[columns],
+        rows.values[places] * scales[columns],
         np.searchsorted(places, rows.bounds),
     )
     fitted, thresholds = fit_ordinal(scaled, ranks, is_used.sum(), penalty)
-    weights[is_used] = fitted * trust[is_used]
+    weights[is_used] = fitted * scales[is_used]
     return QualityModel(weights, grades, thresholds)
 
 
-def _trust(rows: SparseRows, ranks: np.ndarray, n_columns: int) -> np.ndarray:
-    """From 0 to 1, how surely each feature goes with some grade.
-
-    Scaling a feature by this raises the penalty on doubtful ones. A few slurs then outweigh the
-    hundreds of rare words around them, which a uniform penalty would let share the blame.
-    """
-    sums, squares = np.zeros((ranks.max() + 1, n_columns)), np.zeros(n_columns)
-    for rank, start, end in zip(ranks, rows.bounds, rows.bounds[1:]):
-        sums[rank, rows.columns[start:end]] += rows.values[start:end]
-        squares[rows.columns[start:end]] += rows.values[start:end] ** 2
-    totals, chi_square = sums.sum(axis=0), np.zeros(n_columns)
-    scatter = np.maximum(squares - totals**2 / len(ranks), 1e-9)
-    for of_grade, share in zip(sums, np.bincount(ranks) / len(ranks)):
-        contrast = (of_grade - share * totals) ** 2 / scatter / (share * (1 - share))
-        np.maximum(chi_square, contrast, out=chi_square)
-    convincing = min(_CONVINCING, len(ranks) / 2)
-    return chi_square**3 / (chi_square**3 + convincing**3)
-
-
 def predict(model: QualityModel, rows: SparseRows, min_grade: float) -> pa.StructArray:
     """Each row's `expected_grade`, and its `tail_probability` of `min_grade` or better."""
     names = ["expected_grade", "tail_probability"]

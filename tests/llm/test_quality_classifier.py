@@ -1,10 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from edgewright.llm import quality_classifier
+from edgewright.llm.feature_scales import feature_scales
 from edgewright.llm.ordinal import SparseRows, fit_ordinal
 from edgewright.llm.quality_classifier import grade_documents, select_by_grade, train_quality_model
-from tests.llm.corpus import ODD_DOCUMENTS, documents_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_DOCUMENTS, documents_of, prose, with_clashing_columns, words
 from tests.support import bag, table
 
 GRADES = (1, 3, 5)
@@ -49,6 +52,38 @@ def test_held_out_documents_get_their_grades(graded, model):
     assert (found.kept == (truth == 5)).mean() >= 0.98
 
 
+def test_a_few_rare_words_are_learnt_from_a_few_hundred_ratings():
+    # Made up for the test: in a tenth of the texts, one word in fifty is one of ten rude ones.
+    draw, vocabulary, rude = np.random.default_rng(0), words(5000, "plain"), words(10, "rude")
+    chances = 1 / np.arange(1, len(vocabulary) + 1)
+    grades, texts = np.tile([1, 3, *[5] * 8], 140), []
+    for grade in grades:
+        drawn = draw.choice(len(vocabulary), draw.integers(150, 600), p=chances / chances.sum())
+        insults = draw.choice(rude, len(drawn) // 50 * (grade == 3))
+        gap = "!! " if grade == 1 else " "
+        texts.append(gap.join([*(vocabulary[number] for number in drawn), *insults]))
+    known = quality_classifier.text_features(pa.array(texts[:400]))
+    held_out = quality_classifier.text_features(pa.array(texts[400:]))
+    fitted = quality_classifier.fit_quality_model(known, grades[:400], quality_classifier.PENALTY)
+    tails = quality_classifier.predict(fitted, held_out, min_grade=5).field("tail_probability")
+    kept = {grade: (tails.to_numpy()[grades[400:] == grade] >= 0.5).mean() for grade in GRADES}
+    assert kept[1] == 0 and kept[3] <= 0.05 and kept[5] >= 0.99
+
+
+def test_only_telling_features_get_a_scale_whatever_their_unit():
+    # Column 0 is in every row, 1 and 2 are in the lower grade alone, and 3 is in a single row.
+    lower, upper = {0: 1, 1: 0.01, 2: 1}, {0: 1}
+    cells = [lower | {3: 1}, *[lower] * 49, *[upper] * 50]
+    rows = SparseRows(
+        np.array([column for row in cells for column in row]),
+        np.array([value for row in cells for value in row.values()]),
+        np.cumsum([0, *map(len, cells)]),
+    )
+    scales = feature_scales(rows, np.repeat([0, 1], 50), n_columns=5)
+    assert list(np.flatnonzero(scales)) == [1, 2]
+    assert scales[1] == pytest.approx(100 * scales[2], rel=1e-3)
+
+
 def test_the_tail_probability_falls_as_the_wanted_grade_rises(graded, model):
     rude = graded.where("doc_id = 301")
     tails = [grade_documents(rude, model, grade).first().tail_probability for grade in (1, 2, 4, 6)]
