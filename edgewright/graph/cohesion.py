@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.graph.links import both_ways, degrees_of, with_loops
-from edgewright.graph.network import Network, from_self, own, until_stable
+from edgewright.graph.network import NewsNetwork, own, until_stable
 from edgewright.graph.trees import prune_trees
 from edgewright.operators.tables import union_aligned
 from edgewright.runtime.scratch import materialize
@@ -78,7 +78,7 @@ def _cores_up_to(links: DataFrame, degrees: DataFrame, floor: int, ceiling: int)
         for name, k in counters.items()
     ]
     estimate = " + ".join([str(floor), *[f"int({name} >= {k})" for name, k in counters.items()]])
-    is_news, previous = from_self() | F.col("changed"), own("core").alias("previous")
+    previous = own("core").alias("previous")
     start = degrees.selectExpr(
         "id",
         f"{ceiling} AS previous",
@@ -86,10 +86,10 @@ def _cores_up_to(links: DataFrame, degrees: DataFrame, floor: int, ceiling: int)
         f"degree < {ceiling} AS changed",
         *[f"degree AS {name}" for name in counters],
     )
-    with Network(with_loops(both_ways(links), degrees)) as network:
+    with NewsNetwork(with_loops(both_ways(links), degrees)) as network:
 
         def step(nodes: DataFrame) -> DataFrame:
-            counts = network.send(nodes).where(is_news).groupBy("id").agg(previous, *recounted)
+            counts = network.send(nodes).groupBy("id").agg(previous, *recounted)
             lowered = counts.withColumn("core", F.expr(estimate))
             return lowered.withColumn("changed", F.expr("core < previous"))
 

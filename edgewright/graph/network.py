@@ -15,12 +15,13 @@ from types import TracebackType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.graph.links import both_ways, ends_of, with_loops
+from edgewright.graph.links import both_ways, ends_of, is_loop, with_loops
 from edgewright.runtime.scratch import LoopState
 from edgewright.runtime.sizing import partitions_for, shuffle_partitions
 from edgewright.runtime.skew import SALT, every_salt, find_hot_keys, one_salt
 
 STEPS_PER_SAVE = 5
+ARCS_PER_LIST = 1024
 
 
 class Network:
@@ -39,8 +40,8 @@ class Network:
         self._key = ["src", SALT] if self._hubs else ["src"]
         if self._hubs:
             arcs = arcs.withColumn(SALT, one_salt(["src"], self._hubs, F.hash("dst")))
-        partitioned = arcs.repartition(self._partitions, *self._key)
-        self._arcs = partitioned.sortWithinPartitions(*self._key).persist()
+        packed = self._pack(arcs.repartition(self._partitions, *self._key))
+        self._arcs = packed.sortWithinPartitions(*self._key).persist()
 
     @classmethod
     def of_links(cls, links: DataFrame) -> "Network":
@@ -74,9 +75,34 @@ class Network:
             senders = senders.withColumn(SALT, every_salt(["src"], self._hubs))
         if self._partitions != shuffle_partitions(nodes.sparkSession):
             senders = senders.repartition(self._partitions, *self._key)
-        messages = self._arcs.join(senders.hint("merge"), self._key)
+        messages = self._unpack(self._arcs.join(senders.hint("merge"), self._key))
         return messages.drop(SALT).withColumnRenamed("dst", "id")
 
+    def _pack(self, arcs: DataFrame) -> DataFrame:
+        return arcs
+
+    def _unpack(self, joined: DataFrame) -> DataFrame:
+        return joined
+
+
+class NewsNetwork(Network):
+    """A network in which a node that has not `changed` sends along its own loop only.
+
+    Arcs are held in lists of at most ARCS_PER_LIST. A step joins one row per list and opens only
+    those of changed nodes, so the last steps of a loop make next to no messages.
+    """
+
+    def _pack(self, arcs: DataFrame) -> DataFrame:
+        rest = arcs.drop(*self._key).columns
+        in_order = arcs.sortWithinPartitions(*self._key, *rest).withColumn("arc", F.struct(*rest))
+        page = F.expr(f"monotonically_increasing_id() DIV {ARCS_PER_LIST}")
+        pages = in_order.withColumn("page", page).groupBy(*self._key, "page")
+        loops = F.collect_list(F.when(is_loop(), F.col("arc"))).alias("loops")
+        return pages.agg(F.collect_list("arc").alias("arcs"), loops).drop("page")
+
+    def _unpack(self, joined: DataFrame) -> DataFrame:
+        return joined.selectExpr("* EXCEPT (arcs, loops)", "inline(IF(changed, arcs, loops))")
+
 
 def from_self() -> Column:
     """Whether a message came through the receiver's own loop."""

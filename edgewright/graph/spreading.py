@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.graph.links import arc_degrees, is_loop, with_loops
-from edgewright.graph.network import Network, from_self, is_stable, own, until_stable
+from edgewright.graph.network import NewsNetwork, from_self, is_stable, own, until_stable
 from edgewright.runtime.scratch import materialize
 from edgewright.runtime.skew import join_lookup
 
@@ -41,11 +41,10 @@ def _relax(routes: DataFrame, nodes: DataFrame, offer: Column, max_steps: int) -
     """All nodes make offers at first; after that, only those whose value has just improved."""
     least = F.min(F.when(from_self(), F.col("value")).otherwise(offer))
     outcome = [least.alias("value"), (~least.eqNullSafe(own("value"))).alias("changed")]
-    is_news = from_self() | F.col("changed")
-    with Network(routes) as network:
+    with NewsNetwork(routes) as network:
 
         def step(senders: DataFrame) -> DataFrame:
-            return network.send(senders).where(is_news).groupBy("id").agg(*outcome)
+            return network.send(senders).groupBy("id").agg(*outcome)
 
         return until_stable(nodes.withColumn("changed", F.lit(True)), step, max_steps)
 
