@@ -70,8 +70,11 @@ class EdgeStore:
     def refresh(self, changes: DataFrame, new_evidence: DataFrame) -> None:
         """Rebuild the edges of just the relations that either feed names. Safe to repeat."""
         updated = self.updated_summaries(changes, new_evidence)
-        self.summaries.merge(updated)
-        self.replace_edges(updated, summaries.edges_from(updated))
+        run_together(
+            updated.sparkSession,
+            partial(self.summaries.merge, updated),
+            partial(self.replace_edges, updated, summaries.edges_from(updated)),
+        )
 
     def updated_summaries(
         self, changes: DataFrame, new_evidence: DataFrame, before: int | None = None
