@@ -31,7 +31,7 @@ def feature_scales(rows: SparseRows, ranks: np.ndarray, n_columns: int) -> np.nd
     seen = np.flatnonzero(n_holders > 1)
     sums, squares, sizes = sums[:, seen].astype(np.float64), squares[seen], np.bincount(ranks)
     usual, trust = np.sqrt(squares / n_holders[seen]), _trust(sums, squares, sizes)
-    scales = np.zeros(n_columns)
+    scales = np.zeros(n_columns, np.float32)
     scales[seen] = (trust >= _LEAST_TRUST) * trust * _one_sidedness(sums / usual, sizes) / usual
     return scales
 

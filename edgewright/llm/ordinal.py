@@ -5,7 +5,7 @@ threshold `k` with probability `sigmoid(weights . x - t[k])`.
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,7 @@ import numpy as np
 # The fit ends when a step lowers the loss by less than this share.
 TOLERANCE = 1e-5
 
+_ROWS_PER_BLOCK = 256
 _REMEMBERED_STEPS = 8
 _SUFFICIENT_DECREASE = 1e-4
 _SHORTEST_STEP = 1e-12
@@ -27,12 +28,20 @@ class SparseRows(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
+    def blocks(self) -> Iterator[tuple[slice, "SparseRows"]]:
+        """The places and contents of a few rows at a time, which keeps working arrays small."""
+        for first in range(0, len(self.bounds) - 1, _ROWS_PER_BLOCK):
+            bounds = self.bounds[first : first + _ROWS_PER_BLOCK + 1]
+            cells = slice(bounds[0], bounds[-1])
+            block = SparseRows(self.columns[cells], self.values[cells], bounds - bounds[0])
+            yield slice(first, first + _ROWS_PER_BLOCK), block
+
 
 def scores_of(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
     """The product of each row with the weights."""
     filled = np.diff(rows.bounds) > 0
     scores = np.zeros(len(filled))
-    products = weights[rows.columns] * rows.values
+    products = weights.take(rows.columns) * rows.values
     scores[filled] = np.add.reduceat(products, rows.bounds[:-1][filled], dtype=np.float64)
     return scores
 
@@ -51,8 +60,7 @@ def fit_ordinal(
     thresholds are fitted as the first one and the logarithms of their gaps, which keeps them in
     order.
     """
-    n_grades, lengths = ranks.max() + 1, np.diff(rows.bounds)
-    counts = np.bincount(ranks)
+    n_grades, counts, blocks = ranks.max() + 1, np.bincount(ranks), list(rows.blocks())
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         gaps = np.exp(point[n_columns + 1 :])
@@ -61,15 +69,17 @@ def fit_ordinal(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         # P(grade) = sigmoid(score - lower) * sigmoid(upper - score) * (1 - exp(lower - upper))
         weights, thresholds, gaps = unpack(point)
-        cuts, scores = np.array([-np.inf, *thresholds, np.inf]), scores_of(rows, weights)
+        cuts = np.array([-np.inf, *thresholds, np.inf])
+        scores = np.concatenate([scores_of(block, weights) for _, block in blocks])
         under, over = cuts[ranks] - scores, scores - cuts[ranks + 1]
         loss = np.logaddexp(0, under).sum() + np.logaddexp(0, over).sum()
         loss += penalty / 2 * (weights @ weights) - counts[1:-1] @ np.log(-np.expm1(-gaps))
 
         too_low, too_high = sigmoid(under), sigmoid(over)
-        pulls = np.repeat(too_high - too_low, lengths)
-        pulls *= rows.values
-        by_weight = np.bincount(rows.columns, pulls, n_columns) + penalty * weights
+        by_score, by_weight = too_high - too_low, penalty * weights
+        for places, block in blocks:
+            pulls = np.repeat(by_score[places], np.diff(block.bounds)) * block.values
+            by_weight += np.bincount(block.columns, pulls, n_columns)
         by_threshold = np.bincount(ranks, too_low)[1:] - np.bincount(ranks, too_high)[:-1]
         by_shift = np.cumsum(by_threshold[::-1])[::-1]
         by_log_gap = gaps * (by_shift[1:] - counts[1:-1] / np.expm1(gaps))

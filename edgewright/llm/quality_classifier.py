@@ -124,12 +124,12 @@ def fit_quality_model(rows: SparseRows, ratings: np.ndarray, penalty: float) ->
         return QualityModel(weights, grades, np.zeros(0))
     scales = feature_scales(rows, ranks, len(weights))
     is_used = scales > 0
-    places = np.flatnonzero(is_used[rows.columns])
-    columns = rows.columns[places]
+    stays = is_used[rows.columns]
+    columns = rows.columns[stays]
     scaled = SparseRows(
-        (np.cumsum(is_used) - 1)[columns],
-        rows.values[places] * scales[columns],
-        np.searchsorted(places, rows.bounds),
+        (np.cumsum(is_used, dtype=np.int32) - 1)[columns],
+        rows.values[stays] * scales[columns],
+        hashing.bounds_of([np.count_nonzero(row) for row in np.split(stays, rows.bounds[1:-1])]),
     )
     fitted, thresholds = fit_ordinal(scaled, ranks, is_used.sum(), penalty)
     weights[is_used] = fitted * scales[is_used]
