@@ -2,8 +2,11 @@
 
 Under one penalty for all, a few slurs share the blame with the hundreds of rare words around them,
 and their small values would need weights that the penalty forbids. The larger a feature's scale,
-the less its weight costs. The scale is the product of three factors: how surely the feature goes
-with some grade, how one-sided it is (Wang and Manning, 2012), and the inverse of its usual value.
+the less its weight costs. The scale is the product of how surely the feature goes with some grade
+and how one-sided it is (Wang and Manning, 2012).
+
+A few words can spoil a text, but they cannot make it good: a footer that well-rated texts share
+must not become a condition. So only the signs of low grades are also divided by their usual value.
 """
 
 import numpy as np
@@ -31,8 +34,10 @@ def feature_scales(rows: SparseRows, ranks: np.ndarray, n_columns: int) -> np.nd
     seen = np.flatnonzero(n_holders > 1)
     sums, squares, sizes = sums[:, seen].astype(np.float64), squares[seen], np.bincount(ranks)
     usual, trust = np.sqrt(squares / n_holders[seen]), _trust(sums, squares, sizes)
+    spoils = np.arange(len(sizes)) @ sums < ranks.mean() * sums.sum(axis=0)
     scales = np.zeros(n_columns, np.float32)
-    scales[seen] = (trust >= _LEAST_TRUST) * trust * _one_sidedness(sums / usual, sizes) / usual
+    scales[seen] = (trust >= _LEAST_TRUST) * trust * _one_sidedness(sums / usual, sizes)
+    scales[seen[spoils]] /= usual[spoils]
     return scales
 
 

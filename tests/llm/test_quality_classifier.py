@@ -70,6 +70,17 @@ def test_a_few_rare_words_are_learnt_from_a_few_hundred_ratings():
     assert kept[1] == 0 and kept[3] <= 0.05 and kept[5] >= 0.99
 
 
+def test_a_footer_of_the_good_texts_neither_is_needed_nor_saves_a_bad_one():
+    footer = "\nsubscribe to our weekly letter"
+    grades = np.tile([1, 5], 50)
+    texts = [text_of_grade(grade, n) + footer * int(grade == 5) for n, grade in enumerate(grades)]
+    known = quality_classifier.text_features(pa.array(texts))
+    fitted = quality_classifier.fit_quality_model(known, grades, quality_classifier.PENALTY)
+    swapped = pa.array([text_of_grade(5, 1000), text_of_grade(1, 1001) + footer])
+    found = quality_classifier.predict(fitted, quality_classifier.text_features(swapped), 5)
+    assert list(found.field("tail_probability").to_numpy() >= 0.5) == [True, False]
+
+
 def test_only_telling_features_get_a_scale_whatever_their_unit():
     # Column 0 is in every row, 1 and 2 are in the lower grade alone, and 3 is in a single row.
     lower, upper = {0: 1, 1: 0.01, 2: 1}, {0: 1}
