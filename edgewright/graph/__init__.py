@@ -1 +1,8 @@
-"""Analyses of the graph that the relations form, as DataFrame joins and aggregations."""
+"""Analyses of the graph that the relations form, as DataFrame joins and groupings."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that works on a block, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

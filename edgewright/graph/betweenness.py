@@ -8,29 +8,41 @@ sources and not on the size of the graph.
 Trees are cut off first. The paths that must pass a node because they lead into or out of a tree are
 counted exactly. The searches then cover the 2-core, whose nodes weigh as much as their trees.
 
-All searches advance together. A row stands for one node and one `batch` of sources, and holds an
-array with a lane per source. A lane is null where the node is not at the current distance.
+All searches advance together, each in a lane of its own, which is zero where a node is not at the
+current distance. Counts of paths go outwards as small whole numbers. The fractions that come back
+take far more bytes, so they go only where a count came from.
 """
 
 import random
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewright.graph.blocks import (
+    Block,
+    BlockNetwork,
+    Outbox,
+    Parcel,
+    block_network,
+    kept_in,
+    sent_in,
+    without_numbers,
+)
 from edgewright.graph.components import connected_components
-from edgewright.graph.links import both_ways, degrees_of
-from edgewright.graph.network import Network
+from edgewright.graph.lanes import Lanes, narrowed
+from edgewright.graph.links import degrees_of
 from edgewright.graph.trees import prune_trees
 from edgewright.operators.tables import union_aligned
 from edgewright.runtime.jobs import run_together
 from edgewright.runtime.ordering import cut_into_blocks, sum_before, with_running
 from edgewright.runtime.scratch import materialize, measure
+from edgewright.runtime.skew import join_both_ends
 
 DEFAULT_SOURCES = 128
 
-_LANES = 32
-_KEY = ["id", "batch"]
-
 
 def betweenness(links: DataFrame, n_sources: int = DEFAULT_SOURCES, seed: int = 0) -> DataFrame:
     """For each linked `id`, the share of shortest paths between other nodes that cross it."""
@@ -60,21 +72,24 @@ def _core_credits(links: DataFrame, nodes: DataFrame, n_sources: int, seed: int)
     if not total:
         return []
     n_sources = min(n_sources, total)
-    with Network(both_ways(links)) as network:
-        sources = _draw_sources(network, nodes, n_sources, total, seed)
-        credits = _pass_credit_back(network, nodes, _count_paths(network, sources))
-    return [part.withColumn("credit", total / n_sources * F.col("credit")) for part in credits]
+    links = materialize(join_both_ends(links, nodes.select("id", "degree")))
+    drawn = _draw_sources(links, nodes, n_sources, total, seed)
+    sources = np.array([row.id for row in sorted(drawn.collect(), key=lambda row: row.slot)])
+    with block_network(links, nodes, width=n_sources) as network:
+        credits = materialize(_pass_credit_back(network, _count_paths(network, sources)))
+    return [credits.withColumn("credit", total / n_sources * F.col("credit"))]
 
 
 def _draw_sources(
-    network: Network, nodes: DataFrame, n_sources: int, total: int, seed: int
+    links: DataFrame, nodes: DataFrame, n_sources: int, total: int, seed: int
 ) -> DataFrame:
     """Draw nodes with chances by their weight, and give each draw a `slot` from 0.
 
     Nodes are lined up by how well connected their neighbours are and drawn at even intervals. So
     islands, outskirts and the surroundings of hubs all get their due share, which lowers the error.
     """
-    surroundings = network.send(nodes).groupBy("id").agg(F.sum("degree").alias("n_two_step"))
+    heard = links.selectExpr("stack(2, src, dst_degree, dst, src_degree) AS (id, degree)")
+    surroundings = heard.groupBy("id").agg(F.sum("degree").alias("n_two_step"))
     order = ["n_two_step", "lot", "id"]
     placed = nodes.selectExpr("*", f"xxhash64({seed}, id) AS lot", "0 AS queue")
     blocks = cut_into_blocks(placed.join(surroundings, "id"), order)
@@ -85,49 +100,63 @@ def _draw_sources(
     return drawn.selectExpr("id", f"explode(sequence({first}, {after} - 1)) AS slot")
 
 
-def _lane_sums(column: str) -> Column:
-    """Aggregate: add up arrays lane by lane. A lane that is null in all of them stays null."""
-    sums = ", ".join(f"sum(get({column}, {lane}))" for lane in range(_LANES))
-    return F.expr(f"array({sums}) AS {column}")
-
-
-def _count_paths(network: Network, sources: DataFrame) -> list[DataFrame]:
-    """For each distance from 0, the nodes that lie at it and their numbers of shortest `paths`."""
-    own_lane = f"transform(sequence(0, {_LANES - 1}), lane -> IF(lane = slot % {_LANES}, 1D, NULL))"
-    start = sources.selectExpr("id", f"slot DIV {_LANES} AS batch", f"{own_lane} AS paths")
-    # A neighbour of the newest level is in that level, in the one before, or new. The first two
-    # kinds add minus infinity to their lanes, so one aggregation both counts and rules out.
-    ruled_out = F.expr("transform(paths, n -> n * double('-inf'))")
-    fresh = F.expr("transform(paths, n -> IF(n > 0, n, NULL))")
-    levels, level = [], materialize(start.groupBy(*_KEY).agg(_lane_sums("paths")))
+def _count_paths(network: BlockNetwork, sources: np.ndarray) -> list[DataFrame]:
+    """For each distance from 0, the numbers of shortest paths to the nodes that lie at it."""
+    levels, level = [], materialize(network.step(partial(_set_out, sources)))
     while not level.isEmpty():
         levels.append(level)
-        visited = union_aligned(levels[-2:]).withColumn("paths", ruled_out)
-        arrivals = network.send(level).drop("src").unionByName(visited)
-        reached = arrivals.groupBy(*_KEY).agg(_lane_sums("paths")).where("array_max(paths) > 0")
-        level = materialize(reached.withColumn("paths", fresh))
+        # A neighbour of the newest level is in that level, in the one before, or new.
+        visited = without_numbers(kept_in(union_aligned(levels[-2:])))
+        level = materialize(network.step(_go_further, arriving=sent_in(level), visited=visited))
     return levels
 
 
-def _pass_credit_back(
-    network: Network, nodes: DataFrame, levels: list[DataFrame]
-) -> list[DataFrame]:
-    """From the farthest level inwards, each node's `credit` for the paths that go on through it.
+def _set_out(sources: np.ndarray, block: Block) -> Outbox:
+    level = Lanes.of(block.ids[:, None] == sources)
+    yield from block.keep(level)
+    yield from block.send(level)
 
-    A path of length n gives the node at distance d the weight 2 * d / n. `worth` is what each path
-    into a node earns further on, before the factor 2 * d.
-    """
-    earned = "zip_with(paths, worth, (n, onward) -> ifnull(n * onward, 0))"
-    credit = f"2 * distance * aggregate({earned}, 0D, (total, lane) -> total + lane) AS credit"
-    each_path = "weight / (distance * n) + ifnull(onward, 0)"
-    worth = f"zip_with(paths, worth, (n, onward) -> {each_path}) AS worth"
+
+def _go_further(block: Block, arriving: Sequence[Parcel], visited: Sequence[Parcel]) -> Outbox:
+    reached = Lanes.of(block.receive(arriving))
+    paths = narrowed(reached.values)
+    for seen in map(Parcel.open, visited):
+        entries, rows = seen.find(reached.nodes)
+        paths[entries] = np.where(seen.values[rows], 0, paths[entries])
+    level = Lanes(reached.nodes, paths).trimmed()
+    yield from block.keep(level)
+    yield from block.send(level)
+
+
+def _pass_credit_back(network: BlockNetwork, levels: list[DataFrame]) -> DataFrame:
+    """From the farthest level inwards, each `id`'s `credit` for the paths that go on through it."""
     settled: list[DataFrame] = []
     for distance in range(len(levels) - 1, 0, -1):
-        level = levels[distance].join(nodes, "id").withColumn("distance", F.lit(distance))
-        heard = F.array().cast("array<double>")
+        nearer = without_numbers(sent_in(levels[distance - 1]))
+        tables = {"level": kept_in(levels[distance]), "nearer": nearer}
         if settled:
-            received = network.send(settled[-1]).groupBy(*_KEY).agg(_lane_sums("worth"))
-            level, heard = level.join(received, _KEY, "left"), F.coalesce("worth", heard)
-        credited = level.withColumn("worth", heard).selectExpr(*_KEY, worth, credit)
-        settled.append(materialize(credited))
-    return [level.select("id", "credit") for level in settled]
+            tables["further"] = sent_in(settled[-1])
+        settled.append(materialize(network.step(partial(_settle, distance), **tables)))
+    return network.by_node(kept_in(union_aligned(settled)), "credit")
+
+
+def _settle(
+    distance: int,
+    block: Block,
+    level: Sequence[Parcel],
+    nearer: Sequence[Parcel],
+    further: Sequence[Parcel] = (),
+) -> Outbox:
+    """Keep the credit of the nodes at one distance, and tell the nearer ones their `worth`.
+
+    A path of length n gives the node at distance d the weight 2 * d / n. `worth` is what each path
+    into a node earns further on, before the factor 2 * d.
+    """
+    for nodes, paths in map(Parcel.open, level):
+        worth = block.receive(further)[nodes]
+        worth[paths == 0] = 0
+        credit = 2 * distance * (paths * worth).sum(axis=1, keepdims=True)
+        yield from block.keep(Lanes(nodes, credit))
+        shares = block.weights[nodes, None] / distance
+        worth += np.divide(shares, paths, out=np.zeros(worth.shape), where=paths != 0)
+        yield from block.answer(Lanes(nodes, worth), nearer)

@@ -108,3 +108,16 @@ def shuffled_scans(rows: DataFrame) -> list[str]:
         return [path for child in children for path in search(child, feeds_shuffle)]
 
     return search(rows._jdf.queryExecution().executedPlan(), False)
+
+
+def planned_steps(rows: DataFrame, name: str) -> list[list[str]]:
+    """The columns that each step of this name, such as Exchange or Sort, hands on in the plan."""
+
+    def search(node: JavaObject) -> list[list[str]]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return search(node.executedPlan())
+        own = [list(node.schema().fieldNames())] if node.nodeName() == name else []
+        children = map(node.children().apply, range(node.children().size()))
+        return own + [columns for child in children for columns in search(child)]
+
+    return search(rows._jdf.queryExecution().executedPlan())
