@@ -7,14 +7,19 @@ hubs add to the score of a pair follows from the two profiles alone.
 So sources with one profile share one ranking of the targets by hub score. A source needs to
 consider only the head of that ranking, and the targets that it reaches through ordinary nodes: any
 other target is beaten by at least `k` of the head.
+
+The ordinary paths are shuffled once, by source. Only the pairs that can still be among the best
+go any further.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgewright.operators.tables import union_aligned
 from edgewright.runtime.ordering import number_within, top_per_group
 from edgewright.runtime.scratch import materialize
-from edgewright.runtime.skew import join_expanding, join_lookup
+from edgewright.runtime.sizing import shuffle_partitions
+from edgewright.runtime.skew import SALT, find_hot_keys, join_expanding, join_lookup, one_salt
 
 # Profiles pay off once a middle node lies on more than HUB_PATHS paths. Further hubs then cost
 # little, so they need only a share of that.
@@ -34,15 +39,35 @@ def top_two_step(
     """
     hubs = materialize(_busy_middles(first, second, hub_paths * FURTHER_HUB_SHARE))
     if hubs.where(F.col("n_paths") > hub_paths).isEmpty():
-        paths = join_expanding(first, second, "middle")
-        scores = paths.groupBy("source", "target").agg(F.sum("weight").alias("score"))
+        paths = join_expanding(first, second, "middle").select("source", "target", "weight")
+        scores = _contenders(paths, first, excluded, k)
     else:
         scores = _scores_around_hubs(first, second, excluded, k, hubs.drop("n_paths"))
-    allowed = scores.join(excluded, ["source", "target"], "anti")
-    best = top_per_group(allowed, "source", [F.desc("score"), "target"], k)
+    best = top_per_group(scores, "source", [F.desc("score"), "target"], k)
     return best.select("source", "place", "target", "score")
 
 
+def _contenders(paths: DataFrame, first: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    """Sum the paths' `weight` to each pair's `score`, and keep the `k` best allowed pairs.
+
+    Further columns must follow from the pair. A source's pairs compete only if they agree in those.
+    The targets of a source with very many `first` steps are dealt into parts, which each keep `k`.
+    """
+    classes = paths.drop("source", "target", "weight").columns
+    rows, key = union_aligned([paths, excluded.select("source", "target")]), ["source"]
+    if hot := find_hot_keys(first, key):
+        rows, key = rows.withColumn(SALT, one_salt(key, hot, F.hash("target"))), [*key, SALT]
+    dealt = rows.repartition(shuffle_partitions(paths.sparkSession), *key)
+    pairs = dealt.groupBy(*key, "target").agg(
+        F.sum("weight").alias("score"),
+        F.max(F.isnull("weight")).alias("is_excluded"),
+        *[F.max(name).alias(name) for name in classes],
+    )
+    allowed = pairs.where("NOT is_excluded")
+    best = top_per_group(allowed, [*key, *classes], [F.desc("score"), "target"], k)
+    return best.select("source", "target", "score", *classes)
+
+
 def _busy_middles(first: DataFrame, second: DataFrame, min_paths: float) -> DataFrame:
     fan_in = first.groupBy("middle").agg(F.count("*").cast("double").alias("n_in"))
     fan_out = second.groupBy("middle", "weight").agg(F.count("*").alias("n_out"))
@@ -53,7 +78,7 @@ def _busy_middles(first: DataFrame, second: DataFrame, min_paths: float) -> Data
 def _scores_around_hubs(
     first: DataFrame, second: DataFrame, excluded: DataFrame, k: int, hubs: DataFrame
 ) -> DataFrame:
-    """The `score` of each source with the ends of its ordinary paths, and with its head."""
+    """The `score` of each source with the best ends of its ordinary paths, and with its head."""
     sources, source_hubs = _profiles(first, "source", hubs)
     targets, target_hubs = _profiles(second, "target", hubs)
     profiles = ["source_profile", "target_profile"]
@@ -72,11 +97,15 @@ def _scores_around_hubs(
         sources.join(n_excluded, "source", "left").withColumn("n", k + F.zeroifnull("count"))
     )
     heads = _first_n(needs, _rank_by_hub_score(needs, targets, met), "source_profile")
-    pair = ["source", "target", *profiles]
-    sums = paths.select(*pair, "weight").union(heads.select(*pair, F.lit(0))).groupBy(*pair)
-    pairs = materialize(sums.agg(F.sum("weight").alias("weight")))
-    scored = join_lookup(pairs, met, profiles, "left")
-    return scored.selectExpr("source", "target", "weight + ifnull(hub_score, 0) AS score")
+    # Hubs add the same to all pairs with the same profiles, and nothing if either end has none.
+    at_hubs = F.isnotnull("source_profile") & F.isnotnull("target_profile")
+    pair = ["source", "target", *[F.when(at_hubs, F.col(name)).alias(name) for name in profiles]]
+    weighed = paths.select(*pair, "weight").union(heads.select(*pair, F.lit(0)))
+    pairs = materialize(_contenders(weighed, first, excluded, k))
+    scored = join_lookup(pairs.where(at_hubs), met, profiles, "left")
+    return union_aligned([scored, pairs.where(~at_hubs)]).selectExpr(
+        "source", "target", "score + ifnull(hub_score, 0) AS score"
+    )
 
 
 def _profiles(arcs: DataFrame, end: str, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -32,7 +32,7 @@ def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
 
-def top_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: str | list[str], order: Order, k: int) -> DataFrame:
     """The first `k` rows of each group, with their `place` from 1.
 
     Spark applies the limit in every task before the shuffle, so a large group costs no more than
@@ -73,7 +73,9 @@ def number_within(rows: DataFrame, group: str, order: Order, name: str) -> DataF
     rows_so_far = F.sum("size").over(Window.partitionBy(group).orderBy(BLOCK))
     shifts = pieces.select(group, BLOCK, (rows_so_far - F.col("last")).alias("_shift"))
     number = F.col(_POSITION) + F.col("_shift")
-    return placed.join(shifts, [group, BLOCK]).select(*rows.columns, number.alias(name))
+    # Stored shifts have a known size. If they can be broadcast, the rows are not shuffled again.
+    shifted = placed.join(materialize(shifts), [group, BLOCK])
+    return shifted.select(*rows.columns, number.alias(name))
 
 
 class Running(NamedTuple):

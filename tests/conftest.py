@@ -1,7 +1,7 @@
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from edgewright.runtime import skew
 from edgewright.session import build_session
@@ -70,6 +70,19 @@ def writes(monkeypatch: pytest.MonkeyPatch) -> list[list[str]]:
     return seen
 
 
+@pytest.fixture
+def saved(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """The rows of each Parquet table that is written during the test, to look at their plans."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *args, **kwargs) -> None:
+        seen.append(writer._df)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession) -> TableFolder:
     """Sample tables that are large enough to measure a model or an estimate on."""

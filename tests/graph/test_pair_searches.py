@@ -61,6 +61,17 @@ def test_top_two_step_equals_a_walk_along_all_paths(spark, hub_paths):
     assert bag(found) == bag(expected)
 
 
+def test_only_pairs_that_can_be_among_the_best_are_stored(spark, saved):
+    spokes, module = range(100, 300), range(400, 430)
+    arcs = [*[(0, node, 1) for node in spokes], *[(1, node, 1) for node in module]]
+    second = table(spark, "middle bigint, target bigint, weight bigint", arcs)
+    first = second.selectExpr("target AS source", "middle")
+    itself = first.selectExpr("source", "source AS target")
+    assert top_two_step(first, second, itself, k=2, hub_paths=30_000).count() == 2 * len(arcs)
+    [pairs] = [rows for rows in saved if {"source", "target"} <= set(rows.columns)]
+    assert pairs.count() == 2 * len(arcs)
+
+
 def test_a_drug_behind_a_hub_protein_gets_the_diseases_after_its_known_ones(spark):
     drugs, protein, diseases = range(1, 1501), 0, range(10_000, 13_000)
     arcs = [(drug, protein) for drug in drugs] + [(protein, disease) for disease in diseases]
