@@ -82,9 +82,13 @@ def mark_dangling(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return join_both_ends(edges, known, "left").select(*edges.columns, reason.alias("reason"))
 
 
-def drop_dangling(edges: DataFrame, nodes: DataFrame) -> Screened:
-    """Keep the edges whose two ends are nodes, and reject the others."""
-    return screen(mark_dangling(edges, nodes), F.col("reason"))
+def drop_dangling(edges: DataFrame, nodes: DataFrame, store: bool = False) -> Screened:
+    """Keep the edges whose two ends are nodes, and reject the others.
+
+    With `store`, the ends are looked up once for both parts, and not again for each that is read.
+    """
+    marked = mark_dangling(edges, nodes)
+    return screen(materialize(marked) if store else marked, F.col("reason"))
 
 
 def _own_type() -> Column:

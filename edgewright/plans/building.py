@@ -53,7 +53,7 @@ def build_load_batches(source: Source, out_dir: str) -> DataFrame:
     """Store the `batches` that load the graph into a running database, quarantining bad edges."""
     nodes = materialize(one_row_per_id(node_table(source.entities)))
     edges = materialize(edge_table(source.relations, source.evidence))
-    loadable, dangling = drop_dangling(edges, nodes)
+    loadable, dangling = drop_dangling(edges, nodes, store=True)
     return save_screened(Screened(load_batches(nodes, loadable), dangling), out_dir, "batches")
 
 

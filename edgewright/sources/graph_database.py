@@ -26,6 +26,9 @@ _EDGE_STATEMENT = (
     "MERGE (a)-[r:%s {digest: row.digest}]->(b) SET r += row"
 )
 
+_LOT = "_lot"
+_LOT_DIGITS = 16
+
 # Opens a session, as a function that commits one statement with its parameters.
 Connect = Callable[[], AbstractContextManager[Callable[[str, dict], object]]]
 
@@ -36,10 +39,13 @@ def load_batches(nodes: DataFrame, edges: DataFrame, batch_size: int = ROWS_PER_
     Nodes must have unique ids.
     """
     digest = F.sha2(F.to_json(F.struct(*edges.columns)), 256)
-    keyed_edges = edges.withColumn("digest", digest)
+    # The start of the digest gives the same order, and is all that has to be shuffled for it.
+    sortable = edges.withColumn(_LOT, F.unhex(F.substring(digest, 1, _LOT_DIGITS)))
     batches = {
         "node": _batches(nodes, _NODE_STATEMENT, "label", ["id"], batch_size),
-        "edge": _batches(keyed_edges, _EDGE_STATEMENT, "rel_type", ["src", "digest"], batch_size),
+        "edge": _batches(
+            sortable, _EDGE_STATEMENT, "rel_type", ["src", _LOT], batch_size, digest.alias("digest")
+        ),
     }
     return union_labelled(batches, "kind")
 
@@ -61,18 +67,19 @@ def send_batches(batches: DataFrame, connect: Connect, connections: int = 4) ->
         batches.where(F.col("kind") == kind).repartition(connections).foreachPartition(send)
 
 
-def _batches(rows: DataFrame, template: str, name: str, order: list[str], size: int) -> DataFrame:
-    content = F.struct(*[column for column in rows.columns if column != name])
-    addressed = rows.select(
-        F.format_string(template, _quoted_name(name)).alias("statement"),
-        F.to_json(content).alias("row"),
-        *order,
-    )
-    numbered = number_within(addressed, "statement", order, "number")
-    listed = F.array_join(F.sort_array(F.collect_list("row")), ",")
-    return numbered.groupBy("statement", F.ceil(F.col("number") / size).alias("batch")).agg(
+def _batches(
+    rows: DataFrame, template: str, name: str, order: list[str], size: int, *derived: Column
+) -> DataFrame:
+    """Statements, JSON and `derived` fields are bulky, so they are made after the last shuffle."""
+    content = F.to_json(F.struct(*rows.drop(name, _LOT).columns, *derived))
+    numbered = number_within(rows.withColumn("_name", _quoted_name(name)), "_name", order, "_n")
+    dealt = numbered.withColumn("_batch", F.ceil(F.col("_n") / size)).repartition("_name", "_batch")
+    listed = F.array_join(F.sort_array(F.collect_list(content)), ",")
+    batches = dealt.groupBy("_name", "_batch").agg(
         F.count("*").alias("n_rows"), F.concat(F.lit("["), listed, F.lit("]")).alias("rows")
     )
+    statement = F.format_string(template, "_name").alias("statement")
+    return batches.select(statement, F.col("_batch").alias("batch"), "n_rows", "rows")
 
 
 def _quoted_name(column: str) -> Column:

@@ -6,9 +6,19 @@ import uuid
 from contextlib import nullcontext
 
 from edgewright.operators.steps import loadable_edges
+from edgewright.plans.building import build_load_batches
 from edgewright.plans.queries import cypher_load_batches
 from edgewright.sources.graph_database import INDEX_STATEMENT, load_batches, send_batches
-from tests.support import bag, table
+from edgewright.sources.tables import Source
+from tests.support import (
+    bag,
+    entities_of,
+    evidence_of,
+    planned_steps,
+    relation,
+    relations_of,
+    table,
+)
 
 NODES = "id bigint, name string, label string"
 EDGES = "src bigint, rel_type string, dst bigint"
@@ -46,3 +56,16 @@ def test_bounded_batches_are_sent_with_all_nodes_before_any_edge(spark, tmp_path
     assert sent[0] == [INDEX_STATEMENT, 0]
     assert sorted(size for statement, size in sent[1:4] if "DRUG" in statement) == [1, 2, 2]
     assert sorted(size for statement, size in sent[4:] if "BINDS" in statement) == [1, 2]
+
+
+def test_ends_are_looked_up_once_and_no_shuffle_carries_json(spark, as_at_scale, saved, tmp_path):
+    source = Source(
+        relations_of(spark, relation(1, 10, 20), relation(2, 10, 99)),
+        evidence_of(spark, {"id": 1}, {"id": 2}),
+        entities_of(spark, (10, "a", "Drug"), (20, "b", "Drug")),
+    )
+    batches = build_load_batches(source, str(tmp_path))
+    assert bag(batches.select("kind", "n_rows")) == bag([("node", 2), ("edge", 1)])
+    shuffles = [set(columns) for rows in saved for columns in planned_steps(rows, "Exchange")]
+    assert not any(columns & {"statement", "row", "digest"} for columns in shuffles)
+    assert sum({"rel_id", "src_known"} <= columns for columns in shuffles) == 1
