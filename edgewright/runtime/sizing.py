@@ -17,6 +17,11 @@ def will_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def hashed(keys: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join to be held in hash tables, so that no side is sorted."""
+    return keys if will_broadcast(keys) else keys.hint("shuffle_hash")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

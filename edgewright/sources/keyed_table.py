@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from edgewright.operators.tables import empty_table, union_aligned
 from edgewright.runtime import files
 from edgewright.runtime.jobs import JobError, attempt
+from edgewright.runtime.scratch import materialize
+from edgewright.runtime.sizing import hashed
 from edgewright.runtime.skew import join_lookup
 from edgewright.sources.buckets import read_bucketed, write_bucketed
 
@@ -91,12 +93,14 @@ class KeyedTable:
 
     def rows_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, for the keys that occur in a stored table."""
-        wanted = keys.select(*self.key).distinct()
-        return self._combine(self._require(self._live_folders(before)), wanted)
+        folders = self._require(self._live_folders(before))
+        rows = self._combine(folders, keys.select(*self.key).distinct())
+        # Spark 4.1 may count on a union keeping its inputs' partitioning and then run it without.
+        return rows if len(folders) == 1 else materialize(rows)
 
     def _combine(self, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
         def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if wanted is None else rows.join(wanted, self.key, "semi")
+            return rows if wanted is None else rows.join(hashed(wanted), self.key, "semi")
 
         snapshot = narrowed(self._read_snapshot(f"{self.path}/{folders[0]}"))
         if len(folders) == 1:
@@ -110,7 +114,7 @@ class KeyedTable:
         ]
         changes = union_aligned(change_sets)
         hot = {} if self.bucketed else None
-        untouched = join_lookup(snapshot, changes.select(*self.key), self.key, "anti", hot)
+        untouched = join_lookup(snapshot, hashed(changes.select(*self.key)), self.key, "anti", hot)
         standing = [change_sets[-1]]
         if len(change_sets) > 1:
             newest = F.max(_VERSION).over(Window.partitionBy(*self.key))

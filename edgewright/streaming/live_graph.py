@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from edgewright.functions.relations import endpoints
 from edgewright.graph.links import ends_of
 from edgewright.operators.edges import mark_dangling
 from edgewright.operators.nodes import node_table
@@ -19,6 +20,7 @@ from edgewright.operators.tables import union_labelled
 from edgewright.plans.maintenance import EdgeStore, latest_with_stored
 from edgewright.runtime.jobs import run_together
 from edgewright.runtime.scratch import materialize
+from edgewright.runtime.sizing import hashed
 from edgewright.runtime.skew import join_lookup
 from edgewright.schemas import EDGE_COLUMNS, ENTITY_CHANGE_SCHEMA
 from edgewright.sources.keyed_table import KeyedTable
@@ -26,6 +28,8 @@ from edgewright.sources.tables import Source
 from edgewright.streaming.nodes import leaves_no_node, merge_nodes
 from edgewright.streaming.runner import start_merging
 
+_ENDS = ("rel_id", "src", "dst")
+
 
 class LiveGraph:
     """The stored tables of a graph that follows its feeds."""
@@ -54,27 +58,36 @@ class LiveGraph:
     ) -> StreamingQuery:
         """Build the graph from `source` unless that has been done, and apply the three streams."""
         if not self._store.edges.exists():
-            self._nodes.create(node_table(source.entities))
-            self._node_changes.create_empty(ENTITY_CHANGE_SCHEMA)
-            self._store.summaries.create(summarize_source(source.relations, source.evidence))
-            edges = edges_from(self._store.summaries.read())
-            self._store.edges.create(_with_live(edges, self.nodes()))
+            self._create(source)
         feeds = {"relations": relation_changes, "evidence": evidence, "entities": entity_changes}
         return start_merging(union_labelled(feeds, "feed"), self._apply, self._folder, interval)
 
+    def _create(self, source: Source) -> None:
+        summarized = summarize_source(source.relations, source.evidence)
+        run_together(
+            summarized.sparkSession,
+            partial(self._store.summaries.create, summarized),
+            partial(self._nodes.create, node_table(source.entities)),
+            partial(self._node_changes.create_empty, ENTITY_CHANGE_SCHEMA),
+        )
+        summaries = self._store.summaries.read()
+        ends = summaries.select("id", "latest.*").select("id", *endpoints()).toDF(*_ENDS).dropna()
+        self._store.edges.create(_with_live(edges_from(summaries), ends, self.nodes()))
+
     def _apply(self, batch: DataFrame, version: int) -> None:
-        at_changed_nodes, named = run_together(
+        at_changed_nodes, updated = run_together(
             batch.sparkSession,
             partial(self._update_nodes, batch.where("feed = 'entities'"), version),
             partial(self._update_summaries, batch, version),
         )
-        stale = materialize(at_changed_nodes.union(named).distinct())
-        edges = materialize(edges_from(self._store.summaries.rows_of(stale)))
-        ends = self._nodes.rows_of(ends_of(edges))
-        self._store.replace_edges(stale, _with_live(edges, ends), version)
+        named = updated.selectExpr("id AS rel_id")
+        unnamed = at_changed_nodes.join(hashed(named), "rel_id", "anti").drop("live")
+        edges = materialize(edges_from(updated).unionByName(unnamed))
+        flagged = _with_live(edges, edges.select(*_ENDS), self._nodes.rows_of(ends_of(edges)))
+        self._store.replace_edges(updated, flagged, version)
 
     def _update_nodes(self, changes: DataFrame, version: int) -> DataFrame:
-        """Apply entity changes; returns the relation `id`s at the nodes that came or went."""
+        """Apply entity changes; returns the stored edges at the nodes that came or went."""
         latest = materialize(latest_with_stored(self._node_changes, changes, before=version))
         self._node_changes.merge(latest, version=version)
         merge_nodes(self._nodes, latest, version)
@@ -83,15 +96,20 @@ class LiveGraph:
         turned = materialize(compared.where(leaves_no_node() != F.isnull("existed")).select("id"))
         edges = self._store.edges.read(before=version)
         by_end = edges.select("rel_id", F.explode(F.array("src", "dst")).alias("id"))
-        return join_lookup(by_end, turned, "id", "semi").selectExpr("rel_id AS id")
+        touched = materialize(join_lookup(by_end, hashed(turned), "id", "semi").select("rel_id"))
+        return self._store.edges.rows_of(touched, before=version)
 
     def _update_summaries(self, batch: DataFrame, version: int) -> DataFrame:
-        """Apply relation changes and evidence; returns the relation `id`s that they name."""
+        """Apply relation changes and evidence; returns the new summaries of those they name."""
         changes, evidence = batch.where("feed = 'relations'"), batch.where("feed = 'evidence'")
         updated = self._store.updated_summaries(changes, evidence, before=version)
         self._store.summaries.merge(updated, version=version)
-        return updated.select("id")
+        return updated
 
 
-def _with_live(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    return mark_dangling(edges, nodes).select(*EDGE_COLUMNS, F.isnull("reason").alias("live"))
+def _with_live(edges: DataFrame, ends: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Only the `ends` of the relations travel to the nodes, and not the edges' properties."""
+    dangling = mark_dangling(ends, nodes).where("reason IS NOT NULL").select("rel_id").distinct()
+    withdrawn = materialize(dangling).withColumn("withdrawn", F.lit(True))
+    flagged = edges.join(hashed(withdrawn), "rel_id", "left")
+    return flagged.select(*EDGE_COLUMNS, F.isnull("withdrawn").alias("live"))

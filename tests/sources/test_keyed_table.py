@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from edgewright.runtime.jobs import JobError
 from edgewright.sources import keyed_table
 from edgewright.sources.keyed_table import KeyedTable
-from tests.support import bag, table
+from tests.support import bag, planned_steps, table
 
 SCHEMA = "id bigint, name string"
 FIRST = [(1, "a"), (1, "a again"), (2, "b"), (3, "c")]
@@ -69,3 +69,15 @@ def test_creating_again_keeps_the_stored_rows(stored):
 def test_reading_an_absent_table_fails(spark, tmp_path):
     with pytest.raises(JobError, match="No table"):
         KeyedTable(spark, str(tmp_path / "absent"), "id").read()
+
+
+def test_neither_a_lookup_nor_a_read_sorts_the_snapshot(spark, as_at_scale, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "id", bucketed=True)
+    stored.create(table(spark, SCHEMA, FIRST))
+    wanted = table(spark, "id bigint", [(1,), (2,)])
+    assert not planned_steps(stored.rows_of(wanted), "Sort")
+    merge(stored, (2, "new"))
+    assert not planned_steps(stored.read(), "Sort")
+    found = stored.rows_of(wanted)
+    assert bag(found) == bag([(1, "a"), (1, "a again"), (2, "new")])
+    assert not planned_steps(found, "Union")
