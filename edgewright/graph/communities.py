@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgewright.graph.groups import flatten_levels, name_groups
 from edgewright.graph.links import both_ways, is_loop, with_loops
-from edgewright.graph.network import Network, from_self
+from edgewright.graph.network import Network
 from edgewright.runtime.scratch import materialize, measure
 from edgewright.runtime.skew import join_both_ends, join_lookup
 
@@ -69,13 +69,17 @@ def _move_nodes(
     """Start every node in a community of its own and let them move; returns `id`, `label`.
 
     Choosing a move also tells each node's `share` of the modularity before it, so the gain of
-    every move is measured at no further cost.
+    every move is measured at no further cost. A node's own message is the one without a weight.
+
+    A node that rests chooses nothing, and need not hear its neighbours. So each of its links
+    carries just one message, which is `counted` for both ends.
     """
     ties = [
         F.zeroifnull(F.sum("weight")).alias("weight"),
+        F.expr("zeroifnull(sum(IF(rests, 2, 1) * weight)) AS counted"),
         F.max("volume").alias("volume"),
         F.max("receiver_degree").alias("degree"),
-        F.max(from_self()).alias("is_own"),
+        F.max(F.isnull("weight")).alias("is_own"),
     ]
     others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others_volume / total_weight)
@@ -84,8 +88,12 @@ def _move_nodes(
         F.max("degree").alias("degree"),
         best_label.alias("label"),
         F.expr("max(label) FILTER (WHERE is_own) AS former_label"),
-        F.expr(f"sum(weight - degree * (volume / {total_weight})) FILTER (WHERE is_own) AS share"),
+        F.expr(f"sum(counted - degree * (volume / {total_weight})) FILTER (WHERE is_own) AS share"),
     ]
+
+    def choose(messages: DataFrame) -> DataFrame:
+        return messages.groupBy("id", "label").agg(*ties).groupBy("id").agg(*choice)
+
     routes = join_lookup(
         with_loops(arcs.where(~is_loop()), nodes), nodes.toDF("dst", "receiver_degree"), "dst"
     )
@@ -93,9 +101,11 @@ def _move_nodes(
     with Network(routes) as network:
         for move in count():
             volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-            heard = network.send(join_lookup(members.select("id", "label"), volumes, "label"))
-            may_move = F.expr(f"pmod(xxhash64({seed}, {move}, id), 100) < {MOVING_PERCENT}")
-            chosen = heard.groupBy("id", "label").agg(*ties).groupBy("id").agg(*choice)
+            rests = f"pmod(xxhash64({seed}, {move}, {{}}), 100) >= {MOVING_PERCENT}".format
+            may_move = ~F.expr(rests("id"))
+            sent = network.send(join_lookup(members.select("id", "label"), volumes, "label"))
+            heard = sent.withColumn("rests", F.expr(rests("src")))
+            chosen = network.gather(heard.where(may_move | F.expr("rests AND src <= id")), choose)
             label = F.when(may_move, F.col("label")).otherwise(F.col("former_label"))
             members = materialize(chosen.withColumn("label", label))
             total = measure(members, total=F.sum("share"))["total"]

@@ -78,6 +78,18 @@ class Network:
         messages = self._unpack(self._arcs.join(senders.hint("merge"), self._key))
         return messages.drop(SALT).withColumnRenamed("dst", "id")
 
+    def gather(self, messages: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply several groupings by the receiver's `id` in a row, at the cost of one shuffle.
+
+        Messages to hubs are left to the groupings' own shuffles, which reduce them where they are
+        sent. Hubs are known by the arcs that leave them, so this is for arcs that go both ways.
+        """
+        if not self._hubs:
+            return reduce(messages.repartition("id"))
+        to_hub = F.xxhash64("id").isin(list(self._hubs))
+        ordinary = reduce(messages.where(~to_hub).repartition("id"))
+        return ordinary.unionByName(reduce(messages.where(to_hub)))
+
     def _pack(self, arcs: DataFrame) -> DataFrame:
         return arcs
 
