@@ -1,10 +1,24 @@
 """How tightly each node is woven into the graph: its triangles and its core number."""
 
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewright.graph.links import both_ways, degrees_of, with_loops
-from edgewright.graph.network import NewsNetwork, own, until_stable
+from edgewright.graph.blocks import (
+    OWN,
+    Block,
+    Outbox,
+    Parcel,
+    block_network,
+    kept_in,
+    without_numbers,
+)
+from edgewright.graph.lanes import Lanes
+from edgewright.graph.links import degrees_of
+from edgewright.graph.network import until_stable
 from edgewright.graph.trees import prune_trees
 from edgewright.operators.tables import union_aligned
 from edgewright.runtime.scratch import materialize
@@ -57,7 +71,7 @@ def core_numbers(links: DataFrame, band_width: int = CORES_PER_BAND) -> DataFram
         bands.append(_cores_up_to(links, remaining, floor, ceiling))
         at_ceiling = bands[-1].where(F.col("core") == ceiling).select("id")
         links = materialize(join_both_ends(links, at_ceiling, "semi"))
-        remaining = degrees_of(links)
+        remaining = materialize(degrees_of(links))
     return (
         union_aligned(bands)
         .groupBy("id")
@@ -68,29 +82,37 @@ def core_numbers(links: DataFrame, band_width: int = CORES_PER_BAND) -> DataFram
 def _cores_up_to(links: DataFrame, degrees: DataFrame, floor: int, ceiling: int) -> DataFrame:
     """Each node's `core` number, or `ceiling` if that is less. No degree is below `floor`.
 
-    Every node keeps lowering its estimate to the largest k for which k neighbours have at least k
-    (Montresor, De Pellegrini and Miorandi, 2013). It holds one count of such neighbours per k, so
-    only a node whose estimate has just fallen needs to send anything along its links.
+    The k-cores of the band are peeled side by side, each in a lane of its own. A node counts its
+    neighbours in each core that it is still in, and tells them only when it leaves one.
     """
-    counters = {f"at_least_{k}": k for k in range(floor + 1, ceiling + 1)}
-    recounted = [
-        F.expr(f"sum(IF(src = id, {name}, -int(core < {k} AND {k} <= previous))) AS {name}")
-        for name, k in counters.items()
-    ]
-    estimate = " + ".join([str(floor), *[f"int({name} >= {k})" for name, k in counters.items()]])
-    previous = own("core").alias("previous")
-    start = degrees.selectExpr(
-        "id",
-        f"{ceiling} AS previous",
-        f"least(degree, {ceiling}) AS core",
-        f"degree < {ceiling} AS changed",
-        *[f"degree AS {name}" for name in counters],
-    )
-    with NewsNetwork(with_loops(both_ways(links), degrees)) as network:
+    levels = np.arange(floor + 1, ceiling + 1)
+    links = materialize(join_both_ends(links, degrees))
+    nodes = degrees.withColumnRenamed("degree", "weight")
+    with block_network(links, nodes, width=len(levels)) as network:
+
+        def step(parcels: DataFrame) -> DataFrame:
+            peeled = network.step(partial(_recount, levels), parcels=parcels)
+            return peeled.withColumn("changed", F.col("kind") != OWN)
+
+        stable = until_stable(network.step(partial(_count_all, levels)), step)
+        n_cores = network.by_node(without_numbers(kept_in(stable)), "n_cores")
+        return materialize(n_cores.selectExpr("id", f"{floor} + bigint(n_cores) AS core"))
+
+
+def _count_all(levels: np.ndarray, block: Block) -> Outbox:
+    counts = Lanes.of(np.tile(block.weights[:, None], len(levels)))
+    return _peel(levels, block, counts, n_left=0)
+
+
+def _recount(levels: np.ndarray, block: Block, parcels: Sequence[Parcel]) -> Outbox:
+    n_left = block.receive(parcel for parcel in parcels if parcel.kind != OWN)
+    for counts in (parcel.open() for parcel in parcels if parcel.kind == OWN):
+        yield from _peel(levels, block, counts, n_left[counts.nodes])
 
-        def step(nodes: DataFrame) -> DataFrame:
-            counts = network.send(nodes).groupBy("id").agg(previous, *recounted)
-            lowered = counts.withColumn("core", F.expr(estimate))
-            return lowered.withColumn("changed", F.expr("core < previous"))
 
-        return until_stable(start, step).select("id", "core")
+def _peel(levels: np.ndarray, block: Block, counts: Lanes, n_left: np.ndarray | int) -> Outbox:
+    """Take off the neighbours that have left. A node leaves the k-core if fewer than k remain."""
+    remaining = counts.values - n_left
+    stays = remaining >= levels
+    yield from block.keep(Lanes(counts.nodes, remaining * stays).trimmed())
+    yield from block.send(Lanes(counts.nodes, ~stays & (counts.values != 0)).trimmed())
