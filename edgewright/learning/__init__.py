@@ -1 +1,8 @@
 """Models that fill gaps in the graph and find patterns in it."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that trains a block, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
